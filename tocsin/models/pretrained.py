@@ -1,0 +1,123 @@
+"""Pretrained transformer models, exported to ONNX and run on the executors.
+
+Each function takes a folder that every executor can open, for example one shipped with
+``spark-submit --archives``. It holds ``tokenizer.json``, ``config.json`` and the ONNX graphs under
+their usual names. The executors need ``onnxruntime`` and ``tokenizers``.
+"""
+
+from __future__ import annotations
+
+import json
+from functools import partial
+from pathlib import Path
+
+import numpy as np
+
+from tocsin.functions.vectors import unit_rows
+from tocsin.models.batched import BatchedModel, Predict, PromptedClassifier
+
+# A label is only a few tokens long, so generation stops early.
+MAX_ANSWER_TOKENS = 6
+
+_DEFAULT_WINDOW = 512
+
+
+def zero_shot_classifier(folder: str, batch_size: int = 32) -> PromptedClassifier:
+    """Prompts an encoder-decoder model such as FLAN-T5, which reads each prompt whole."""
+    return PromptedClassifier(BatchedModel(partial(_load_generator, folder), batch_size=batch_size))
+
+
+def sentence_encoder(folder: str, batch_size: int = 100) -> BatchedModel:
+    """Mean-pools a sentence model such as all-MiniLM-L6-v2. A failure fails the job.
+
+    A text that is longer than the model's window is read window by window, and all are pooled.
+    """
+    return BatchedModel(partial(_load_encoder, folder), "array<float>", batch_size, strict=True)
+
+
+def language_detector(folder: str, batch_size: int = 100) -> BatchedModel:
+    """A sequence classifier whose ``id2label`` names languages. A failure gives null."""
+    return BatchedModel(partial(_load_detector, folder), batch_size=batch_size)
+
+
+class _Export:
+    """The files of one exported model."""
+
+    def __init__(self, folder: str):
+        from tokenizers import Tokenizer
+
+        self.folder = Path(folder)
+        self.config = json.loads((self.folder / "config.json").read_text())
+        self.tokenizer = Tokenizer.from_file(str(self.folder / "tokenizer.json"))
+        self.tokenizer.no_truncation()
+        self.tokenizer.enable_padding(pad_id=self.config.get("pad_token_id", 0))
+
+    def graph(self, name: str):
+        """A function from named arrays to the graph's first output. Unused names are ignored."""
+        import onnxruntime
+
+        options = onnxruntime.SessionOptions()
+        # Spark runs one task per core already.
+        options.intra_op_num_threads = 1
+        available = onnxruntime.get_available_providers()
+        providers = [f"{device}ExecutionProvider" for device in ("CUDA", "CPU")]
+        session = onnxruntime.InferenceSession(
+            self.folder / name, options, [provider for provider in providers if provider in available]
+        )
+        names = [entry.name for entry in session.get_inputs()]
+        return lambda **arrays: session.run(None, {name: arrays[name] for name in names})[0]
+
+
+def _as_arrays(encodings: list) -> dict[str, np.ndarray]:
+    ids = np.array([encoding.ids for encoding in encodings], np.int64)
+    mask = np.array([encoding.attention_mask for encoding in encodings], np.int64)
+    return {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(ids)}
+
+
+def _load_generator(folder: str) -> Predict:
+    export = _Export(folder)
+    encoder, decoder = export.graph("encoder_model.onnx"), export.graph("decoder_model.onnx")
+    start, end = export.config["decoder_start_token_id"], export.config["eos_token_id"]
+
+    def generate(prompts: list[str]) -> list[str]:
+        inputs = _as_arrays(export.tokenizer.encode_batch(prompts))
+        context = {
+            "encoder_hidden_states": encoder(**inputs),
+            "encoder_attention_mask": inputs["attention_mask"],
+        }
+        tokens = np.full((len(prompts), 1), start, np.int64)
+        ended = np.zeros(len(prompts), bool)
+        while tokens.shape[1] <= MAX_ANSWER_TOKENS and not ended.all():
+            likeliest = decoder(input_ids=tokens, **context)[:, -1].argmax(axis=1)
+            ended |= likeliest == end
+            tokens = np.column_stack([tokens, np.where(ended, end, likeliest)])
+        return export.tokenizer.decode_batch(tokens[:, 1:].tolist(), skip_special_tokens=True)
+
+    return generate
+
+
+def _load_encoder(folder: str) -> Predict:
+    export = _Export(folder)
+    model = export.graph("model.onnx")
+    window = min(export.config.get("max_position_embeddings", _DEFAULT_WINDOW), _DEFAULT_WINDOW)
+    export.tokenizer.enable_truncation(window)
+
+    def encode(texts: list[str]) -> np.ndarray:
+        windows = [[first, *first.overflowing] for first in export.tokenizer.encode_batch(texts)]
+        inputs = _as_arrays([piece for pieces in windows for piece in pieces])
+        sums = np.einsum("wtd,wt->wd", model(**inputs), inputs["attention_mask"])
+        starts = np.cumsum([0, *map(len, windows[:-1])])
+        return unit_rows(np.add.reduceat(sums, starts)).astype(np.float32)
+
+    return encode
+
+
+def _load_detector(folder: str) -> Predict:
+    export = _Export(folder)
+    model, languages = export.graph("model.onnx"), export.config["id2label"]
+
+    def detect(texts: list[str]) -> list[str]:
+        scores = model(**_as_arrays(export.tokenizer.encode_batch(texts)))
+        return [languages[str(number)] for number in scores.argmax(axis=1)]
+
+    return detect
