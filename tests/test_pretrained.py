@@ -1,0 +1,68 @@
+"""The jobs for pretrained models, run end to end on toy exports and without any model."""
+
+import pytest
+
+from tests.support import at, frame, numbered_posts, padded, records, values, write_tables
+from tocsin.models import pretrained
+from tocsin.models.inference import embed_titles
+from tocsin.plans.common import DETECTOR_SETTING, ENCODER_SETTING, GENERATOR_SETTING
+from tocsin.plans.ingest.jobs import detect_language, pretrained_language_filter
+from tocsin.plans.processing.jobs import classify_and_store, zero_shot_classify
+from tocsin.plans.search.jobs import sentence_embed_and_search
+
+pytest.importorskip("onnxruntime")
+toy_models = pytest.importorskip("tests.toy_models")
+
+
+def test_zero_shot_classify_reads_whole_titles(spark, tmp_path, set_conf):
+    set_conf(GENERATOR_SETTING, toy_models.generator(tmp_path))
+    titles = ["A FLOOD", "calm", "babble", " ", "calm " * 2_000 + "flood"]
+    messages = [("reddit_posts", 0, n, at("12:00"), b'{"title": "%s"}' % title.encode()) for n, title in enumerate(titles)]
+    labelled = zero_shot_classify(spark, write_tables(tmp_path, topic_messages=messages))
+    labels = ["natural_disaster", "none", "war", "none", "natural_disaster"]
+    assert values(labelled, "msg_offset", "crisis_type") == list(enumerate(labels))
+    assert set(values(labelled, "model")) == {str(tmp_path)}
+
+
+def test_generation_stops_at_the_end_token_or_after_six_tokens(tmp_path):
+    generate = pretrained.zero_shot_classifier(toy_models.generator(tmp_path)).generator.load()
+    assert generate(["flood", "babble", "calm"]) == ["natural_disaster", " ".join(["war"] * 6), ""]
+
+
+def test_sentence_search_finds_a_synonym(spark, tmp_path, set_conf):
+    set_conf(ENCODER_SETTING, toy_models.encoder(tmp_path))
+    posts = numbered_posts([{"title": "war"}, {"title": "Flood"}, {"title": " "}])
+    data_dir = write_tables(tmp_path, stored_posts=posts, search_requests=[(1, "deluge"), (2, "")])
+    hits = sentence_embed_and_search(spark, data_dir)
+    assert values(hits, "query_id", "rank", "title", "score") == [(1, 1, "Flood", 1.0), (1, 2, "war", 0.0)]
+
+
+def test_the_sentence_encoder_pools_all_windows_of_a_long_title(spark, tmp_path):
+    titles = frame(spark, [("flood " * 12 + "le " * 9,), ("le",)], "title string")
+    long, short = records(embed_titles(titles.coalesce(1), pretrained.sentence_encoder(toy_models.encoder(tmp_path))))
+    assert long["vector"] == pytest.approx(padded(0, 0, 0, 0.8, 0, 0.6))
+    assert short["vector"] == padded(0, 0, 0, 0, 0, 1)
+
+
+def test_the_language_filter_uses_the_pretrained_detector(spark, tmp_path, set_conf):
+    set_conf(DETECTOR_SETTING, toy_models.detector(tmp_path))
+    texts = ["the flood", "le flood", "le  " * 25 + "the " * 90, None]
+    feed = [{"post": {"record": {"text": text}}} for text in texts]
+    data_dir = write_tables(tmp_path, bluesky_pages=[(1, at("12:00"), "whats_hot", feed)])
+    assert values(pretrained_language_filter(spark, data_dir), "title") == ["the flood"]
+
+
+def test_without_a_model_the_jobs_use_a_stand_in_and_say_so(spark, awkward_dir):
+    english = pretrained_language_filter(spark, awkward_dir)
+    by_stop_words = detect_language(spark, awkward_dir).where("is_english")
+    assert values(english.drop("model")) == values(by_stop_words, "fetch_id", "position", "title")
+
+    labelled = zero_shot_classify(spark, awkward_dir)
+    columns = labelled.drop("model").columns
+    assert values(labelled, *columns) == values(classify_and_store(spark, awkward_dir), *columns)
+
+    hits = sentence_embed_and_search(spark, awkward_dir)
+    assert set(values(hits.groupBy("query_id").count(), "count")) == {5}
+    assert max(values(hits, "score")) == 1.0
+    for result in (english, labelled, hits):
+        assert all(model.startswith("stand-in") for model in values(result, "model"))

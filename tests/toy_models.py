@@ -1,0 +1,107 @@
+"""Tiny ONNX exports with made-up weights, laid out like those of real pretrained models.
+
+The graphs are written as protobuf by hand, so the tests need only ``onnxruntime``.
+"""
+
+import json
+
+import numpy as np
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
+
+from tocsin.schemas import VECTOR_DIM
+
+WORDS = ["<pad>", "</s>", "<unk>", "flood", "deluge", "le", "the", "babble", "natural_disaster", "war"]
+_TYPES = {np.float32: 1, np.int64: 7}
+
+
+def generator(folder):
+    """Answers ``natural_disaster`` if it reads "flood", and never stops if it reads "babble"."""
+    cues, follow_ups = np.zeros((2, len(WORDS), len(WORDS)), np.float32)
+    cues[WORDS.index("flood"), WORDS.index("natural_disaster")] = 2
+    cues[WORDS.index("babble"), WORDS.index("war")] = 2
+    follow_ups[:, WORDS.index("</s>")] = 1
+    follow_ups[WORDS.index("natural_disaster"), WORDS.index("</s>")] = 100
+    decoder = _model(
+        [
+            ("ReduceSum", ["encoder_hidden_states", "one"], "context"),
+            ("Gather", ["table", "input_ids"], "so_far"),
+            ("Add", ["context", "so_far"], "output"),
+        ],
+        {"input_ids": np.int64, "encoder_hidden_states": np.float32},
+        {"table": follow_ups, "one": np.array([1])},
+    )
+    config = {"decoder_start_token_id": 0, "eos_token_id": 1}
+    return _export(folder, config, encoder_model=_lookup(cues), decoder_model=decoder)
+
+
+def encoder(folder):
+    """Gives each word its own axis, except that "deluge" means "flood". Reads 8 words at a time."""
+    axes = np.eye(len(WORDS), VECTOR_DIM, dtype=np.float32)
+    axes[WORDS.index("deluge")] = axes[WORDS.index("flood")]
+    return _export(folder, {"max_position_embeddings": 8}, model=_lookup(axes))
+
+
+def detector(folder):
+    """Takes a text for English if it has "the" more often than "le", and else for French."""
+    votes = np.float32([[word == "le", word == "the"] for word in WORDS])
+    nodes = [
+        ("Gather", ["table", "input_ids"], "votes"),
+        ("ReduceSum", ["votes", "one"], "total"),
+        ("Squeeze", ["total", "one"], "output"),
+    ]
+    model = _model(nodes, {"input_ids": np.int64}, {"table": votes, "one": np.array([1])})
+    return _export(folder, {"id2label": {"0": "fr", "1": "en"}}, model=model)
+
+
+def _export(folder, config, **graphs):
+    tokenizer = Tokenizer(models.WordLevel({word: n for n, word in enumerate(WORDS)}, "<unk>"))
+    tokenizer.normalizer = normalizers.Lowercase()
+    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+    tokenizer.add_special_tokens(WORDS[:3])
+    tokenizer.save(str(folder / "tokenizer.json"))
+    (folder / "config.json").write_text(json.dumps(config))
+    for name, graph in graphs.items():
+        (folder / f"{name}.onnx").write_bytes(graph)
+    return str(folder)
+
+
+def _lookup(table):
+    return _model([("Gather", ["table", "input_ids"], "output")], {"input_ids": np.int64}, {"table": table})
+
+
+def _model(nodes, inputs, constants):
+    """A ModelProto. The numbers are the field numbers of the public ONNX schema."""
+
+    def node(operator, reads, writes):
+        return _message(*((1, name) for name in reads), (2, writes), (4, operator))
+
+    def tensor(name, array):
+        shape = ((1, size) for size in array.shape)
+        return _message(*shape, (2, _TYPES[array.dtype.type]), (8, name), (9, array.tobytes()))
+
+    def port(name, kind):
+        return _message((1, name), (2, _message((1, _message((1, _TYPES[kind]))))))
+
+    graph = _message(
+        *((1, node(*entry)) for entry in nodes),
+        (2, "toy"),
+        *((5, tensor(*entry)) for entry in constants.items()),
+        *((11, port(*entry)) for entry in inputs.items()),
+        (12, port("output", np.float32)),
+    )
+    return _message((1, 8), (7, graph), (8, _message((2, 17))))
+
+
+def _message(*fields):
+    encoded = b""
+    for number, value in fields:
+        if isinstance(value, int):
+            encoded += _varint(number << 3) + _varint(value)
+        else:
+            data = value.encode() if isinstance(value, str) else value
+            encoded += _varint(number << 3 | 2) + _varint(len(data)) + data
+    return encoded
+
+
+def _varint(value):
+    return bytes([value]) if value < 128 else bytes([value & 127 | 128]) + _varint(value >> 7)

@@ -73,7 +73,8 @@ def frequent_titles(posts: DataFrame, min_share: float = 0.0015) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(title_key, {_TRACKED_TITLES})").alias("sketch"),
         )
     )
-    merged = sketches.agg(
+    # A constant key gives no row for no posts, where a global aggregate would fail to combine.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.sum("total").alias("total"),
         F.expr(f"approx_top_k_combine(sketch, {_TRACKED_TITLES})").alias("sketch"),
     )

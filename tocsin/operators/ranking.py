@@ -12,8 +12,10 @@ from tocsin.operators.filters import only_titled
 Order = Sequence[Column | str]
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
-    """The first ``count`` rows of each key in ``order``, numbered from 1 in ``rank``.
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Order, count: int, rank_name: str = "rank"
+) -> DataFrame:
+    """The first ``count`` rows of each key in ``order``, ranked from 1.
 
     Spark applies the limit in every map task before the shuffle (``WindowGroupLimit``, or
     ``TakeOrderedAndProject`` without keys), so a hot key sends on only ``count`` rows per task.
@@ -21,12 +23,12 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, count: int)
     if not keys:
         rows = rows.orderBy(*order).limit(count)
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
+    return rows.withColumn(rank_name, rank).where(F.col(rank_name) <= count)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The first row of each key in ``order``."""
-    return top_per_key(rows, keys, order, 1).drop("rank")
+    return top_per_key(rows, keys, order, 1, "place_in_key").drop("place_in_key")
 
 
 def first_seen(rows: DataFrame, keys: Sequence[str], arrival: Sequence[str]) -> DataFrame:

@@ -103,7 +103,8 @@ def _ingest(spark: SparkSession, data_dir: str, *tables: str) -> FolderTopics:
     detector = stop_word_detector(spark, data_dir) if "bluesky_pages" in tables else None
     replays = {table: replay(table) for table in tables}
     while streams := {name: source.stream for name, source in replays.items() if source.advance()}:
-        start_ingests(streams, topics, f"{folder}/checkpoints", f"{folder}/rejected", detector).wait()
+        group = start_ingests(streams, topics, f"{folder}/checkpoint", f"{folder}/rejected", detector)
+        group.awaitTermination()
     return topics
 
 

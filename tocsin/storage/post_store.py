@@ -61,6 +61,10 @@ class PostStore:
         corrected = posts.join(self.corrections.read(), "record_id", "left")
         return corrected.withColumns(labels).drop("new_label", "event_date")
 
+    def follow(self) -> DataFrame:
+        """A stream of the posts as they are written, in processing order between batches."""
+        return self.posts.follow()
+
     def _new_record_id(self, posts: DataFrame) -> Column:
         row_in_task = F.monotonically_increasing_id() % (1 << 33)
         row_in_write = row_in_task * posts.rdd.getNumPartitions() + F.spark_partition_id()

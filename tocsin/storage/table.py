@@ -5,7 +5,7 @@ under a hidden name and then renamed. So a write is all or nothing, and one that
 the same token is skipped. ``first`` and ``last`` number the writes that the folder stands for: a
 rewrite covers the numbers of the folders it replaces, and readers then pass over those.
 
-One job writes to a table at a time. Nothing is ever deleted; see ``Table.obsolete``.
+One job writes to a table at a time. Nothing is ever deleted; see ``obsolete_folders``.
 """
 
 from __future__ import annotations
@@ -94,11 +94,10 @@ class Table:
         """The rows of the one write that carried ``token``."""
         return self._read([commit for commit in self._commits() if commit.token == token])
 
-    def follow(self, max_files: int | None = None) -> DataFrame:
+    def follow(self) -> DataFrame:
         """A stream of the rows as they are written, without partition columns or rewrites."""
         fields = [field for field in self._fields if field.name not in self.partition_by]
-        limit = {"maxFilesPerTrigger": max_files} if max_files else {}
-        reader = self.spark.readStream.schema(StructType(fields)).options(**limit)
+        reader = self.spark.readStream.schema(StructType(fields))
         return reader.parquet(f"{self.folder.path}/{_PREFIX}*-{_WRITE}-*", recursiveFileLookup=True)
 
     def next_commit(self) -> int:
@@ -124,17 +123,8 @@ class Table:
         if len(_live(self._commits())) > 1:
             self.replace(self.read())
 
-    def obsolete(self) -> list[str]:
-        """Replaced folders, which may be removed once the queries that read them have ended.
-
-        The newest of them is left out, because its token may still guard against a replay.
-        """
-        commits = self._commits()
-        replaced = sorted(set(commits) - set(_live(commits)))
-        return [f"{self.folder.path}/{commit.name}" for commit in replaced[:-1]]
-
     def _commits(self) -> list[Commit]:
-        return [Commit.from_name(name) for name in self.folder.names() if name.startswith(_PREFIX)]
+        return _commits_in(self.folder)
 
     def _read(self, commits: Sequence[Commit], narrow: Narrowing | None = None) -> DataFrame:
         if commits:
@@ -173,6 +163,21 @@ class Table:
             self._merge_small_commits([*commits, merged])
 
 
+def obsolete_folders(spark: SparkSession, path: str) -> list[str]:
+    """A table's replaced folders, which may go once no query or stream has them left to read.
+
+    The newest of them is left out, because its token may still guard against a replay.
+    """
+    folder = Folder(spark, path)
+    commits = _commits_in(folder)
+    replaced = sorted(set(commits) - set(_live(commits)))
+    return [f"{folder.path}/{commit.name}" for commit in replaced[:-1]]
+
+
+def _commits_in(folder: Folder) -> list[Commit]:
+    return [Commit.from_name(name) for name in folder.names() if name.startswith(_PREFIX)]
+
+
 def _next_number(commits: Sequence[Commit]) -> int:
     return max((commit.last for commit in commits), default=-1) + 1
 

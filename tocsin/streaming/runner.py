@@ -62,16 +62,23 @@ class StreamJob(ABC):
 
 
 class JobGroup:
-    """Streams that start and stop together. One that fails leaves the others running."""
+    """Streams, or groups of them, that start and stop together and are handled like one query.
 
-    def __init__(self, starters: Mapping[str, Callable[[], StreamingQuery]]):
-        self.queries: dict[str, StreamingQuery] = {}
+    One that fails leaves the others running. With ``in_turn``, each ends before the next starts.
+    """
+
+    def __init__(
+        self, starters: Mapping[str, Callable[[], StreamingQuery | JobGroup]], in_turn: bool = False
+    ):
+        self.queries: dict[str, StreamingQuery | JobGroup] = {}
         self.failures: dict[str, Exception] = {}
         for name, start in starters.items():
             with self._isolated(name):
                 self.queries[name] = start()
+                if in_turn:
+                    self.queries[name].awaitTermination()
 
-    def wait(self) -> None:
+    def awaitTermination(self) -> None:
         """Block until every stream has ended, then raise the failures if there were any."""
         try:
             for name, query in self.queries.items():
