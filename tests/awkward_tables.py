@@ -16,7 +16,7 @@ from tocsin.schemas import VECTOR_DIM
 HOT_TITLE = "Flood in the valley"
 TITLES = [
     *[HOT_TITLE] * 8,
-    "\t FLOOD in the valley ",
+    "\t FLOOD in the valley\u00a0",
     "Flood  in the valley",
     "War and the riot of \"Ørn\" 🔥",
     "A storm warning for the software",
@@ -26,10 +26,10 @@ TITLES = [
     "la riot de la ville",
     "ri\not\r\nin the <b>square</b> & more",
     "ЗЕМЛЯ 大雨 flood_2024",
-    "back\\slash   \x00 in the text",
+    "back\\slash \u2028 \x00 in the text",
     "der die das " * 9 + "the the the riot " * 40,
     "…",
-    "\x1f　\u0085",
+    "\x1f\u3000\u0085",
     "\n",
     "",
     None,
@@ -153,7 +153,11 @@ def build(seed=0):
         ],
         "stop_words": [
             (word, lang)
-            for lang, words in {"en": "the in a and", "de": "der die in und", "fr": "la de a"}.items()
+            for lang, words in {
+                "en": "the in a and",
+                "de": "der die in und",
+                "fr": "la de a",
+            }.items()
             for word in words.split()
         ],
         "documents": [
@@ -223,7 +227,9 @@ def _submission(dice):
         "created_utc": dice.choice([*times, *times, 253402300799, 1710048600, *unusable]),
         "author": dice.choice(AUTHORS),
         "permalink": "/r/news/comments/1/",
-        "subreddit": dice.choice(["news", "NEWS", "economics", "InternationalNews", "newsy", "law "]),
+        "subreddit": dice.choice(
+            ["news", "NEWS", "economics", "InternationalNews", "newsy", "law "]
+        ),
         "fetched_at": _moment(dice),
     }
 
@@ -256,7 +262,12 @@ def _snapshots(dice):
         return dice.choice([filled] * 6 + [f"<{name}{attributes}/>", ""])
 
     def item():
-        titles = ["Riot &amp;amp; war", " <![CDATA[a &amp; <b>]]> ", "a <![CDATA[b]]> c", "007"]
+        titles = [
+            "Riot &amp;amp; war",
+            " <![CDATA[a &amp; <b>]]>\u00a0",
+            "a <![CDATA[b]]> c",
+            "007",
+        ]
         titles += ["&#8220;Flood&#x1F525; &lt; &gt;", "one<!-- note --> two", "\n", "null"]
         parts = [
             element("title", titles),
@@ -297,11 +308,18 @@ def _call(dice, number):
 
 def _vectors(generator):
     stories = generator.normal(size=(6, VECTOR_DIM))
-    close = [story + generator.normal(size=VECTOR_DIM) * 0.45 for story in stories for _ in range(6)]
+    close = [
+        story + generator.normal(size=VECTOR_DIM) * 0.45 for story in stories for _ in range(6)
+    ]
     good = [vector.tolist() for vector in [*close, *[close[0]] * 15, close[1] * 4, -close[2]]]
     return good + BAD_VECTORS
 
 
 def _point(dice, vectors, point_id):
     label = dice.choice(LABELS)
-    return {**_post(dice), "point_id": point_id, "vector": dice.choice(vectors), "crisis_type": label}
+    return {
+        **_post(dice),
+        "point_id": point_id,
+        "vector": dice.choice(vectors),
+        "crisis_type": label,
+    }

@@ -66,7 +66,9 @@ def labelled_messages(data_dir):
         except (AttributeError, TypeError, ValueError):
             fields = {}
         post = {name: message[name] for name in MESSAGE_KEY_FIELDS}
-        post |= {name: None if fields.get(name) is None else str(fields[name]) for name in POST_FIELDS}
+        post |= {
+            name: None if fields.get(name) is None else str(fields[name]) for name in POST_FIELDS
+        }
         post |= {"event_time": iso_time(post["timestamp"]), "crisis_type": label(post["title"])}
         posts.append(post)
     return [post for post in posts if post["topic"] in TOPICS]

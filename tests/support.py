@@ -81,7 +81,9 @@ def values(rows, *columns):
 def assert_same_rows(actual, expected):
     """Equal as bags of dicts, column order included, with floats equal to within rounding."""
     assert len(actual) == len(expected)
-    in_order = (sorted(rows, key=lambda row: _sort_key(row.values())) for rows in (actual, expected))
+    in_order = (
+        sorted(rows, key=lambda row: _sort_key(row.values())) for rows in (actual, expected)
+    )
     for got, wanted in zip(*in_order):
         assert list(got) == list(wanted)
         assert all(map(_close, got.values(), wanted.values())), f"{got} != {wanted}"

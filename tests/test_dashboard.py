@@ -37,14 +37,18 @@ def test_the_heatmap_adds_up_both_partial_hours(spark):
 def test_an_unknown_unit_means_minutes_and_only_a_bound_drops_posts_without_a_time(spark):
     posts = stored_posts(spark, [{"timestamp": "2024-01-20T10:05:30"}, {}])
     assert values(charts.counts_by_type(posts, unit="week"), "date") == [None, at("10:05")]
-    assert values(charts.counts_by_type(posts, end="2024-01-20T10:05:30", unit="day"), "date") == [at("00:00")]
+    assert values(
+        charts.counts_by_type(posts, end="2024-01-20T10:05:30", unit="day"), "date"
+    ) == [at("00:00")]
 
 
 def test_copies_use_up_the_candidates_of_the_feed(spark):
     newest = [{"title": "flood", "timestamp": "2024-01-20T12:00:00"}]
     older = [{"title": "riot", "timestamp": "2024-01-20T11:00:00"}]
     assert values(feed.live_feed(stored_posts(spark, newest * 50 + older)), "title") == ["flood"]
-    assert values(feed.live_feed(stored_posts(spark, newest * 49 + older)), "title") == ["flood", "riot"]
+    assert values(
+        feed.live_feed(stored_posts(spark, newest * 49 + older)), "title"
+    ) == ["flood", "riot"]
 
 
 @pytest.mark.parametrize("as_of", ["2024-01-20 06:30:44", "2024-01-20 12:30:00"])
@@ -56,7 +60,11 @@ def test_tallies_give_the_same_charts_as_the_posts(spark, awkward_dir, as_of):
 
 
 def test_rows_leave_the_views_as_time_passes_without_new_posts(spark, tmp_path):
-    land(tmp_path / "in", numbered_posts([{"title": "t", "timestamp": "2024-01-20T12:00:00"}]), "stored_posts")
+    land(
+        tmp_path / "in",
+        numbered_posts([{"title": "t", "timestamp": "2024-01-20T12:00:00"}]),
+        "stored_posts",
+    )
     dashboard = Dashboard(spark, tmp_path / "dashboard", AS_OF)
     stream = follow_landed(spark, str(tmp_path / "in"), "stored_posts", "parquet")
     dashboard.start(stream, tmp_path / "checkpoint").awaitTermination()

@@ -1,6 +1,5 @@
 """Column expressions, case by case and against Python on generated input."""
 
-import json
 import math
 from datetime import UTC, date, datetime
 
@@ -29,9 +28,14 @@ def evaluate(spark, function, inputs, kind="string"):
 
 
 TEXT_CASES = {
-    text.title_key: {"\t Flood  Ahead! ": "flood  ahead!", "ΟΔΟΣ": "οδος", "\x1c　": None, None: None},
+    text.title_key: {
+        "\t Flood  Ahead! ": "flood  ahead!",
+        "ΟΔΟΣ": "οδος",
+        "\x1c\u3000": None,
+        None: None,
+    },
     text.words: {"It's 24_h—大雨 🔥": ["it", "s", "24", "h", "大雨"], "İzmir": ["i̇zmir"], "…": []},
-    text.is_blank: {None: True, "\n": True, "​": False},
+    text.is_blank: {None: True, "\n": True, "\u200b": False},
     times.iso_to_utc: {
         "2024-01-20T12:00:00": at("12:00"),
         "2024-01-20T12:00:00.1234569999Z": at("12:00:00.123456"),
@@ -96,7 +100,9 @@ def test_only_the_trend_floors_its_end():
         times.utc("2024-01-20 11:30:45"),
         times.utc("2024-01-20 12:30:45"),
     )
-    assert times.lookback_bounds(at("12:30:45"), times.HOUR, floor=True)[1] == times.utc(at("12:30"))
+    assert times.lookback_bounds(
+        at("12:30:45"), times.HOUR, floor=True
+    )[1] == times.utc(at("12:30"))
 
 
 def test_vector_faults(spark):
@@ -112,7 +118,7 @@ def test_a_point_id_tells_apart_fields_that_would_run_together(spark):
 
 
 @few_large_examples
-@given(many(st.text(st.sampled_from(f"{text.WHITESPACE}aÉßΣ大​_-1²"))))
+@given(many(st.text(st.sampled_from(f"{text.WHITESPACE}aÉßΣ大\u200b_-1²"))))
 def test_keys_and_words_agree_with_python(spark, titles):
     assert evaluate(spark, text.strip, titles) == [title.strip() for title in titles]
     assert evaluate(spark, text.words, titles) == [plain.words(title) for title in titles]
@@ -138,4 +144,6 @@ def test_epoch_seconds_agree_with_python(spark, seconds):
 @given(many(st.none() | st.text()))
 def test_decoding_undoes_encoding(spark, texts):
     sent = [{**dict.fromkeys(POST_FIELDS, value), "source": "r/🔥🚀"} for value in texts]
-    assert records(decode_posts(encode_posts(frame(spark, sent, POST))).select(*POST_FIELDS)) == sent
+    assert records(
+        decode_posts(encode_posts(frame(spark, sent, POST))).select(*POST_FIELDS)
+    ) == sent

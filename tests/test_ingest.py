@@ -1,5 +1,6 @@
 """The three sources, against plain Python and on hand-made cases."""
 
+import itertools
 import json
 from collections import Counter
 from pathlib import Path
@@ -17,16 +18,17 @@ from tests.support import (
     table_records,
     values,
 )
+from tocsin.functions.times import HOUR
 from tocsin.models.batched import BatchedModel
 from tocsin.models.lexical import StopWordDetector
 from tocsin.plans.ingest import jobs
 from tocsin.plans.statements import statement
 from tocsin.schemas import POST_FIELDS
-from tocsin.sources import bluesky, reddit, rss
+from tocsin.sources import bluesky, rss
 from tocsin.sources.messages import decode_posts
-from tocsin.sources.tables import follow_landed, read_table
+from tocsin.sources.tables import follow_landed
 from tocsin.sources.topics import FolderTopics
-from tocsin.streaming.ingest import SOURCES, RssIngest, start_ingests, unify_sources
+from tocsin.streaming.ingest import SOURCES, BlueskyIngest, RssIngest, start_ingests
 
 DETECTOR = StopWordDetector({"en": {"the"}, "fr": {"le"}})
 
@@ -62,7 +64,9 @@ def expected_news(data_dir):
 
 
 def expected_posts(data_dir):
-    social = (sql_records(data_dir, statement(name)) for name in ("reddit_ingest", "bluesky_ingest"))
+    social = (
+        sql_records(data_dir, statement(name)) for name in ("reddit_ingest", "bluesky_ingest")
+    )
     return [post for posts in (*social, expected_news(data_dir)) for post in posts]
 
 
@@ -157,16 +161,22 @@ def test_sources_to_counts(spark, data_dir):
     assert_same_rows(records(jobs.sources_to_counts(spark, data_dir)), expected)
 
 
-def test_tables_give_the_same_posts_as_streams(spark, awkward_dir):
-    submissions, pages, snapshots = (read_table(spark, awkward_dir, name) for name in SOURCES)
-    detector = StopWordDetector.from_table(read_table(spark, awkward_dir, "stop_words"))
-    posts = unify_sources(
-        reddit.reddit_posts(submissions),
-        bluesky.bluesky_posts(pages, detector),
-        rss.rss_posts(snapshots),
-    )
-    expected = [{name: post[name] for name in POST_FIELDS} for post in expected_posts(awkward_dir)]
-    assert_same_rows(records(posts), expected)
+def test_normalize_sources(spark, data_dir):
+    expected = [{name: post[name] for name in POST_FIELDS} for post in expected_posts(data_dir)]
+    assert_same_rows(records(jobs.normalize_sources(spark, data_dir)), expected)
+
+
+def test_with_a_horizon_a_uri_is_forgotten_only_after_it_has_stayed_away(spark, tmp_path):
+    job = BlueskyIngest(FolderTopics(spark, tmp_path / "topics"), DETECTOR, horizon=HOUR)
+    numbers = itertools.count()
+    for times in (["09:59", "10:01"], ["11:00", "11:59"], ["18:00", "18:01"]):
+        _, _, name, feed = page(0, "verified_news", {})
+        land(tmp_path / "in", [(next(numbers), at(t), name, feed) for t in times], "bluesky_pages")
+        stream = follow_landed(spark, f"{tmp_path}/in", "bluesky_pages", "parquet")
+        query = job.start(stream, tmp_path / "checkpoint")
+        query.awaitTermination()
+        assert job.topics.read().count() == (2 if "18:00" in times else 1)
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
 
 
 @pytest.mark.parametrize(
@@ -202,7 +212,9 @@ def test_rejected_documents_are_reported_and_the_rest_is_published(spark, tmp_pa
     whole = "<rss><channel><item><title/><link>l</link></item></channel></rss>"
     # Made-up faults: a download that was cut off, an error page and nothing at all.
     documents = [whole[:-8], "<html><body>busy</body></html>", None, whole]
-    land(tmp_path / "in", [(n, at("12:00"), xml) for n, xml in enumerate(documents)], "rss_snapshots")
+    land(
+        tmp_path / "in", [(n, at("12:00"), xml) for n, xml in enumerate(documents)], "rss_snapshots"
+    )
     job = RssIngest(spark, FolderTopics(spark, tmp_path / "topics"), tmp_path / "rejected")
     stream = follow_landed(spark, str(tmp_path / "in"), "rss_snapshots", "parquet")
     job.start(stream, tmp_path / "checkpoint").awaitTermination()
@@ -219,7 +231,9 @@ def test_a_failing_source_leaves_the_others_running_and_can_resume(spark, tmp_pa
     land(tmp_path / "reddit_submissions", [submission], "reddit_submissions")
     land(tmp_path / "bluesky_pages", [page(1, "verified_news", {})], "bluesky_pages")
     topics = FolderTopics(spark, tmp_path / "topics")
-    streams = {name: follow_landed(spark, f"{tmp_path}/{name}", name, "parquet") for name in SOURCES[:2]}
+    streams = {
+        name: follow_landed(spark, f"{tmp_path}/{name}", name, "parquet") for name in SOURCES[:2]
+    }
 
     def run(detector):
         folders = f"{tmp_path}/checkpoint", f"{tmp_path}/rejected"

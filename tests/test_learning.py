@@ -36,7 +36,9 @@ def check_predictions(rows, key, tested, feature):
     assert all(row["predicted"] in LABELS and 0 <= row["confidence"] <= 1 for row in rows)
     answers = {(features[row[key]], row["predicted"], row["confidence"]) for row in rows}
     assert len(answers) == len(set(features.values()))
-    return np.mean([r["predicted"] == r["stored_label"] for r in rows if r["stored_label"] in LABELS])
+    return np.mean(
+        [r["predicted"] == r["stored_label"] for r in rows if r["stored_label"] in LABELS]
+    )
 
 
 def required(examples, accuracies):
@@ -45,28 +47,42 @@ def required(examples, accuracies):
 
 
 def titled_posts(data_dir):
-    return [post for post in table_records(data_dir, "stored_posts") if plain.title_key(post["title"])]
+    return [
+        post for post in table_records(data_dir, "stored_posts") if plain.title_key(post["title"])
+    ]
 
 
 def test_title_classifier(spark, data_dir, tmp_path):
     rows = records(jobs.learn_title_classifier(spark, data_dir, str(tmp_path)))
-    sides = plain.grouped(titled_posts(data_dir), lambda p: p["processing_time"] >= at(jobs.TEST_FROM))
-    accuracy = check_predictions(rows, "record_id", sides[True], lambda p: plain.title_key(p["title"]))
+    sides = plain.grouped(
+        titled_posts(data_dir), lambda p: p["processing_time"] >= at(jobs.TEST_FROM)
+    )
+    accuracy = check_predictions(
+        rows, "record_id", sides[True], lambda p: plain.title_key(p["title"])
+    )
     examples = sum(post["crisis_type"] in LABELS for post in sides[False])
     assert accuracy >= required(examples, {3_000: 0.72, 30_000: 0.8})
 
     judged = [(r["stored_label"], r["predicted"]) for r in rows if r["stored_label"] in LABELS]
     (war,) = records(spark.read.json(f"{tmp_path}/scores").where("label = 'war'"))
     assert war["accuracy"] == pytest.approx(accuracy)
-    assert war["recall"] == pytest.approx(np.mean([new == "war" for old, new in judged if old == "war"]))
-    assert war["precision"] == pytest.approx(np.mean([old == "war" for old, new in judged if new == "war"]))
+    assert war["recall"] == pytest.approx(
+        np.mean([new == "war" for old, new in judged if old == "war"])
+    )
+    assert war["precision"] == pytest.approx(
+        np.mean([old == "war" for old, new in judged if new == "war"])
+    )
 
 
 def test_later_labels_do_not_influence_the_title_classifier(spark, awkward_dir, tmp_path):
     posts = table_records(awkward_dir, "stored_posts")
-    changed = [p | {"crisis_type": "crime"} if p["processing_time"] >= at("08:00") else p for p in posts]
+    changed = [
+        p | {"crisis_type": "crime"} if p["processing_time"] >= at("08:00") else p for p in posts
+    ]
     before, after = (
-        records(jobs.learn_title_classifier(spark, folder, test_from=at("08:00")).drop("stored_label"))
+        records(
+            jobs.learn_title_classifier(spark, folder, test_from=at("08:00")).drop("stored_label")
+        )
         for folder in (awkward_dir, write_tables(tmp_path, stored_posts=changed[::-1]))
     )
     assert_same_rows(before, after)
@@ -91,7 +107,9 @@ def test_vector_classifier(spark, data_dir):
     points, _ = directed(table_records(data_dir, "post_vectors"))
     sides = plain.grouped(points, lambda point: point["source"] == "Google News RSS")
     rows = records(jobs.learn_vector_classifier(spark, data_dir))
-    accuracy = check_predictions(rows, "point_id", sides[True], lambda point: tuple(point["vector"]))
+    accuracy = check_predictions(
+        rows, "point_id", sides[True], lambda point: tuple(point["vector"])
+    )
     examples = sum(point["crisis_type"] in LABELS for point in sides[False])
     assert accuracy >= required(examples, {400: 0.7, 4_000: 0.78})
 
@@ -103,7 +121,9 @@ def test_language_detector(spark, data_dir):
         if (opening := (row["text"] or "")[:100].strip()) and row["lang"] is not None
     }
     rows = records(jobs.learn_language_detector(spark, data_dir))
-    assert sorted((r["doc_id"], r["lang"]) for r in rows) == [(n, documents[n][1]) for n in sorted(documents)]
+    assert sorted((r["doc_id"], r["lang"]) for r in rows) == [
+        (n, documents[n][1]) for n in sorted(documents)
+    ]
     by_opening = {(documents[row["doc_id"]][0], row["held_out"], row["predicted"]) for row in rows}
     assert len(by_opening) == len({opening for opening, _ in documents.values()})
     assert 0.1 <= np.mean([held_out for _, held_out, _ in by_opening]) <= 0.3
@@ -119,7 +139,9 @@ def test_title_encoder(spark, data_dir, tmp_path):
     result = jobs.learn_title_encoder(spark, data_dir, f"{tmp_path}/encoder").toArrow()
     keys = result["title_key"].to_pylist()
     posts = plain.grouped(titled_posts(data_dir), lambda post: plain.title_key(post["title"]))
-    assert sorted(zip(keys, result["posts"].to_pylist())) == sorted((k, len(v)) for k, v in posts.items())
+    assert sorted(zip(keys, result["posts"].to_pylist())) == sorted(
+        (k, len(v)) for k, v in posts.items()
+    )
     vectors = np.stack(result["vector"].to_numpy())
     lengths = np.linalg.norm(vectors, axis=1)
     assert np.allclose(lengths[lengths != 0], 1, atol=1e-5) and np.mean(lengths == 0) <= 0.05
@@ -152,7 +174,9 @@ def test_forecast(spark, data_dir):
     actual, forecast = np.array([row[2:] for row in rows]).T
     assert np.isfinite(forecast).all() and forecast.min() >= 0
     if counts.total() >= 2_000:
-        history = [[counts[label, hour - timedelta(days)] for days in range(1, 7)] for label, hour in cells]
+        history = [
+            [counts[label, hour - timedelta(days)] for days in range(1, 7)] for label, hour in cells
+        ]
         same_hour_mean = np.mean(history, axis=1)
         assert np.abs(forecast - actual).mean() <= 1.05 * np.abs(same_hour_mean - actual).mean()
         assert 0.5 <= forecast.sum() / same_hour_mean.sum() <= 2
@@ -180,6 +204,8 @@ def test_a_saved_detector_plugs_into_the_language_filter(spark, tmp_path):
 @pytest.mark.parametrize(("examples", "label"), [([], "none"), ([{"title": "a"}], "war")])
 def test_a_classifier_with_nothing_to_tell_apart_still_answers(spark, tmp_path, examples, label):
     posts = stored_posts(spark, examples)
-    classifier = LearnedClassifier.train("title", posts, F.col("title"), "crisis_type", str(tmp_path))
+    classifier = LearnedClassifier.train(
+        "title", posts, F.col("title"), "crisis_type", str(tmp_path)
+    )
     labelled = classify_posts(stored_posts(spark, [{"title": "new"}]), classifier)
     assert values(labelled, "crisis_type") == [label]

@@ -47,7 +47,10 @@ def test_answers_off_the_list_and_blank_titles_become_none(spark):
         (failing_at_first(3, ConnectionError), ("war", None)),
         (failing_at_first(4, TimeoutError), ("none", "TimeoutError('down')")),
         (failing_at_first(1, KeyError), ("none", "KeyError('down')")),
-        (BatchedModel(lambda: lambda texts: ["war"]), ("none", "ValueError('1 answers for 2 texts')")),
+        (
+            BatchedModel(lambda: lambda texts: ["war"]),
+            ("none", "ValueError('1 answers for 2 texts')"),
+        ),
     ],
     ids=["three retries", "no fourth", "final failure", "short reply"],
 )
@@ -69,12 +72,16 @@ def test_a_model_is_loaded_per_worker_and_not_per_task(spark):
 
     tasks = 16 * spark.sparkContext.defaultParallelism
     rows = spark.range(tasks, numPartitions=tasks)
-    loads = set(values(BatchedModel(load).annotate(rows, F.col("id").cast("string"), "load"), "load"))
+    loads = set(
+        values(BatchedModel(load).annotate(rows, F.col("id").cast("string"), "load"), "load")
+    )
     assert len(loads) < tasks / 2
 
 
 def test_a_word_list_that_is_too_large_to_send_to_every_task_is_refused(spark):
-    terms = spark.range(lexical.MAX_LIST_ENTRIES + 1).selectExpr("string(id) term", "'war' crisis_type")
+    terms = spark.range(lexical.MAX_LIST_ENTRIES + 1).selectExpr(
+        "string(id) term", "'war' crisis_type"
+    )
     with pytest.raises(ValueError, match="at most"):
         lexical.KeywordClassifier.from_table(terms)
 

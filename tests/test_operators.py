@@ -27,7 +27,9 @@ def test_processing_time_can_be_fixed(spark):
 
 
 def test_dedupe_keeps_the_first_spelling_and_can_be_repeated(spark):
-    rows = frame(spark, list(enumerate([" Flood", "flood", "\t", None, "flood!"])), "n int, title string")
+    rows = frame(
+        spark, list(enumerate([" Flood", "flood", "\t", None, "flood!"])), "n int, title string"
+    )
     once = dedupe_titles(rows, ["n"])
     assert values(once) == values(dedupe_titles(once, ["n"])) == [(0, " Flood"), (4, "flood!")]
 
@@ -48,17 +50,27 @@ def test_next_event_against_brute_force(spark):
 
     def draw(count):
         step = timedelta(seconds=10)
-        return [(dice.choice("aaabc"), at("12:00") + dice.randrange(200) * step, n) for n in range(count)]
+        return [
+            (dice.choice("aaabc"), at("12:00") + dice.randrange(200) * step, n)
+            for n in range(count)
+        ]
 
     rows, events = draw(400), [event for event in draw(120) if event[0] != "c"]
     frames = (frame(spark, side, "key string, time timestamp, n int") for side in (rows, events))
-    found = values(join_next_event(*frames, "key", "time", "n"), "n", F.col("next_event.n").alias("next"))
+    found = values(
+        join_next_event(*frames, "key", "time", "n"), "n", F.col("next_event.n").alias("next")
+    )
     later = ([e for e in events if e[0] == key and e[1] >= time] for key, time, _ in rows)
     assert found == [(n, min(offers)[2] if offers else None) for n, offers in enumerate(later)]
 
 
 def test_resampling_fills_gaps_within_each_group_only(spark):
-    counts = [("a", at("10:05"), 1), ("a", at("10:29"), 2), ("a", at("11:10"), 1), ("b", at("09:00"), 5)]
+    counts = [
+        ("a", at("10:05"), 1),
+        ("a", at("10:29"), 2),
+        ("a", at("11:10"), 1),
+        ("b", at("09:00"), 5),
+    ]
     rows = frame(spark, [*counts, ("b", None, 9)], "key string, date timestamp, count long")
     assert values(resample_counts(rows, by=["key"])) == [
         ("a", at("10:00"), 3),
@@ -69,16 +81,22 @@ def test_resampling_fills_gaps_within_each_group_only(spark):
 
 
 def test_resampling_a_long_gap_gives_every_bin_once(spark):
-    rows = frame(spark, [(at("2023-12-01 00:00"), 1), (at("00:00"), 2)], "date timestamp, count long")
+    rows = frame(
+        spark, [(at("2023-12-01 00:00"), 1), (at("00:00"), 2)], "date timestamp, count long"
+    )
     series = resample_counts(rows, MINUTE)
     minutes = 50 * 24 * 60 + 1
-    assert values(series.agg(F.count("*"), F.count_distinct("date"), F.sum("count"))) == [(minutes, minutes, 3)]
+    assert values(
+        series.agg(F.count("*"), F.count_distinct("date"), F.sum("count"))
+    ) == [(minutes, minutes, 3)]
 
 
 def test_a_long_span_holds_a_session_open_across_shorter_ones(spark):
     spans = [("10:00", "10:50"), ("10:05", "10:06"), ("10:51", "10:51"), ("10:52:01", "10:53")]
     rows = [("k", at(first), at(last)) for first, last in spans]
-    sessions = with_session_start(frame(spark, rows, "k string, first_at timestamp, last_at timestamp"), "k", MINUTE)
+    sessions = with_session_start(
+        frame(spark, rows, "k string, first_at timestamp, last_at timestamp"), "k", MINUTE
+    )
     assert values(sessions, "session_start") == [*[at("10:00")] * 3, at("10:52:01")]
 
 

@@ -17,7 +17,10 @@ toy_models = pytest.importorskip("tests.toy_models")
 def test_zero_shot_classify_reads_whole_titles(spark, tmp_path, set_conf):
     set_conf(GENERATOR_SETTING, toy_models.generator(tmp_path))
     titles = ["A FLOOD", "calm", "babble", " ", "calm " * 2_000 + "flood"]
-    messages = [("reddit_posts", 0, n, at("12:00"), b'{"title": "%s"}' % title.encode()) for n, title in enumerate(titles)]
+    messages = [
+        ("reddit_posts", 0, n, at("12:00"), b'{"title": "%s"}' % title.encode())
+        for n, title in enumerate(titles)
+    ]
     labelled = zero_shot_classify(spark, write_tables(tmp_path, topic_messages=messages))
     labels = ["natural_disaster", "none", "war", "none", "natural_disaster"]
     assert values(labelled, "msg_offset", "crisis_type") == list(enumerate(labels))
@@ -34,12 +37,17 @@ def test_sentence_search_finds_a_synonym(spark, tmp_path, set_conf):
     posts = numbered_posts([{"title": "war"}, {"title": "Flood"}, {"title": " "}])
     data_dir = write_tables(tmp_path, stored_posts=posts, search_requests=[(1, "deluge"), (2, "")])
     hits = sentence_embed_and_search(spark, data_dir)
-    assert values(hits, "query_id", "rank", "title", "score") == [(1, 1, "Flood", 1.0), (1, 2, "war", 0.0)]
+    assert values(hits, "query_id", "rank", "title", "score") == [
+        (1, 1, "Flood", 1.0),
+        (1, 2, "war", 0.0),
+    ]
 
 
 def test_the_sentence_encoder_pools_all_windows_of_a_long_title(spark, tmp_path):
     titles = frame(spark, [("flood " * 12 + "le " * 9,), ("le",)], "title string")
-    long, short = records(embed_titles(titles.coalesce(1), pretrained.sentence_encoder(toy_models.encoder(tmp_path))))
+    long, short = records(
+        embed_titles(titles.coalesce(1), pretrained.sentence_encoder(toy_models.encoder(tmp_path)))
+    )
     assert long["vector"] == pytest.approx(padded(0, 0, 0, 0.8, 0, 0.6))
     assert short["vector"] == padded(0, 0, 0, 0, 0, 1)
 

@@ -17,7 +17,7 @@ from tocsin.models.lexical import HashingEncoder, KeywordClassifier
 from tocsin.plans.labelling.jobs import classifier_prompts
 from tocsin.plans.processing import jobs
 from tocsin.plans.upkeep.jobs import backfill_vectors
-from tocsin.schemas import INPUT_TABLES, PAYLOAD_FIELDS, POST_FIELDS, VECTOR_DIM
+from tocsin.schemas import INPUT_TABLES, POST_FIELDS, VECTOR_DIM
 from tocsin.sources.tables import follow_landed
 from tocsin.storage.collection import ensure_collection
 from tocsin.storage.post_store import PostStore
@@ -32,11 +32,12 @@ def identity(row):
 
 def assert_points_for(points, posts):
     """One point per distinct titled post, labelled as the last of ``posts`` with its identity."""
-    latest = {identity(post): post for post in posts if plain.title_key(post["title"])}
-    label = {key: "none" if post["crisis_type"] is None else post["crisis_type"] for key, post in latest.items()}
-    expected = [{**dict(zip(POINT_IDENTITY, key)), "crisis_type": label[key]} for key in latest]
-    payloads = ([{name: row[name] for name in PAYLOAD_FIELDS} for row in rows] for rows in (points, expected))
-    assert_same_rows(*payloads)
+    expected = {
+        identity(post): "none" if post["crisis_type"] is None else post["crisis_type"]
+        for post in posts
+        if plain.title_key(post["title"])
+    }
+    assert sorted((identity(p), p["crisis_type"]) for p in points) == sorted(expected.items())
     assert len({point["point_id"] for point in points}) == len(points)
 
     vectors = np.array([point["vector"] for point in points])
@@ -64,7 +65,11 @@ def send(spark, tmp_path):
     def send_titles(job, *titles, topic="reddit_posts", checkpoint="checkpoint"):
         bodies = (json.dumps({"title": title}).encode() for title in titles)
         if titles:
-            land(tmp_path / "in", [(topic, 0, 0, at("12:00"), body) for body in bodies], "topic_messages")
+            land(
+                tmp_path / "in",
+                [(topic, 0, 0, at("12:00"), body) for body in bodies],
+                "topic_messages",
+            )
         stream = follow_landed(spark, str(tmp_path / "in"), "topic_messages", "parquet")
         job.start(stream, tmp_path / checkpoint).awaitTermination()
 
@@ -102,7 +107,11 @@ def test_stream_batch_metrics(spark, data_dir):
 
 
 def test_publish_posts_is_an_exact_round_trip(spark, data_dir):
-    topics = {"r/": "reddit_posts", "Bluesky:": "bluesky_posts", "Google News RSS": "google_news_posts"}
+    topics = {
+        "r/": "reddit_posts",
+        "Bluesky:": "bluesky_posts",
+        "Google News RSS": "google_news_posts",
+    }
     expected = [
         {"topic": topic, "key_count": 6, **{name: post[name] for name in POST_FIELDS}}
         for post in table_records(data_dir, "stored_posts")
@@ -118,7 +127,9 @@ def test_publish_posts_is_an_exact_round_trip(spark, data_dir):
 
 def test_classifier_prompts(spark, data_dir):
     prompts = records(classifier_prompts(spark, data_dir))
-    (instruction,) = {row.pop("prompt").removesuffix(f"Text: {row['input_text']}") for row in prompts}
+    (instruction,) = {
+        row.pop("prompt").removesuffix(f"Text: {row['input_text']}") for row in prompts
+    }
     assert ", ".join(LABELS) in instruction
     expected = [
         {"record_id": post["record_id"], "input_text": post["title"].strip()}
@@ -131,9 +142,13 @@ def test_classifier_prompts(spark, data_dir):
 def test_undecodable_messages_are_quarantined_with_their_bytes(spark, awkward_dir, tmp_path):
     decoded = jobs.decode_messages(spark, awkward_dir, str(tmp_path))
     offsets = values(decoded.where("status != 'ok'"), "msg_offset")
-    expected = [row for row in table_records(awkward_dir, "topic_messages") if row["msg_offset"] in offsets]
+    expected = [
+        row for row in table_records(awkward_dir, "topic_messages") if row["msg_offset"] in offsets
+    ]
     assert len(expected) == 12
-    assert_same_rows(records(Table(spark, tmp_path, INPUT_TABLES["topic_messages"]).read()), expected)
+    assert_same_rows(
+        records(Table(spark, tmp_path, INPUT_TABLES["topic_messages"]).read()), expected
+    )
 
 
 @pytest.mark.parametrize(
@@ -141,7 +156,7 @@ def test_undecodable_messages_are_quarantined_with_their_bytes(spark, awkward_di
     [BatchedModel(lambda: lambda texts: 1 / 0, "array<float>", strict=True), HashingEncoder(dim=8)],
     ids=["encoder fails", "vectors have the wrong size"],
 )
-def test_posts_survive_a_failure_before_their_points_and_the_replay_adds_those(processor, send, encoder):
+def test_a_replay_adds_only_the_points_that_a_failed_batch_lacks(processor, send, encoder):
     send(processor, "first flood")
     with pytest.raises(StreamingQueryException):
         send(replace(processor, encoder=encoder), "second flood", " ", None)

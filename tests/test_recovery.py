@@ -95,7 +95,9 @@ def test_a_table_larger_than_a_batch_is_replayed_in_order(spark, awkward_dir, se
 
 def test_the_ticker_forgets_a_headline_after_its_hour(spark, send, tmp_path):
     ticker = Ticker(spark, tmp_path / "ticker")
-    send(ticker, {"processing_time": at("10:00")}, {"processing_time": at("10:00"), "title": "riot"})
+    send(
+        ticker, {"processing_time": at("10:00")}, {"processing_time": at("10:00"), "title": "riot"}
+    )
     send(ticker, {"processing_time": at("10:59:59")})
     assert values(ticker.muted.read(), "title_key") == ["flood", "riot"]
     send(ticker, {"processing_time": at("11:00")})

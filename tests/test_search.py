@@ -40,13 +40,18 @@ def small_tiles(monkeypatch):
 def test_a_point_of_any_dimension_finds_itself(spark):
     vector = [0.1, 0.2, 0.3, 0.4, 0.5]
     points = frame(spark, [{"point_id": "1", "vector": vector}], "post_vectors")
-    hits = similarity.vector_top_k(points, frame(spark, [(7, None, vector)], "search_requests"), 1, dim=5)
+    hits = similarity.vector_top_k(
+        points, frame(spark, [(7, None, vector)], "search_requests"), 1, dim=5
+    )
     assert values(hits, "query_id", "point_id", "score", "rank") == [(7, "1", 1.0, 1)]
 
 
 def test_only_the_dashboard_search_merges_equal_titles(spark):
     titles = [("same", padded(1))] * 20 + [("other", padded(1, 1))]
-    rows = [{"point_id": f"{n:02d}", "title": title, "vector": vector} for n, (title, vector) in enumerate(titles)]
+    rows = [
+        {"point_id": f"{n:02d}", "title": title, "vector": vector}
+        for n, (title, vector) in enumerate(titles)
+    ]
     points = frame(spark, rows, "post_vectors")
     requests = frame(spark, [(1, " ", padded(2)), (2, "", padded(2))], "search_requests")
     assert values(search.search_distinct(points, requests), "query_id", "point_id") == [(1, "00")]
@@ -71,10 +76,14 @@ def test_approximate_search_against_all_points(spark, data_dir):
     points, units = directed(table_records(data_dir, "post_vectors"))
     requests, queries = directed(table_records(data_dir, "search_requests"), "query_vector")
     column = {point["point_id"]: number for number, point in enumerate(points)}
-    found = plain.grouped(records(jobs.approximate_search(spark, data_dir)), lambda row: row["query_id"])
+    found = plain.grouped(
+        records(jobs.approximate_search(spark, data_dir)), lambda row: row["query_id"]
+    )
     good = []
     for request, scores in zip(requests, (queries @ units.T).round(6)):
-        hits = sorted(found.pop(request["query_id"]), key=lambda row: (-row["score"], row["point_id"]))
+        hits = sorted(
+            found.pop(request["query_id"]), key=lambda row: (-row["score"], row["point_id"])
+        )
         assert [hit["rank"] for hit in hits] == [1, 2, 3, 4, 5]
         assert len({hit["point_id"] for hit in hits}) == 5
         for hit in hits:
@@ -86,12 +95,16 @@ def test_approximate_search_against_all_points(spark, data_dir):
 def test_a_stored_index_gives_the_same_hits_however_it_was_built_or_is_searched(
     spark, awkward_dir, tmp_path, small_tiles
 ):
-    points, requests = (read_table(spark, awkward_dir, name) for name in ("post_vectors", "search_requests"))
+    points, requests = (
+        read_table(spark, awkward_dir, name) for name in ("post_vectors", "search_requests")
+    )
     ClusteredIndex(spark, tmp_path / "one").build(points)
     ClusteredIndex(spark, tmp_path / "many").build(points.repartition(5))
     broadcast = values(ClusteredIndex(spark, tmp_path / "one").search(requests).drop("cosine"))
     small_tiles()
-    assert values(ClusteredIndex(spark, tmp_path / "many").search(requests).drop("cosine")) == broadcast
+    assert values(
+        ClusteredIndex(spark, tmp_path / "many").search(requests).drop("cosine")
+    ) == broadcast
 
 
 def test_the_title_index_encodes_each_post_once(spark, tmp_path):

@@ -28,7 +28,9 @@ def many_posts(spark, count, title):
 
 def test_approximate_reach(spark, data_dir):
     posts = [post for post in typed_posts(data_dir) if post["is_crisis"] and post["event_time"]]
-    groups = plain.grouped(posts, lambda post: (post["crisis_type"], str(post["event_time"].date())))
+    groups = plain.grouped(
+        posts, lambda post: (post["crisis_type"], str(post["event_time"].date()))
+    )
     groups |= plain.grouped(posts, lambda post: (post["crisis_type"], "all"))
     for row in records(jobs.approximate_reach(spark, data_dir)):
         group = groups.pop((row["crisis_type"], row["period"]))
@@ -43,7 +45,9 @@ def test_approximate_reach(spark, data_dir):
 def test_reach_of_a_large_group_ignores_repeats_and_order(spark):
     posts = many_posts(spark, 200_000, F.col("id") % 3_000)
     once = values(sketches.approximate_reach(posts.coalesce(1)), "authors", "titles")
-    twice = values(sketches.approximate_reach(posts.union(posts).repartition(5)), "authors", "titles")
+    twice = values(
+        sketches.approximate_reach(posts.union(posts).repartition(5)), "authors", "titles"
+    )
     assert once == twice
     assert np.allclose(once, (200_000, 3_000), rtol=0.03)
 
@@ -78,7 +82,9 @@ def test_frequent_titles(spark, data_dir):
 
 
 def test_frequent_titles_among_far_more_than_a_sketch_holds(spark):
-    title = F.expr("CASE WHEN id % 3 = 0 THEN 0 WHEN id % 7 = 0 THEN int(sqrt(id % 9973)) ELSE id END")
+    title = F.expr(
+        "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 7 = 0 THEN int(sqrt(id % 9973)) ELSE id END"
+    )
     posts = many_posts(spark, 600_000, title)
     counts = Counter(dict(values(posts.groupBy("title").count())))
     check_frequent(records(sketches.frequent_titles(posts)), counts)

@@ -70,7 +70,9 @@ def check_stories(truth, rows):
 
 def check_spread(truth, rows):
     labelled = np.array([point["crisis_type"] in LABELS for point in truth.points])
-    state = {p["point_id"]: (p["crisis_type"], 0) for p in truth.points if p["crisis_type"] in LABELS}
+    state = {
+        p["point_id"]: (p["crisis_type"], 0) for p in truth.points if p["crisis_type"] in LABELS
+    }
     assert sorted([*state, *(row["point_id"] for row in rows)]) == sorted(truth.ids)
     state |= {row["point_id"]: (row["crisis_type"], row["round_no"]) for row in rows}
     labelled_groups = {truth.group[row] for row in np.flatnonzero(labelled)}
@@ -113,7 +115,11 @@ CHECKS = {
 
 def as_points(vectors, labels=(None,)):
     return [
-        {"point_id": f"p{n:04d}", "vector": np.float32(vector).tolist(), "crisis_type": labels[n % len(labels)]}
+        {
+            "point_id": f"p{n:04d}",
+            "vector": np.float32(vector).tolist(),
+            "crisis_type": labels[n % len(labels)],
+        }
         for n, vector in enumerate(vectors)
     ]
 
@@ -129,7 +135,9 @@ def crowd():
     noise = np.random.default_rng(1).normal
     centres = noise(size=(500, VECTOR_DIM))[[0] * 800 + [*range(1, 200)] * 5 + [*range(200, 500)]]
     vectors = centres + noise(size=centres.shape) * 0.36
-    return as_points([*vectors, *[vectors[900]] * 300], ["war", None, "crime", "War", "none", None, ""])
+    return as_points(
+        [*vectors, *[vectors[900]] * 300], ["war", None, "crime", "War", "none", None, ""]
+    )
 
 
 @pytest.mark.parametrize("name", CHECKS)
@@ -184,7 +192,11 @@ def test_repost_families(spark, data_dir):
     posts = table_records(data_dir, "stored_posts")
     posts.sort(key=itemgetter("processing_time", "record_id"))
     links = [(n, key) for n, post in enumerate(posts) if (key := plain.title_key(post["title"]))]
-    links += [(n, key) for n, post in enumerate(posts) if None not in (key := (post["source"], post["id"]))]
+    links += [
+        (n, key)
+        for n, post in enumerate(posts)
+        if None not in (key := (post["source"], post["id"]))
+    ]
     origin = plain.components(range(len(posts)), links)
     expected = []
     for first, members in plain.grouped(range(len(posts)), origin.get).items():

@@ -10,7 +10,18 @@ from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from tocsin.schemas import VECTOR_DIM
 
-WORDS = ["<pad>", "</s>", "<unk>", "flood", "deluge", "le", "the", "babble", "natural_disaster", "war"]
+WORDS = [
+    "<pad>",
+    "</s>",
+    "<unk>",
+    "flood",
+    "deluge",
+    "le",
+    "the",
+    "babble",
+    "natural_disaster",
+    "war",
+]
 _TYPES = {np.float32: 1, np.int64: 7}
 
 
@@ -66,7 +77,9 @@ def _export(folder, config, **graphs):
 
 
 def _lookup(table):
-    return _model([("Gather", ["table", "input_ids"], "output")], {"input_ids": np.int64}, {"table": table})
+    return _model(
+        [("Gather", ["table", "input_ids"], "output")], {"input_ids": np.int64}, {"table": table}
+    )
 
 
 def _model(nodes, inputs, constants):

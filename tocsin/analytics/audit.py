@@ -177,7 +177,7 @@ def feed_health(snapshots: DataFrame) -> DataFrame:
 
 
 def story_lifetimes(snapshots: DataFrame) -> DataFrame:
-    """Per RSS entry: how long it stayed on the page, how high it rose and how many titles it had."""
+    """Per RSS entry: how long it stayed, how high it rose and how many titles it had."""
     items = compute_once(
         snapshot_items(snapshots), id=null_if_empty(entry_id()), title=null_if_empty("title")
     )

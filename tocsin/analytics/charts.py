@@ -41,16 +41,13 @@ def counts_by_type(
 
     Empty buckets are absent. Without bounds, posts with no time share a null ``date``.
     """
-    date = floor_time("event_time", UNITS.get(unit, MINUTE)).alias("date")
-    return _count(filter_time_range(only_crises(posts), start, end), "crisis_type", date)
+    crises = filter_time_range(only_crises(posts), start, end)
+    return _count(crises, "crisis_type", _bucket("event_time", unit))
 
 
 def counts_by_units(posts: DataFrame, units: Sequence[str]) -> DataFrame:
     """``counts_by_type`` for several units from one scan, rolled up from the minute counts."""
-    buckets = (
-        F.struct(F.lit(unit).alias("unit"), floor_time("date", UNITS.get(unit, MINUTE)).alias("date"))
-        for unit in dict.fromkeys(units)
-    )
+    buckets = (F.struct(F.lit(unit).alias("unit"), _bucket("date", unit)) for unit in set(units))
     return (
         counts_by_type(posts)
         .select("crisis_type", "count", F.inline(F.array(*buckets)))
@@ -84,9 +81,10 @@ def crisis_trend(
     minutes = total_over_time(counts_by_type(posts, start, end), by)
     series = Window.partitionBy(*by)
     binned = F.count("*").over(series) > SPARSE_MINUTES
+    half_hour = F.when(F.col("binned"), floor_time("date", HALF_HOUR))
     bins = (
         minutes.withColumn("binned", binned)
-        .withColumn("date", F.when(F.col("binned"), floor_time("date", HALF_HOUR)).otherwise(F.col("date")))
+        .withColumn("date", F.coalesce(half_hour, "date"))
         .transform(total_over_time, [*by, "binned"])
         .withColumn("at", F.unix_micros("date"))
     )
@@ -143,6 +141,10 @@ def _recent_crises(posts: DataFrame, as_of: Moment | None, hours: int) -> DataFr
     return filter_time_range(only_crises(posts), *lookback_bounds(as_of, hours * HOUR))
 
 
+def _bucket(time: str, unit: str) -> Column:
+    return floor_time(time, UNITS.get(unit, MINUTE)).alias("date")
+
+
 def _weight(posts: DataFrame) -> Column:
     return F.col("weight") if "weight" in posts.columns else F.lit(1)
 

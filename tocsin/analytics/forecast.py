@@ -6,15 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tocsin.analytics.charts import counts_by_type
-from tocsin.functions.times import (
-    DAY,
-    HOUR,
-    MICROSECOND,
-    Moment,
-    instant,
-    shift_time,
-    utc,
-)
+from tocsin.functions.times import DAY, HOUR, MICROSECOND, Moment, instant, shift_time, utc
 from tocsin.taxonomy import CRISIS_TYPES
 
 _HOURS = DAY // HOUR
@@ -44,7 +36,8 @@ def forecast_volume(posts: DataFrame, day: Moment, history_days: int = 6) -> Dat
         daily = rows.withColumn(name, F.sum(past).over(Window.partitionBy(of, "day")))
         group = Window.partitionBy(of)
         # A share of the mean keeps a series that is empty on most days above zero.
-        return daily.withColumn(name, (3 * F.median(name).over(group) + F.avg(name).over(group)) / 4)
+        blend = (3 * F.median(name).over(group) + F.avg(name).over(group)) / 4
+        return daily.withColumn(name, blend)
 
     fitted = typical(typical(series, "hour", "rhythm"), "crisis_type", "level")
     share = F.try_divide("rhythm", F.sum("rhythm").over(Window.partitionBy("crisis_type")))

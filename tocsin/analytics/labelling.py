@@ -114,12 +114,13 @@ def label_scores(rows: DataFrame, actual: str, predicted: str) -> DataFrame:
 def label_conflicts(posts: DataFrame) -> DataFrame:
     """Headlines stored under several valid labels, with the most frequent one, ties by name."""
     votes = only_titled(posts.where(is_allowed())).groupBy("title_key", "crisis_type").count()
+    majority = F.min_by("crisis_type", F.struct(-F.col("count"), "crisis_type"))
     return (
         votes.groupBy("title_key")
         .agg(
             F.sum("count").alias("posts"),
             F.count("*").alias("labels"),
-            F.min_by("crisis_type", F.struct(-F.col("count"), "crisis_type")).alias("majority_label"),
+            majority.alias("majority_label"),
             F.max("count").alias("majority_posts"),
         )
         .where(F.col("labels") > 1)

@@ -83,8 +83,8 @@ def recent_crisis_points(
 
 def point_payloads(posts: DataFrame) -> DataFrame:
     """One payload with its ``point_id`` per distinct titled post, labelled as its latest copy."""
-    recency = F.struct(*(name for name in ("processing_time", "record_id") if name in posts.columns))
-    label = F.max_by(F.coalesce("crisis_type", F.lit(NO_CRISIS)), recency)
+    recency = [name for name in ("processing_time", "record_id") if name in posts.columns]
+    label = F.max_by(F.coalesce("crisis_type", F.lit(NO_CRISIS)), F.struct(*recency))
     return (
         _with_identity(posts.where(~is_blank("title")))
         .groupBy(*POINT_IDENTITY)

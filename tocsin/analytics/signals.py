@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tocsin.analytics.charts import counts_by_type
+from tocsin.functions.labels import is_crisis
 from tocsin.functions.posts import PLATFORMS, has_author, platform
-from tocsin.functions.text import empty_if_null, title_key, words
+from tocsin.functions.text import title_key, words
 from tocsin.functions.times import (
     DAY,
     HALF_HOUR,
@@ -21,7 +22,6 @@ from tocsin.functions.times import (
     micros,
     seconds_between,
 )
-from tocsin.functions.labels import is_crisis
 from tocsin.operators.filters import filter_time_range, only_crises, only_timed, only_titled
 from tocsin.operators.joins import salt
 from tocsin.operators.ranking import top_per_key
@@ -64,7 +64,7 @@ def trending_words(
     is_recent = F.col("event_time") >= instant(start)
     usage = (
         filter_time_range(only_crises(posts), start - DAY, end)
-        .select("crisis_type", "event_time", F.explode(F.array_distinct(words("title"))).alias("word"))
+        .withColumn("word", F.explode(F.array_distinct(words("title"))))
         .groupBy("crisis_type", "word")
         .agg(F.count_if(is_recent).alias("recent"), F.count_if(~is_recent).alias("earlier"))
         .where(F.col("recent") > 0)
@@ -82,10 +82,8 @@ def trending_words(
 
 def cross_platform_stories(posts: DataFrame) -> DataFrame:
     """Crisis headlines seen on several platforms, with the first and its lead over the second."""
-    reports = (
-        only_titled(only_timed(only_crises(posts).where(platform().isin(*PLATFORMS))))
-        .withColumn("platform", platform())
-    )
+    placed = only_crises(posts).withColumn("platform", platform())
+    reports = only_titled(only_timed(placed.where(F.col("platform").isin(*PLATFORMS))))
     arrivals = (
         F.struct(
             F.min(F.when(F.col("platform") == name, F.col("event_time"))).alias("at"),
@@ -112,7 +110,7 @@ def cross_platform_stories(posts: DataFrame) -> DataFrame:
 
 def source_crisis_mix(posts: DataFrame) -> DataFrame:
     """Each label's ``share`` of a source's crisis posts, beside its ``overall_share``."""
-    counts = only_crises(posts).groupBy(empty_if_null("source").alias("source"), "crisis_type").count()
+    counts = only_crises(posts).fillna({"source": ""}).groupBy("source", "crisis_type").count()
     # One row per label.
     overall = counts.groupBy("crisis_type").agg(
         (F.sum("count") / F.sum(F.sum("count")).over(Window.partitionBy())).alias("overall_share")
@@ -135,7 +133,7 @@ def top_authors(posts: DataFrame, count: int = 10) -> DataFrame:
 
 
 def author_bursts(posts: DataFrame, gap: timedelta = HALF_HOUR, min_posts: int = 3) -> DataFrame:
-    """Runs of one author's posts with at most ``gap`` between them, which can inflate the charts."""
+    """Runs of one author's posts at most ``gap`` apart, which can inflate the charts."""
     # A title always has the same salt, so a burst's distinct titles add up over its salts.
     slot = ["author", "bin", "salt"]
     authored = only_timed(posts.where(has_author())).select(
@@ -146,21 +144,15 @@ def author_bursts(posts: DataFrame, gap: timedelta = HALF_HOUR, min_posts: int =
         is_crisis().alias("is_crisis"),
     )
     salted = authored.withColumn("salt", salt(posts.sparkSession, "title_key"))
-    titles = salted.groupBy(*slot, "title_key").agg(
+    spans = salted.groupBy(*slot).agg(
         F.min("event_time").alias("first_at"),
         F.max("event_time").alias("last_at"),
         F.count("*").alias("posts"),
         F.count_if("is_crisis").alias("crisis_posts"),
     )
-    totals = (
-        F.min("first_at").alias("first_at"),
-        F.max("last_at").alias("last_at"),
-        F.sum("posts").alias("posts"),
-        F.sum("crisis_posts").alias("crisis_posts"),
-    )
     burst = Window.partitionBy("author", "session_start")
     slots = (
-        with_session_start(titles.groupBy(*slot).agg(*totals), "author", gap)
+        with_session_start(spans, "author", gap)
         .select(
             *slot,
             F.col("session_start").alias("first_at"),
@@ -171,7 +163,8 @@ def author_bursts(posts: DataFrame, gap: timedelta = HALF_HOUR, min_posts: int =
         .where(F.col("posts") >= min_posts)
     )
     return (
-        titles.select(*slot, "title_key")
+        salted.select(*slot, "title_key")
+        .distinct()
         .join(slots, slot)
         .groupBy("author", "first_at", "last_at", "posts", "crisis_posts")
         .agg(F.count_distinct("title_key").alias("titles"))

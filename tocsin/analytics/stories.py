@@ -63,7 +63,8 @@ def repost_families(posts: DataFrame) -> DataFrame:
         family_size=F.sum("posts"),
         family_titles=F.count_if("titled"),
     )
-    return salted_lookup(keyed.select("record_id", "node"), families, ["node"], "record_id").drop("node")
+    members = keyed.select("record_id", "node")
+    return salted_lookup(members, families, ["node"], "record_id").drop("node")
 
 
 def story_clusters(

@@ -57,6 +57,13 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, dim: int) -> tuple[np.ndarray
     return (positions, matrix) if finite.all() else (positions[finite], matrix[finite])
 
 
+def to_directed(vectors: pa.Array, dim: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``to_matrix``, but also without the vectors that are all zeros."""
+    positions, matrix = to_matrix(vectors, dim)
+    directed = matrix.any(axis=1)
+    return positions[directed], matrix[directed]
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """The rows scaled to length 1, in double precision. A row of zeros stays zeros."""
     lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix, dtype=np.float64))

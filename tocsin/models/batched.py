@@ -11,10 +11,13 @@ from dataclasses import dataclass, field, replace
 from types import ModuleType
 from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
+from tocsin.functions.batches import batch_udf
 from tocsin.functions.labels import INSTRUCTION, build_prompt, extract_label
 from tocsin.models.inference import TextModel, classify_posts
 
@@ -45,15 +48,17 @@ class BatchedModel:
     cache_key: str = field(default_factory=lambda: uuid.uuid4().hex, repr=False)
 
     def annotate(self, rows: DataFrame, text: Column, output: str) -> DataFrame:
-        @F.pandas_udf(f"answer {self.answer_type}, error string")
-        def ask_model(texts: pd.Series) -> pd.DataFrame:
-            distinct = texts.dropna().unique().tolist()
-            replies = {}
+        reply_type = f"answer {self.answer_type}, error string"
+        arrow_type = to_arrow_type(StructType.fromDDL(reply_type))
+
+        @batch_udf(reply_type)
+        def ask_model(texts: pa.Array) -> pa.Array:
+            coded = texts.dictionary_encode()
+            distinct = coded.dictionary.to_pylist()
+            replies = []
             for start in range(0, len(distinct), self.batch_size):
-                batch = distinct[start : start + self.batch_size]
-                replies.update(zip(batch, self._replies(batch)))
-            in_order = [replies.get(text, (None, None)) for text in texts]
-            return pd.DataFrame(in_order, columns=["answer", "error"], dtype=object)
+                replies += self._replies(distinct[start : start + self.batch_size])
+            return pa.array(replies, arrow_type).take(coded.indices)
 
         # Marked as unrepeatable so that Spark never copies the call into a filter.
         replied = rows.withColumn("reply", ask_model.asNondeterministic()(text))

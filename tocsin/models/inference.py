@@ -52,7 +52,9 @@ def opening(text: Column | str) -> Column:
     return strip(F.substring(text, 1, OPENING_CHARACTERS))
 
 
-def detect_language(rows: DataFrame, detector: TextModel, text: Column | str = "title") -> DataFrame:
+def detect_language(
+    rows: DataFrame, detector: TextModel, text: Column | str = "title"
+) -> DataFrame:
     """Add ``lang``, which is null where the detector fails or cannot tell."""
     return detector.annotate(rows, opening(text), "lang")
 

@@ -1,24 +1,15 @@
-"""Classifiers trained with MLlib on the system's own labelled data.
+"""Text classifiers trained with MLlib on the system's own labelled data.
 
 Training saves the model and returns the saved copy, so what is judged is what a stream will load.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple
-
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import (
-    LogisticRegression,
-    LogisticRegressionModel,
-    NaiveBayes,
-    NaiveBayesModel,
-)
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,90 +22,63 @@ HASHED_FEATURES = 1 << 15
 _DESCRIPTION = "classifier.json"
 
 
-def _hashed(rows: DataFrame, tokens: Column) -> DataFrame:
-    hashing = HashingTF(
-        inputCol="model_input", outputCol="features", numFeatures=HASHED_FEATURES, binary=True
-    )
-    return hashing.transform(rows.withColumn("model_input", tokens))
-
-
 def _words_and_pairs(rows: DataFrame, title: Column) -> DataFrame:
-    rows = rows.withColumn("model_input", words(empty_if_null(title_key(title))))
-    following = F.slice("model_input", 2, F.array_size("model_input"))
-    pairs = F.zip_with("model_input", following, lambda word, after: F.concat_ws(" ", word, after))
-    return _hashed(rows, F.concat("model_input", pairs))
+    rows = rows.withColumn("tokens", words(empty_if_null(title_key(title))))
+    following = F.slice("tokens", 2, F.array_size("tokens"))
+    pairs = F.zip_with("tokens", following, lambda word, after: F.concat_ws(" ", word, after))
+    return rows.withColumn("tokens", F.concat("tokens", pairs))
 
 
 def _words_and_trigrams(rows: DataFrame, text: Column) -> DataFrame:
     padded = F.concat_ws(" ", F.lit(""), F.lower(text), F.lit(""))
     trigrams = F.regexp_extract_all(padded, F.lit(r"(?s)(?=(...))"), 1)
-    return _hashed(rows, F.concat(words(padded), trigrams))
-
-
-def _unit_vector(rows: DataFrame, vector: Column) -> DataFrame:
-    scaling = Normalizer(inputCol="model_input", outputCol="features")
-    return scaling.transform(rows.withColumn("model_input", array_to_vector(vector)))
+    return rows.withColumn("tokens", F.concat(words(padded), trigrams))
 
 
-class _Recipe(NamedTuple):
-    features: Callable[[DataFrame, Column], DataFrame]
-    estimator: Callable[[], Estimator]
-    model_class: type[NaiveBayesModel | LogisticRegressionModel]
-
-
-# Complement naive Bayes trains in one pass and is not swayed by one class holding most rows.
-_BAYES = partial(NaiveBayes, modelType="complement")
-_REGRESSION = partial(LogisticRegression, family="multinomial", regParam=0.05, maxIter=12)
-_RECIPES = {
-    "title": _Recipe(_words_and_pairs, _BAYES, NaiveBayesModel),
-    "language": _Recipe(_words_and_trigrams, _BAYES, NaiveBayesModel),
-    "vector": _Recipe(_unit_vector, _REGRESSION, LogisticRegressionModel),
-}
+_TOKENIZERS = {"title": _words_and_pairs, "language": _words_and_trigrams}
 
 
 @dataclass(frozen=True)
 class LearnedClassifier:
-    """A saved classifier of one ``kind``: ``title``, ``language`` or ``vector``.
+    """A saved model of ``kind`` ``title`` or ``language``, which plugs into any job.
 
-    The first two are text models and plug into any job. With fewer than two classes there is
-    nothing to fit, and the answer is the only class, or null.
+    It is complement naive Bayes, which trains in one pass and is not swayed by one class holding
+    most rows. With fewer than two classes the answer is the only class, or null.
     """
 
     kind: str
     classes: list[str]
-    model: Model | None
+    model: NaiveBayesModel | None
 
     @classmethod
     def train(
-        cls, kind: str, rows: DataFrame, value: Column, label: str, path: str
+        cls, kind: str, rows: DataFrame, text: Column, label: str, path: str
     ) -> LearnedClassifier:
-        """Learn column ``label`` from ``value``, and save the result in the new folder ``path``."""
-        spark, recipe = rows.sparkSession, _RECIPES[kind]
+        """Learn column ``label`` from ``text``, and save the result in the new folder ``path``."""
         rows = rows.where(F.col(label).isNotNull())
         classes = sorted(row[0] for row in rows.select(label).distinct().take(MAX_CLASSES + 1))
         if len(classes) > MAX_CLASSES:
             raise ValueError(f"Column {label} has more than {MAX_CLASSES} classes")
         if len(classes) > 1:
             number = F.array_position(F.lit(classes), F.col(label)) - 1
-            examples = recipe.features(rows, value).select(number.alias("label"), "features")
-            recipe.estimator().fit(examples).save(f"{path}/model")
-        Folder(spark, path).write_json(_DESCRIPTION, {"kind": kind, "classes": classes})
-        return cls.load(spark, path)
+            examples = _with_features(kind, rows, text).select(number.alias("label"), "features")
+            NaiveBayes(modelType="complement").fit(examples).save(f"{path}/model")
+        Folder(rows.sparkSession, path).write_json(_DESCRIPTION, {"kind": kind, "classes": classes})
+        return cls.load(rows.sparkSession, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LearnedClassifier:
         saved = Folder(spark, path).read_json(_DESCRIPTION)
-        kind, classes = saved["kind"], saved["classes"]
-        model = _RECIPES[kind].model_class.load(f"{path}/model") if len(classes) > 1 else None
-        return cls(kind, classes, model)
+        model = NaiveBayesModel.load(f"{path}/model") if len(saved["classes"]) > 1 else None
+        return cls(saved["kind"], saved["classes"], model)
 
-    def predict(self, rows: DataFrame, value: Column) -> DataFrame:
+    def predict(self, rows: DataFrame, text: Column) -> DataFrame:
         """Add the ``predicted`` class and a ``confidence`` from 0 to 1."""
         classes = F.lit(self.classes).cast("array<string>")
         if self.model is None:
             scored, number, confidence = rows, F.lit(0), F.lit(float(len(self.classes)))
         else:
-            scored = self.model.transform(_RECIPES[self.kind].features(rows, value))
+            scored = self.model.transform(_with_features(self.kind, rows, text))
             number = F.col("prediction").cast("int")
             confidence = F.array_max(vector_to_array(F.col("probability")))
         return scored.select(
@@ -122,5 +86,12 @@ class LearnedClassifier:
         )
 
     def annotate(self, rows: DataFrame, text: Column, output: str) -> DataFrame:
-        predicted = self.predict(rows, text).drop("confidence", *({output} - {"predicted"}))
-        return predicted.withColumnRenamed("predicted", output)
+        kept = (name for name in rows.columns if name != output)
+        return self.predict(rows, text).select(*kept, F.col("predicted").alias(output))
+
+
+def _with_features(kind: str, rows: DataFrame, text: Column) -> DataFrame:
+    hashing = HashingTF(
+        inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True
+    )
+    return hashing.transform(_TOKENIZERS[kind](rows, text))

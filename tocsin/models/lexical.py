@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tocsin.functions.batches import batch_udf
 from tocsin.functions.text import words
 from tocsin.functions.vectors import to_lists
 from tocsin.operators.columns import compute_once
@@ -84,7 +85,7 @@ class HashingEncoder:
     exact_weight: float = 0.0
 
     def annotate(self, rows: DataFrame, text: Column, output: str) -> DataFrame:
-        @F.arrow_udf("array<float>")
+        @batch_udf("array<float>")
         def hashed_counts(word_lists: pa.Array, text_slots: pa.Array) -> pa.Array:
             return to_lists(self._count(word_lists, text_slots.to_numpy()))
 

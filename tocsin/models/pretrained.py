@@ -20,6 +20,7 @@ from tocsin.models.batched import BatchedModel, Predict, PromptedClassifier
 MAX_ANSWER_TOKENS = 6
 
 _DEFAULT_WINDOW = 512
+_PROVIDERS = ("CUDAExecutionProvider", "CPUExecutionProvider")
 
 
 def zero_shot_classifier(folder: str, batch_size: int = 32) -> PromptedClassifier:
@@ -60,10 +61,8 @@ class _Export:
         # Spark runs one task per core already.
         options.intra_op_num_threads = 1
         available = onnxruntime.get_available_providers()
-        providers = [f"{device}ExecutionProvider" for device in ("CUDA", "CPU")]
-        session = onnxruntime.InferenceSession(
-            self.folder / name, options, [provider for provider in providers if provider in available]
-        )
+        providers = [provider for provider in _PROVIDERS if provider in available]
+        session = onnxruntime.InferenceSession(self.folder / name, options, providers)
         names = [entry.name for entry in session.get_inputs()]
         return lambda **arrays: session.run(None, {name: arrays[name] for name in names})[0]
 

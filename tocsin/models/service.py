@@ -13,17 +13,17 @@ from tocsin.models.batched import BatchedModel
 RETRIED_STATUSES = (502, 503, 504)
 
 
-def service_classifier(url: str, timeout_seconds: float = 60, batch_size: int = 1000) -> BatchedModel:
+def service_classifier(url: str, timeout: float = 60, batch_size: int = 1000) -> BatchedModel:
     """A model that posts ``{"inputs": [titles]}`` to ``url`` and reads ``{"labels": [...]}``."""
-    return BatchedModel(lambda: partial(request_labels, url, timeout_seconds), batch_size=batch_size)
+    return BatchedModel(lambda: partial(request_labels, url, timeout), batch_size=batch_size)
 
 
-def request_labels(url: str, timeout_seconds: float, titles: list[str]) -> list[str]:
+def request_labels(url: str, timeout: float, titles: list[str]) -> list[str]:
     """One request. Failures that are worth another try are raised as ``ConnectionError``."""
     body = json.dumps({"inputs": titles}).encode()
     request = urllib.request.Request(url, body, {"Content-Type": "application/json"})
     try:
-        with urllib.request.urlopen(request, timeout=timeout_seconds) as response:
+        with urllib.request.urlopen(request, timeout=timeout) as response:
             return [str(label) for label in json.load(response)["labels"]]
     except urllib.error.URLError as failure:
         if isinstance(failure, urllib.error.HTTPError) and failure.code not in RETRIED_STATUSES:

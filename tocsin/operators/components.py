@@ -8,13 +8,12 @@ steps is logarithmic. Once few enough links are left for one task, that task fin
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tocsin.functions.batches import Batches, map_batches
 from tocsin.operators.joins import salted_lookup
 from tocsin.session import materialize
 
@@ -37,7 +36,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = _tidy(whole.toDF("node", "other"))
 
     schema = links.toDF("node", "component").schema
-    components = materialize(links.repartition(1).mapInArrow(_finish, schema), "components")
+    components = materialize(map_batches(links.repartition(1), _finish, schema), "components")
     for names in reversed(renamings):
         later = components.toDF("component", "final")
         traced = salted_lookup(names, later, ["component"], "node", "left")
@@ -63,7 +62,7 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min("lowest")["name"].alias("component"))
 
 
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _finish(batches: Batches) -> Batches:
     """Label a small graph by hooking larger roots under smaller ones and shortening the paths."""
     batches = list(batches)
     if not batches:

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tocsin.functions.batches import Batches, map_batches
 from tocsin.functions.posts import digest
-from tocsin.functions.vectors import to_matrix, to_packed
+from tocsin.functions.vectors import to_directed, to_packed
 from tocsin.schemas import VECTOR_DIM
 from tocsin.session import materialize
 
@@ -23,16 +21,14 @@ def with_directions(points: DataFrame, dim: int = VECTOR_DIM) -> DataFrame:
     """
     others = [name for name in points.columns if name != "vector"]
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Batches) -> Batches:
         for batch in batches:
-            valid, matrix = to_matrix(batch["vector"], dim)
-            directed = matrix.any(axis=1)
+            rows, matrix = to_directed(batch["vector"], dim)
             # Adding zero turns -0.0 into 0.0, so that equal vectors have equal bytes.
-            packed = to_packed(matrix[directed] + 0.0)
-            yield batch.select(others).take(valid[directed]).append_column("vector", packed)
+            yield batch.select(others).take(rows).append_column("vector", to_packed(matrix + 0.0))
 
     schema = points.select(*others, F.lit(None).cast("binary").alias("vector")).schema
-    packed = points.mapInArrow(pack, schema).withColumn("direction", digest("vector"))
+    packed = map_batches(points, pack, schema).withColumn("direction", digest("vector"))
     return materialize(packed, "directions")
 
 

@@ -9,7 +9,6 @@ The functions take points as ``with_directions`` returns them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tocsin.functions.batches import Batches, batch_udf
 from tocsin.functions.vectors import to_units, unit_rows
 from tocsin.operators.directions import lottery
+from tocsin.operators.sums import sum_over_tasks
 
 # A split has settled when this share of the points is within MARGIN of its nearest centre.
 SETTLED_SHARE = 0.98
@@ -62,7 +63,7 @@ def regroup(
     shared = points.sparkSession.sparkContext.broadcast((anchors, earlier))
     k, dim = anchors.shape
 
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summarize(batches: Batches) -> np.ndarray:
         now, before = shared.value
         # Per cluster: the sum of its vectors, then its size, then its unsettled points.
         totals = np.zeros((k, dim + 2), np.int64)
@@ -77,24 +78,12 @@ def regroup(
                 totals[number, :dim] += steps[cluster == number].sum(axis=0)
             totals[:, dim] += np.bincount(cluster, minlength=k)
             totals[:, dim + 1] += np.bincount(cluster[gain > MARGIN], minlength=k)
-        used = np.flatnonzero(totals[:, dim])
-        yield _totals_batch(used, totals[used])
+        return totals
 
-    def sum_cluster(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((1, dim + 2), np.int64)
-        for batch in batches:
-            total += _totals_matrix(batch["totals"], dim).sum(axis=0)
-            cluster = batch["cluster"].to_numpy()[:1]
-        yield _totals_batch(cluster, total)
-
-    schema = "cluster bigint, totals array<bigint>"
-    partial = points.select("vector").mapInArrow(sum_partition, schema)
-    summed = partial.groupBy("cluster").applyInArrow(sum_cluster, schema).toArrow()
-    summed = summed.sort_by("cluster")
-    totals = _totals_matrix(summed["totals"].combine_chunks(), dim)
-    centres = unit_rows(totals[:, :dim].astype(np.float64))
-    clustering = Clustering(anchors[summed["cluster"].to_numpy()], centres, totals[:, dim])
-    return clustering, int(totals[:, dim + 1].sum())
+    totals = sum_over_tasks(points.select("vector"), summarize, (k, dim + 2))
+    used = totals[:, dim] > 0
+    centres = unit_rows(totals[used, :dim].astype(np.float64))
+    return Clustering(anchors[used], centres, totals[used, dim]), int(totals[:, dim + 1].sum())
 
 
 def settle_clusters(points: DataFrame, k: int, dim: int) -> Clustering:
@@ -123,7 +112,7 @@ def assign(points: DataFrame, clustering: Clustering) -> DataFrame:
 def _place(points: DataFrame, anchors: np.ndarray, centres: np.ndarray) -> Column:
     shared = points.sparkSession.sparkContext.broadcast((anchors, centres))
 
-    @F.arrow_udf("cluster_no int, similarity double")
+    @batch_udf("cluster_no int, similarity double")
     def place(vectors: pa.Array) -> pa.Array:
         anchors, centres = shared.value
         units = to_units(vectors, anchors.shape[1])
@@ -170,11 +159,3 @@ def _refine(seeds: np.ndarray, sample: np.ndarray) -> np.ndarray:
         members = np.eye(len(seeds))[_nearest(sample @ seeds.T)]
         seeds = unit_rows(members.T @ sample + seeds)
     return seeds
-
-
-def _totals_batch(clusters: np.ndarray, totals: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"cluster": clusters, "totals": pa.array(list(totals), pa.list_(pa.int64()))})
-
-
-def _totals_matrix(totals: pa.Array, dim: int) -> np.ndarray:
-    return totals.flatten().to_numpy().reshape(-1, dim + 2)

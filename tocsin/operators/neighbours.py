@@ -31,7 +31,7 @@ from tocsin.functions.vectors import (
 )
 from tocsin.operators.directions import lottery
 from tocsin.schemas import VECTOR_DIM
-from tocsin.session import materialize, shuffle_partitions
+from tocsin.session import materialize
 
 _MAX_BROADCAST_CELLS = 2_000_000
 _MAX_LEVELS = 12
@@ -59,24 +59,24 @@ def carve_cells(
     directions: DataFrame, carving: Carving = Carving(), dim: int = VECTOR_DIM
 ) -> DataFrame:
     """The rows of ``directions``, once for each ``cell`` that they lie in."""
-    spark = directions.sparkSession
-    placed = directions.withColumn("cell", F.lit(0).cast("long"))
+    size = directions.count()
+    members = directions.withColumn("cell", F.lit(0).cast("long"))
+    if size <= carving.max_size:
+        return members
+    placed = _split(members.withColumn("size", F.lit(size)), carving, carving.copies, dim)
     finished = []
-    for level in range(_MAX_LEVELS):
+    for _ in range(_MAX_LEVELS):
         sizes = placed.groupBy("cell").agg(F.count("*").alias("size"))
         crowded = materialize(sizes.where(F.col("size") > carving.max_size), "crowded-cells")
         crowded_count = crowded.count()
         if not crowded_count:
-            # Comparing costs far more than the bytes suggest, so keep every partition.
-            cells = reduce(DataFrame.unionByName, finished, placed)
-            return cells.repartition(shuffle_partitions(spark), "cell")
+            return directions.join(reduce(DataFrame.unionByName, finished, placed), "direction")
         # Either the crowded cells are few, or there are so many that none of them is hot.
         if crowded_count <= _MAX_BROADCAST_CELLS:
             crowded = F.broadcast(crowded)
-        if level:
-            finished.append(placed.join(crowded, "cell", "left_anti"))
-        copies = carving.later_copies if level else carving.copies
-        placed = _split(placed.join(crowded, "cell"), directions.columns, carving, copies, dim)
+        finished.append(placed.join(crowded, "cell", "left_anti"))
+        members = placed.join(crowded, "cell").join(directions, "direction")
+        placed = _split(members, carving, carving.later_copies, dim)
     raise RuntimeError(f"Some cells are still crowded after {_MAX_LEVELS} splits")
 
 
@@ -137,10 +137,8 @@ def spanning_links(cells: DataFrame, threshold: float, dim: int = VECTOR_DIM) ->
     return cells.groupBy("cell").applyInArrow(span_cell, schema).distinct()
 
 
-def _split(
-    members: DataFrame, columns: list[str], carving: Carving, copies: int, dim: int
-) -> DataFrame:
-    """Move the members of crowded cells to their nearest leaders, a bounded shard at a time."""
+def _split(members: DataFrame, carving: Carving, copies: int, dim: int) -> DataFrame:
+    """New ``(direction, cell)`` rows for the members of crowded cells, a bounded shard at a time."""
     size = F.col("size")
     shards = F.ceil(size / carving.max_size)
     wanted = F.greatest(size * copies / carving.target_size, F.lit(carving.min_leaders))
@@ -151,7 +149,8 @@ def _split(
         F.xxhash64("cell", "direction").alias("new_cell"),
         F.col("vector").alias("leader"),
     )
-    sharded = members.select(*columns, "cell", F.pmod(F.xxhash64("direction"), shards).alias("shard"))
+    own_shard = F.pmod(F.xxhash64("direction"), shards)
+    sharded = members.select("cell", own_shard.alias("shard"), "direction", "vector")
 
     def route(shard: pa.Table, leaders: pa.Table) -> pa.Table:
         leaders = leaders.sort_by("new_cell")
@@ -161,12 +160,11 @@ def _split(
         pull = (to_units(shard["vector"], dim) - middle) @ unit_rows(leader_units - middle).T
         chosen = leaders["new_cell"].to_numpy()[largest(pull, copies)]
         new_cells = pa.array(list(chosen), pa.list_(pa.int64()))
-        return shard.select(columns).append_column("cells", new_cells)
+        return shard.select(["direction"]).append_column("cells", new_cells)
 
-    schema = members.select(*columns, F.array("cell").alias("cells")).schema.toNullable()
     meetings = sharded.groupBy("cell", "shard").cogroup(leaders.groupBy("led_cell", "led_shard"))
-    routed = materialize(meetings.applyInArrow(route, schema), "cells")
-    return routed.select(*columns, F.explode("cells").alias("cell"))
+    moves = meetings.applyInArrow(route, "direction binary, cells array<bigint>")
+    return materialize(moves.select("direction", F.explode("cells").alias("cell")), "cells")
 
 
 def _cosine_blocks(

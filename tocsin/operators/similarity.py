@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tocsin.functions.batches import Batches, map_batches
 from tocsin.functions.vectors import (
     SIMILARITY_SCALE,
     largest,
@@ -113,7 +114,7 @@ class _Scorer:
     threshold: float | None = None
     count: int | None = None
 
-    def hits(self, points: pa.RecordBatch, queries: _Queries) -> Iterator[pa.RecordBatch]:
+    def hits(self, points: pa.RecordBatch, queries: _Queries) -> Batches:
         valid, matrix = to_matrix(points["vector"], self.dim)
         if not len(valid):
             return
@@ -157,12 +158,12 @@ def _search(points: DataFrame, queries: DataFrame, scorer: _Scorer) -> DataFrame
         return _search_in_tiles(points, queries, scorer, schema)
     shared = points.sparkSession.sparkContext.broadcast(first_queries)
 
-    def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search_partition(batches: Batches) -> Batches:
         all_queries = _Queries.from_arrow(shared.value, scorer.dim)
         for batch in batches:
             yield from scorer.hits(batch, all_queries)
 
-    return points.mapInArrow(search_partition, schema)
+    return map_batches(points, search_partition, schema)
 
 
 def _search_in_tiles(
@@ -185,7 +186,7 @@ def _search_in_tiles(
     def every(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search_tile(batches: Batches) -> Batches:
         # Each side's rows have a null vector in the other's column, and so drop out there.
         tile = pa.Table.from_batches(list(batches))
         tile_queries = _Queries.from_arrow(tile.select(["query_id", "query_vector"]), scorer.dim)
@@ -204,5 +205,6 @@ def _search_in_tiles(
     placed_queries = queries.join(grid, "tile_list").withColumns(
         {"point_block": every("point_blocks"), "query_block": own("query_id", "query_blocks")}
     )
-    tiles = placed_points.unionByName(placed_queries, allowMissingColumns=True)
-    return tiles.groupBy("tile_list", "point_block", "query_block").applyInArrow(search_tile, schema)
+    placed = placed_points.unionByName(placed_queries, allowMissingColumns=True)
+    tiles = placed.groupBy("tile_list", "point_block", "query_block")
+    return tiles.applyInArrow(search_tile, schema)

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tocsin.analytics import charts, feed
 from tocsin.functions.times import Moment
+from tocsin.operators.filters import only_timed
 from tocsin.plans import AS_OF
 from tocsin.plans.common import run_to_end
+from tocsin.schemas import POST_FIELDS
 from tocsin.session import work_folder
 from tocsin.sources.replay import Replay
 from tocsin.sources.tables import read_table
@@ -41,15 +43,26 @@ def hour_of_day_counts(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF
 
 
 def counts_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crisis posts per label and bucket for four requested units; ``week`` falls back to minutes."""
+    """Crisis posts per label and bucket in four units, of which ``week`` means minutes."""
     return charts.counts_by_units(_posts(spark, data_dir), ["minute", "hour", "day", "week"])
 
 
+def total_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crisis posts of all types per occupied minute, over the whole history."""
+    return charts.total_over_time(charts.counts_by_type(only_timed(_posts(spark, data_dir))))
+
+
 def half_hour_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crisis posts per half hour over the whole history, without gaps."""
     return charts.gap_free_totals(_posts(spark, data_dir))
 
 
+def latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 posts that the live feed chooses from, copies and blank titles included."""
+    latest = feed.latest_posts(_posts(spark, data_dir))
+    return latest.select("rank", "record_id", *POST_FIELDS, "crisis_type")
+
+
 def live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to ten cards for the newest posts with different titles."""
     return feed.feed_cards(feed.live_feed(_posts(spark, data_dir)))

@@ -13,13 +13,13 @@ from tocsin.operators.filters import only_crises
 from tocsin.plans.common import DETECTOR_SETTING, keyword_classifier, stop_word_detector
 from tocsin.schemas import POST_FIELDS
 from tocsin.session import work_folder
-from tocsin.sources import bluesky, rss
+from tocsin.sources import bluesky, reddit, rss
 from tocsin.sources.messages import decode_posts
 from tocsin.sources.replay import Replay
 from tocsin.sources.tables import read_table
 from tocsin.sources.topics import FolderTopics
 from tocsin.storage.post_store import PostStore
-from tocsin.streaming.ingest import SOURCES, start_ingests
+from tocsin.streaming.ingest import SOURCES, start_ingests, unify_sources
 from tocsin.streaming.processing import PostProcessor
 
 
@@ -43,6 +43,16 @@ def unified_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(_ingest(spark, data_dir, *SOURCES))
 
 
+def normalize_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts of all three ingests as one batch query, to load an archive without the topics."""
+    submissions, pages, snapshots = (read_table(spark, data_dir, name, True) for name in SOURCES)
+    return unify_sources(
+        reddit.reddit_posts(submissions),
+        bluesky.bluesky_posts(pages, stop_word_detector(spark, data_dir)),
+        rss.rss_posts(snapshots),
+    )
+
+
 def sources_to_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole system: ingest, topics, labels and store, then crisis posts per topic and hour."""
     topics = _ingest(spark, data_dir, *SOURCES)
@@ -66,7 +76,9 @@ def pretrained_language_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     Where no model is set, stop words decide instead. The column ``model`` says which it was.
     """
     folder = spark.conf.get(DETECTOR_SETTING, None)
-    detector = pretrained.language_detector(folder) if folder else stop_word_detector(spark, data_dir)
+    detector = (
+        pretrained.language_detector(folder) if folder else stop_word_detector(spark, data_dir)
+    )
     english = inference.filter_language(_texts(spark, data_dir), detector)
     return english.withColumn("model", F.lit(folder or "stand-in: stop words"))
 
@@ -100,11 +112,11 @@ def _ingest(spark: SparkSession, data_dir: str, *tables: str) -> FolderTopics:
 
     folder = work_folder(spark, "ingest")
     topics = FolderTopics(spark, f"{folder}/topics")
+    checkpoint, rejections = f"{folder}/checkpoint", f"{folder}/rejected"
     detector = stop_word_detector(spark, data_dir) if "bluesky_pages" in tables else None
     replays = {table: replay(table) for table in tables}
     while streams := {name: source.stream for name, source in replays.items() if source.advance()}:
-        group = start_ingests(streams, topics, f"{folder}/checkpoint", f"{folder}/rejected", detector)
-        group.awaitTermination()
+        start_ingests(streams, topics, checkpoint, rejections, detector).awaitTermination()
     return topics
 
 

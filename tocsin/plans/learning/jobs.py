@@ -14,15 +14,15 @@ from tocsin.functions.labels import is_allowed
 from tocsin.functions.posts import NEWS_SOURCE
 from tocsin.functions.text import is_blank
 from tocsin.functions.times import Moment, instant
-from tocsin.functions.vectors import has_direction
 from tocsin.models.inference import ENGLISH, opening
 from tocsin.models.learned import LearnedClassifier
 from tocsin.models.title_encoder import LearnedEncoder
+from tocsin.models.vector_classifier import VectorClassifier
 from tocsin.operators.directions import lottery
 from tocsin.operators.filters import only_titled
 from tocsin.plans import AS_OF
 from tocsin.plans.common import run_to_end
-from tocsin.schemas import MESSAGE_KEY_FIELDS, VECTOR_DIM
+from tocsin.schemas import MESSAGE_KEY_FIELDS
 from tocsin.session import materialize, work_folder
 from tocsin.sources.replay import Replay
 from tocsin.sources.tables import read_table
@@ -67,23 +67,18 @@ def learn_vector_classifier(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Learn the labels from the social points' vectors, and predict those of the news points."""
-    points = read_table(spark, data_dir, "post_vectors").where(has_direction("vector", VECTOR_DIM))
+    points = read_table(spark, data_dir, "post_vectors")
     is_news = F.col("source").eqNullSafe(NEWS_SOURCE)
-    classifier = LearnedClassifier.train(
-        "vector",
-        points.where(~is_news & is_allowed()),
-        F.col("vector"),
-        "crisis_type",
-        model_dir or work_folder(spark, "vector-classifier"),
-    )
-    predicted = classifier.predict(points.where(is_news), F.col("vector"))
-    return _beside_stored_label(predicted, "point_id")
+    model_dir = model_dir or work_folder(spark, "vector-classifier")
+    classifier = VectorClassifier.train(points.where(~is_news), model_dir)
+    news = points.where(is_news).select("point_id", "crisis_type", "vector")
+    return _beside_stored_label(classifier.predict(news), "point_id")
 
 
 def learn_language_detector(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Learn languages from the documents' openings, as the ingest sees them, with a fifth held out."""
+    """Learn languages from the openings that the ingest would see, with a fifth held out."""
     documents = (
         read_table(spark, data_dir, "documents")
         .select("doc_id", "lang", opening("text").alias("opening"))
@@ -100,12 +95,14 @@ def learn_language_detector(
         "lang",
         model_dir or work_folder(spark, "language-detector"),
     )
-    return detector.predict(documents, F.col("opening")).select(
-        "doc_id", "lang", "held_out", "predicted", (F.col("predicted") == ENGLISH).alias("is_english")
-    )
+    is_english = (F.col("predicted") == ENGLISH).alias("is_english")
+    predicted = detector.predict(documents, F.col("opening"))
+    return predicted.select("doc_id", "lang", "held_out", "predicted", is_english)
 
 
-def learn_title_encoder(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def learn_title_encoder(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Learn an encoder from the distinct titles, without labels, and return each title's vector."""
     posts = only_titled(read_table(spark, data_dir, "stored_posts"))
     titles = materialize(posts.groupBy("title_key").agg(F.count("*").alias("posts")), "titles")

@@ -45,7 +45,9 @@ def recent_crisis_search(spark: SparkSession, data_dir: str, as_of: Moment = AS_
     points = read_table(spark, data_dir, "post_vectors")
     recent = search.recent_crisis_points(points, read_table(spark, data_dir, "stored_posts"), as_of)
     hits = similarity.vector_top_k(recent.drop("url", "source", "id"), _requests(spark, data_dir))
-    return hits.select("query_id", "rank", "point_id", "score", "title", "crisis_type", "event_time")
+    return hits.select(
+        "query_id", "rank", "point_id", "score", "title", "crisis_type", "event_time"
+    )
 
 
 def approximate_search(spark: SparkSession, data_dir: str) -> DataFrame:

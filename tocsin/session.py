@@ -20,6 +20,10 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Loading ICU's case tables stalls every new executor for seconds; the JVM has its own.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # A batch of vectors then fits the processor's cache, and Python works while the JVM reads.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
+    # A megabyte of titles is seconds of encoding, so small shuffles should stay parallel.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
     # Seen keys are remembered for good: keep them off the heap and checkpoint only changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,10 +31,17 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A file splits only between row groups; small ones let many tasks read what few have written.
+_ROW_GROUP_BYTES = 4 << 20
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply ``SESSION_DEFAULTS`` wherever the session has no value of its own."""
-    for name, value in SESSION_DEFAULTS.items():
+    defaults = dict(SESSION_DEFAULTS)
+    if _is_local(spark):
+        # A stream keeps one state store per partition, and Spark's 200 would swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
@@ -54,7 +65,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = work_folder(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -65,12 +76,16 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     return [action.result() for action in running]
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not _is_local(spark):
         raise ValueError(f"Set {SHARED_FOLDER} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tocsin-"))
     return context.getCheckpointDir()

@@ -7,6 +7,7 @@ that far, and can be converted. The rules apply in that order, cheapest first.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,17 +68,22 @@ def feed_source(feed_name: Column | str) -> Column:
 
 
 def bluesky_posts(
-    pages: DataFrame, detector: TextModel, feed_topics: Mapping[str, Sequence[str]] = FEED_TOPICS
+    pages: DataFrame,
+    detector: TextModel,
+    feed_topics: Mapping[str, Sequence[str]] = FEED_TOPICS,
+    horizon: timedelta | None = None,
 ) -> DataFrame:
     """The posts to publish, from a table of pages or a stream in update mode.
 
     A copy that a filter rejected does not block later ones; a copy that cannot be converted does.
+    ``horizon`` lets a stream forget old uris, as in ``first_seen``.
     """
     items = feed_items(pages).where(
         F.col("uri").isNotNull() & is_on_topic(feed_topics) & ~is_blank("title")
     )
     english = filter_language(items.drop("feed_context"), detector)
-    return _convert(first_seen(english, ["uri"], _ARRIVAL)).where("convertible").select(*POST_FIELDS)
+    firsts = first_seen(english, ["uri"], _ARRIVAL, horizon)
+    return _convert(firsts).where("convertible").select(*POST_FIELDS)
 
 
 def item_outcomes(

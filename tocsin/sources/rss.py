@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,10 +82,11 @@ def rss_posts(snapshots: DataFrame) -> DataFrame:
     return posts_and_rejections(snapshots).where(F.col("rejected").isNull()).select(*POST_FIELDS)
 
 
-def posts_and_rejections(snapshots: DataFrame) -> DataFrame:
+def posts_and_rejections(snapshots: DataFrame, horizon: timedelta | None = None) -> DataFrame:
     """A post for the first complete item of each id, and a row for each ``rejected`` document.
 
     Later edits of an item are ignored. An unreadable date gives a null ``timestamp``.
+    ``horizon`` lets a stream forget old ids, as in ``first_seen``.
     """
     rejected = F.col("rejected").isNotNull()
     complete = F.col("title").isNotNull() & F.col("link").isNotNull()
@@ -102,7 +105,7 @@ def posts_and_rejections(snapshots: DataFrame) -> DataFrame:
             F.col("link").alias("url"),
         )
     )
-    first = first_seen(items, ["id", "rejected_id"], _ARRIVAL)
+    first = first_seen(items, ["id", "rejected_id"], _ARRIVAL, horizon)
     timed = compute_once(first, time=parse_feed_date(F.col("published"), F.col("updated")))
-    posts = timed.withColumns({"timestamp": utc_to_iso(F.col("time")), "source": F.lit(NEWS_SOURCE)})
-    return posts.select(*POST_FIELDS, "snapshot_id", "fetched_at", "rejected")
+    fields = {"timestamp": utc_to_iso(F.col("time")), "source": F.lit(NEWS_SOURCE)}
+    return timed.withColumns(fields).select(*POST_FIELDS, "snapshot_id", "fetched_at", "rejected")

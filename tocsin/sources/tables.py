@@ -9,7 +9,7 @@ from tocsin.session import configure
 from tocsin.storage.files import Folder
 
 # Spark splits input well from this many bytes per core on; below the floor, one task is fastest.
-_WELL_SPLIT_BYTES = 32 << 20
+_WELL_SPLIT_BYTES = 8 << 20
 _MIN_TASK_BYTES = 64 << 10
 
 

@@ -48,7 +48,9 @@ class CurrentPosts:
             {"seen_at": F.col("arrived_at"), "record_id": F.lit(None).cast("long")}
         )
         current = self.posts.read().select(
-            *_KEY, F.struct(*_NEWNESS).alias("current"), (F.col("action") != "inserted").alias("stored")
+            *_KEY, F.struct(*_NEWNESS).alias("current"), (
+                F.col("action") != "inserted"
+            ).alias("stored")
         )
         changes = (
             _latest(versions)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin import schemas
@@ -33,7 +33,7 @@ class PostStore:
         Posts that have no ``record_id`` column are numbered by the store.
         """
         if "record_id" not in posts.columns:
-            posts = posts.withColumn("record_id", self._new_record_id(posts))
+            posts = self._numbered(posts)
         self.posts.write(_as_stored(posts), token)
 
     def replace(self, posts: DataFrame) -> None:
@@ -65,10 +65,13 @@ class PostStore:
         """A stream of the posts as they are written, in processing order between batches."""
         return self.posts.follow()
 
-    def _new_record_id(self, posts: DataFrame) -> Column:
+    def _numbered(self, posts: DataFrame) -> DataFrame:
+        # In a fixed order, a task that is run again gives every post the number it had before.
+        ordered = posts.sortWithinPartitions(F.xxhash64(*posts.drop("crisis_type").columns))
         row_in_task = F.monotonically_increasing_id() % (1 << 33)
         row_in_write = row_in_task * posts.rdd.getNumPartitions() + F.spark_partition_id()
-        return row_in_write + (self.posts.next_commit() << _ROW_BITS)
+        first_id = self.posts.next_commit() << _ROW_BITS
+        return ordered.withColumn("record_id", row_in_write + first_id)
 
 
 def _as_stored(posts: DataFrame) -> DataFrame:

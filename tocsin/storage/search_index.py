@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tocsin.functions.batches import batch_udf
 from tocsin.functions.vectors import has_direction, largest, to_matrix, to_packed, to_units
 from tocsin.models.inference import TextModel, embed_titles
 from tocsin.operators import kmeans
@@ -22,7 +23,7 @@ from tocsin.storage.table import Table
 # The centres of all lists are broadcast, so their number has a fixed maximum.
 MAX_LISTS = 16_384
 
-_TRAINING_POINTS_PER_LIST = 256
+_TRAINING_POINTS_PER_LIST = 64
 
 
 class TitleIndex:
@@ -41,7 +42,7 @@ class TitleIndex:
         """Encode and store those of ``posts`` that have a title and are not indexed yet."""
         dim = self.dim
 
-        @F.arrow_udf("binary")
+        @batch_udf("binary")
         def pack(vectors: pa.Array) -> pa.Array:
             valid, matrix = to_matrix(vectors, dim)
             if len(valid) < len(vectors):
@@ -87,7 +88,8 @@ class ClusteredIndex:
             .hint("rebalance", "list_no")
             .sortWithinPartitions("list_no")
         )
-        numbered = {"list_no": np.arange(len(clustering.centres)), "centre": to_packed(clustering.centres)}
+        packed = to_packed(clustering.centres)
+        numbered = {"list_no": np.arange(len(packed)), "centre": packed}
         centres = self.spark.createDataFrame(pa.table(numbered)).coalesce(1)
         draft = self.folder.draft()
         run_together(
@@ -107,7 +109,7 @@ class ClusteredIndex:
         shared = self.spark.sparkContext.broadcast(centres)
         probes = max(k, probes or math.ceil(2 * math.sqrt(len(centres))))
 
-        @F.arrow_udf("array<int>")
+        @batch_udf("array<int>")
         def nearest_lists(vectors: pa.Array) -> pa.Array:
             cosines = to_units(vectors, shared.value.shape[1]) @ shared.value.T
             return pa.array(largest(cosines, probes).tolist(), pa.list_(pa.int32()))

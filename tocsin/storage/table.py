@@ -144,7 +144,7 @@ class Table:
         self, rows: DataFrame, first: int, last: int, kind: str, token: str | None = None
     ) -> Commit:
         commit = Commit(first, last, kind, token or uuid.uuid4().hex)
-        rows = rows.to(self._fields)
+        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._fields))
         if self.partition_by:
             # Gathers each partition into few files, and splits one that is too big for a task.
             rows = rows.hint("rebalance", *self.partition_by)

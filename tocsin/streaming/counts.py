@@ -54,7 +54,8 @@ class SlidingDistribution(StreamJob):
         self.windows = Table(
             spark,
             f"{path}/windows",
-            "window_start timestamp, window_end timestamp, crisis_type string, count bigint, rank int",
+            """window_start timestamp, window_end timestamp, crisis_type string, count bigint,
+            rank int""",
             key=["window_start", "crisis_type"],
         )
 

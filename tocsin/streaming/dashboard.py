@@ -64,7 +64,9 @@ class Dashboard(StreamJob):
         self.as_of = as_of
         self.tallies = Table(spark, f"{path}/tallies", _TALLIES)
         self.newest = Table(spark, f"{path}/newest", _NEWEST)
-        self.views = {name: Table(spark, f"{path}/{name}", schema) for name, schema in _VIEWS.items()}
+        self.views = {
+            name: Table(spark, f"{path}/{name}", schema) for name, schema in _VIEWS.items()
+        }
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         posts = with_event_time(exclude_none(stream))

@@ -53,8 +53,9 @@ class FirstSeenPosts(StreamJob):
         # Messages from folders have no offset to tell them apart.
         position = F.coalesce(F.col("msg_offset").cast("string"), F.uuid())
         own_key = F.when(nameless, F.concat_ws("/", "topic", "partition_no", position))
-        posts = decode_posts(stream).select(*arrival, "source", "id", "title", own_key.alias("own_key"))
-        return first_seen(posts, ["source", "id", "own_key"], arrival)
+        keys = ["source", "id", "own_key"]
+        posts = decode_posts(stream).withColumn("own_key", own_key)
+        return first_seen(posts.select(*keys, *arrival, "title"), keys, arrival)
 
     def handle(self, batch: Batch) -> None:
         self.passed.write(batch.rows, batch.token)

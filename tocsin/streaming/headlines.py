@@ -8,7 +8,6 @@ was before, or finds all of its writes done.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import timedelta
 from functools import partial
 
@@ -16,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tocsin.functions.batches import Batches, map_batches
 from tocsin.functions.posts import has_author, platform
 from tocsin.functions.times import HOUR, floor_time, micros, seconds_between, shift_time
 from tocsin.operators.filters import exclude_none, only_crises, only_timed, only_titled
@@ -57,7 +57,7 @@ class Ticker(StreamJob):
             .sortWithinPartitions("title_key", is_new, "processing_time")
         )
         now = batch.rows.select(F.max("processing_time")).scalar()
-        with cached(ordered.mapInArrow(partial(_thin_out, self.quiet), ordered.schema)) as shown:
+        with cached(map_batches(ordered, partial(_thin_out, self.quiet), ordered.schema)) as shown:
             self.shown.write(shown.where(is_new), batch.token)
             still_quiet = shift_time("processing_time", self.quiet) > now
             self.muted.replace(shown.where(still_quiet), batch.token)
@@ -91,7 +91,8 @@ class StoryAlerts(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         post = F.struct("processing_time", "record_id", "crisis_type").alias("post")
-        return only_titled(only_crises(stream).where(has_author())).select("title_key", "author", post)
+        reports = only_titled(only_crises(stream).where(has_author()))
+        return reports.select("title_key", "author", post)
 
     def handle(self, batch: Batch) -> None:
         known = self.witnesses.read(_of_headlines(batch.rows)).withColumnRenamed("posts", "earlier")
@@ -231,7 +232,7 @@ class NewsConfirmation(StreamJob):
         return self.matches.read().drop("event_time")
 
 
-def _thin_out(quiet: timedelta, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _thin_out(quiet: timedelta, batches: Batches) -> Batches:
     """Keep the rows that come at least ``quiet`` after the last one kept for their headline."""
     length = micros(quiet)
     headline, free_at = None, 0
@@ -247,7 +248,8 @@ def _thin_out(quiet: timedelta, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 def _of_headlines(posts: DataFrame) -> Narrowing:
     """Narrows stored rows to the headlines of ``posts``."""
-    return lambda stored: stored.join(posts.select("title_key").distinct(), "title_key", "left_semi")
+    headlines = posts.select("title_key").distinct()
+    return lambda stored: stored.join(headlines, "title_key", "left_semi")
 
 
 def _near(posts: DataFrame, before: timedelta, after: timedelta) -> Narrowing:

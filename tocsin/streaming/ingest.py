@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,10 +45,11 @@ class BlueskyIngest(StreamJob):
 
     topics: Topics
     detector: TextModel
+    horizon: timedelta | None = None
     output_mode = "update"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return bluesky_posts(stream, self.detector)
+        return bluesky_posts(stream, self.detector, horizon=self.horizon)
 
     def handle(self, batch: Batch) -> None:
         self.topics.publish(batch.rows, batch.token)
@@ -58,15 +60,22 @@ class RssIngest(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, topics: Topics, rejections_path: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        topics: Topics,
+        rejections_path: str,
+        horizon: timedelta | None = None,
+    ):
         self.spark = spark
         self.topics = topics
+        self.horizon = horizon
         self.rejections = Table(
             spark, rejections_path, "snapshot_id bigint, fetched_at timestamp, rejected string"
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return posts_and_rejections(stream)
+        return posts_and_rejections(stream, self.horizon)
 
     def handle(self, batch: Batch) -> None:
         accepted = F.col("rejected").isNull()
@@ -84,17 +93,22 @@ def start_ingests(
     rejections_path: str,
     detector: TextModel | None = None,
     interval: str | None = None,
+    horizon: timedelta | None = None,
 ) -> JobGroup:
-    """Start an ingest for each of the ``SOURCES`` in ``streams``, each with its own checkpoint."""
+    """Start an ingest for each of the ``SOURCES`` in ``streams``, each with its own checkpoint.
+
+    Published items are remembered for good, or for at least ``horizon`` after their last fetch.
+    """
     if "bluesky_pages" in streams and detector is None:
         raise ValueError("The Bluesky ingest needs a language detector")
 
     def start(source: str) -> StreamingQuery:
         stream = streams[source]
+        spark = stream.sparkSession
         jobs = {
             "reddit_submissions": lambda: RedditIngest(topics),
-            "bluesky_pages": lambda: BlueskyIngest(topics, detector),
-            "rss_snapshots": lambda: RssIngest(stream.sparkSession, topics, rejections_path),
+            "bluesky_pages": lambda: BlueskyIngest(topics, detector, horizon),
+            "rss_snapshots": lambda: RssIngest(spark, topics, rejections_path, horizon),
         }
         return jobs[source]().start(stream, f"{checkpoint}/{source}", interval)
 

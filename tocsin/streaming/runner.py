@@ -46,7 +46,9 @@ class StreamJob(ABC):
     def handle(self, batch: Batch) -> None:
         """Write one batch of ``prepare``'s output. May be called again for the same batch."""
 
-    def start(self, stream: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, checkpoint: str, interval: str | None = None
+    ) -> StreamingQuery:
         """Run a batch every ``interval``; without one, process what is there and then stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
@@ -54,7 +56,10 @@ class StreamJob(ABC):
 
     def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
         started = time.perf_counter()
-        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        session = rows.sparkSession
+        query_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
+        # This session is the stream's own, and its caches live too briefly to repay compression.
+        session.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
         with cached(rows):
             # Counting also runs every stateful task, even if a replay then skips all writes.
             if size := rows.count():
