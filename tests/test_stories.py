@@ -152,8 +152,11 @@ def test_quality_holds_when_cells_are_split_several_times(spark, crowd, name):
     CHECKS[name](Truth(crowd), records(result))
 
 
-def test_no_cell_stays_crowded_even_if_all_vectors_are_almost_equal(spark):
-    vectors = 1 + np.random.default_rng(2).normal(size=(3000, VECTOR_DIM)) * 1e-5
+@pytest.mark.parametrize("varying", [VECTOR_DIM, 1], ids=["tiny differences", "lengths only"])
+def test_no_cell_stays_crowded_even_if_all_vectors_are_almost_equal(spark, varying):
+    spread = 1e-5 if varying > 1 else 1e3
+    noise = np.random.default_rng(2).permutation(3000 * varying).reshape(3000, -1) / varying / 3000
+    vectors = np.ones(VECTOR_DIM) + noise * spread
     points = with_directions(frame(spark, as_points(vectors), "post_vectors"))
     cells = carve_cells(points.select("direction", "vector"), TINY_CELLS)
     assert max(values(cells.groupBy("cell").count(), "count")) <= TINY_CELLS.max_size

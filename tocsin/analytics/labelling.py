@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.functions.labels import build_prompt, extract_label, is_allowed
 from tocsin.functions.text import strip
+from tocsin.models.evaluation import confusion
 from tocsin.models.inference import TextModel, classify_posts
 from tocsin.models.service import RETRIED_STATUSES
 from tocsin.operators.filters import only_titled
@@ -64,21 +65,6 @@ def settle_batches(calls: DataFrame, retries: int = 3) -> DataFrame:
     )
 
 
-def confusion(rows: DataFrame, actual: str, predicted: str) -> DataFrame:
-    """``posts`` per pair of labels, with the pair's share of each label's posts.
-
-    Where the two agree, ``share_of_actual`` is the recall and ``share_of_predicted`` the precision.
-    """
-    posts = F.col("posts")
-    pairs = rows.groupBy(actual, predicted).agg(F.count("*").alias("posts"))
-    return pairs.withColumns(
-        {
-            "share_of_actual": posts / F.sum(posts).over(Window.partitionBy(actual)),
-            "share_of_predicted": posts / F.sum(posts).over(Window.partitionBy(predicted)),
-        }
-    )
-
-
 def label_agreement(posts: DataFrame, classifier: TextModel) -> DataFrame:
     """The ``confusion`` of the valid ``stored_label`` with the ``new_label`` of a classifier."""
     stored = posts.where(is_allowed()).select("title", F.col("crisis_type").alias("stored_label"))
@@ -86,31 +72,6 @@ def label_agreement(posts: DataFrame, classifier: TextModel) -> DataFrame:
     return confusion(compared, "stored_label", "new_label")
 
 
-def label_scores(rows: DataFrame, actual: str, predicted: str) -> DataFrame:
-    """``precision`` and ``recall`` per ``label``, and the overall ``accuracy`` in every row."""
-    posts, label = F.col("posts"), F.col("label")
-    is_actual, is_predicted = label == F.col(actual), label == F.col(predicted)
-    per_label = (
-        rows.groupBy(actual, predicted)
-        .agg(F.count("*").alias("posts"))
-        .withColumn("label", F.explode(F.array_distinct(F.array(actual, predicted))))
-        .groupBy(label)
-        .agg(
-            F.sum(posts * is_actual.cast("long")).alias("posts"),
-            F.sum(posts * is_predicted.cast("long")).alias("predictions"),
-            F.sum(posts * (is_actual & is_predicted).cast("long")).alias("correct"),
-        )
-    )
-    all_labels = Window.partitionBy()
-    return per_label.withColumns(
-        {
-            "precision": F.try_divide("correct", "predictions"),
-            "recall": F.try_divide("correct", "posts"),
-            "accuracy": F.sum("correct").over(all_labels) / F.sum("posts").over(all_labels),
-        }
-    )
-
-
 def label_conflicts(posts: DataFrame) -> DataFrame:
     """Headlines stored under several valid labels, with the most frequent one, ties by name."""
     votes = only_titled(posts.where(is_allowed())).groupBy("title_key", "crisis_type").count()

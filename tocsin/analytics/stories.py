@@ -11,8 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tocsin.functions.hashing import digest
 from tocsin.functions.labels import is_allowed
-from tocsin.functions.posts import digest
 from tocsin.functions.text import title_key
 from tocsin.operators import kmeans
 from tocsin.operators.components import connected_components

@@ -47,8 +47,3 @@ def has_author(author: str = "author") -> Column:
 def point_id() -> Column:
     """A hash of ``POINT_IDENTITY``, null as empty, so a post sent again gets the same point."""
     return F.sha2(F.to_json(F.array(*map(empty_if_null, POINT_IDENTITY))), 256)
-
-
-def digest(value: Column | str) -> Column:
-    """A 128-bit stand-in for a long key, to be shuffled in its place."""
-    return F.unhex(F.substring(F.sha2(value, 256), 1, 32))

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.functions.batches import Batches, map_batches
-from tocsin.functions.posts import digest
+from tocsin.functions.hashing import digest
 from tocsin.functions.vectors import to_directed, to_packed
 from tocsin.schemas import VECTOR_DIM
 from tocsin.session import materialize
 
-_HASH_STEPS = 1 << 52
-
 
 def with_directions(points: DataFrame, dim: int = VECTOR_DIM) -> DataFrame:
     """A written table of the points whose ``vector`` is ``dim`` finite values, not all zero.
@@ -30,8 +28,3 @@ def with_directions(points: DataFrame, dim: int = VECTOR_DIM) -> DataFrame:
     schema = points.select(*others, F.lit(None).cast("binary").alias("vector")).schema
     packed = map_batches(points, pack, schema).withColumn("direction", digest("vector"))
     return materialize(packed, "directions")
-
-
-def lottery(*columns: Column | str) -> Column:
-    """A repeatable number from 0 to 1, to draw seeds or training rows whatever the partitioning."""
-    return F.pmod(F.xxhash64(*columns), F.lit(_HASH_STEPS)) / _HASH_STEPS

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.functions.batches import Batches, batch_udf
+from tocsin.functions.hashing import lottery
 from tocsin.functions.vectors import to_units, unit_rows
-from tocsin.operators.directions import lottery
 from tocsin.operators.sums import sum_over_tasks
 
 # A split has settled when this share of the points is within MARGIN of its nearest centre.

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tocsin.functions.hashing import lottery
 from tocsin.functions.vectors import (
     SIMILARITY_SCALE,
     largest,
@@ -29,12 +30,12 @@ from tocsin.functions.vectors import (
     to_units,
     unit_rows,
 )
-from tocsin.operators.directions import lottery
 from tocsin.schemas import VECTOR_DIM
 from tocsin.session import materialize
 
 _MAX_BROADCAST_CELLS = 2_000_000
 _MAX_LEVELS = 12
+_NOISE_PER_HASH_STEP = 1e-12 / 2**63
 _ROWS_PER_STEP = 512
 
 
@@ -138,7 +139,7 @@ def spanning_links(cells: DataFrame, threshold: float, dim: int = VECTOR_DIM) ->
 
 
 def _split(members: DataFrame, carving: Carving, copies: int, dim: int) -> DataFrame:
-    """New ``(direction, cell)`` rows for the members of crowded cells, a bounded shard at a time."""
+    """New ``(direction, cell)`` rows for the members of crowded cells, shard by shard."""
     size = F.col("size")
     shards = F.ceil(size / carving.max_size)
     wanted = F.greatest(size * copies / carving.target_size, F.lit(carving.min_leaders))
@@ -149,8 +150,9 @@ def _split(members: DataFrame, carving: Carving, copies: int, dim: int) -> DataF
         F.xxhash64("cell", "direction").alias("new_cell"),
         F.col("vector").alias("leader"),
     )
-    own_shard = F.pmod(F.xxhash64("direction"), shards)
-    sharded = members.select("cell", own_shard.alias("shard"), "direction", "vector")
+    sharded = members.withColumn("hash", F.xxhash64("direction")).select(
+        "cell", F.pmod("hash", shards).alias("shard"), "hash", "direction", "vector"
+    )
 
     def route(shard: pa.Table, leaders: pa.Table) -> pa.Table:
         leaders = leaders.sort_by("new_cell")
@@ -158,9 +160,11 @@ def _split(members: DataFrame, carving: Carving, copies: int, dim: int) -> DataF
         leader_units = to_units(leaders["leader"], dim)
         middle = leader_units.mean(axis=0)
         pull = (to_units(shard["vector"], dim) - middle) @ unit_rows(leader_units - middle).T
-        chosen = leaders["new_cell"].to_numpy()[largest(pull, copies)]
-        new_cells = pa.array(list(chosen), pa.list_(pa.int64()))
-        return shard.select(["direction"]).append_column("cells", new_cells)
+        # A trace of hashed noise parts even vectors that differ only in length.
+        new_cells = leaders["new_cell"].to_numpy()
+        pull += np.outer(shard["hash"].to_numpy(), new_cells) * _NOISE_PER_HASH_STEP
+        chosen = pa.array(list(new_cells[largest(pull, copies)]), pa.list_(pa.int64()))
+        return shard.select(["direction"]).append_column("cells", chosen)
 
     meetings = sharded.groupBy("cell", "shard").cogroup(leaders.groupBy("led_cell", "led_shard"))
     moves = meetings.applyInArrow(route, "direction binary, cells array<bigint>")

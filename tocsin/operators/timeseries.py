@@ -1,13 +1,18 @@
-"""Gap-free series and sessions."""
+"""Gap-free series, sessions, and events spaced out in time."""
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_left
 from collections.abc import Sequence
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tocsin.functions.batches import Batches, map_batches
 from tocsin.functions.times import HALF_HOUR, floor_time, micros, shift_time
 
 # Empty bins are generated this many at a time, so one absurd date cannot overload a task.
@@ -23,10 +28,10 @@ def resample_counts(
     """
     step = micros(every)
     bins = (
-        counts.where(F.col("date").isNotNull())
-        .groupBy(*by, F.unix_micros(floor_time("date", every)).alias("bin"))
+        counts.groupBy(*by, F.unix_micros(floor_time("date", every)).alias("bin"))
         .agg(F.sum("count").alias("count"))
-        .where(F.col("count") > 0)
+        # With both columns tested, both uses below have the same plan and share one scan.
+        .where(F.col("bin").isNotNull() & (F.col("count") > 0))
     )
     block_end = F.least(F.col("block") + (_BINS_PER_BLOCK - 1) * step, "last")
     calendar = (
@@ -53,3 +58,44 @@ def with_session_start(spans: DataFrame, key: str, gap: timedelta) -> DataFrame:
     continues = F.col("first_at") <= shift_time(reach, gap)
     marked = spans.withColumn("session_start", F.when(continues, None).otherwise(F.col("first_at")))
     return marked.withColumn("session_start", F.max("session_start").over(in_order))
+
+
+def space_out(
+    events: DataFrame, kept_before: DataFrame, key: str, time: str, pause: timedelta
+) -> DataFrame:
+    """Keep each event that comes at least ``pause`` after the last one kept for its key.
+
+    ``events`` has one row per key and time, and ``kept_before`` the keys and times that earlier
+    calls kept. The choice is sequential, but a bin of width ``pause`` can give only one event.
+    So bins are sorted in parallel, and a key's own scan is just one binary search per bin.
+    """
+    length = micros(pause)
+
+    def choose(batches: Batches) -> Batches:
+        current, free_from = None, -math.inf
+        for batch in batches:
+            chosen = []
+            for name, times in zip(batch[key].to_pylist(), batch["times"].to_pylist()):
+                if name != current:
+                    current, free_from = name, -math.inf
+                if times[-1] < free_from:
+                    chosen.append(None)
+                else:
+                    chosen.append(times[bisect_left(times, free_from)])
+                    free_from = chosen[-1] + length
+            yield batch.select([key, "bin"]).append_column("chosen", pa.array(chosen, pa.int64()))
+
+    bins = events.groupBy(key, floor_time(time, pause).alias("bin")).agg(
+        F.sort_array(F.collect_list(F.unix_micros(time))).alias("times")
+    )
+    # These have no bin, so they come first.
+    earlier = kept_before.select(key, F.array(F.unix_micros(time)).alias("times"))
+    ordered = (
+        bins.unionByName(earlier, allowMissingColumns=True)
+        .repartition(key)
+        .sortWithinPartitions(key, "bin", F.get("times", 0))
+    )
+    schema = StructType([ordered.schema[key], ordered.schema["bin"]]).add("chosen", "long")
+    choices = map_batches(ordered, choose, schema).where(F.col("bin").isNotNull())
+    kept = choices.select(key, F.timestamp_micros("chosen").alias(time))
+    return events.join(kept, [key, time]).select(*events.columns)

@@ -9,16 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.analytics.forecast import forecast_volume
-from tocsin.analytics.labelling import label_scores
 from tocsin.functions.labels import is_allowed
 from tocsin.functions.posts import NEWS_SOURCE
 from tocsin.functions.text import is_blank
 from tocsin.functions.times import Moment, instant
+from tocsin.models.evaluation import hold_out, label_scores
 from tocsin.models.inference import ENGLISH, opening
 from tocsin.models.learned import LearnedClassifier
 from tocsin.models.title_encoder import LearnedEncoder
 from tocsin.models.vector_classifier import VectorClassifier
-from tocsin.operators.directions import lottery
 from tocsin.operators.filters import only_titled
 from tocsin.plans import AS_OF
 from tocsin.plans.common import run_to_end
@@ -84,10 +83,8 @@ def learn_language_detector(
         .select("doc_id", "lang", opening("text").alias("opening"))
         .where((F.col("opening") != "") & F.col("lang").isNotNull())
     )
-    # Equal openings draw the same lot, so none is both learned and tested.
-    documents = materialize(documents.withColumn("lot", lottery("opening")), "openings")
-    cuts = documents.select("lot").distinct().approxQuantile("lot", [HELD_OUT_SHARE], 0.001)
-    documents = documents.withColumn("held_out", F.col("lot") < min(cuts, default=0))
+    # Equal openings fall on the same side, so none is both learned and tested.
+    documents = hold_out(materialize(documents, "openings"), "opening", HELD_OUT_SHARE)
     detector = LearnedClassifier.train(
         "language",
         documents.where(~F.col("held_out")),

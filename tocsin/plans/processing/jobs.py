@@ -48,7 +48,7 @@ def embed_and_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label and store the messages in several batches, and return each batch's size and speed."""
     processor = replace(_processor(spark, data_dir), collection=None)
-    run_to_end(processor, _post_messages_in_batches(spark, data_dir))
+    run_to_end(processor, _post_messages(spark, data_dir, min_batches=2))
     return processor.metrics.read()
 
 
@@ -62,9 +62,12 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
         raise RuntimeError(_DRILL)
 
     processor = replace(_processor(spark, data_dir), metrics=None)
-    replay = _post_messages_in_batches(spark, data_dir)
+    replay = _post_messages(spark, data_dir, min_batches=3)
     checkpoint = work_folder(spark, "checkpoint")
 
+    if replay.slices_left > 1:
+        replay.advance()
+        processor.start(replay.stream, checkpoint).awaitTermination()
     replay.advance()
     broken = replace(processor, encoder=ExpressionModel(unavailable))
     try:
@@ -73,7 +76,7 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
         if _DRILL not in str(failure):
             raise
     run_to_end(processor, replay, checkpoint)
-    # With nothing new to read, this start must leave both stores as they are.
+    # This start finds at most the failed batch to finish, and must change nothing else.
     processor.start(replay.stream, checkpoint).awaitTermination()
     return delivery_report(processor.store.scan(), processor.collection.read())
 
@@ -144,5 +147,6 @@ def _processor(spark: SparkSession, data_dir: str) -> PostProcessor:
     )
 
 
-def _post_messages_in_batches(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay(spark, data_dir, "topic_messages", min_batches=2, select=only_post_topics)
+def _post_messages(spark: SparkSession, data_dir: str, min_batches: int) -> Replay:
+    table = "topic_messages"
+    return Replay(spark, data_dir, table, min_batches=min_batches, select=only_post_topics)

@@ -84,6 +84,10 @@ class Replay:
             stream = follow_landed(spark, self._inbox.path, table, file_format)
         self.stream: DataFrame = spread_over_cores(stream, size // slices) if spread else stream
 
+    @property
+    def slices_left(self) -> int:
+        return len(self._waiting)
+
     def advance(self) -> bool:
         """Land the next slice. False once the whole table has landed."""
         if not self._waiting:

@@ -76,12 +76,14 @@ class KafkaTopics:
     offsets that the broker has dropped. A batch cap counts messages.
     """
 
+    connector = "kafka"
+
     def __init__(self, spark: SparkSession, servers: str):
         self.spark = spark
         self.connection = {"kafka.bootstrap.servers": servers}
 
     def publish(self, posts: DataFrame, token: str | None = None) -> None:
-        encode_posts(posts).write.format("kafka").options(**self.connection).save()
+        encode_posts(posts).write.save(format=self.connector, mode="append", **self.connection)
 
     def subscribe(self, topics: Sequence[str] = TOPICS, batch_cap: int | None = None) -> DataFrame:
         options = {
@@ -91,7 +93,7 @@ class KafkaTopics:
             "failOnDataLoss": "false",
             **({"maxOffsetsPerTrigger": batch_cap} if batch_cap else {}),
         }
-        return self.spark.readStream.load(format="kafka", **options).select(
+        return self.spark.readStream.load(format=self.connector, **options).select(
             "topic",
             F.col("partition").cast("long").alias("partition_no"),
             F.col("offset").alias("msg_offset"),

@@ -38,7 +38,11 @@ class Folder:
         """The sorted names of the entries that Spark does not treat as hidden."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(self._location))
+        # Joined in the JVM: fetching the entries one by one would slow a stream as a table grows.
+        jvm, entries = self.spark._jvm, self._system.listStatus(self._location)
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def draft(self) -> Folder:

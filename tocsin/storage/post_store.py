@@ -54,12 +54,12 @@ class PostStore:
             posts = posts.where(F.col("event_date") >= utc_date(instant(start)))
         if end is not None:
             posts = posts.where(F.col("event_date") <= utc_date(instant(end)))
-        labels = {
-            "written_label": F.col("crisis_type"),
-            "crisis_type": F.coalesce("new_label", "crisis_type"),
-        }
+        posts = posts.withColumn("written_label", F.col("crisis_type")).drop("event_date")
+        if not self.corrections.next_commit():
+            return posts
         corrected = posts.join(self.corrections.read(), "record_id", "left")
-        return corrected.withColumns(labels).drop("new_label", "event_date")
+        label = F.coalesce("new_label", "crisis_type")
+        return corrected.withColumn("crisis_type", label).drop("new_label")
 
     def follow(self) -> DataFrame:
         """A stream of the posts as they are written, in processing order between batches."""

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.functions.batches import batch_udf
+from tocsin.functions.hashing import lottery
 from tocsin.functions.vectors import has_direction, largest, to_matrix, to_packed, to_units
 from tocsin.models.inference import TextModel, embed_titles
 from tocsin.operators import kmeans
-from tocsin.operators.directions import lottery, with_directions
+from tocsin.operators.directions import with_directions
 from tocsin.operators.similarity import vector_top_k
 from tocsin.schemas import VECTOR_DIM
 from tocsin.session import run_together

@@ -68,7 +68,11 @@ class SearchAlerts(StreamJob):
     """Treats typed searches as standing alerts on the writes to a vector collection."""
 
     def __init__(
-        self, spark: SparkSession, path: str, requests: DataFrame, threshold: float = MATCH_THRESHOLD
+        self,
+        spark: SparkSession,
+        path: str,
+        requests: DataFrame,
+        threshold: float = MATCH_THRESHOLD,
     ):
         self.requests = typed_requests(requests)
         self.threshold = threshold

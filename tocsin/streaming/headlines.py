@@ -9,19 +9,16 @@ was before, or finds all of its writes done.
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tocsin.functions.batches import Batches, map_batches
 from tocsin.functions.posts import has_author, platform
-from tocsin.functions.times import HOUR, floor_time, micros, seconds_between, shift_time
+from tocsin.functions.times import HOUR, floor_time, seconds_between, shift_time
 from tocsin.operators.filters import exclude_none, only_crises, only_timed, only_titled
 from tocsin.operators.joins import join_next_event, salted_lookup
 from tocsin.operators.ranking import first_per_key, top_per_key
-from tocsin.operators.timeseries import with_session_start
+from tocsin.operators.timeseries import space_out, with_session_start
 from tocsin.storage.table import Narrowing, Table
 from tocsin.streaming.runner import Batch, StreamJob, cached
 
@@ -48,19 +45,15 @@ class Ticker(StreamJob):
         return posts.select("record_id", "title_key", "processing_time", "title", "crisis_type")
 
     def handle(self, batch: Batch) -> None:
-        # Posts share the processing time of their batch, so a headline keeps one row per batch.
+        muted = self.muted.read()
+        # Posts share the processing time of their batch, so an hour has only so many moments.
         moments = first_per_key(batch.rows, ["title_key", "processing_time"], ["record_id"])
-        is_new = F.col("record_id").isNotNull()
-        ordered = (
-            moments.unionByName(self.muted.read(), allowMissingColumns=True)
-            .repartition("title_key")
-            .sortWithinPartitions("title_key", is_new, "processing_time")
-        )
         now = batch.rows.select(F.max("processing_time")).scalar()
-        with cached(map_batches(ordered, partial(_thin_out, self.quiet), ordered.schema)) as shown:
-            self.shown.write(shown.where(is_new), batch.token)
+        with cached(space_out(moments, muted, "title_key", "processing_time", self.quiet)) as shown:
+            self.shown.write(shown, batch.token)
+            all_muted = muted.unionByName(shown.select(*muted.columns))
             still_quiet = shift_time("processing_time", self.quiet) > now
-            self.muted.replace(shown.where(still_quiet), batch.token)
+            self.muted.replace(all_muted.where(still_quiet), batch.token)
 
     def read(self) -> DataFrame:
         return self.shown.read()
@@ -213,7 +206,8 @@ class NewsConfirmation(StreamJob):
         new_social = batch.rows.where(~F.col("is_news")).drop("is_news")
         new_news = batch.rows.where("is_news").drop("is_news")
         reopened = self.matches.read(_near(new_news, self.horizon, timedelta()))
-        social = new_social.unionByName(reopened.select(*new_social.columns))
+        earlier = reopened.select(*new_social.columns, F.struct("news_record_id").alias("earlier"))
+        social = new_social.unionByName(earlier, allowMissingColumns=True)
         stored_news = self.news.read(_near(social, timedelta(), self.horizon))
 
         joined = join_next_event(
@@ -225,27 +219,14 @@ class NewsConfirmation(StreamJob):
             "news_record_id": F.when(in_time, F.col("next_event.record_id")),
             "delay_seconds": F.when(in_time, delay),
         }
-        self.matches.write(joined.withColumns(match), batch.token)
+        unchanged = F.col("earlier").eqNullSafe(F.struct("news_record_id"))
+        self.matches.write(joined.withColumns(match).where(~unchanged), batch.token)
         self.news.write(new_news, batch.token)
 
     def read(self) -> DataFrame:
         return self.matches.read().drop("event_time")
 
 
-def _thin_out(quiet: timedelta, batches: Batches) -> Batches:
-    """Keep the rows that come at least ``quiet`` after the last one kept for their headline."""
-    length = micros(quiet)
-    headline, free_at = None, 0
-    for batch in batches:
-        kept = []
-        times = batch["processing_time"].cast(pa.int64()).to_pylist()
-        for row, (key, time) in enumerate(zip(batch["title_key"].to_pylist(), times)):
-            if key != headline or time >= free_at:
-                headline, free_at = key, time + length
-                kept.append(row)
-        yield batch.take(pa.array(kept, pa.int64()))
-
-
 def _of_headlines(posts: DataFrame) -> Narrowing:
     """Narrows stored rows to the headlines of ``posts``."""
     headlines = posts.select("title_key").distinct()
