@@ -77,6 +77,7 @@ BAD_MESSAGES = [
     b'{"id": "1"} and more',
     b'{"id": "1"}{"id": "2"}',
     b'{"id": "1"},{"id": "2"}',
+    b'{"id": "1", "title": "no closing quote\n, "url": "u"}',
     b"{'id': '1'}",
     b'{"id": "\xff"}',
     b"{}",
@@ -117,6 +118,8 @@ BAD_DOCUMENTS = [
     "<rss><channel><item><title>t</title><link>l</link></item><item><title>cut",
     "<rss><channel><item><title>t</title><link>l</link></item><item>a & b</item></channel></rss>",
     "<rss><channel><item><title>t</title><link>l</link></item></channel></rss> and more",
+    "<rss><channel><item><title>t</title><link>twice</link></item></channel></rss>" * 2,
+    "<rss><channel><item><title><![CDATA[</rss>]]></title></item></channel></rss><!-- </rss> -->",
     "<rss><channel><item><title>&nbsp;</title><link>l</link></item></channel></rss>",
 ]
 

@@ -145,7 +145,7 @@ def test_undecodable_messages_are_quarantined_with_their_bytes(spark, awkward_di
     expected = [
         row for row in table_records(awkward_dir, "topic_messages") if row["msg_offset"] in offsets
     ]
-    assert len(expected) == 12
+    assert len(expected) == 13
     assert_same_rows(
         records(Table(spark, tmp_path, INPUT_TABLES["topic_messages"]).read()), expected
     )

@@ -9,10 +9,11 @@ from tocsin.analytics.feed import NO_LINK
 from tocsin.functions.posts import POINT_IDENTITY, point_id
 from tocsin.functions.text import empty_if_null, is_blank
 from tocsin.functions.times import DAY, Moment, lookback_bounds
+from tocsin.functions.vectors import pack_vector
 from tocsin.models.inference import TextModel, embed_titles
 from tocsin.operators.filters import filter_time_range, only_crises
 from tocsin.operators.joins import salted_lookup
-from tocsin.operators.ranking import top_distinct_titles
+from tocsin.operators.ranking import top_distinct_titles, top_per_key
 from tocsin.operators.similarity import best_first, vector_top_k
 from tocsin.schemas import VECTOR_DIM
 from tocsin.taxonomy import NO_CRISIS
@@ -40,6 +41,16 @@ def semantic_search(
     return vector_top_k(points, encode_requests(requests, encoder), k, point_key, dim)
 
 
+def search_posts(
+    posts: DataFrame, requests: DataFrame, encoder: TextModel, k: int = 5, dim: int = VECTOR_DIM
+) -> DataFrame:
+    """The ``k`` posts nearest to each typed text, for a single search that stores no vectors."""
+    # Ties go to the smaller id, so only the first k copies of a title can be hits.
+    encoded = embed_titles(top_per_key(posts, ["title"], ["record_id"], k).drop("rank"), encoder)
+    points = encoded.withColumn("vector", pack_vector("vector", dim))
+    return semantic_search(points, requests, encoder, k, "record_id", dim)
+
+
 def search_distinct(
     points: DataFrame, requests: DataFrame, candidates: int = 20, k: int = 5, dim: int = VECTOR_DIM
 ) -> DataFrame:

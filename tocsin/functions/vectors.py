@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tocsin.functions.batches import batch_udf
+
 # Similarities are cosines rounded to this many decimals, so that float noise cannot break ties.
 SIMILARITY_DIGITS = 6
 SIMILARITY_SCALE = 10**SIMILARITY_DIGITS
@@ -39,6 +41,19 @@ def has_direction(vector: Column | str, dim: int) -> Column:
     return vector_fault(vector, dim).isNull() & not_zero
 
 
+def pack_vector(vector: Column | str, dim: int) -> Column:
+    """``vector`` in packed form. Fails the job unless it is ``dim`` finite values."""
+
+    @batch_udf("binary")
+    def pack(vectors: pa.Array) -> pa.Array:
+        valid, matrix = to_matrix(vectors, dim)
+        if len(valid) < len(vectors):
+            raise ValueError(f"Every vector must be {dim} finite values")
+        return to_packed(matrix)
+
+    return pack(vector)
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dim: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions and values of those listed or packed vectors that are ``dim`` finite values."""
     if isinstance(vectors, pa.ChunkedArray):

@@ -61,7 +61,9 @@ class LearnedClassifier:
             raise ValueError(f"Column {label} has more than {MAX_CLASSES} classes")
         if len(classes) > 1:
             number = F.array_position(F.lit(classes), F.col(label)) - 1
-            examples = _with_features(kind, rows, text).select(number.alias("label"), "features")
+            # Each text counts once per label, so one viral headline cannot claim its common words.
+            distinct = rows.select(title_key(text).alias("text"), number.alias("label")).distinct()
+            examples = _with_features(kind, distinct, F.col("text"))
             NaiveBayes(modelType="complement").fit(examples).save(f"{path}/model")
         Folder(rows.sparkSession, path).write_json(_DESCRIPTION, {"kind": kind, "classes": classes})
         return cls.load(rows.sparkSession, path)

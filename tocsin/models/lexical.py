@@ -7,8 +7,9 @@ pretrained model would, and a search with this encoder finds shared words rather
 from __future__ import annotations
 
 import hashlib
+import json
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,9 +39,8 @@ class KeywordClassifier:
         return cls(dict(_read_list(crisis_terms.select("term", "crisis_type"))))
 
     def annotate(self, rows: DataFrame, text: Column, output: str) -> DataFrame:
-        terms = list(self.labels)
-        found = F.filter(words(text), lambda word: word.isin(terms))
-        labels = F.map_from_arrays(_texts(terms), _texts(self.labels.values()))
+        found = F.filter(words(text), lambda word: word.isin(list(self.labels)))
+        labels = F.from_json(F.lit(json.dumps(dict(self.labels))), "map<string, string>")
         return compute_once(rows, **{output: F.try_element_at(labels, F.get(found, 0))})
 
 
@@ -118,7 +118,3 @@ def _read_list(entries: DataFrame) -> list[Row]:
     if len(rows) > MAX_LIST_ENTRIES:
         raise ValueError(f"A word list may have at most {MAX_LIST_ENTRIES} entries")
     return [row for row in rows if None not in row]
-
-
-def _texts(values: Iterable[str]) -> Column:
-    return F.lit(list(values)).cast("array<string>")

@@ -48,8 +48,8 @@ class Carving:
     ``later_copies`` in each further one.
     """
 
-    max_size: int = 6_000
-    target_size: int = 800
+    max_size: int = 4_000
+    target_size: int = 700
     min_leaders: int = 48
     max_leaders: int = 2_048
     copies: int = 5

@@ -20,6 +20,8 @@ from tocsin.sources.tables import read_table
 from tocsin.storage.search_index import ClusteredIndex, TitleIndex
 from tocsin.streaming.followers import MATCH_THRESHOLD, SearchAlerts
 
+_SHOWN = ("title", "crisis_type", "url")
+
 
 def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact five nearest points for each request's vector."""
@@ -73,7 +75,12 @@ def embed_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index all titles by hashed word counts, and find the five nearest posts per typed text."""
     # Whole counts lose nothing as floats, so equal cosines stay equal.
-    return _search_titles(spark, data_dir, HashingEncoder(normalize=False))
+    encoder = HashingEncoder(normalize=False)
+    index = TitleIndex(spark, work_folder(spark, "title-index"), encoder)
+    index.add(read_table(spark, data_dir, "stored_posts", spread=True))
+    requests = _requests(spark, data_dir)
+    hits = search.semantic_search(index.read(), requests, encoder, point_key="record_id")
+    return hits.select("query_id", "rank", "record_id", "score", *_SHOWN)
 
 
 def sentence_embed_and_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,27 +89,20 @@ def sentence_embed_and_search(spark: SparkSession, data_dir: str) -> DataFrame:
     Where no model is set, an encoder is learned from the titles instead. The column ``model``
     says which it was.
     """
+    posts = read_table(spark, data_dir, "stored_posts").select("record_id", *_SHOWN)
     folder = spark.conf.get(ENCODER_SETTING, None)
     if folder:
         encoder = pretrained.sentence_encoder(folder)
     else:
-        titles = only_titled(read_table(spark, data_dir, "stored_posts")).select("title_key")
-        distinct = materialize(titles.distinct(), "titles")
-        encoder = LearnedEncoder.train(distinct, work_folder(spark, "title-encoder"))
-    model = F.lit(folder or "stand-in: learned from titles")
-    return _search_titles(spark, data_dir, encoder).withColumn("model", model)
-
-
-def _search_titles(spark: SparkSession, data_dir: str, encoder: inference.TextModel) -> DataFrame:
-    index = TitleIndex(spark, work_folder(spark, "title-index"), encoder)
-    index.add(read_table(spark, data_dir, "stored_posts", spread=True))
-    requests = _requests(spark, data_dir)
-    hits = search.semantic_search(index.read(), requests, encoder, point_key="record_id")
-    return hits.select("query_id", "rank", "record_id", "score", "title", "crisis_type", "url")
+        titles = materialize(only_titled(posts).select("title_key").distinct(), "titles")
+        encoder = LearnedEncoder.train(titles, work_folder(spark, "title-encoder"))
+    hits = search.search_posts(posts, _requests(spark, data_dir), encoder)
+    model = F.lit(folder or "stand-in: learned from titles").alias("model")
+    return hits.select("query_id", "rank", "record_id", "score", *_SHOWN, model)
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "post_vectors").drop("source", "id")
+    return read_table(spark, data_dir, "post_vectors").select("point_id", "vector", *_SHOWN)
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:

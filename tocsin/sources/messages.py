@@ -35,10 +35,8 @@ def decode_posts(messages: DataFrame) -> DataFrame:
     are null unless the whole value is one JSON object.
     """
     parsed = compute_once(messages, parsed=_parse_with_end_mark(F.col("value")))
-    post = F.get("parsed", 0)
-    whole = (
-        (F.array_size("parsed") == 2) & post.isNotNull() & (F.get("parsed", 1)["id"] == _END_MARK)
-    )
+    post, mark = F.get("parsed.pair", 0), F.get("parsed.pair", 1)
+    whole = F.col("parsed._corrupt_record").isNull() & post.isNotNull() & (mark["id"] == _END_MARK)
     status = (
         F.when(whole, "ok").when(F.octet_length("value") > 0, "malformed").otherwise("empty")
     ).alias("status")
@@ -63,7 +61,10 @@ def tail_posts(messages: DataFrame) -> DataFrame:
 
 
 def _parse_with_end_mark(value: Column) -> Column:
-    """Parse ``[value, mark]``, since ``from_json`` alone ignores whatever follows an object."""
+    """Parse the pair ``[value, mark]``, since ``from_json`` ignores whatever follows an object.
+
+    It also reads on past some faults, which only the corrupt record then reveals.
+    """
     text = F.try_validate_utf8(value.cast("string"))
-    pair = F.concat(F.lit("["), text, F.lit(f',{{"id":"{_END_MARK}"}}]'))
-    return F.from_json(pair, f"array<struct<{POST}>>", _STRICT_JSON)
+    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"id":"{_END_MARK}"}}]}}'))
+    return F.from_json(wrapped, f"pair array<struct<{POST}>>, _corrupt_record string", _STRICT_JSON)

@@ -33,7 +33,8 @@ _DOCUMENT = f"channel array<struct<item: array<struct<{_ITEM}>>>>, _corrupt_reco
 _BETWEEN_ELEMENTS = r"(?>\s+|<\?.*?\?>|<!--.*?-->)*+"
 _DOCTYPE = r"(?:<!DOCTYPE[^\[>]*(?:\[.*?\]\s*)?>)?"
 _RSS_ROOT = rf"(?s)\A{_BETWEEN_ELEMENTS}{_DOCTYPE}{_BETWEEN_ELEMENTS}<rss[\s>]"
-_CLEAN_END = rf"(?s)\A\s*>{_BETWEEN_ELEMENTS}\z"
+_LITERAL_TEXT = r"(?s)<!\[CDATA\[.*?\]\]>|<!--.*?-->"
+_CLEAN_END = rf"(?s)\A{_BETWEEN_ELEMENTS}\z"
 
 
 def snapshot_items(snapshots: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def snapshot_items(snapshots: DataFrame) -> DataFrame:
         F.when(is_blank("xml"), "empty")
         .when(F.col("document._corrupt_record").isNotNull(), "malformed")
         .when(~xml.rlike(_RSS_ROOT) | F.col("document.channel").isNull(), "not_rss")
-        .when(~F.substring_index("xml", "</rss", -1).rlike(_CLEAN_END), "malformed")
+        .when(~_ends_with_root(xml), "malformed")
     )
     listed = F.flatten(F.array_compact("document.channel.item"))
     items = compute_once(parsed, rejected=rejected).select(
@@ -109,3 +110,12 @@ def posts_and_rejections(snapshots: DataFrame, horizon: timedelta | None = None)
     timed = compute_once(first, time=parse_feed_date(F.col("published"), F.col("updated")))
     fields = {"timestamp": utc_to_iso(F.col("time")), "source": F.lit(NEWS_SOURCE)}
     return timed.withColumns(fields).select(*POST_FIELDS, "snapshot_id", "fetched_at", "rejected")
+
+
+def _ends_with_root(xml: Column) -> Column:
+    def ends_at_first_end_tag(text: Column) -> Column:
+        return F.get(F.split(text, r"</rss\s*>", 2), 1).rlike(_CLEAN_END)
+
+    # The second, slower test runs only for the rare document that fails the first.
+    without_quotes = F.regexp_replace(xml, _LITERAL_TEXT, "")
+    return ends_at_first_end_tag(xml) | ends_at_first_end_tag(without_quotes)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tocsin.functions.batches import batch_udf
 from tocsin.functions.hashing import lottery
-from tocsin.functions.vectors import has_direction, largest, to_matrix, to_packed, to_units
+from tocsin.functions.vectors import has_direction, largest, pack_vector, to_packed, to_units
 from tocsin.models.inference import TextModel, embed_titles
 from tocsin.operators import kmeans
 from tocsin.operators.directions import with_directions
@@ -41,17 +41,9 @@ class TitleIndex:
 
     def add(self, posts: DataFrame) -> None:
         """Encode and store those of ``posts`` that have a title and are not indexed yet."""
-        dim = self.dim
-
-        @batch_udf("binary")
-        def pack(vectors: pa.Array) -> pa.Array:
-            valid, matrix = to_matrix(vectors, dim)
-            if len(valid) < len(vectors):
-                raise ValueError(f"The encoder must give {dim} finite values for every title")
-            return to_packed(matrix)
-
         new = posts.join(self.table.read().select("record_id"), "record_id", "left_anti")
-        self.table.write(embed_titles(new, self.encoder).withColumn("vector", pack("vector")))
+        encoded = embed_titles(new, self.encoder)
+        self.table.write(encoded.withColumn("vector", pack_vector("vector", self.dim)))
 
     def read(self) -> DataFrame:
         return self.table.read()
