@@ -165,9 +165,10 @@ def test_a_replay_adds_only_the_points_that_a_failed_batch_lacks(processor, send
     assert values(processor.collection.read(), "title") == ["first flood"]
 
     for _ in range(2):
-        send(processor)
+        send(replace(processor, classifier=KeywordClassifier({"flood": "crime"})))
         assert values(processor.store.scan()) == stored
         assert values(processor.collection.read(), "title") == ["first flood", "second flood"]
+        assert values(processor.collection.read(), "crisis_type") == ["natural_disaster"] * 2
         assert values(processor.metrics.read(), "batch_id", "records") == [(0, 1), (1, 3)]
 
 

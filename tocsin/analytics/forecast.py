@@ -11,6 +11,9 @@ from tocsin.taxonomy import CRISIS_TYPES
 
 _HOURS = DAY // HOUR
 
+# A series that is empty on most days has a median of zero, but should not be forecast as nothing.
+_LEAST_SHARE_OF_MEAN = 0.6
+
 
 def forecast_volume(posts: DataFrame, day: Moment, history_days: int = 6) -> DataFrame:
     """Per crisis type and hour of ``day``: the ``forecast`` from earlier days, and the ``actual``.
@@ -35,9 +38,8 @@ def forecast_volume(posts: DataFrame, day: Moment, history_days: int = 6) -> Dat
     def typical(rows: DataFrame, of: str, name: str) -> DataFrame:
         daily = rows.withColumn(name, F.sum(past).over(Window.partitionBy(of, "day")))
         group = Window.partitionBy(of)
-        # A share of the mean keeps a series that is empty on most days above zero.
-        blend = (3 * F.median(name).over(group) + F.avg(name).over(group)) / 4
-        return daily.withColumn(name, blend)
+        floor = F.avg(name).over(group) * _LEAST_SHARE_OF_MEAN
+        return daily.withColumn(name, F.greatest(F.median(name).over(group), floor))
 
     fitted = typical(typical(series, "hour", "rhythm"), "crisis_type", "level")
     share = F.try_divide("rhythm", F.sum("rhythm").over(Window.partitionBy("crisis_type")))

@@ -62,26 +62,24 @@ class Replay:
         size = Folder(spark, table_path(data_dir, table)).size()
         default_bytes = _BYTES_PER_CORE * spark.sparkContext.defaultParallelism
         batch_bytes = int(spark.conf.get(BATCH_BYTES, str(default_bytes)))
-        slices = max(min_batches, int(spark.conf.get(MIN_BATCHES, "1")))
-        if ordered or file_format != "parquet" or slices > 1:
-            slices = max(slices, math.ceil(size / batch_bytes))
+        asked_for = max(min_batches, int(spark.conf.get(MIN_BATCHES, "1")))
+        slices = max(asked_for, math.ceil(size / batch_bytes))
 
-        if slices == 1 and file_format == "parquet":
-            # A pattern may name a single file, which a plain path to a stream may not.
-            pattern = table_path(data_dir, f"{{{table}}}")
-            cap = None if ordered else batch_bytes
-            stream = select(follow_landed(spark, pattern, table, file_format, max_bytes=cap))
-            self._waiting: list[list[str]] = [[]]
-        else:
-            self._inbox = Folder(spark, work_folder(spark, f"replay-{table}"))
-            self._copy = self._inbox.draft()
+        self._waiting: list[list[str]] = [[]]
+        if asked_for > 1 or (ordered and slices > 1) or file_format != "parquet":
             rows = select(read_table(spark, data_dir, table))
             if slices > 1:
                 files = max(slices, math.ceil(size / _BYTES_PER_FILE))
                 rows = rows.repartitionByRange(files, *ARRIVAL_ORDER[table])
+            self._inbox = Folder(spark, work_folder(spark, f"replay-{table}"))
+            self._copy = self._inbox.draft()
             rows.write.save(self._copy.path, file_format, timestampFormat=_JSON_TIME)
             self._waiting = _cut(sorted(self._copy.names(), key=_part_number), slices)
             stream = follow_landed(spark, self._inbox.path, table, file_format)
+        else:
+            # A pattern may name a single file, which a plain path to a stream may not.
+            pattern = table_path(data_dir, f"{{{table}}}")
+            stream = select(follow_landed(spark, pattern, table, "parquet", max_bytes=batch_bytes))
         self.stream: DataFrame = spread_over_cores(stream, size // slices) if spread else stream
 
     @property

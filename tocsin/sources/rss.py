@@ -26,6 +26,7 @@ ENTRY_ELEMENTS = {
 }
 
 _ARRIVAL = ("fetched_at", "snapshot_id", "position")
+_BYTE_ORDER_MARK = "\ufeff"
 _ITEM = ", ".join(f"{element}: string" for element in ENTRY_ELEMENTS.values())
 _DOCUMENT = f"channel array<struct<item: array<struct<{_ITEM}>>>>, _corrupt_record string"
 
@@ -43,7 +44,7 @@ def snapshot_items(snapshots: DataFrame) -> DataFrame:
     Element texts are unescaped and stripped; an absent element is null and an empty one is
     empty. A document is accepted or rejected whole: ``rejected`` says why, or is null.
     """
-    xml = F.ltrim("xml", F.lit("\ufeff"))
+    xml = F.btrim("xml", F.lit(_BYTE_ORDER_MARK))
     parsed = compute_once(snapshots, document=F.from_xml(xml, _DOCUMENT))
     rejected = (
         F.when(is_blank("xml"), "empty")

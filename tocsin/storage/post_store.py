@@ -27,14 +27,14 @@ class PostStore:
             spark, f"{path}/corrections", "record_id bigint, new_label string", key=["record_id"]
         )
 
-    def write(self, posts: DataFrame, token: str | None = None) -> None:
-        """Append all ``posts``, whatever their label, title or time. A ``token`` writes once.
+    def write(self, posts: DataFrame, token: str | None = None) -> bool:
+        """Append ``posts``, whatever their label or time. False if ``token`` was written before.
 
         Posts that have no ``record_id`` column are numbered by the store.
         """
         if "record_id" not in posts.columns:
             posts = self._numbered(posts)
-        self.posts.write(_as_stored(posts), token)
+        return self.posts.write(_as_stored(posts), token)
 
     def replace(self, posts: DataFrame) -> None:
         """Make ``posts`` the whole store. An interrupted rewrite changes nothing."""

@@ -104,13 +104,14 @@ class Table:
         """The number that the next write will get."""
         return _next_number(self._commits())
 
-    def write(self, rows: DataFrame, token: str | None = None) -> None:
-        """Append ``rows``, or upsert them by key. Does nothing if ``token`` was written before."""
+    def write(self, rows: DataFrame, token: str | None = None) -> bool:
+        """Append ``rows``, or upsert them by key. False if ``token`` was written before."""
         commits = self._commits()
-        if token not in {commit.token for commit in commits}:
-            number = _next_number(commits)
-            written = self._commit(rows, number, number, _WRITE, token)
-            self._merge_small_commits([*commits, written])
+        if token in {commit.token for commit in commits}:
+            return False
+        number = _next_number(commits)
+        self._merge_small_commits([*commits, self._commit(rows, number, number, _WRITE, token)])
+        return True
 
     def replace(self, rows: DataFrame, token: str | None = None) -> None:
         """Make ``rows`` the whole table. Until that has succeeded, readers get the old rows."""

@@ -69,9 +69,11 @@ class PostProcessor(StreamJob):
         return label_messages(stream, self.classifier)
 
     def handle(self, batch: Batch) -> None:
-        if self.store:
-            self.store.write(batch.rows, batch.token)
+        posts = batch.rows
+        if self.store and not self.store.write(posts, batch.token):
+            # A model may answer differently in a replay; the points follow what was stored.
+            posts = self.store.posts.written_with(batch.token)
         if self.collection:
-            self.collection.upsert(build_points(batch.rows, self.encoder), batch.token)
+            self.collection.upsert(build_points(posts, self.encoder), batch.token)
         if self.metrics:
             self.metrics.record(batch)
