@@ -178,6 +178,14 @@ def test_few_directions_get_a_topic_each_however_rare(spark):
     assert sorted(Counter(row["cluster_no"] for row in rows).values()) == [1, 1, 2, 9000]
 
 
+def test_the_threshold_applies_to_the_cosine_rounded_to_six_decimals(spark):
+    just_in, just_out = np.arccos([0.7999996, 0.7999994]) * [1, -1]
+    points = as_points(padded(np.cos(angle), np.sin(angle)) for angle in (0, just_in, just_out))
+    rows = frame(spark, points, "post_vectors")
+    assert values(stories.story_clusters(rows), "story_id") == ["p0000", "p0000", "p0002"]
+    assert values(stories.related_points(rows), "score") == [0.8, 0.8]
+
+
 def test_a_long_chain_is_one_story(spark):
     rows = stories.story_clusters(frame(spark, as_points(arc(300)), "post_vectors"))
     assert set(values(rows, "story_id", "story_size")) == {("p0000", 300)}

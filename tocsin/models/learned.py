@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.functions.text import empty_if_null, title_key, words
+from tocsin.session import materialize
 from tocsin.storage.files import Folder
 
 MAX_CLASSES = 500
@@ -55,15 +56,15 @@ class LearnedClassifier:
         cls, kind: str, rows: DataFrame, text: Column, label: str, path: str
     ) -> LearnedClassifier:
         """Learn column ``label`` from ``text``, and save the result in the new folder ``path``."""
-        rows = rows.where(F.col(label).isNotNull())
-        classes = sorted(row[0] for row in rows.select(label).distinct().take(MAX_CLASSES + 1))
+        # Each text counts once per label, so one viral headline cannot claim its common words.
+        pairs = rows.select(title_key(text).alias("text"), F.col(label).alias("name")).dropna()
+        examples = materialize(pairs.distinct(), "training-texts")
+        classes = sorted(row[0] for row in examples.select("name").distinct().take(MAX_CLASSES + 1))
         if len(classes) > MAX_CLASSES:
             raise ValueError(f"Column {label} has more than {MAX_CLASSES} classes")
         if len(classes) > 1:
-            number = F.array_position(F.lit(classes), F.col(label)) - 1
-            # Each text counts once per label, so one viral headline cannot claim its common words.
-            distinct = rows.select(title_key(text).alias("text"), number.alias("label")).distinct()
-            examples = _with_features(kind, distinct, F.col("text"))
+            number = F.array_position(F.lit(classes), F.col("name")) - 1
+            examples = _with_features(kind, examples.withColumn("label", number), F.col("text"))
             NaiveBayes(modelType="complement").fit(examples).save(f"{path}/model")
         Folder(rows.sparkSession, path).write_json(_DESCRIPTION, {"kind": kind, "classes": classes})
         return cls.load(rows.sparkSession, path)

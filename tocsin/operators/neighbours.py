@@ -36,7 +36,8 @@ from tocsin.session import materialize
 _MAX_BROADCAST_CELLS = 2_000_000
 _MAX_LEVELS = 12
 _NOISE_PER_HASH_STEP = 1e-12 / 2**63
-_ROWS_PER_STEP = 512
+_ROWS_PER_STEP = 256
+_SINGLE_PRECISION_ERROR = 3e-5
 
 
 @dataclass(frozen=True)
@@ -102,21 +103,22 @@ def nearest_neighbours(
             wanted = cell[towards].to_numpy()
             seekers, targets = seekers[~wanted & wanted.any()], targets[wanted]
         found = [(seekers[:0], targets[:0], np.zeros(0))]
-        for rows, cosines in _cosine_blocks(units, seekers, targets):
-            reached = (cosines >= least_cosine(threshold)) & (rows[:, None] != targets)
-            crowded = np.flatnonzero(reached.sum(axis=1) > k)
-            best = largest(np.where(reached[crowded], cosines[crowded], -np.inf), k)
-            reached[crowded] = False
-            reached[crowded[:, None], best] = True
-            row, column = np.nonzero(reached)
-            found.append((rows[row], targets[column], cosines[row, column]))
+        for rows, cosines, linked in _compare(units, seekers, targets, threshold):
+            rich = np.flatnonzero(linked.sum(axis=1) > k)
+            best = largest(cosines[rich], k)
+            linked[rich] = False
+            linked[rich[:, None], best] = True
+            row, column = np.nonzero(linked)
+            pair = rows[row], targets[column]
+            found.append((*pair, np.einsum("ij,ij->i", units[pair[0]], units[pair[1]])))
         seeker, target, cosine = map(np.concatenate, zip(*found))
         scores = pa.array(similarity_steps(cosine) / SIMILARITY_SCALE)
         return _links(cell, seeker, target).append_column("score", scores)
 
     schema = "direction binary, neighbour binary, score double"
     in_cells = cells.groupBy("cell").applyInArrow(search_cell, schema)
-    return in_cells.groupBy("direction", "neighbour").agg(F.max("score").alias("score"))
+    reaching = in_cells.where(F.col("score") >= threshold)
+    return reaching.groupBy("direction", "neighbour").agg(F.max("score").alias("score"))
 
 
 def spanning_links(cells: DataFrame, threshold: float, dim: int = VECTOR_DIM) -> DataFrame:
@@ -128,9 +130,8 @@ def spanning_links(cells: DataFrame, threshold: float, dim: int = VECTOR_DIM) ->
     def span_cell(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("direction")
         everyone = np.arange(len(cell))
-        blocks = _cosine_blocks(to_units(cell["vector"], dim), everyone, everyone)
-        linked = np.vstack([cosines >= least_cosine(threshold) for _, cosines in blocks])
-        parents = _breadth_first_parents(linked)
+        blocks = _compare(to_units(cell["vector"], dim), everyone, everyone, threshold)
+        parents = _breadth_first_parents(np.vstack([linked for _, _, linked in blocks]))
         children = everyone[parents != everyone]
         return _links(cell, children, parents[children])
 
@@ -159,31 +160,45 @@ def _split(members: DataFrame, carving: Carving, copies: int, dim: int) -> DataF
         # Measured from the cell's middle, no leader is near everyone, however tight the cell.
         leader_units = to_units(leaders["leader"], dim)
         middle = leader_units.mean(axis=0)
-        pull = (to_units(shard["vector"], dim) - middle) @ unit_rows(leader_units - middle).T
-        # A trace of hashed noise parts even vectors that differ only in length.
+        headings = unit_rows(leader_units - middle).T
         new_cells = leaders["new_cell"].to_numpy()
-        pull += np.outer(shard["hash"].to_numpy(), new_cells) * _NOISE_PER_HASH_STEP
-        chosen = pa.array(list(new_cells[largest(pull, copies)]), pa.list_(pa.int64()))
-        return shard.select(["direction"]).append_column("cells", chosen)
+        chosen = []
+        for block in shard.to_batches(_ROWS_PER_STEP):
+            pull = (to_units(block["vector"], dim) - middle) @ headings
+            # A trace of hashed noise parts even vectors that differ only in length.
+            pull += np.outer(block["hash"].to_numpy(), new_cells) * _NOISE_PER_HASH_STEP
+            chosen.extend(new_cells[largest(pull, copies)])
+        cells = pa.array(chosen, pa.list_(pa.int64()))
+        return shard.select(["direction"]).append_column("cells", cells)
 
     meetings = sharded.groupBy("cell", "shard").cogroup(leaders.groupBy("led_cell", "led_shard"))
     moves = meetings.applyInArrow(route, "direction binary, cells array<bigint>")
     return materialize(moves.select("direction", F.explode("cells").alias("cell")), "cells")
 
 
-def _cosine_blocks(
-    units: np.ndarray, rows: np.ndarray, columns: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    compared = units[columns].T
+def _compare(
+    units: np.ndarray, rows: np.ndarray, columns: np.ndarray, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per block of ``rows``: rough cosines, and exactly which other ``columns`` it links to."""
+    least = least_cosine(threshold)
+    rough = units.astype(np.float32)
+    compared = rough[columns].T
     for start in range(0, len(rows), _ROWS_PER_STEP):
         block = rows[start : start + _ROWS_PER_STEP]
-        yield block, units[block] @ compared
+        cosines = rough[block] @ compared
+        linked = cosines >= least + _SINGLE_PRECISION_ERROR
+        unsure = linked != (cosines >= least - _SINGLE_PRECISION_ERROR)
+        row, column = np.flatnonzero(unsure.any(axis=1)), np.flatnonzero(unsure.any(axis=0))
+        linked[np.ix_(row, column)] = units[block[row]] @ units[columns[column]].T >= least
+        itself = np.intersect1d(block, columns, assume_unique=True, return_indices=True)[1:]
+        cosines[itself], linked[itself] = -np.inf, False
+        yield block, cosines, linked
 
 
 def _breadth_first_parents(linked: np.ndarray) -> np.ndarray:
     """Each member's parent in a breadth-first forest of an adjacency matrix; a root is its own."""
     parents = np.arange(len(linked))
-    waiting = linked.sum(axis=1) > 1
+    waiting = linked.any(axis=1)
     for root in np.flatnonzero(waiting):
         frontier = np.array([root] if waiting[root] else [], np.int64)
         while len(frontier):

@@ -63,11 +63,11 @@ def with_session_start(spans: DataFrame, key: str, gap: timedelta) -> DataFrame:
 def space_out(
     events: DataFrame, kept_before: DataFrame, key: str, time: str, pause: timedelta
 ) -> DataFrame:
-    """Keep each event that comes at least ``pause`` after the last one kept for its key.
+    """The ``(key, time)`` pairs that come at least ``pause`` after the key's last kept one.
 
-    ``events`` has one row per key and time, and ``kept_before`` the keys and times that earlier
-    calls kept. The choice is sequential, but a bin of width ``pause`` can give only one event.
-    So bins are sorted in parallel, and a key's own scan is just one binary search per bin.
+    ``kept_before`` has the pairs that earlier calls kept. The choice is sequential, but a bin of
+    width ``pause`` can give only one pair. So each bin's distinct times are sorted in parallel,
+    and a key's own scan is just one binary search per bin.
     """
     length = micros(pause)
 
@@ -86,7 +86,7 @@ def space_out(
             yield batch.select([key, "bin"]).append_column("chosen", pa.array(chosen, pa.int64()))
 
     bins = events.groupBy(key, floor_time(time, pause).alias("bin")).agg(
-        F.sort_array(F.collect_list(F.unix_micros(time))).alias("times")
+        F.sort_array(F.collect_set(F.unix_micros(time))).alias("times")
     )
     # These have no bin, so they come first.
     earlier = kept_before.select(key, F.array(F.unix_micros(time)).alias("times"))
@@ -96,6 +96,5 @@ def space_out(
         .sortWithinPartitions(key, "bin", F.get("times", 0))
     )
     schema = StructType([ordered.schema[key], ordered.schema["bin"]]).add("chosen", "long")
-    choices = map_batches(ordered, choose, schema).where(F.col("bin").isNotNull())
-    kept = choices.select(key, F.timestamp_micros("chosen").alias(time))
-    return events.join(kept, [key, time]).select(*events.columns)
+    choices = map_batches(ordered, choose, schema).dropna(subset=["bin", "chosen"])
+    return choices.select(key, F.timestamp_micros("chosen").alias(time))

@@ -46,14 +46,14 @@ class Ticker(StreamJob):
 
     def handle(self, batch: Batch) -> None:
         muted = self.muted.read()
-        # Posts share the processing time of their batch, so an hour has only so many moments.
-        moments = first_per_key(batch.rows, ["title_key", "processing_time"], ["record_id"])
         now = batch.rows.select(F.max("processing_time")).scalar()
-        with cached(space_out(moments, muted, "title_key", "processing_time", self.quiet)) as shown:
+        moment = ["title_key", "processing_time"]
+        # Posts share the processing time of their batch, so an hour has only so many moments.
+        with cached(space_out(batch.rows, muted, *moment, self.quiet)) as due:
+            shown = first_per_key(batch.rows, moment, ["record_id"]).join(due, moment)
             self.shown.write(shown, batch.token)
-            all_muted = muted.unionByName(shown.select(*muted.columns))
             still_quiet = shift_time("processing_time", self.quiet) > now
-            self.muted.replace(all_muted.where(still_quiet), batch.token)
+            self.muted.replace(muted.unionByName(due).where(still_quiet), batch.token)
 
     def read(self) -> DataFrame:
         return self.shown.read()
