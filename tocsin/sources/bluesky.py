@@ -112,15 +112,12 @@ def item_outcomes(
     holds_first = F.col("dropped").isNull() & (
         F.col("first") == F.min("first").over(Window.partitionBy("uri"))
     )
-    outcomes = F.create_map(
-        F.when(F.col("first.convertible"), "published").otherwise("unconvertible"),
-        F.col("firsts"),
-    )
-    rest = F.create_map(F.coalesce("dropped", F.lit("repeat")), F.col("items") - F.col("firsts"))
-    shares = F.concat(F.map_entries(outcomes), F.map_entries(rest))
+    first_outcome = F.when(F.col("first.convertible"), "published").otherwise("unconvertible")
+    first = (first_outcome, F.col("firsts"))
+    rest = (F.coalesce("dropped", F.lit("repeat")), F.col("items") - F.col("firsts"))
     return (
         groups.withColumn("firsts", holds_first.cast("long"))
-        .select("feed_name", "day", F.inline(shares).alias("outcome", "items"))
+        .select("feed_name", "day", F.stack(F.lit(2), *first, *rest).alias("outcome", "items"))
         .where(F.col("items") > 0)
         .groupBy("feed_name", "day", "outcome")
         .agg(F.sum("items").alias("items"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tocsin import schemas
 from tocsin.functions.times import Moment, instant, utc_date
 from tocsin.operators.filters import filter_time_range, with_event_time
-from tocsin.storage.table import Table
+from tocsin.storage.table import Table, Transform
 
 _POSTS = f"""
     record_id bigint, {schemas.MESSAGE_KEY}, {schemas.POST}, event_time timestamp,
@@ -40,6 +40,10 @@ class PostStore:
         """Make ``posts`` the whole store. An interrupted rewrite changes nothing."""
         self.posts.replace(_as_stored(posts))
 
+    def rewrite(self, change: Transform) -> None:
+        """Replace the posts with ``change`` of them, keeping any that arrive in the meantime."""
+        self.posts.rewrite(lambda posts: _as_stored(change(posts)))
+
     def relabel(self, labels: DataFrame) -> None:
         """Merge ``(record_id, crisis_type)`` rows into the store, without rewriting any post."""
         self.corrections.write(labels.select("record_id", F.col("crisis_type").alias("new_label")))

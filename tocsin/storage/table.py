@@ -1,11 +1,12 @@
 """A Parquet table that a stream or a batch job can write to again and again, safely.
 
-Every write is one Hive-style partition, ``commit=<first>-<last>-<kind>-<token>``, which is filled
-under a hidden name and then renamed. So a write is all or nothing, and one that is repeated with
-the same token is skipped. ``first`` and ``last`` number the writes that the folder stands for: a
-rewrite covers the numbers of the folders it replaces, and readers then pass over those.
+Every write is one Hive-style partition, ``commit=<first>-<last>-<generation>-<token>``, which is
+filled under a hidden name and then renamed. So a write is all or nothing, and one that is repeated
+with the same token is skipped. ``first`` and ``last`` number the writes that the folder stands
+for. A rewrite has a later generation and covers the numbers of the folders that it was made from,
+so readers pass over those, but not over what was written in the meantime.
 
-One job writes to a table at a time. Nothing is ever deleted; see ``obsolete_folders``.
+One stream writes to a table at a time. Nothing is ever deleted; see ``obsolete_folders``.
 """
 
 from __future__ import annotations
@@ -22,30 +23,31 @@ from tocsin.operators.ranking import first_per_key
 from tocsin.session import configure
 from tocsin.storage.files import Folder
 
-Narrowing = Callable[[DataFrame], DataFrame]
+Transform = Callable[[DataFrame], DataFrame]
 
 # This many trailing folders of equal span are merged into one, up to a span of MAX_MERGED_SPAN.
 MERGE_FAN_IN = 16
 MAX_MERGED_SPAN = MERGE_FAN_IN**3
 
 _PREFIX = "commit="
-_WRITE, _REWRITE = "write", "rewrite"
+_DIGITS = 10
 
 
 class Commit(NamedTuple):
     first: int
     last: int
-    kind: str
+    generation: int
     token: str
 
     @classmethod
     def from_name(cls, name: str) -> Commit:
-        first, last, kind, token = name.removeprefix(_PREFIX).split("-", 3)
-        return cls(int(first), int(last), kind, token)
+        *numbers, token = name.removeprefix(_PREFIX).split("-", 3)
+        return cls(*map(int, numbers), token)
 
     @property
     def name(self) -> str:
-        return f"{_PREFIX}{self.first:010d}-{self.last:010d}-{self.kind}-{self.token}"
+        numbers = (str(n).zfill(_DIGITS) for n in (self.first, self.last, self.generation))
+        return _PREFIX + "-".join([*numbers, self.token])
 
     @property
     def span(self) -> int:
@@ -82,7 +84,7 @@ class Table:
         self.partition_by = tuple(partition_by)
         self._fields = StructType.fromDDL(schema)
 
-    def read(self, narrow: Narrowing | None = None) -> DataFrame:
+    def read(self, narrow: Transform | None = None) -> DataFrame:
         """The current rows.
 
         ``narrow`` filters the stored rows before replaced ones are resolved, which spares
@@ -98,7 +100,9 @@ class Table:
         """A stream of the rows as they are written, without partition columns or rewrites."""
         fields = [field for field in self._fields if field.name not in self.partition_by]
         reader = self.spark.readStream.schema(StructType(fields))
-        return reader.parquet(f"{self.folder.path}/{_PREFIX}*-{_WRITE}-*", recursiveFileLookup=True)
+        any_number = "?" * _DIGITS
+        first_generation = f"{_PREFIX}{any_number}-{any_number}-{'0' * _DIGITS}-*"
+        return reader.parquet(f"{self.folder.path}/{first_generation}", recursiveFileLookup=True)
 
     def next_commit(self) -> int:
         """The number that the next write will get."""
@@ -106,28 +110,29 @@ class Table:
 
     def write(self, rows: DataFrame, token: str | None = None) -> bool:
         """Append ``rows``, or upsert them by key. False if ``token`` was written before."""
-        commits = self._commits()
-        if token in {commit.token for commit in commits}:
+        if any(commit.token == token for commit in self._commits()):
             return False
-        number = _next_number(commits)
-        self._merge_small_commits([*commits, self._commit(rows, number, number, _WRITE, token)])
+        draft = self._draft(rows)
+        number = self.next_commit()
+        self._publish(draft, number, number, 0, token)
+        self._merge_small_commits()
         return True
 
     def replace(self, rows: DataFrame, token: str | None = None) -> None:
         """Make ``rows`` the whole table. Until that has succeeded, readers get the old rows."""
         commits = self._commits()
-        if token not in {commit.token for commit in commits}:
-            self._commit(rows, 0, _next_number(commits), _REWRITE, token)
+        if all(commit.token != token for commit in commits):
+            self._supersede(_live(commits), rows, token)
 
-    def compact(self) -> None:
-        """Rewrite the table as one folder, after which reading it is a plain scan."""
-        if len(_live(self._commits())) > 1:
-            self.replace(self.read())
+    def rewrite(self, change: Transform = lambda rows: rows) -> None:
+        """Replace the current rows with ``change`` of them, in one folder. A stream may run on."""
+        if live := _live(self._commits()):
+            self._supersede(live, change(self._read(live)))
 
     def _commits(self) -> list[Commit]:
         return _commits_in(self.folder)
 
-    def _read(self, commits: Sequence[Commit], narrow: Narrowing | None = None) -> DataFrame:
+    def _read(self, commits: Sequence[Commit], narrow: Transform | None = None) -> DataFrame:
         if commits:
             reader = self.spark.read.schema(f"{self.schema}, commit string")
             folders = (f"{self.folder.path}/{commit.name}" for commit in commits)
@@ -141,27 +146,36 @@ class Table:
             rows = first_per_key(rows, self.key, newest_first)
         return rows.select(*self._fields.names)
 
-    def _commit(
-        self, rows: DataFrame, first: int, last: int, kind: str, token: str | None = None
-    ) -> Commit:
-        commit = Commit(first, last, kind, token or uuid.uuid4().hex)
+    def _draft(self, rows: DataFrame) -> Folder:
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._fields))
         if self.partition_by:
             # Gathers each partition into few files, and splits one that is too big for a task.
             rows = rows.hint("rebalance", *self.partition_by)
         draft = self.folder.draft()
         rows.write.parquet(draft.path, partitionBy=list(self.partition_by))
+        return draft
+
+    def _publish(
+        self, draft: Folder, first: int, last: int, generation: int, token: str | None
+    ) -> None:
+        commit = Commit(first, last, generation, token or uuid.uuid4().hex)
         draft.publish_as(self.folder / commit.name)
-        return commit
 
-    def _merge_small_commits(self, commits: list[Commit]) -> None:
+    def _supersede(self, old: Sequence[Commit], rows: DataFrame, token: str | None = None) -> None:
+        # One generation more than a merge of the same commits, which must not undo the change.
+        last = old[-1].last if old else 0
+        self._publish(self._draft(rows), 0, last, _merged_generation(old) + 1, token)
+
+    def _merge_small_commits(self) -> None:
         """Keep a stream's many small writes from piling up, without rewriting the whole table."""
-        tail = _live(commits)[-MERGE_FAN_IN:]
-        span = tail[0].span
-        if [commit.span for commit in tail] == [span] * MERGE_FAN_IN and span < MAX_MERGED_SPAN:
-            rows = self._read(tail).hint("rebalance")
-            merged = self._commit(rows, tail[0].first, tail[-1].last, _REWRITE)
-            self._merge_small_commits([*commits, merged])
+        live = _live(self._commits())
+        span = live[-1].span
+        start = live[-1].last + 1 - span * MERGE_FAN_IN
+        tail = [commit for commit in live if commit.last >= start]
+        if start >= 0 and span < MAX_MERGED_SPAN and all(commit.span == span for commit in tail):
+            merged = self._draft(self._read(tail).hint("rebalance"))
+            self._publish(merged, tail[0].first, tail[-1].last, _merged_generation(tail), None)
+            self._merge_small_commits()
 
 
 def obsolete_folders(spark: SparkSession, path: str) -> list[str]:
@@ -183,11 +197,15 @@ def _next_number(commits: Sequence[Commit]) -> int:
     return max((commit.last for commit in commits), default=-1) + 1
 
 
+def _merged_generation(commits: Sequence[Commit]) -> int:
+    return max([1, *(commit.generation for commit in commits)])
+
+
 def _live(commits: Sequence[Commit]) -> list[Commit]:
-    """The commits that no wider one covers, oldest first."""
+    """The latest and widest commits that together cover every write once, oldest first."""
     live: list[Commit] = []
-    for commit in sorted(commits, key=lambda commit: (commit.first, -commit.last, commit.token)):
+    for commit in sorted(commits, key=lambda it: (it.first, -it.generation, -it.last, it.token)):
         # Two writers that raced for one number both keep their rows.
-        if not live or commit.last > live[-1].last or commit.span == live[-1].span == 1:
+        if not live or commit.first > live[-1].last or live[-1].generation == 0:
             live.append(commit)
     return live

@@ -19,7 +19,7 @@ from tocsin.operators.filters import exclude_none, only_crises, only_timed, only
 from tocsin.operators.joins import join_next_event, salted_lookup
 from tocsin.operators.ranking import first_per_key, top_per_key
 from tocsin.operators.timeseries import space_out, with_session_start
-from tocsin.storage.table import Narrowing, Table
+from tocsin.storage.table import Table, Transform
 from tocsin.streaming.runner import Batch, StreamJob, cached
 
 
@@ -227,13 +227,13 @@ class NewsConfirmation(StreamJob):
         return self.matches.read().drop("event_time")
 
 
-def _of_headlines(posts: DataFrame) -> Narrowing:
+def _of_headlines(posts: DataFrame) -> Transform:
     """Narrows stored rows to the headlines of ``posts``."""
     headlines = posts.select("title_key").distinct()
     return lambda stored: stored.join(headlines, "title_key", "left_semi")
 
 
-def _near(posts: DataFrame, before: timedelta, after: timedelta) -> Narrowing:
+def _near(posts: DataFrame, before: timedelta, after: timedelta) -> Transform:
     """Narrows stored rows to those close in time to the ``posts`` of the same headline."""
     spans = posts.groupBy("title_key").agg(
         shift_time(F.min("event_time"), -before).alias("span_start"),
