@@ -79,6 +79,25 @@ def test_a_crash_after_each_write_changes_nothing(spark, awkward_dir, set_conf,
     assert_same_rows(result, sql_records(awkward_dir, statement(name)))
 
 
+@pytest.mark.parametrize("name", ["resume_after_stop", "stream_first_seen", "stream_story_alerts"])
+def test_losing_all_cached_and_shuffled_data_before_each_write_changes_nothing(
+    spark, awkward_dir, set_conf, monkeypatch, name
+):
+    context, draft = spark.sparkContext._jsc, Folder.draft
+
+    def lose_data_then_draft(folder):
+        blocks = context.sc().env().blockManager()
+        context.sc().env().mapOutputTracker().removeOutputsOnExecutor(blocks.executorId())
+        for rdd in context.getPersistentRDDs().keySet().toArray():
+            blocks.master().removeRdd(rdd, True)
+        return draft(folder)
+
+    monkeypatch.setattr(Folder, "draft", lose_data_then_draft)
+    set_conf(MIN_BATCHES, 2)
+    result = records(all_jobs()[name](spark, awkward_dir))
+    assert_same_rows(result, sql_records(awkward_dir, statement(name)))
+
+
 def test_a_table_larger_than_a_batch_is_replayed_in_order(spark, awkward_dir, set_conf, tmp_path):
     set_conf(BATCH_BYTES, Folder(spark, f"{awkward_dir}/stored_posts.parquet").size() // 4 + 1)
     replay = Replay(spark, awkward_dir, "stored_posts", ordered=True)

@@ -69,13 +69,8 @@ def trending_words(
         .agg(F.count_if(is_recent).alias("recent"), F.count_if(~is_recent).alias("earlier"))
         .where(F.col("recent") > 0)
     )
-    # An anti join would be moved below the grouping, where common words are hot keys.
-    listed = stop_words.select("word", F.lit(True).alias("is_stop_word")).distinct()
-    rising = (
-        usage.join(listed, "word", "left")
-        .where(F.col("is_stop_word").isNull())
-        .withColumn("lift", F.col("recent") / (F.col("earlier") + 1))
-    )
+    lift = F.col("recent") / (F.col("earlier") + 1)
+    rising = usage.join(stop_words, "word", "left_anti").withColumn("lift", lift)
     ranked = top_per_key(rising, ["crisis_type"], [F.desc("lift"), F.desc("recent"), "word"], count)
     return ranked.select("crisis_type", "rank", "word", "recent", "earlier", "lift")
 

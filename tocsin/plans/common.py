@@ -17,10 +17,12 @@ DETECTOR_SETTING = "spark.tocsin.model.detector"
 
 
 def keyword_classifier(spark: SparkSession, data_dir: str) -> KeywordClassifier:
+    """The classifier for the folder's ``crisis_terms``."""
     return KeywordClassifier.from_table(read_table(spark, data_dir, "crisis_terms"))
 
 
 def stop_word_detector(spark: SparkSession, data_dir: str) -> StopWordDetector:
+    """The language detector for the folder's ``stop_words``."""
     return StopWordDetector.from_table(read_table(spark, data_dir, "stop_words"))
 
 

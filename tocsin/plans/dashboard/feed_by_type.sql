@@ -1,5 +1,7 @@
 WITH candidates AS (
-    SELECT *, row_number() OVER (PARTITION BY crisis_type ORDER BY event_time DESC NULLS LAST, record_id) AS place
+    SELECT
+        *,
+        row_number() OVER (PARTITION BY crisis_type ORDER BY event_time DESC NULLS LAST, record_id) AS place
     FROM @posts
     WHERE is_crisis
     QUALIFY place <= 50

@@ -6,7 +6,10 @@ WITH bins AS (
     GROUP BY time_bucket(INTERVAL 15 MINUTE, processing_time)
 ),
 runs AS (
-    SELECT *, row_number() OVER (ORDER BY first_at) - row_number() OVER (PARTITION BY silent ORDER BY first_at) AS run
+    SELECT
+        *,
+        row_number() OVER (ORDER BY first_at)
+            - row_number() OVER (PARTITION BY silent ORDER BY first_at) AS run
     FROM bins
 )
 SELECT min(first_at) AS first_at, max(last_at) AS last_at, count(*) AS bins, sum(posts)::BIGINT AS posts

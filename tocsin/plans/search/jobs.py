@@ -52,10 +52,13 @@ def recent_crisis_search(spark: SparkSession, data_dir: str, as_of: Moment = AS_
     )
 
 
-def approximate_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store a clustered index, then find five near points for each request in it."""
-    index = ClusteredIndex(spark, work_folder(spark, "clustered-index"))
-    index.build(_points(spark, data_dir))
+def approximate_search(
+    spark: SparkSession, data_dir: str, index_dir: str | None = None
+) -> DataFrame:
+    """Five near points per request from the index in ``index_dir``, built first if need be."""
+    index = ClusteredIndex(spark, index_dir or work_folder(spark, "clustered-index"))
+    if not index.is_built():
+        index.build(_points(spark, data_dir))
     return index.search(_requests(spark, data_dir)).select("query_id", "rank", "point_id", "score")
 
 
@@ -72,11 +75,14 @@ def embed_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.embed_titles(posts, HashingEncoder()).select("record_id", "vector")
 
 
-def text_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index all titles by hashed word counts, and find the five nearest posts per typed text."""
+def text_search(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
+    """The five nearest posts per typed text, by hashed word counts.
+
+    The title vectors are kept in ``index_dir``, so a later search encodes only new posts.
+    """
     # Whole counts lose nothing as floats, so equal cosines stay equal.
     encoder = HashingEncoder(normalize=False)
-    index = TitleIndex(spark, work_folder(spark, "title-index"), encoder)
+    index = TitleIndex(spark, index_dir or work_folder(spark, "title-index"), encoder)
     index.add(read_table(spark, data_dir, "stored_posts", spread=True))
     requests = _requests(spark, data_dir)
     hits = search.semantic_search(index.read(), requests, encoder, point_key="record_id")

@@ -11,7 +11,9 @@ grains AS (
     GROUP BY ALL
 ),
 bins AS (
-    SELECT series, grain_minutes, time_bucket(to_minutes(grain_minutes), event_time) AS date, count(*) AS count
+    SELECT
+        series, grain_minutes,
+        time_bucket(to_minutes(grain_minutes), event_time) AS date, count(*) AS count
     FROM recent JOIN grains USING (series)
     GROUP BY ALL
 ),

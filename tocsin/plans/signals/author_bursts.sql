@@ -4,7 +4,9 @@ WITH marked AS (
     WHERE has_author AND event_time IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTE) OVER (PARTITION BY author ORDER BY event_time) AS burst
+    SELECT
+        *,
+        count(*) FILTER (pause > INTERVAL 30 MINUTE) OVER (PARTITION BY author ORDER BY event_time) AS burst
     FROM marked
 )
 SELECT

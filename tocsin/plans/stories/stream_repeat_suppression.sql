@@ -9,7 +9,9 @@ shown AS (
     UNION ALL
     SELECT posts.*
     FROM shown JOIN posts
-        ON posts.title_key = shown.title_key AND posts.processing_time >= shown.processing_time + INTERVAL 1 HOUR
-    QUALIFY row_number() OVER (PARTITION BY posts.title_key ORDER BY posts.processing_time, posts.record_id) = 1
+        ON posts.title_key = shown.title_key
+        AND posts.processing_time >= shown.processing_time + INTERVAL 1 HOUR
+    QUALIFY row_number() OVER (
+        PARTITION BY posts.title_key ORDER BY posts.processing_time, posts.record_id) = 1
 )
 SELECT * FROM shown

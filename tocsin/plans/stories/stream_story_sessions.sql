@@ -4,7 +4,9 @@ WITH marked AS (
     WHERE is_crisis AND event_time IS NOT NULL AND title_key IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (pause > INTERVAL 2 HOUR) OVER (PARTITION BY title_key ORDER BY event_time) AS wave
+    SELECT
+        *,
+        count(*) FILTER (pause > INTERVAL 2 HOUR) OVER (PARTITION BY title_key ORDER BY event_time) AS wave
     FROM marked
 )
 SELECT title_key, min(event_time) AS first_at, max(event_time) AS last_at, count(*) AS posts

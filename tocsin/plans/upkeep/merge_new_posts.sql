@@ -14,4 +14,5 @@ FROM versions
 WHERE source IS NOT NULL AND id IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY source, id
-    ORDER BY seen_at DESC, is_message DESC, record_id DESC, topic DESC, partition_no DESC, msg_offset DESC) = 1
+    ORDER BY seen_at DESC, is_message DESC, record_id DESC,
+        topic DESC, partition_no DESC, msg_offset DESC) = 1

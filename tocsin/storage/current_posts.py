@@ -30,6 +30,7 @@ class CurrentPosts:
         self.unkeyed = Table(spark, f"{path}/unkeyed", _VERSION, key=_ORIGIN)
 
     def read(self) -> DataFrame:
+        """The latest version of each post."""
         return self.posts.read().select(*schemas.POST_FIELDS, "seen_at", "action")
 
     def load(self, stored_posts: DataFrame) -> None:

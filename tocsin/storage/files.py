@@ -27,9 +27,6 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
-    def create(self) -> None:
-        self._system.mkdirs(self._location)
-
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
         return self._system.getContentSummary(self._location).getLength()

@@ -17,7 +17,7 @@ from tocsin.operators import kmeans
 from tocsin.operators.directions import with_directions
 from tocsin.operators.similarity import vector_top_k
 from tocsin.schemas import VECTOR_DIM
-from tocsin.session import run_together
+from tocsin.session import materialize, run_together
 from tocsin.storage.files import Folder
 from tocsin.storage.table import Table
 
@@ -46,6 +46,7 @@ class TitleIndex:
         self.table.write(encoded.withColumn("vector", pack_vector("vector", self.dim)))
 
     def read(self) -> DataFrame:
+        """The indexed posts as points to search, with packed vectors."""
         return self.table.read()
 
 
@@ -62,18 +63,23 @@ class ClusteredIndex:
         self.dim = dim
         self._built = self.folder / "index"
 
+    def is_built(self) -> bool:
+        return self._built.exists()
+
     def build(self, points: DataFrame) -> None:
-        """Cluster ``(point_id, vector)`` rows and store them by list. An index is built once."""
-        if self._built.exists():
+        """Store all ``(point_id, vector)`` rows by list, once. Centres are fitted on a sample."""
+        if self.is_built():
             raise FileExistsError(f"There is an index in {self.folder.path} already")
         points = with_directions(points.select("point_id", "vector"), self.dim)
         total = points.count()
         lists = min(MAX_LISTS, math.ceil(2 * math.sqrt(total)))
-        seeds = kmeans.draw_directions(points, total, lists, self.dim)
-        trains = lottery("point_id") < lists * _TRAINING_POINTS_PER_LIST / max(total, 1)
-        rough, _ = kmeans.regroup(points.where(trains), seeds)
+        sample, wanted = points, lists * _TRAINING_POINTS_PER_LIST
+        if wanted < total:
+            drawn = points.where(lottery("point_id") < wanted / total)
+            sample = materialize(drawn.hint("rebalance"), "index-sample")
+        rough, _ = kmeans.regroup(sample, kmeans.draw_directions(sample, total, lists, self.dim))
         # A list keeps the points it had in the last pass, so none of the lists is empty.
-        clustering, _ = kmeans.regroup(points.where(trains), rough.centres)
+        clustering, _ = kmeans.regroup(sample, rough.centres)
 
         listed = (
             kmeans.assign(points, clustering)

@@ -34,6 +34,8 @@ _DIGITS = 10
 
 
 class Commit(NamedTuple):
+    """One folder of a table, as its name describes it."""
+
     first: int
     last: int
     generation: int

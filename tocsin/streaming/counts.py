@@ -15,12 +15,12 @@ from tocsin.models.inference import TextModel
 from tocsin.operators.filters import only_crises, only_timed
 from tocsin.storage.table import Table
 from tocsin.streaming.processing import label_messages
-from tocsin.streaming.runner import Batch, StreamJob
+from tocsin.streaming.runner import Batch, Follower
 
 _COUNTS = "crisis_type string, date timestamp, count bigint"
 
 
-class MinuteCounts(StreamJob):
+class MinuteCounts(Follower):
     """Crisis posts per label and minute, straight from the topics' messages."""
 
     output_mode = "update"
@@ -39,7 +39,7 @@ class MinuteCounts(StreamJob):
         return self.counts.read()
 
 
-class SlidingDistribution(StreamJob):
+class SlidingDistribution(Follower):
     """The ranked crisis distribution over ``hours``, for a window starting every half hour.
 
     A post is counted once, in its half hour. Windows are summed from those counts, and only

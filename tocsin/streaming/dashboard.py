@@ -13,7 +13,7 @@ from tocsin.functions.times import SECOND, Moment, clock_text, floor_time, shift
 from tocsin.operators.filters import exclude_none, only_crises, only_timed, with_event_time
 from tocsin.session import run_together
 from tocsin.storage.table import Table
-from tocsin.streaming.runner import Batch, StreamJob
+from tocsin.streaming.runner import Batch, Follower
 
 _TALLIES = "crisis_type string, event_time timestamp, weight bigint"
 _NEWEST = f"record_id bigint, {schemas.POST}, crisis_type string, event_time timestamp"
@@ -52,7 +52,7 @@ def tally(posts: DataFrame) -> DataFrame:
     return by_moment.agg(F.count("*").alias("weight"))
 
 
-class Dashboard(StreamJob):
+class Dashboard(Follower):
     """Refreshes the views after each batch, for the fixed ``as_of`` or else for the present.
 
     A refresh reads only tallies and the feed's candidates, so its cost does not depend on the

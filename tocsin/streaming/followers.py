@@ -12,13 +12,13 @@ from tocsin.operators.ranking import first_seen
 from tocsin.operators.similarity import similarity_join
 from tocsin.sources.messages import decode_posts, only_post_topics, tail_posts
 from tocsin.storage.table import Table
-from tocsin.streaming.runner import Batch, StreamJob
+from tocsin.streaming.runner import Batch, Follower
 
 # From this similarity on, a point is taken to be about what a search asks for.
 MATCH_THRESHOLD = 0.6
 
 
-class TopicTail(StreamJob):
+class TopicTail(Follower):
     """Appends a readable line to ``lines`` for every decodable message of the post topics."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -35,7 +35,7 @@ class TopicTail(StreamJob):
         return self.lines.read()
 
 
-class FirstSeenPosts(StreamJob):
+class FirstSeenPosts(Follower):
     """Passes on the first message of each source and id, however long ago that was seen.
 
     A message that lacks either cannot be recognised again, so it always passes.
@@ -64,7 +64,7 @@ class FirstSeenPosts(StreamJob):
         return self.passed.read()
 
 
-class SearchAlerts(StreamJob):
+class SearchAlerts(Follower):
     """Treats typed searches as standing alerts on the writes to a vector collection."""
 
     def __init__(

@@ -20,10 +20,10 @@ from tocsin.operators.joins import join_next_event, salted_lookup
 from tocsin.operators.ranking import first_per_key, top_per_key
 from tocsin.operators.timeseries import space_out, with_session_start
 from tocsin.storage.table import Table, Transform
-from tocsin.streaming.runner import Batch, StreamJob, cached
+from tocsin.streaming.runner import Batch, Follower, cached
 
 
-class Ticker(StreamJob):
+class Ticker(Follower):
     """Shows each headline at most once per ``quiet`` period of processing time.
 
     Suppressed posts do not extend the period, and ``muted`` forgets a headline once it is over.
@@ -59,7 +59,7 @@ class Ticker(StreamJob):
         return self.shown.read()
 
 
-class StoryAlerts(StreamJob):
+class StoryAlerts(Follower):
     """Raises one alert per crisis headline, on the post that brings its ``authors``-th author.
 
     ``witnesses`` holds only the first few authors of each headline. Posts must arrive in
@@ -125,7 +125,7 @@ class StoryAlerts(StreamJob):
         return self.alerts.read()
 
 
-class StoryWaves(StreamJob):
+class StoryWaves(Follower):
     """Keeps each crisis headline's waves: its runs of posts with at most ``gap`` between them.
 
     No post is too late. One that joins two waves, or moves a wave's start, replaces the pieces.
@@ -173,7 +173,7 @@ class StoryWaves(StreamJob):
         return _without_replaced(self.waves.read())
 
 
-class NewsConfirmation(StreamJob):
+class NewsConfirmation(Follower):
     """Matches each social crisis post with the first news item of its headline within ``horizon``.
 
     Either side may arrive first and neither is ever too late, so a match can be replaced by an

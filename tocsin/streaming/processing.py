@@ -35,6 +35,7 @@ class BatchMetrics:
         self.table = Table(spark, path, "batch_id bigint, records bigint, seconds double")
 
     def record(self, batch: Batch) -> None:
+        """Note the batch's time up to now. A replayed batch keeps its first row."""
         seconds = batch.seconds_so_far()
         log.info("Batch %d: %d records in %.2f s", batch.id, batch.size, seconds)
         values = {"batch_id": batch.id, "records": batch.size, "seconds": seconds}
@@ -42,6 +43,7 @@ class BatchMetrics:
         self.table.write(self.spark.range(1, numPartitions=1).select(*columns), batch.token)
 
     def read(self) -> DataFrame:
+        """One row per batch, each with the ``total_records`` of all of them."""
         batches = self.table.read()
         return batches.withColumns(
             {

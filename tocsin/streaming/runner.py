@@ -66,6 +66,14 @@ class StreamJob(ABC):
                 self.handle(Batch(rows, batch_id, f"{query_id}-{batch_id}", size, started))
 
 
+class Follower(StreamJob):
+    """A job that keeps a result of its own current."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The result as of the last batch. It can be read while the job runs, or without it."""
+
+
 class JobGroup:
     """Streams, or groups of them, that start and stop together and are handled like one query.
 
