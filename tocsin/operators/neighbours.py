@@ -12,6 +12,7 @@ The functions take one row per ``direction``, with its packed ``vector``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -38,23 +39,24 @@ _MAX_LEVELS = 12
 _NOISE_PER_HASH_STEP = 1e-12 / 2**63
 _ROWS_PER_STEP = 256
 _SINGLE_PRECISION_ERROR = 3e-5
+_USUAL_COPIES = 5
 
 
 @dataclass(frozen=True)
 class Carving:
-    """How cells are made. More ``copies`` miss fewer pairs and shuffle more.
+    """How cells are made.
 
     Cells above ``max_size`` are split into ones of about ``target_size``, among at most
-    ``max_leaders`` leaders at a time. A vector joins ``copies`` cells in the first split and
-    ``later_copies`` in each further one.
+    ``max_leaders`` leaders at a time. A member follows ``overlap * log2(leaders)`` of them. At
+    the default, a split parts about one pair in 20 at a cosine of 0.8, and one in 70 at 0.87.
+    Less overlap shuffles less and misses more.
     """
 
     max_size: int = 4_000
     target_size: int = 700
     min_leaders: int = 48
-    max_leaders: int = 2_048
-    copies: int = 5
-    later_copies: int = 3
+    max_leaders: int = 8_192
+    overlap: float = 0.6
 
 
 def carve_cells(
@@ -65,7 +67,7 @@ def carve_cells(
     members = directions.withColumn("cell", F.lit(0).cast("long"))
     if size <= carving.max_size:
         return members
-    placed = _split(members.withColumn("size", F.lit(size)), carving, carving.copies, dim)
+    placed = _split(members.withColumn("size", F.lit(size)), carving, dim)
     finished = []
     for _ in range(_MAX_LEVELS):
         sizes = placed.groupBy("cell").agg(F.count("*").alias("size"))
@@ -78,7 +80,7 @@ def carve_cells(
             crowded = F.broadcast(crowded)
         finished.append(placed.join(crowded, "cell", "left_anti"))
         members = placed.join(crowded, "cell").join(directions, "direction")
-        placed = _split(members, carving, carving.later_copies, dim)
+        placed = _split(members, carving, dim)
     raise RuntimeError(f"Some cells are still crowded after {_MAX_LEVELS} splits")
 
 
@@ -139,13 +141,14 @@ def spanning_links(cells: DataFrame, threshold: float, dim: int = VECTOR_DIM) ->
     return cells.groupBy("cell").applyInArrow(span_cell, schema).distinct()
 
 
-def _split(members: DataFrame, carving: Carving, copies: int, dim: int) -> DataFrame:
+def _split(members: DataFrame, carving: Carving, dim: int) -> DataFrame:
     """New ``(direction, cell)`` rows for the members of crowded cells, shard by shard."""
     size = F.col("size")
-    shards = F.ceil(size / carving.max_size)
-    wanted = F.greatest(size * copies / carving.target_size, F.lit(carving.min_leaders))
-    leads = lottery("direction", "cell") < F.least(wanted, F.lit(carving.max_leaders)) / size
-    leaders = members.where(leads).select(
+    wanted = F.greatest(size * _USUAL_COPIES / carving.target_size, F.lit(carving.min_leaders))
+    wanted = F.least(wanted, F.lit(carving.max_leaders))
+    # Every shard gets all leaders, so it should hold more members than that.
+    shards = F.ceil(size / F.greatest(2 * wanted, F.lit(carving.max_size)))
+    leaders = members.where(lottery("direction", "cell") < wanted / size).select(
         F.col("cell").alias("led_cell"),
         F.explode(F.sequence(F.lit(0), shards - 1)).alias("led_shard"),
         F.xxhash64("cell", "direction").alias("new_cell"),
@@ -162,6 +165,7 @@ def _split(members: DataFrame, carving: Carving, copies: int, dim: int) -> DataF
         middle = leader_units.mean(axis=0)
         headings = unit_rows(leader_units - middle).T
         new_cells = leaders["new_cell"].to_numpy()
+        copies = max(1, math.ceil(carving.overlap * math.log2(len(leaders))))
         chosen = []
         for block in shard.to_batches(_ROWS_PER_STEP):
             pull = (to_units(block["vector"], dim) - middle) @ headings
