@@ -1,5 +1,7 @@
 """Exact and approximate search."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -62,7 +64,7 @@ def test_only_the_dashboard_search_merges_equal_titles(spark):
 def test_too_many_queries_to_broadcast_are_searched_in_tiles(spark, awkward_dir, small_tiles, name):
     small_tiles()
     hits = getattr(jobs, name)(spark, awkward_dir)
-    assert "FlatMapGroupsInArrow" in plan_of(hits)
+    assert re.search(r"hashpartitioning\(tile_list\S+ point_block\S+ query_block", plan_of(hits))
     assert_same_rows(records(hits), sql_records(awkward_dir, statement(name)))
 
 

@@ -2,10 +2,12 @@
 
 import threading
 
+import pyarrow as pa
 import pytest
 
+from tests.support import values
 from tocsin import session
-from tocsin.functions.batches import read_ahead
+from tocsin.functions.batches import map_groups, read_ahead
 
 
 def test_defaults_never_replace_a_value_that_was_set(spark):
@@ -31,6 +33,17 @@ def test_a_cluster_without_a_shared_folder_gets_no_local_one(spark, monkeypatch)
         session.work_folder(spark, "numbers")
 
 
+def test_a_group_stays_whole_across_arrow_batches(spark, set_conf):
+    def count(batches):
+        group = pa.concat_batches(list(batches))
+        yield group[:1].append_column("rows", pa.array([len(group)]))
+
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    rows = spark.range(500).selectExpr("id % 2 AS a", "bigint(sqrt(id)) AS b")
+    counted = map_groups(rows, ["a", "b"], count, "a long, b long, rows long")
+    assert values(counted) == values(rows.groupBy("a", "b").count())
+
+
 def test_input_is_still_read_while_the_task_waits():
     exhausted = threading.Event()
 

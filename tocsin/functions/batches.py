@@ -8,10 +8,13 @@ recovers: the task hangs without an error. Reading on while the task waits clear
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 from queue import SimpleQueue
 from typing import TypeVar
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +34,28 @@ def map_batches(
     return rows.mapInArrow(lambda batches: function(read_ahead(batches)), schema)
 
 
+def map_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[Batches], Batches],
+    schema: StructType | str,
+) -> DataFrame:
+    """``groupBy(keys).applyInArrow`` for whole-number keys that are never null, reading ahead."""
+
+    def pieces(batches: Batches) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in batches:
+            values = np.column_stack([batch[key].to_numpy() for key in keys])
+            changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+            for start, end in pairwise([0, *changes, len(batch)]):
+                yield tuple(values[start]), batch[start:end]
+
+    def over_groups(batches: Batches) -> Batches:
+        for _, group in groupby(pieces(batches), itemgetter(0)):
+            yield from function(map(itemgetter(1), group))
+
+    return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys), over_groups, schema)
+
+
 def batch_udf(return_type: str) -> Callable[[Callable[..., pa.Array]], Callable[..., Column]]:
     """``arrow_udf`` for a function of one Arrow array per argument, reading ahead."""
 

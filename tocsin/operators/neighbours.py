@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tocsin.functions.batches import Batches, map_groups
 from tocsin.functions.hashing import lottery
 from tocsin.functions.vectors import (
     SIMILARITY_SCALE,
@@ -97,12 +98,12 @@ def nearest_neighbours(
     which it is false look among those for which it is true.
     """
 
-    def search_cell(cell: pa.Table) -> pa.Table:
-        cell = cell.sort_by("direction")
+    def search_cell(batches: Batches) -> Batches:
+        cell = pa.concat_batches(list(batches)).sort_by("direction")
         units = to_units(cell["vector"], dim)
         seekers = targets = np.arange(len(cell))
         if towards:
-            wanted = cell[towards].to_numpy()
+            wanted = cell[towards].to_numpy(zero_copy_only=False)
             seekers, targets = seekers[~wanted & wanted.any()], targets[wanted]
         found = [(seekers[:0], targets[:0], np.zeros(0))]
         for rows, cosines, linked in _compare(units, seekers, targets, threshold):
@@ -115,10 +116,10 @@ def nearest_neighbours(
             found.append((*pair, np.einsum("ij,ij->i", units[pair[0]], units[pair[1]])))
         seeker, target, cosine = map(np.concatenate, zip(*found))
         scores = pa.array(similarity_steps(cosine) / SIMILARITY_SCALE)
-        return _links(cell, seeker, target).append_column("score", scores)
+        yield _links(cell, seeker, target).append_column("score", scores)
 
     schema = "direction binary, neighbour binary, score double"
-    in_cells = cells.groupBy("cell").applyInArrow(search_cell, schema)
+    in_cells = map_groups(cells, ["cell"], search_cell, schema)
     reaching = in_cells.where(F.col("score") >= threshold)
     return reaching.groupBy("direction", "neighbour").agg(F.max("score").alias("score"))
 
@@ -129,16 +130,16 @@ def spanning_links(cells: DataFrame, threshold: float, dim: int = VECTOR_DIM) ->
     They connect whatever all of a cell's links would, with at most one row per member.
     """
 
-    def span_cell(cell: pa.Table) -> pa.Table:
-        cell = cell.sort_by("direction")
+    def span_cell(batches: Batches) -> Batches:
+        cell = pa.concat_batches(list(batches)).sort_by("direction")
         everyone = np.arange(len(cell))
         blocks = _compare(to_units(cell["vector"], dim), everyone, everyone, threshold)
         parents = _breadth_first_parents(np.vstack([linked for _, _, linked in blocks]))
         children = everyone[parents != everyone]
-        return _links(cell, children, parents[children])
+        yield _links(cell, children, parents[children])
 
     schema = "direction binary, neighbour binary"
-    return cells.groupBy("cell").applyInArrow(span_cell, schema).distinct()
+    return map_groups(cells, ["cell"], span_cell, schema).distinct()
 
 
 def _split(members: DataFrame, carving: Carving, dim: int) -> DataFrame:
@@ -149,34 +150,33 @@ def _split(members: DataFrame, carving: Carving, dim: int) -> DataFrame:
     # Every shard gets all leaders, so it should hold more members than that.
     shards = F.ceil(size / F.greatest(2 * wanted, F.lit(carving.max_size)))
     leaders = members.where(lottery("direction", "cell") < wanted / size).select(
-        F.col("cell").alias("led_cell"),
-        F.explode(F.sequence(F.lit(0), shards - 1)).alias("led_shard"),
+        "cell",
+        F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"),
         F.xxhash64("cell", "direction").alias("new_cell"),
-        F.col("vector").alias("leader"),
+        "vector",
     )
     sharded = members.withColumn("hash", F.xxhash64("direction")).select(
         "cell", F.pmod("hash", shards).alias("shard"), "hash", "direction", "vector"
     )
 
-    def route(shard: pa.Table, leaders: pa.Table) -> pa.Table:
-        leaders = leaders.sort_by("new_cell")
+    def route(batches: Batches) -> Batches:
+        shard = pa.Table.from_batches(list(batches))
+        leaders = shard.filter(shard["new_cell"].is_valid()).sort_by("new_cell")
         # Measured from the cell's middle, no leader is near everyone, however tight the cell.
-        leader_units = to_units(leaders["leader"], dim)
+        leader_units = to_units(leaders["vector"], dim)
         middle = leader_units.mean(axis=0)
         headings = unit_rows(leader_units - middle).T
         new_cells = leaders["new_cell"].to_numpy()
         copies = max(1, math.ceil(carving.overlap * math.log2(len(leaders))))
-        chosen = []
-        for block in shard.to_batches(_ROWS_PER_STEP):
+        for block in shard.filter(shard["new_cell"].is_null()).to_batches(_ROWS_PER_STEP):
             pull = (to_units(block["vector"], dim) - middle) @ headings
             # A trace of hashed noise parts even vectors that differ only in length.
             pull += np.outer(block["hash"].to_numpy(), new_cells) * _NOISE_PER_HASH_STEP
-            chosen.extend(new_cells[largest(pull, copies)])
-        cells = pa.array(chosen, pa.list_(pa.int64()))
-        return shard.select(["direction"]).append_column("cells", cells)
+            cells = pa.array(list(new_cells[largest(pull, copies)]), pa.list_(pa.int64()))
+            yield block.select(["direction"]).append_column("cells", cells)
 
-    meetings = sharded.groupBy("cell", "shard").cogroup(leaders.groupBy("led_cell", "led_shard"))
-    moves = meetings.applyInArrow(route, "direction binary, cells array<bigint>")
+    meetings = sharded.unionByName(leaders, allowMissingColumns=True)
+    moves = map_groups(meetings, ["cell", "shard"], route, "direction binary, cells array<bigint>")
     return materialize(moves.select("direction", F.explode("cells").alias("cell")), "cells")
 
 
@@ -214,6 +214,6 @@ def _breadth_first_parents(linked: np.ndarray) -> np.ndarray:
     return parents
 
 
-def _links(cell: pa.Table, rows: np.ndarray, neighbours: np.ndarray) -> pa.Table:
+def _links(cell: pa.RecordBatch, rows: np.ndarray, neighbours: np.ndarray) -> pa.RecordBatch:
     keys = cell["direction"]
-    return pa.table({"direction": keys.take(rows), "neighbour": keys.take(neighbours)})
+    return pa.record_batch({"direction": keys.take(rows), "neighbour": keys.take(neighbours)})

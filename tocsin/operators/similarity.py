@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tocsin.functions.batches import Batches, map_batches
+from tocsin.functions.batches import Batches, map_batches, map_groups
 from tocsin.functions.vectors import (
     SIMILARITY_SCALE,
     largest,
@@ -206,5 +206,4 @@ def _search_in_tiles(
         {"point_block": every("point_blocks"), "query_block": own("query_id", "query_blocks")}
     )
     placed = placed_points.unionByName(placed_queries, allowMissingColumns=True)
-    tiles = placed.groupBy("tile_list", "point_block", "query_block")
-    return tiles.applyInArrow(search_tile, schema)
+    return map_groups(placed, ["tile_list", "point_block", "query_block"], search_tile, schema)

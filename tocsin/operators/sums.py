@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tocsin.functions.batches import Batches, map_batches
+from tocsin.functions.batches import Batches, map_batches, map_groups
 
 _MAX_SLICES = 256
 _MIN_SLICE_VALUES = 256
@@ -41,6 +41,6 @@ def sum_over_tasks(
                 total += np.frombuffer(piece.as_py(), dtype)
         yield pa.record_batch({"slice": batch["slice"][:1], "values": [total.tobytes()]})
 
-    summed = map_batches(rows, cut, _SLICES).groupBy("slice").applyInArrow(add, _SLICES).toArrow()
+    summed = map_groups(map_batches(rows, cut, _SLICES), ["slice"], add, _SLICES).toArrow()
     values = b"".join(summed.sort_by("slice")["values"].to_pylist())
     return np.frombuffer(values, dtype).reshape(shape) if values else np.zeros(shape, dtype)
