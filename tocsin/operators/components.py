@@ -3,77 +3,68 @@
 The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
 component analysis", 2020): every node takes the name of the one with the lowest hash among
 itself and its neighbours. That removes a constant share of the nodes per step, so the number of
-steps is logarithmic. Once few enough links are left for one task, that task finishes them.
+steps is logarithmic. In every other step a node may not keep its own name, which merges all the
+leaves of a hub at once. The steps go on until no link is left.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tocsin.functions.batches import Batches, map_batches
-from tocsin.operators.joins import salted_lookup
-from tocsin.session import materialize
+from tocsin.operators.joins import lookup
+from tocsin.session import materialize_counted
 
-MAX_LINKS_IN_ONE_TASK = 1_000_000
+_NAME_BYTES = 64
+_ROWS_PER_TASK = 500_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node that the two columns of ``links`` join to another.
 
-    A component is named by one of its nodes, so a node that is absent may stand for itself.
+    Nodes are numbers or digests. A component is named by one of its nodes, so a node that is
+    absent may stand for itself.
     """
-    links = _tidy(links.toDF("node", "other"))
+    links, count = materialize_counted(_tidy(links), "component-links")
+    components, component_count = links.toDF("node", "component").limit(0), 0
     renamings = []
-    while links.count() > MAX_LINKS_IN_ONE_TASK:
-        names = materialize(_lowest_neighbours(links, seed=len(renamings)), "component-names")
-        renamings.append(names)
-        half = salted_lookup(links, names, ["node"], "other").select("other", "component")
-        half = materialize(half.toDF("node", "other").distinct(), "component-links")
-        whole = salted_lookup(half, names, ["node"], "other").select("component", "other")
-        links = _tidy(whole.toDF("node", "other"))
-
-    schema = links.toDF("node", "component").schema
-    components = materialize(map_batches(links.repartition(1), _finish, schema), "components")
-    for names in reversed(renamings):
+    while count:
+        names = _in_few_tasks(_lowest_neighbours(links, len(renamings)), count)
+        names, name_count = materialize_counted(names, "component-names")
+        renamings.append((names, name_count))
+        for _ in ("one end", "the other end"):
+            links = lookup(links, names, ["node"], "other", name_count * _NAME_BYTES)
+            links = links.select("other", "component").toDF("node", "other")
+        links, count = materialize_counted(_in_few_tasks(_tidy(links), count), "component-links")
+
+    if renamings:
+        components, component_count = renamings.pop()
+    for names, _ in reversed(renamings):
         later = components.toDF("component", "final")
-        traced = salted_lookup(names, later, ["component"], "node", "left")
-        final = F.coalesce("final", "component").alias("component")
-        components = materialize(traced.select("node", final), "components")
+        traced = lookup(names, later, ["component"], "node", component_count * _NAME_BYTES, "left")
+        traced = traced.select("node", F.coalesce("final", "component").alias("component"))
+        components, component_count = materialize_counted(traced, "components")
     return components
 
 
 def _tidy(links: DataFrame) -> DataFrame:
     ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
-    proper = links.where(F.col("node") != F.col("other"))
-    return materialize(proper.select(*ends).distinct(), "component-links")
-
-
-def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    drawn = (
-        F.struct(F.xxhash64(end, F.lit(seed)).alias("lot"), F.col(end).alias("name"))
-        for end in ("node", "other")
-    )
-    ends = links.select(
-        F.explode(F.array("node", "other")).alias("node"), F.least(*drawn).alias("lowest")
-    )
-    return ends.groupBy("node").agg(F.min("lowest")["name"].alias("component"))
-
-
-def _finish(batches: Batches) -> Batches:
-    """Label a small graph by hooking larger roots under smaller ones and shortening the paths."""
-    batches = list(batches)
-    if not batches:
-        return
-    ends = [batch[end] for end in ("node", "other") for batch in batches]
-    coded = pa.concat_arrays(ends).dictionary_encode()
-    one, other = np.split(coded.indices.to_numpy(), 2)
-    roots = np.arange(len(coded.dictionary))
-    while (roots[one] != roots[other]).any():
-        pair = roots[one], roots[other]
-        np.minimum.at(roots, np.maximum(*pair), np.minimum(*pair))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    yield pa.record_batch({"node": coded.dictionary, "component": coded.dictionary.take(roots)})
+    return links.toDF("node", "other").where("node != other").select(*ends).distinct()
+
+
+def _in_few_tasks(rows: DataFrame, most_rows: int) -> DataFrame:
+    """Keep the late, small steps from starting a task for every shuffle partition."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(cores, most_rows // _ROWS_PER_TASK))
+
+
+def _lowest_neighbours(links: DataFrame, step: int) -> DataFrame:
+    def lot(end: str) -> Column:
+        return F.struct(F.xxhash64(end, F.lit(step)).alias("lot"), F.col(end).alias("name"))
+
+    def offer(end: str, other_end: str) -> Column:
+        lowest = F.least(lot(end), lot(other_end)) if step % 2 else lot(other_end)
+        return F.struct(F.col(end).alias("node"), lowest.alias("lowest"))
+
+    offers = links.select(F.inline(F.array(offer("node", "other"), offer("other", "node"))))
+    return offers.groupBy("node").agg(F.min("lowest")["name"].alias("component"))

@@ -10,6 +10,13 @@ from pyspark.sql import functions as F
 from tocsin.functions.times import MINUTE, floor_time
 from tocsin.session import shuffle_partitions
 
+MAX_BROADCAST_BYTES = 64 << 20
+
+
+def broadcast_if_small(table: DataFrame, table_bytes: int) -> DataFrame:
+    """Mark a join's side for broadcast if its measured size allows. Otherwise it is shuffled."""
+    return F.broadcast(table) if table_bytes <= MAX_BROADCAST_BYTES else table
+
 
 def salt(spark: SparkSession, *spread_by: Column | str) -> Column:
     """A repeatable number that spreads one key's rows over all shuffle partitions."""
@@ -30,6 +37,20 @@ def salted_lookup(
     return salted.join(copies, [*on, "salt"], how).drop("salt")
 
 
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    table_bytes: int,
+    how: str = "inner",
+) -> DataFrame:
+    """``salted_lookup``, or a broadcast join where the table's measured size allows."""
+    if table_bytes <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(on), how)
+    return salted_lookup(rows, table, on, spread_by, how)
+
+
 def join_next_event(
     rows: DataFrame, events: DataFrame, key: str, time: str, spread_by: str
 ) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import pickle
 import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
@@ -22,6 +23,8 @@ SESSION_DEFAULTS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     # A batch of vectors then fits the processor's cache, and Python works while the JVM reads.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
+    # Long texts and packed arrays then cannot pile up in one batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
     # A megabyte of titles is seconds of encoding, so small shuffles should stay parallel.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
     # Seen keys are remembered for good: keep them off the heap and checkpoint only changes.
@@ -31,8 +34,13 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# A file splits only between row groups; small ones let many tasks read what few have written.
-_ROW_GROUP_BYTES = 4 << 20
+_INTERMEDIATE_TABLE = {
+    # A file splits only between row groups; small ones let many tasks read what few have written.
+    "parquet.block.size": 4 << 20,
+    # By default the size is first looked at after 100 rows, however wide they are.
+    "parquet.page.size.row.check.min": 1,
+    "compression": "zstd",
+}
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -65,10 +73,29 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = work_folder(spark, purpose)
-    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+    rows.write.options(**_INTERMEDIATE_TABLE).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+    """``materialize``, and the number of rows, which the files' footers give."""
+    written = materialize(rows, purpose)
+    return written, written.count()
+
+
+def share(spark: SparkSession, model: T) -> Broadcast[T]:
+    """Broadcast a model of bounded size together with its code. Each worker loads it once."""
+    return spark.sparkContext.broadcast(_WithCode(model))
+
+
+class _WithCode:
+    def __init__(self, value: object):
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at the same time, and raise the first failure."""
     with ThreadPoolExecutor(len(actions)) as pool:
