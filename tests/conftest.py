@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import settings
 from pyspark.sql import SparkSession
 
 from tests import awkward_tables
@@ -9,6 +10,9 @@ from tests.support import write_tables
 from tocsin.session import configure
 from tocsin.sources.replay import MIN_BATCHES
 
+settings.register_profile("beside-spark", deadline=None)
+settings.load_profile("beside-spark")
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="the folder of TEST_DATA_DIR to test on")
@@ -35,6 +39,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
