@@ -12,11 +12,18 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tocsin.llm import secret_scan
+from tocsin.llm import pii_spans, secret_scan
 from tocsin.llm.byte_bpe import ByteBpe, decode_tokens, encode_texts
+from tocsin.llm.decontamination import find_contamination
 from tocsin.llm.documents import read_corpus
 from tocsin.llm.exact_dedup import find_exact_duplicates
+from tocsin.llm.jaccard_join import jaccard_components
 from tocsin.llm.language_id import identify_languages, train_language_model
+from tocsin.llm.licenses import scan_licenses
+from tocsin.llm.main_text import extract_main_text
+from tocsin.llm.pii import find_pii, train_pii_model
+from tocsin.llm.pii_samples import labelled_sentences
+from tocsin.llm.repeats import remove_repeats
 from tocsin.llm.secret_samples import labelled_tokens
 from tocsin.llm.spans import summarize_spans
 
@@ -28,6 +35,25 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_exact_duplicates(read_corpus(spark, data_dir)).drop("key")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links of 85% Jaccard similarity on four-word shingles."""
+    groups = jaccard_components(read_corpus(spark, data_dir), width=4, threshold=0.85)
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds emails, addresses, and card, phone or account numbers."""
+    docs = read_corpus(spark, data_dir)
+    model = train_pii_model(labelled_sentences(spark))
+    return summarize_spans(find_pii(docs, model), pii_spans.RULE_KINDS)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page of the ``pages`` table, and its length."""
+    texts = extract_main_text(read_corpus(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds keys, tokens or passwords."""
     docs = read_corpus(spark, data_dir)
@@ -50,6 +76,37 @@ def token_round_trip(
     )
 
 
+def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains an item of the ``benchmark`` table, and which."""
+    benchmark = read_corpus(spark, data_dir, "benchmark")
+    return find_contamination(read_corpus(spark, data_dir), benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        "containment",
+        F.array_join(F.col("item_ids").cast("array<string>"), ",").alias("items"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when all strings of 400 bytes that occur twice are removed."""
+    none = F.lit(0).cast("bigint")
+    removed = F.aggregate("removed", none, lambda total, span: total + span.end - span.start)
+    return remove_repeats(read_corpus(spark, data_dir), length=400).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, and the sentences by which they were recognized."""
+    found = scan_licenses(read_corpus(spark, data_dir))
+    return found.withColumns({name: F.array_join(name, ",") for name in ("licenses", "sentences")})
+
+
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the ``held_out`` quarter.
 
