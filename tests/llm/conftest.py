@@ -4,7 +4,7 @@ from tests.llm.corpora import awkward_rows
 from tests.support import table_records
 
 
-@pytest.fixture(scope="session", params=["awkward", "empty"])
+@pytest.fixture(params=["awkward", "empty"])
 def odd_rows(request):
     return awkward_rows() if request.param == "awkward" else []
 

@@ -2,6 +2,7 @@
 
 import random
 import string
+from functools import cache
 
 from tests.support import frame
 
@@ -28,6 +29,7 @@ def edited(text, seed, edits):
     return " ".join(words)
 
 
+@cache
 def awkward_rows():
     """Null and repeated ids, repeated rows, and empty, odd and very long texts."""
     story, long = prose("story", 300), prose("long", 120_000)
@@ -49,7 +51,7 @@ def awkward_rows():
         (10, "é 😀 \0 <|endoftext|> İ ſ K"),
         (11, long),
         (12, long[:-500] + " another ending"),
-        (-(2**63), "a" * 70_000),
+        (-(2**63), "ä" * 70_000),
         (2**63 - 1, "?! 42"),
     ]
 

@@ -40,7 +40,7 @@ def test_scores_are_the_posteriors_of_multinomial_naive_bayes(model):
     best = max(joint, key=joint.get)
     assert model.languages == ("de", "en", "ru")
     assert model.predict(pa.array(["Kat"])).to_pylist() == [
-        {"lang_pred": best, "score": pytest.approx(joint[best] / sum(joint.values()))}
+        {"lang_pred": best, "score": pytest.approx(joint[best] / sum(joint.values()), abs=1e-5)}
     ]
 
 

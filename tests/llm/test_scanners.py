@@ -23,12 +23,12 @@ PII_PARTS = [*"@@..+- ()_\n😀", "a", "b.c", "1", "255", "256", "0001", "1.2.3"
 SECRET_PARTS = [*"=: \"'\n😀-", "Token", "toKen", "ſecret", "API_key", "AKIA", "A1B2C3", "0a" * 8]
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="session")
 def pii_model(spark):
     return train_pii_model(labelled_sentences(spark))
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="session")
 def randomness(spark):
     return train_randomness_model(labelled_tokens(documents(spark, [])))
 
@@ -75,9 +75,7 @@ def test_odd_rows_are_scanned_to_their_end(spark, odd_rows, pii_model, randomnes
         (find_pii(docs, pii_model), brute_force.personal_spans),
         (find_secrets(docs, randomness), brute_force.secret_spans),
     ):
-        # Plain patterns are quadratic in a long word, so they get one that no span can be in.
-        expected = [(n, spans_of(text and text.replace("a" * 10, "!" * 10))) for n, text in rows]
-        assert rule_spans(found) == bag(expected)
+        assert rule_spans(found) == bag((n, spans_of(text)) for n, text in rows)
 
 
 @pytest.mark.parametrize("part", ["a", "1", "a@", "+1", "1.", ":", "a at "])

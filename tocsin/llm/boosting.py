@@ -6,11 +6,15 @@ arrays, and a task scores a batch of rows with one comparison and one lookup per
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 
 import numpy as np
 
-_CUTS_PER_FEATURE = 16
+_BINS = 32
+
+# A row that is predicted this well has no say in where the next tree cuts.
+_SETTLED = 2e-3
 
 
 @dataclass(frozen=True)
@@ -49,35 +53,43 @@ def fit_trees(
     rows: np.ndarray, labels: np.ndarray, trees: int = 80, depth: int = 5, rate: float = 0.3
 ) -> BoostedTrees:
     """Minimize the logistic loss by Newton steps, each of which adds one tree."""
-    questions = [
-        (feature, cut) for feature, column in enumerate(rows.T) for cut in _cut_points(column)
-    ]
-    features, cuts = map(np.array, zip(*questions))
-    answers = (rows[:, features] > cuts).astype(np.float32)
+    cuts = np.full((rows.shape[1], _BINS), np.inf, np.float32)
+    for own, column in zip(cuts, rows.T):
+        points = _cut_points(column)
+        own[: len(points)] = points
+    bins = np.column_stack(list(map(np.searchsorted, cuts, rows.T))) + _BINS * np.arange(len(cuts))
+
     chosen, leaves = np.zeros((trees, depth), int), np.zeros((trees, 1 << depth))
     margins = np.zeros(len(rows))
     for tree in range(trees):
         fitted = _sigmoid(margins)
-        derivatives = np.array([labels - fitted, fitted * (1 - fitted)], np.float32)
+        derivatives = np.array([labels - fitted, fitted * (1 - fitted)])
+        unsettled = np.abs(derivatives[0]) > _SETTLED
+        open_bins, weights = bins[unsettled], derivatives[:, unsettled].repeat(len(cuts), axis=1)
         leaf = np.zeros(len(rows), int)
         for level in range(depth):
-            by_leaf = derivatives[:, None] * (leaf == np.arange(1 << level)[:, None])
-            yes = by_leaf @ answers
-            no = by_leaf.sum(axis=2, keepdims=True) - yes
-            gains = yes[0] ** 2 / (yes[1] + 1) + no[0] ** 2 / (no[1] + 1)
-            chosen[tree, level] = gains.sum(axis=0).argmax()
-            leaf |= answers[:, chosen[tree, level]].astype(int) << level
+            cells = open_bins + cuts.size * leaf[unsettled, None]
+            best = chosen[tree, level] = _best_cut(cells, weights, (1 << level, *cuts.shape))
+            leaf |= (bins[:, best // _BINS] > best) << level
         pull, curvature = (np.bincount(leaf, values, 1 << depth) for values in derivatives)
         leaves[tree] = rate * pull / (curvature + 1)
         margins += leaves[tree, leaf]
-    return BoostedTrees(features[chosen], cuts[chosen], leaves)
+    return BoostedTrees(chosen // _BINS, cuts.ravel()[chosen], leaves)
+
+
+def _best_cut(cells: np.ndarray, weights: np.ndarray, shape: tuple[int, int, int]) -> int:
+    """The bin after which to cut, from both derivatives' histograms by leaf, feature and bin."""
+    sums = [np.bincount(cells.ravel(), values, math.prod(shape)) for values in weights]
+    below = np.reshape(sums, (2, *shape)).cumsum(axis=-1)
+    above = below[..., -1:] - below
+    return (below[0] ** 2 / (below[1] + 1) + above[0] ** 2 / (above[1] + 1)).sum(axis=0).argmax()
 
 
 def _cut_points(column: np.ndarray) -> np.ndarray:
-    values = np.unique(np.append(column, 0))
-    if len(values) <= 2 * _CUTS_PER_FEATURE:
+    values = np.unique(column)
+    if len(values) < _BINS:
         return values
-    return np.unique(np.quantile(column, np.linspace(0, 1, _CUTS_PER_FEATURE), method="lower"))
+    return np.unique(np.quantile(column, np.linspace(0, 1, _BINS - 1), method="lower"))
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -53,11 +53,12 @@ class RandomnessModel:
         return totals / np.bincount(rows, minlength=len(tokens)).clip(1)
 
 
-def train_randomness_model(samples: DataFrame, backoff: float = 20.0) -> RandomnessModel:
+def train_randomness_model(samples: DataFrame, backoff: float = 0.25) -> RandomnessModel:
     """Fit both second-order models on all ``(token, is_random)`` rows that have no null.
 
-    A context seen much less than ``backoff`` times leans on the next shorter one. If either
-    class has no sample, the model finds nothing random.
+    However often a context was seen, the next shorter one gets ``backoff`` times its weight, so
+    that a word which no sample has does not look random. If either class has no sample, the model
+    finds nothing random.
     """
     cells = _SYMBOLS**3
 
@@ -131,4 +132,6 @@ def _trigrams(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _smoothed(counts: np.ndarray, backoff: float) -> np.ndarray:
     """The probability of the last axis given the others, interpolated with shorter contexts."""
     shorter = _smoothed(counts.sum(axis=0), backoff) if counts.ndim > 1 else 1 / _SYMBOLS
-    return (counts + backoff * shorter) / (counts.sum(axis=-1, keepdims=True) + backoff)
+    seen = counts.sum(axis=-1, keepdims=True)
+    doubt = _SYMBOLS + backoff * seen * (counts.ndim > 1)
+    return (counts + doubt * shorter) / (seen + doubt)
