@@ -35,7 +35,7 @@ class BatchedModel:
     together are sent once. A passing failure is tried again ``retries`` times, waiting twice as
     long each time. A final failure gives null for the texts of that call, with the cause in
     ``error_column`` if one is named; with ``strict`` it fails the job instead. A model that
-    cannot be loaded always fails the job.
+    cannot be loaded always fails the job. Give an encoder a ``name`` that tells it from others.
     """
 
     load: Callable[[], Predict]
@@ -45,6 +45,7 @@ class BatchedModel:
     backoff_seconds: float = 1.0
     strict: bool = False
     error_column: str | None = None
+    name: str = "unnamed model"
     cache_key: str = field(default_factory=lambda: uuid.uuid4().hex, repr=False)
 
     def annotate(self, rows: DataFrame, text: Column, output: str) -> DataFrame:

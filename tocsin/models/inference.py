@@ -25,11 +25,18 @@ class TextModel(Protocol):
         """Set column ``output`` to the answer for ``text``, row by row and without a shuffle."""
 
 
+class Encoder(TextModel, Protocol):
+    """A model that answers vectors. Those of encoders with the same ``name`` can be compared."""
+
+    name: str
+
+
 @dataclass(frozen=True)
 class ExpressionModel:
     """A model that is just a column expression, or a UDF, of the text."""
 
     expression: Callable[[Column], Column]
+    name: str = "unnamed expression"
 
     def annotate(self, rows: DataFrame, text: Column, output: str) -> DataFrame:
         return rows.withColumn(output, self.expression(text))

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections import defaultdict
-from collections.abc import Collection, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,9 +23,10 @@ from tocsin.functions.text import words
 from tocsin.functions.vectors import to_lists
 from tocsin.operators.columns import compute_once
 from tocsin.schemas import VECTOR_DIM
+from tocsin.session import share
 
-# Word lists become part of the query plan, which every task receives, so their size is bounded.
-MAX_LIST_ENTRIES = 20_000
+# A word list up to this size is part of the query plan. A longer one is shipped like any model.
+MAX_LIST_IN_PLAN = 20_000
 
 
 @dataclass(frozen=True)
@@ -39,10 +40,15 @@ class KeywordClassifier:
         return cls(dict(_read_list(crisis_terms.select("term", "crisis_type"))))
 
     def annotate(self, rows: DataFrame, text: Column, output: str) -> DataFrame:
+        if len(self.labels) > MAX_LIST_IN_PLAN:
+            return _annotate_in_python(rows, text, output, self._answer)
         found = F.filter(words(text), lambda word: word.isin(list(self.labels)))
         labels = F.from_json(F.lit(json.dumps(dict(self.labels))), "map<string, string>")
         return compute_once(rows, **{output: F.try_element_at(labels, F.get(found, 0))})
 
+    def _answer(self, text_words: list[str]) -> str | None:
+        return next((self.labels[word] for word in text_words if word in self.labels), None)
+
 
 @dataclass(frozen=True)
 class StopWordDetector:
@@ -58,6 +64,9 @@ class StopWordDetector:
         return cls(dict(common_words))
 
     def annotate(self, rows: DataFrame, text: Column, output: str) -> DataFrame:
+        if sum(map(len, self.common_words.values())) > MAX_LIST_IN_PLAN:
+            return _annotate_in_python(rows, text, output, self._answer)
+
         def score(lang: str | None, common: Collection[str]) -> Column:
             hits = F.array_size(F.filter("text_words", lambda word: word.isin(sorted(common))))
             return F.struct(hits.alias("hits"), F.lit(lang).cast("string").alias("lang"))
@@ -71,6 +80,13 @@ class StopWordDetector:
         winner = F.when(best["hits"] > second["hits"], best["lang"])
         return compute_once(ranked, **{output: winner}).drop("text_words", "scores")
 
+    def _answer(self, text_words: list[str]) -> str | None:
+        hits = Counter({None: 0})
+        for lang, common in self.common_words.items():
+            hits[lang] = sum(word in common for word in text_words)
+        (best, most), (_, second_most) = hits.most_common(2)
+        return best if most > second_most else None
+
 
 @dataclass(frozen=True)
 class HashingEncoder:
@@ -84,6 +100,10 @@ class HashingEncoder:
     normalize: bool = True
     exact_weight: float = 0.0
 
+    @property
+    def name(self) -> str:
+        return f"hashing into {self.dim} with exact weight {self.exact_weight:g}"
+
     def annotate(self, rows: DataFrame, text: Column, output: str) -> DataFrame:
         @batch_udf("array<float>")
         def hashed_counts(word_lists: pa.Array, text_slots: pa.Array) -> pa.Array:
@@ -114,7 +134,17 @@ DEFAULT_ENCODER = HashingEncoder(exact_weight=0.125)
 
 
 def _read_list(entries: DataFrame) -> list[Row]:
-    rows = entries.take(MAX_LIST_ENTRIES + 1)
-    if len(rows) > MAX_LIST_ENTRIES:
-        raise ValueError(f"A word list may have at most {MAX_LIST_ENTRIES} entries")
-    return [row for row in rows if None not in row]
+    """A word list is a model's parameters: its size does not depend on the posts."""
+    return entries.dropna().collect()
+
+
+def _annotate_in_python(
+    rows: DataFrame, text: Column, output: str, answer: Callable[[list[str]], str | None]
+) -> DataFrame:
+    shared = share(rows.sparkSession, answer)
+
+    @batch_udf("string")
+    def look_up_words(word_lists: pa.Array) -> pa.Array:
+        return pa.array([shared.value(listed or []) for listed in word_lists.tolist()], pa.string())
+
+    return compute_once(rows, **{output: look_up_words(words(text))})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tocsin import schemas
 from tocsin.operators.ranking import first_per_key
-from tocsin.session import run_together
+from tocsin.session import materialize, run_together
 from tocsin.sources.messages import decode_posts
 from tocsin.storage.table import Table
 
@@ -48,11 +48,9 @@ class CurrentPosts:
         versions = decode_posts(messages).withColumns(
             {"seen_at": F.col("arrived_at"), "record_id": F.lit(None).cast("long")}
         )
-        current = self.posts.read().select(
-            *_KEY, F.struct(*_NEWNESS).alias("current"), (
-                F.col("action") != "inserted"
-            ).alias("stored")
-        )
+        versions = materialize(versions.drop("value"), "decoded-messages")
+        stored = (F.col("action") != "inserted").alias("stored")
+        current = self.posts.read().select(*_KEY, F.struct(*_NEWNESS).alias("current"), stored)
         changes = (
             _latest(versions)
             .join(current, _KEY, "left")

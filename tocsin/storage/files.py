@@ -5,7 +5,9 @@ Nothing here deletes or overwrites.
 
 from __future__ import annotations
 
+import copy
 import json
+import time
 import uuid
 from typing import Any
 
@@ -18,11 +20,15 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._location = self._new_path(self.path)
         self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path = f"{self.path}/{name}"
+        child._location = self._new_path(child.path)
+        return child
 
     def exists(self) -> bool:
         return self._system.exists(self._location)
@@ -37,11 +43,15 @@ class Folder:
             return []
         # Joined in the JVM: fetching the entries one by one would slow a stream as a table grows.
         jvm, entries = self.spark._jvm, self._system.listStatus(self._location)
-        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
-        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
         names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def touch(self) -> None:
+        """Make the present the time at which this file was last changed."""
+        self._system.setTimes(self._location, time.time_ns() // 1_000_000, -1)
+
     def draft(self) -> Folder:
         """A new hidden path in this folder, to be filled and then published."""
         return self / f"_drafts/{uuid.uuid4().hex}"
@@ -50,7 +60,8 @@ class Folder:
         """Make this path appear at ``target``, which must be free, in one step."""
         self._system.mkdirs(target._location.getParent())
         if target.exists() or not self._system.rename(self._location, target._location):
-            raise OSError(f"Cannot publish {self.path} as {target.path}")
+            failure = FileExistsError if target.exists() else OSError
+            raise failure(f"Cannot publish {self.path} as {target.path}")
 
     def write_json(self, name: str, content: Any) -> None:
         """Create the small JSON file ``name``. Readers see all of it or none."""

@@ -1,10 +1,9 @@
 """A Parquet table that a stream or a batch job can write to again and again, safely.
 
-Every write is one Hive-style partition, ``commit=<first>-<last>-<generation>-<token>``, which is
-filled under a hidden name and then renamed. So a write is all or nothing, and one that is repeated
-with the same token is skipped. ``first`` and ``last`` number the writes that the folder stands
-for. A rewrite has a later generation and covers the numbers of the folders that it was made from,
-so readers pass over those, but not over what was written in the meantime.
+Every write is one folder, named by the write's token. It is filled under a hidden name, entered in
+a short list of the folders that make up the table, and then renamed. Only the renaming makes it
+count. So a write is all or nothing, one that is repeated with the same token is skipped, and neither
+reading nor writing looks at the folders of the past.
 
 One stream writes to a table at a time. Nothing is ever deleted; see ``obsolete_folders``.
 """
@@ -12,16 +11,18 @@ One stream writes to a table at a time. Nothing is ever deleted; see ``obsolete_
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tocsin.operators import joins
 from tocsin.operators.ranking import first_per_key
 from tocsin.session import configure
 from tocsin.storage.files import Folder
+from tocsin.storage.versions import Versions
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -30,26 +31,25 @@ MERGE_FAN_IN = 16
 MAX_MERGED_SPAN = MERGE_FAN_IN**3
 
 _PREFIX = "commit="
-_DIGITS = 10
+_LISTS = "_commits"
+_KEY_OVERHEAD_BYTES = 64
 
 
 class Commit(NamedTuple):
-    """One folder of a table, as its name describes it."""
+    """One folder of a table, which stands for the writes numbered ``first`` to ``last``.
+
+    A rewrite has a later generation and covers the numbers of the folders that it was made from,
+    so readers pass over those, but not over what was written in the meantime.
+    """
 
     first: int
     last: int
     generation: int
     token: str
 
-    @classmethod
-    def from_name(cls, name: str) -> Commit:
-        *numbers, token = name.removeprefix(_PREFIX).split("-", 3)
-        return cls(*map(int, numbers), token)
-
     @property
-    def name(self) -> str:
-        numbers = (str(n).zfill(_DIGITS) for n in (self.first, self.last, self.generation))
-        return _PREFIX + "-".join([*numbers, self.token])
+    def label(self) -> str:
+        return _label(self.token, rewrite=self.generation > 0)
 
     @property
     def span(self) -> int:
@@ -65,7 +65,8 @@ class Table:
     """An append-only table or, with a ``key``, one whose rows can be replaced.
 
     Of a key's rows the one with the greatest ``version`` columns counts, nulls lowest, and then
-    the one written last. The rows of a single write must differ in their key.
+    the one written last. The rows of a single write must differ in their key. With ``wide_rows``,
+    a read first finds the keys that may have been replaced, and shuffles only their rows.
     """
 
     def __init__(
@@ -77,6 +78,7 @@ class Table:
         key: Sequence[str] = (),
         version: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        wide_rows: bool = False,
     ):
         self.spark = configure(spark)
         self.folder = Folder(spark, path)
@@ -84,7 +86,9 @@ class Table:
         self.key = tuple(key)
         self.version = tuple(version)
         self.partition_by = tuple(partition_by)
+        self.wide_rows = wide_rows
         self._fields = StructType.fromDDL(schema)
+        self._lists = Versions(self.folder / _LISTS)
 
     def read(self, narrow: Transform | None = None) -> DataFrame:
         """The current rows.
@@ -92,62 +96,107 @@ class Table:
         ``narrow`` filters the stored rows before replaced ones are resolved, which spares
         shuffling the rest. If it keeps one of a key's rows, it must keep the later ones too.
         """
-        return self._read(_live(self._commits()), narrow)
+        return self._read(self._current()[1], narrow)
 
     def written_with(self, token: str) -> DataFrame:
         """The rows of the one write that carried ``token``."""
-        return self._read([commit for commit in self._commits() if commit.token == token])
+        return self._read([Commit(0, 0, 0, token)] if self._has(_label(token)) else [])
 
     def follow(self) -> DataFrame:
         """A stream of the rows as they are written, without partition columns or rewrites."""
         fields = [field for field in self._fields if field.name not in self.partition_by]
         reader = self.spark.readStream.schema(StructType(fields))
-        any_number = "?" * _DIGITS
-        first_generation = f"{_PREFIX}{any_number}-{any_number}-{'0' * _DIGITS}-*"
-        return reader.parquet(f"{self.folder.path}/{first_generation}", recursiveFileLookup=True)
+        return reader.parquet(self._path(_label("*")), recursiveFileLookup=True)
 
     def next_commit(self) -> int:
-        """The number that the next write will get."""
-        return _next_number(self._commits())
+        """The number that the next write will get, which is 0 only for a table never written."""
+        return _next_number(self._current()[1])
 
     def write(self, rows: DataFrame, token: str | None = None) -> bool:
         """Append ``rows``, or upsert them by key. False if ``token`` was written before."""
-        if any(commit.token == token for commit in self._commits()):
+        if token and self._has(_label(token)):
             return False
         draft = self._draft(rows)
-        number = self.next_commit()
-        self._publish(draft, number, number, 0, token)
-        self._merge_small_commits()
+        seen, live = self._current()
+        number = _next_number(live)
+        self._publish(draft, Commit(number, number, 0, token or uuid.uuid4().hex), seen)
+        if len(live) + 1 >= MERGE_FAN_IN:
+            self._merge_small_commits()
         return True
 
     def replace(self, rows: DataFrame, token: str | None = None) -> None:
         """Make ``rows`` the whole table. Until that has succeeded, readers get the old rows."""
-        commits = self._commits()
-        if all(commit.token != token for commit in commits):
-            self._supersede(_live(commits), rows, token)
+        if not (token and self._has(_label(token, rewrite=True))):
+            self._supersede(*self._current(), rows, token)
 
     def rewrite(self, change: Transform = lambda rows: rows) -> None:
         """Replace the current rows with ``change`` of them, in one folder. A stream may run on."""
-        if live := _live(self._commits()):
-            self._supersede(live, change(self._read(live)))
+        seen, live = self._current()
+        if live:
+            self._supersede(seen, live, change(self._read(live)))
 
-    def _commits(self) -> list[Commit]:
-        return _commits_in(self.folder)
+    def obsolete_folders(self) -> list[str]:
+        """The replaced folders, which may go once no query or stream has them left to read.
+
+        The newest of them is left out, because its token may still guard against a replay.
+        """
+        labels = {name.removeprefix(_PREFIX) for name in self.folder.names()}
+        seen, live = self._current()
+        labels -= {commit.label for commit in live}
+        for number in range(seen, -1, -1):
+            if replaced := [commit for commit in self._listed(number) if commit.label in labels]:
+                return [self._path(label) for label in sorted(labels - {max(replaced).label})]
+        return []
+
+    def _path(self, label: str) -> str:
+        return f"{self.folder.path}/{_PREFIX}{label}"
+
+    def _has(self, label: str) -> bool:
+        return (self.folder / f"{_PREFIX}{label}").exists()
+
+    def _listed(self, number: int) -> list[Commit]:
+        return [Commit(*fields) for fields in self._lists.read(number)] if number >= 0 else []
+
+    def _current(self) -> tuple[int, list[Commit]]:
+        """The number of the latest list, and those of its commits that count."""
+        number = self._lists.latest()
+        return number, _live(commit for commit in self._listed(number) if self._has(commit.label))
+
+    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+        if not commits:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(f"{self.schema}, commit string")
+        folders = (self._path(commit.label) for commit in commits)
+        return reader.option("basePath", self.folder.path).parquet(*folders)
 
     def _read(self, commits: Sequence[Commit], narrow: Transform | None = None) -> DataFrame:
-        if commits:
-            reader = self.spark.read.schema(f"{self.schema}, commit string")
-            folders = (f"{self.folder.path}/{commit.name}" for commit in commits)
-            rows = reader.option("basePath", self.folder.path).parquet(*folders)
-        else:
-            rows = no_rows(self.spark, self.schema)
-        if narrow:
-            rows = narrow(rows)
+        rows = narrow(self._scan(commits)) if narrow else self._scan(commits)
         if self.key and len(commits) > 1:
-            newest_first = [F.desc(name) for name in (*self.version, "commit")]
-            rows = first_per_key(rows, self.key, newest_first)
+            written = F.array_position(F.lit([commit.label for commit in commits]), F.col("commit"))
+            newest_first = [F.desc(column) for column in (*self.version, written)]
+            contested = self._contested_keys(commits) if self.wide_rows else None
+            if contested is None:
+                rows = first_per_key(rows, self.key, newest_first)
+            else:
+                same_key = self._whole_key() == F.col("contested")
+                settled, rest = (rows.join(contested, same_key, how) for how in ("anti", "semi"))
+                rows = settled.union(first_per_key(rest, self.key, newest_first))
         return rows.select(*self._fields.names)
 
+    def _whole_key(self) -> Column:
+        return F.struct(*self.key)
+
+    def _contested_keys(self, commits: Sequence[Commit]) -> DataFrame | None:
+        """Keys that include all those written twice, if they are few enough to broadcast."""
+        key = self._whole_key().alias("contested")
+        after_first_write = self._scan(commits[1:]).select(key)
+        written_twice = self._scan(commits).groupBy(key).count().where("count > 1").drop("count")
+        size = F.sum(F.octet_length(F.col("contested").cast("string")) + _KEY_OVERHEAD_BYTES)
+        for keys in (after_first_write, written_twice):
+            if (keys.agg(size).first()[0] or 0) <= joins.MAX_BROADCAST_BYTES:
+                return F.broadcast(keys)
+        return None
+
     def _draft(self, rows: DataFrame) -> Folder:
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._fields))
         if self.partition_by:
@@ -157,42 +206,48 @@ class Table:
         rows.write.parquet(draft.path, partitionBy=list(self.partition_by))
         return draft
 
-    def _publish(
-        self, draft: Folder, first: int, last: int, generation: int, token: str | None
-    ) -> None:
-        commit = Commit(first, last, generation, token or uuid.uuid4().hex)
-        draft.publish_as(self.folder / commit.name)
+    def _publish(self, draft: Folder, commit: Commit, seen: int) -> None:
+        """List ``commit``, which was made from list number ``seen``, and then make it count.
 
-    def _supersede(self, old: Sequence[Commit], rows: DataFrame, token: str | None = None) -> None:
+        What has been merged since then is listed again, as a rewrite may overlap that merge. So is
+        a commit that is listed but not yet renamed, since its writer may be about to.
+        """
+        while True:
+            latest = self._lists.latest()
+            known = {it.label: it for n in range(seen, latest + 1) for it in self._listed(n)}
+            known.pop(commit.label, None)
+            present = [it for it in known.values() if self._has(it.label)]
+            outcomes = present, [*present, commit], [*known.values(), commit]
+            entries = sorted({it for outcome in outcomes for it in _live(outcome)})
+            if self._lists.add(latest + 1, entries):
+                return draft.publish_as(self.folder / f"{_PREFIX}{commit.label}")
+
+    def _supersede(
+        self, seen: int, old: Sequence[Commit], rows: DataFrame, token: str | None = None
+    ) -> None:
         # One generation more than a merge of the same commits, which must not undo the change.
-        last = old[-1].last if old else 0
-        self._publish(self._draft(rows), 0, last, _merged_generation(old) + 1, token)
+        last, generation = old[-1].last if old else 0, _merged_generation(old) + 1
+        self._publish(self._draft(rows), Commit(0, last, generation, token or uuid.uuid4().hex), seen)
 
     def _merge_small_commits(self) -> None:
         """Keep a stream's many small writes from piling up, without rewriting the whole table."""
-        live = _live(self._commits())
+        seen, live = self._current()
         span = live[-1].span
         start = live[-1].last + 1 - span * MERGE_FAN_IN
         tail = [commit for commit in live if commit.last >= start]
         if start >= 0 and span < MAX_MERGED_SPAN and all(commit.span == span for commit in tail):
-            merged = self._draft(self._read(tail).hint("rebalance"))
-            self._publish(merged, tail[0].first, tail[-1].last, _merged_generation(tail), None)
+            merged = Commit(tail[0].first, tail[-1].last, _merged_generation(tail), uuid.uuid4().hex)
+            self._publish(self._draft(self._read(tail).hint("rebalance")), merged, seen)
             self._merge_small_commits()
 
 
 def obsolete_folders(spark: SparkSession, path: str) -> list[str]:
-    """A table's replaced folders, which may go once no query or stream has them left to read.
-
-    The newest of them is left out, because its token may still guard against a replay.
-    """
-    folder = Folder(spark, path)
-    commits = _commits_in(folder)
-    replaced = sorted(set(commits) - set(_live(commits)))
-    return [f"{folder.path}/{commit.name}" for commit in replaced[:-1]]
+    """``Table.obsolete_folders`` for the table at ``path``, whatever its columns."""
+    return Table(spark, path, "unread string").obsolete_folders()
 
 
-def _commits_in(folder: Folder) -> list[Commit]:
-    return [Commit.from_name(name) for name in folder.names() if name.startswith(_PREFIX)]
+def _label(token: str, rewrite: bool = False) -> str:
+    return f"{'rewrite' if rewrite else 'write'}-{token}"
 
 
 def _next_number(commits: Sequence[Commit]) -> int:
@@ -203,7 +258,7 @@ def _merged_generation(commits: Sequence[Commit]) -> int:
     return max([1, *(commit.generation for commit in commits)])
 
 
-def _live(commits: Sequence[Commit]) -> list[Commit]:
+def _live(commits: Iterable[Commit]) -> list[Commit]:
     """The latest and widest commits that together cover every write once, oldest first."""
     live: list[Commit] = []
     for commit in sorted(commits, key=lambda it: (it.first, -it.generation, -it.last, it.token)):

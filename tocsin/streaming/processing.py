@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.analytics.search import build_points
-from tocsin.models.inference import TextModel, classify_posts
+from tocsin.models.inference import Encoder, TextModel, classify_posts
 from tocsin.models.lexical import DEFAULT_ENCODER
 from tocsin.operators.filters import with_event_time, with_processing_time
 from tocsin.sources.messages import decode_posts, only_post_topics
@@ -65,7 +65,7 @@ class PostProcessor(StreamJob):
     store: PostStore | None = None
     collection: Collection | None = None
     metrics: BatchMetrics | None = None
-    encoder: TextModel = DEFAULT_ENCODER
+    encoder: Encoder = DEFAULT_ENCODER
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return label_messages(stream, self.classifier)
@@ -76,6 +76,7 @@ class PostProcessor(StreamJob):
             # A model may answer differently in a replay; the points follow what was stored.
             posts = self.store.posts.written_with(batch.token)
         if self.collection:
-            self.collection.upsert(build_points(posts, self.encoder), batch.token)
+            points = build_points(posts, self.encoder)
+            self.collection.upsert(points, batch.token, self.encoder.name)
         if self.metrics:
             self.metrics.record(batch)
