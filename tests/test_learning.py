@@ -88,6 +88,19 @@ def test_later_labels_do_not_influence_the_title_classifier(spark, awkward_dir,
     assert_same_rows(before, after)
 
 
+def test_many_copies_with_some_wrong_labels_do_not_mislead_the_classifier(spark, tmp_path):
+    labels = F.lit(list(LABELS))
+    true_label, any_label = (labels[F.pmod(n, F.lit(11)).cast("int")] for n in ("id", F.hash("id")))
+    posts = spark.range(110 * 300).select(
+        F.concat_ws(" ", F.lit("news of"), true_label, F.col("id") % 110).alias("title"),
+        F.when(F.xxhash64("id") % 10 == 0, any_label).otherwise(true_label).alias("label"),
+        true_label.alias("true_label"),
+    )
+    classifier = LearnedClassifier.train("title", posts, F.col("title"), "label", str(tmp_path))
+    predicted = classifier.predict(posts.select("title", "true_label").distinct(), F.col("title"))
+    assert predicted.where("predicted != true_label").isEmpty()
+
+
 def test_stream_learned_labels(spark, data_dir):
     rows = records(jobs.stream_learned_labels(spark, data_dir))
     labels = [(plain.title_key(row["title"]), row.pop("crisis_type")) for row in rows]
@@ -161,6 +174,13 @@ def test_title_encoder(spark, data_dir, tmp_path):
         assert np.mean(labels[np.nanargmax(cosines, axis=1)] == labels) >= 0.6
 
 
+def test_no_word_is_left_out_of_a_large_vocabulary(spark, tmp_path):
+    titles = spark.range(80_000).selectExpr("'w' || id AS title_key")
+    encoder = LearnedEncoder.train(titles, f"{tmp_path}/encoder", dim=8)
+    encoded = encoder.annotate(titles, F.col("title_key"), "vector")
+    assert encoded.where("array_max(vector) = array_min(vector)").isEmpty()
+
+
 def test_forecast(spark, data_dir):
     counts = Counter(
         (post["crisis_type"], time.replace(minute=0, second=0, microsecond=0))

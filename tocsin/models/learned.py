@@ -56,9 +56,12 @@ class LearnedClassifier:
         cls, kind: str, rows: DataFrame, text: Column, label: str, path: str
     ) -> LearnedClassifier:
         """Learn column ``label`` from ``text``, and save the result in the new folder ``path``."""
-        # Each text counts once per label, so one viral headline cannot claim its common words.
+        # Each text counts once, so one viral headline cannot claim its common words. It takes the
+        # label that most of its copies have: with enough copies it would have every wrong one too.
         pairs = rows.select(title_key(text).alias("text"), F.col(label).alias("name")).dropna()
-        examples = materialize(pairs.distinct(), "training-texts")
+        majority = F.max_by("name", F.struct("count", F.xxhash64("text", "name"))).alias("name")
+        votes = pairs.groupBy("text", "name").count()
+        examples = materialize(votes.groupBy("text").agg(majority), "training-texts")
         classes = sorted(row[0] for row in examples.select("name").distinct().take(MAX_CLASSES + 1))
         if len(classes) > MAX_CLASSES:
             raise ValueError(f"Column {label} has more than {MAX_CLASSES} classes")
