@@ -4,16 +4,19 @@ from collections import Counter
 from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests import plain
 from tests.support import assert_same_rows, directed, frame, padded, records, table_records, values
 from tocsin.analytics import stories
+from tocsin.functions.vectors import to_packed, unit_rows
 from tocsin.operators.directions import with_directions
-from tocsin.operators.neighbours import Carving, carve_cells
+from tocsin.operators.neighbours import Carving, carve_cells, nearest_neighbours
 from tocsin.plans.stories import jobs
 from tocsin.schemas import VECTOR_DIM
+from tocsin.session import materialize
 from tocsin.taxonomy import LABELS
 
 # Cells so small that a test's few thousand points need several levels of splits.
@@ -88,6 +91,10 @@ def check_spread(truth, rows):
             reached.append(giver is not None)
         if (best := truth.similarity[own, labelled].max()) >= 0.8:
             from_best.append(row["round_no"] == 1 and truth.similarity[own, giver] >= best - 0.01)
+    rounds = np.array([state[name][1] for name in truth.ids], float)
+    earliest_link = np.where(truth.similarity >= 0.8, np.nan_to_num(rounds, nan=np.inf), np.inf).min(1)
+    in_time = (rounds <= earliest_link + 1)[~labelled & np.isfinite(earliest_link)]
+    assert in_time.sum() >= 0.95 * len(in_time)
     assert sum(reached) >= 0.95 * len(reached)
     assert sum(from_best) >= 0.9 * len(from_best)
 
@@ -199,6 +206,22 @@ def test_a_label_travels_along_a_chain_one_step_at_a_time(spark):
     ]
 
 
+def test_all_points_linked_to_one_round_are_labelled_in_the_next(spark):
+    clique = [padded(0, 0, *[1] * 6, *[0] * place, 0.01) for place in range(12)]
+    points = as_points([*arc(2), *clique], ["crime"] + [None] * 13)
+    spread = stories.spread_labels(frame(spark, points, "post_vectors"))
+    assert values(spread, "from_point", "round_no") == [("p0000", 1)] + [("p0001", 2)] * 12
+
+
+def test_links_just_above_the_threshold_are_found_among_many_points(spark):
+    first, noise = map(unit_rows, np.random.default_rng(3).normal(size=(2, 20_000, VECTOR_DIM)))
+    aside = unit_rows(noise - first * (noise * first).sum(axis=1, keepdims=True))
+    vectors = np.vstack([first, 0.805 * first + np.sqrt(1 - 0.805**2) * aside])
+    table = pa.table({"direction": [b"%d" % n for n in range(40_000)], "vector": to_packed(vectors)})
+    cells = carve_cells(materialize(spark.createDataFrame(table), "pairs"))
+    assert nearest_neighbours(cells, 1, 0.8).count() >= 0.99 * 40_000
+
+
 def test_repost_families(spark, data_dir):
     posts = table_records(data_dir, "stored_posts")
     posts.sort(key=itemgetter("processing_time", "record_id"))

@@ -6,7 +6,7 @@ handled as one *direction*, so a headline with a billion copies costs no more to
 
 from __future__ import annotations
 
-from functools import reduce
+import itertools
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +21,13 @@ from tocsin.operators.joins import salted_lookup
 from tocsin.operators.neighbours import Carving, carve_cells, nearest_neighbours, spanning_links
 from tocsin.operators.ranking import first_per_key, top_per_key
 from tocsin.schemas import VECTOR_DIM
-from tocsin.session import materialize, run_together
+from tocsin.session import materialize, work_folder
 
 # Titles about one event mostly have vectors at least this similar.
 SAME_STORY = 0.8
 
+_ROUNDS = "direction binary, crisis_type string, from_point string, round_no int"
+
 
 def repost_families(posts: DataFrame) -> DataFrame:
     """Trace each post to the first of its family: the posts joined by reposts and edits.
@@ -132,46 +134,49 @@ def spread_labels(
 ) -> DataFrame:
     """Labels for the points that lack a valid one, passed along links of similar points.
 
-    A point first takes the label of its most similar labelled point. Those left take it from a
-    point that got one a step earlier, until no more are reached. ``from_point`` is the giver
-    and ``round_no`` the number of steps from an original label; all is null if none arrives.
+    A point first takes the label of its most similar labelled point. In each later round, those
+    left take it from the most similar point that got one in the round before, until no more are
+    reached. ``from_point`` is the giver and ``round_no`` the fewest links from an original label;
+    all is null if none arrives.
     """
     points = with_directions(points.select("point_id", "crisis_type", "vector"), dim)
     # A direction is represented by its first labelled point, or else by its first point.
     label = F.when(is_allowed(), F.col("crisis_type")).alias("crisis_type")
     speaker = F.min_by(F.struct("point_id", label), F.struct(~is_allowed(), "point_id"))
     directions = _distinct_directions(points, speaker=speaker, labelled=F.bool_or(is_allowed()))
-    speakers = directions.select("direction", F.col("speaker.point_id").alias("from_point"))
-    originals = directions.where("labelled").select(
-        "direction", "speaker.crisis_type", F.col("speaker.point_id").alias("from_point")
-    )
-
-    cells = carve_cells(directions.select("direction", "labelled", "vector"), carving, dim)
-    offers = nearest_neighbours(cells, 1, threshold, "labelled", dim).join(
-        originals.withColumnRenamed("direction", "neighbour"), "neighbour"
-    )
-    best_offers = first_per_key(offers, ["direction"], [F.desc("score"), "from_point"])
-    forest = spanning_links(cells.where(~F.col("labelled")), threshold, dim)
-    links = forest.union(forest.select("neighbour", "direction"))
-    reached, links = run_together(
-        points.sparkSession,
-        lambda: materialize(best_offers.select(*originals.columns), "spread-labels"),
-        lambda: materialize(links, "spread-links"),
-    )
-
-    steps = [originals.unionByName(reached).withColumn("round_no", F.lit(1))]
-    while True:
-        links = materialize(links.join(reached, "direction", "left_anti"), "spread-links")
-        givers = reached.drop("from_point").join(speakers, "direction")
-        offers = links.join(givers.withColumnRenamed("direction", "neighbour"), "neighbour")
-        taken = first_per_key(offers.drop("neighbour"), ["direction"], ["from_point"])
-        reached = materialize(taken, "spread-labels")
-        if reached.isEmpty():
+    speakers = directions.select("direction", "labelled", "vector", "speaker.*")
+    cells = materialize(carve_cells(speakers, carving, dim), "spread-cells")
+    spark, path = points.sparkSession, work_folder(points.sparkSession, "spread-labels")
+
+    def pass_on(givers: DataFrame, members: DataFrame) -> DataFrame:
+        """The label of the most similar of the ``giving`` members, for each of the others."""
+        offers = nearest_neighbours(members, 1, threshold, "giving", dim).join(
+            givers.toDF("neighbour", "crisis_type", "from_point"), "neighbour"
+        )
+        best = first_per_key(offers, ["direction"], [F.desc("score"), "from_point"])
+        return best.select("direction", "crisis_type", "from_point")
+
+    originals = speakers.where("labelled").select("direction", "crisis_type", "point_id")
+    members = cells.select("cell", "direction", "vector", F.col("labelled").alias("giving"))
+    taken, waiting = pass_on(originals, members).union(originals), cells.where("NOT labelled")
+    for round_no in itertools.count(1):
+        taken.write.parquet(f"{path}/round_no={round_no}")
+        given = spark.read.schema(_ROUNDS).parquet(path)
+        frontier = given.where(F.col("round_no") == round_no)
+        if frontier.isEmpty():
             break
-        steps.append(reached.withColumn("round_no", F.lit(len(steps) + 1)))
+        # Only the cells that the last round reached can pass anything on.
+        reached = waiting.select("cell", "direction").join(frontier, "direction", "semi")
+        members = waiting.join(reached, "cell", "semi").select("cell", "direction", "vector")
+        members = members.join(given.select("direction", "round_no"), "direction", "left")
+        members = members.where(F.coalesce("round_no", F.lit(round_no)) == round_no)
+        givers = frontier.join(speakers.select("direction", "point_id"), "direction")
+        taken = pass_on(
+            givers.select("direction", "crisis_type", "point_id"),
+            members.withColumn("giving", F.col("round_no").isNotNull()),
+        )
 
     unlabelled = points.where(~is_allowed()).select("point_id", "direction")
-    given = reduce(DataFrame.unionByName, steps)
     return salted_lookup(unlabelled, given, ["direction"], "point_id", "left").select(
         "point_id", "crisis_type", "from_point", "round_no"
     )

@@ -5,7 +5,9 @@ leaders, and every member moves to the cells of its few nearest leaders, until n
 Leaders follow the density of the data, so one huge story is split like everything else. Vectors
 are then compared within each cell only, and a cell emits a few rows per member, never all pairs.
 
-Every reported similarity is exact, but a similar pair that shares no cell is missed.
+Every reported similarity is exact, but a similar pair that shares no cell is missed. So several
+independent carvings are united, the more the deeper the splits go, and all must miss a pair for it
+to be lost. Inputs of every size take this same way.
 
 The functions take one row per ``direction``, with its packed ``vector``.
 """
@@ -36,7 +38,6 @@ from tocsin.schemas import VECTOR_DIM
 from tocsin.session import materialize
 
 _MAX_BROADCAST_CELLS = 2_000_000
-_MAX_LEVELS = 12
 _NOISE_PER_HASH_STEP = 1e-12 / 2**63
 _ROWS_PER_STEP = 256
 _SINGLE_PRECISION_ERROR = 3e-5
@@ -48,9 +49,9 @@ class Carving:
     """How cells are made.
 
     Cells above ``max_size`` are split into ones of about ``target_size``, among at most
-    ``max_leaders`` leaders at a time. A member follows ``overlap * log2(leaders)`` of them. At
-    the default, a split parts about one pair in 20 at a cosine of 0.8, and one in 70 at 0.87.
-    Less overlap shuffles less and misses more.
+    ``max_leaders`` leaders at a time. A member follows ``overlap * log2(leaders)`` of them, or
+    more where cells would otherwise be tiny. At the default, a split parts about one pair in 20 at
+    a cosine of 0.8, and one in 70 at 0.87. Less overlap shuffles less and misses more.
     """
 
     max_size: int = 4_000
@@ -59,18 +60,22 @@ class Carving:
     max_leaders: int = 8_192
     overlap: float = 0.6
 
+    def repeats(self, size: int) -> int:
+        """The number of carvings to unite: one more than the splits that ``size`` vectors need."""
+        cells = max(size / self.max_size, 2)
+        return 1 + math.ceil(math.log(cells, self.max_leaders / _USUAL_COPIES))
+
 
 def carve_cells(
     directions: DataFrame, carving: Carving = Carving(), dim: int = VECTOR_DIM
 ) -> DataFrame:
     """The rows of ``directions``, once for each ``cell`` that they lie in."""
     size = directions.count()
-    members = directions.withColumn("cell", F.lit(0).cast("long"))
-    if size <= carving.max_size:
-        return members
+    roots = F.lit(list(range(carving.repeats(size)))).cast("array<bigint>")
+    members = directions.withColumn("cell", F.explode(roots))
     placed = _split(members.withColumn("size", F.lit(size)), carving, dim)
     finished = []
-    for _ in range(_MAX_LEVELS):
+    while True:
         sizes = placed.groupBy("cell").agg(F.count("*").alias("size"))
         crowded = materialize(sizes.where(F.col("size") > carving.max_size), "crowded-cells")
         crowded_count = crowded.count()
@@ -82,7 +87,6 @@ def carve_cells(
         finished.append(placed.join(crowded, "cell", "left_anti"))
         members = placed.join(crowded, "cell").join(directions, "direction")
         placed = _split(members, carving, dim)
-    raise RuntimeError(f"Some cells are still crowded after {_MAX_LEVELS} splits")
 
 
 def nearest_neighbours(
@@ -156,7 +160,7 @@ def _split(members: DataFrame, carving: Carving, dim: int) -> DataFrame:
         "vector",
     )
     sharded = members.withColumn("hash", F.xxhash64("direction")).select(
-        "cell", F.pmod("hash", shards).alias("shard"), "hash", "direction", "vector"
+        "cell", F.pmod("hash", shards).alias("shard"), "hash", "direction", "vector", "size"
     )
 
     def route(batches: Batches) -> Batches:
@@ -167,8 +171,9 @@ def _split(members: DataFrame, carving: Carving, dim: int) -> DataFrame:
         middle = leader_units.mean(axis=0)
         headings = unit_rows(leader_units - middle).T
         new_cells = leaders["new_cell"].to_numpy()
-        copies = max(1, math.ceil(carving.overlap * math.log2(len(leaders))))
         for block in shard.filter(shard["new_cell"].is_null()).to_batches(_ROWS_PER_STEP):
+            filling = len(leaders) * carving.target_size / (4 * block["size"][0].as_py())
+            copies = math.ceil(max(carving.overlap * math.log2(len(leaders)), filling))
             pull = (to_units(block["vector"], dim) - middle) @ headings
             # A trace of hashed noise parts even vectors that differ only in length.
             pull += np.outer(block["hash"].to_numpy(), new_cells) * _NOISE_PER_HASH_STEP
