@@ -21,14 +21,16 @@ from tests.support import (
 from tocsin.functions.times import HOUR
 from tocsin.models.batched import BatchedModel
 from tocsin.models.lexical import StopWordDetector
+from tocsin.plans.common import stop_word_detector
 from tocsin.plans.ingest import jobs
 from tocsin.plans.statements import statement
 from tocsin.schemas import POST_FIELDS
 from tocsin.sources import bluesky, rss
 from tocsin.sources.messages import decode_posts
-from tocsin.sources.tables import follow_landed
+from tocsin.sources.tables import follow_landed, read_table
 from tocsin.sources.topics import FolderTopics
 from tocsin.streaming.ingest import SOURCES, BlueskyIngest, RssIngest, start_ingests
+from tocsin.streaming.recent import RecentKeys
 
 DETECTOR = StopWordDetector({"en": {"the"}, "fr": {"le"}})
 
@@ -167,16 +169,77 @@ def test_normalize_sources(spark, data_dir):
 
 
 def test_with_a_horizon_a_uri_is_forgotten_only_after_it_has_stayed_away(spark, tmp_path):
-    job = BlueskyIngest(FolderTopics(spark, tmp_path / "topics"), DETECTOR, horizon=HOUR)
+    recent = RecentKeys(spark, tmp_path / "keys", HOUR)
+    job = BlueskyIngest(FolderTopics(spark, tmp_path / "topics"), DETECTOR, recent)
     numbers = itertools.count()
-    for times in (["09:59", "10:01"], ["11:00", "11:59"], ["18:00", "18:01"]):
-        _, _, name, feed = page(0, "verified_news", {})
+
+    def published_after(uri, *times):
+        _, _, name, feed = page(0, "verified_news", {"uri": f"at://did/post/{uri}"})
         land(tmp_path / "in", [(next(numbers), at(t), name, feed) for t in times], "bluesky_pages")
         stream = follow_landed(spark, f"{tmp_path}/in", "bluesky_pages", "parquet")
-        query = job.start(stream, tmp_path / "checkpoint")
-        query.awaitTermination()
-        assert job.topics.read().count() == (2 if "18:00" in times else 1)
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
+        job.start(stream, tmp_path / "checkpoint").awaitTermination()
+        return job.topics.read().count()
+
+    assert published_after("a", "09:59", "10:01") == 1
+    assert published_after("a", "11:01", "11:59", "12:59:01") == 2
+    assert published_after("b", "18:00", "18:01") == 3
+    assert published_after("late", "01:00") == 4
+    assert values(recent.last_seen.read()) == [("at://did/post/b", at("18:01"))]
+
+
+def test_bounded_first_seen(spark, data_dir):
+    detector, pages = stop_word_detector(spark, data_dir), read_table(spark, data_dir, "bluesky_pages")
+    seen = bluesky.sightings(pages, detector)
+    convertible = set(values(bluesky.as_posts(seen), *bluesky.ARRIVAL))
+    sightings = [
+        ("bluesky_posts", key, arrival[0], title, tuple(arrival) in convertible)
+        for *arrival, key, title in values(seen, *bluesky.ARRIVAL, "item_key", "title")
+    ] + [
+        ("google_news_posts", item["id"], item["fetched_at"], item["title"], True)
+        for item in all_items(data_dir)
+        if "title" in item and "link" in item
+    ]
+    last_seen, expected = {}, set()
+    for topic, key, time, title, is_post in sightings:
+        if is_post and ((topic, key) not in last_seen or time > last_seen[topic, key] + 6 * HOUR):
+            expected.add((topic, key, time, title))
+        last_seen[topic, key] = time
+    published = jobs.bounded_first_seen(spark, data_dir)
+    assert values(published, "topic", "item_key", "fetched_at", "title") == sorted(expected)
+
+
+def test_a_document_is_accepted_exactly_if_it_is_well_formed(spark):
+    def document(title, before="", attributes=""):
+        return f"{before}<rss{attributes}><channel><item>{title}</item></channel></rss>"
+
+    # Made-up documents, some of them deliberately faulty.
+    entities = '<!DOCTYPE rss [<!ENTITY co "A &amp; B"><!ENTITY file SYSTEM "file:///none">]>'
+    documents = [
+        document(f"<title>{chr(0xFFFE)}</title>"),
+        document("<title>a</title><dc:creator>b</dc:creator>"),
+        document("<title>a</title><dc:creator>b</dc:creator>", attributes=" xmlns:dc='urn:dc'"),
+        document("<title>a</title><b c='1' d:e='2'/>"),
+        document("<title xml:lang='en'>Breaking: a b:c=d</title><b c=' d:e=f'/>"),
+        document("<!-- a -- b --><title>a</title>"),
+        document("<!-- a ---><title>a</title>"),
+        document("<!----><!-- <a:b> --><title><![CDATA[<!-- -- --><a:b>]]></title>"),
+        document("<title>&co;&lt;<![CDATA[&co;]]></title>", entities),
+        document("<title>&file;</title>", entities),
+        document("<title>&other;</title>", entities),
+    ]
+    rows = frame(spark, [(n, at("12:00"), xml) for n, xml in enumerate(documents)], "rss_snapshots")
+    parsed = enumerate(map(plain.rss_items, documents))
+    expected = [(number, items[0]["title"]) for number, items in parsed if items]
+    assert values(rss.rss_entries(rows), "snapshot_id", "title") == expected
+    assert [number for number, _ in expected] == [2, 4, 7, 8]
+
+
+def test_a_value_cannot_break_out_of_the_wrapper_that_it_is_parsed_in(spark):
+    # Made-up values, all but the last of them crafted to be no single JSON object.
+    crafted = [b'{"id":"x"}],"items":[{},{"id":"y"}', b'{},{"id":"y"}]}', b"{},{}", b'{"id":"z"}']
+    rows = [("t", 0, number, at("12:00"), value) for number, value in enumerate(crafted)]
+    decoded = decode_posts(frame(spark, rows, "topic_messages"))
+    assert values(decoded, "status", "id") == [("malformed", None)] * 3 + [("ok", "z")]
 
 
 @pytest.mark.parametrize(

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tocsin.functions.times import shift_time
 from tocsin.operators.filters import only_titled
 
 Order = Sequence[Column | str]
@@ -33,36 +31,23 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
     return top_per_key(rows, keys, order, 1, "place_in_key").drop("place_in_key")
 
 
-def first_seen(
-    rows: DataFrame, keys: Sequence[str], arrival: Sequence[str], horizon: timedelta | None = None
-) -> DataFrame:
+def first_seen(rows: DataFrame, keys: Sequence[str], arrival: Sequence[str]) -> DataFrame:
     """The first row to arrive for each key, of a table or of a stream in update mode.
 
     In a stream the earliest batch wins, and within that batch the smallest ``arrival``. Unlike
-    ``dropDuplicates`` this picks a defined row, and reduces a hot key before the shuffle.
-
-    A stream remembers its keys for good, unless it has a ``horizon``. Then, by the time in
-    ``arrival[0]``, a key is forgotten between one and two horizons after it was last seen, and
-    a row that lands more than a horizon behind the others may be dropped.
+    ``dropDuplicates`` this picks a defined row, and reduces a hot key before the shuffle. Keys are
+    remembered for good; ``RecentKeys`` forgets them.
     """
     if not rows.isStreaming:
         return first_per_key(rows, keys, arrival)
-    sightings, groups = rows.withColumn("batch_time", F.current_timestamp()), [*keys]
-    # Update mode emits the keys of this batch; the new ones were seen in no other.
-    is_new = F.col("first_batch") == F.col("last_batch")
-    if horizon:
-        # A row lies in two windows, and the one that also covers the time before it decides.
-        length, double = (f"{int(times * horizon.total_seconds())} seconds" for times in (1, 2))
-        sightings = sightings.withWatermark(arrival[0], length)
-        groups.append(F.window(arrival[0], double, length))
-        is_new &= F.col("first")[arrival[0]] >= shift_time("window.start", horizon)
     others = [name for name in rows.columns if name not in keys]
-    firsts = sightings.groupBy(*groups).agg(
+    firsts = rows.withColumn("batch_time", F.current_timestamp()).groupBy(*keys).agg(
         F.min_by(F.struct(*others), F.struct(*arrival)).alias("first"),
         F.min("batch_time").alias("first_batch"),
         F.max("batch_time").alias("last_batch"),
     )
-    return firsts.where(is_new).select(*keys, "first.*").select(*rows.columns)
+    # Update mode emits the keys of this batch; the new ones were seen in no other.
+    return firsts.where("first_batch = last_batch").select(*keys, "first.*").select(*rows.columns)
 
 
 def dedupe_titles(rows: DataFrame, order: Order, keys: Sequence[str] = ()) -> DataFrame:

@@ -7,7 +7,6 @@ that far, and can be converted. The rules apply in that order, cheapest first.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from tocsin.schemas import POST_FIELDS
 # The topic tags to keep, by feed. Feeds that are not listed pass whole.
 FEED_TOPICS = {"whats_hot": ("t-news",)}
 
-_ARRIVAL = ("fetched_at", "fetch_id", "position")
+ARRIVAL = ("fetched_at", "fetch_id", "position")
 
 
 def feed_items(pages: DataFrame) -> DataFrame:
@@ -32,7 +31,7 @@ def feed_items(pages: DataFrame) -> DataFrame:
         "fetch_id", "fetched_at", "feed_name", F.posexplode("feed").alias("position", "item")
     )
     return items.select(
-        *_ARRIVAL,
+        *ARRIVAL,
         "feed_name",
         "item.feed_context",
         "item.post.uri",
@@ -68,22 +67,30 @@ def feed_source(feed_name: Column | str) -> Column:
 
 
 def bluesky_posts(
-    pages: DataFrame,
-    detector: TextModel,
-    feed_topics: Mapping[str, Sequence[str]] = FEED_TOPICS,
-    horizon: timedelta | None = None,
+    pages: DataFrame, detector: TextModel, feed_topics: Mapping[str, Sequence[str]] = FEED_TOPICS
 ) -> DataFrame:
     """The posts to publish, from a table of pages or a stream in update mode.
 
     A copy that a filter rejected does not block later ones; a copy that cannot be converted does.
-    ``horizon`` lets a stream forget old uris, as in ``first_seen``.
     """
+    firsts = first_seen(sightings(pages, detector, feed_topics), ["item_key"], ARRIVAL)
+    return as_posts(firsts).select(*POST_FIELDS)
+
+
+def sightings(
+    pages: DataFrame, detector: TextModel, feed_topics: Mapping[str, Sequence[str]] = FEED_TOPICS
+) -> DataFrame:
+    """The items that pass the filters, repeats included, with their uri as ``item_key``."""
     items = feed_items(pages).where(
         F.col("uri").isNotNull() & is_on_topic(feed_topics) & ~is_blank("title")
     )
     english = filter_language(items.drop("feed_context"), detector)
-    firsts = first_seen(english, ["uri"], _ARRIVAL, horizon)
-    return _convert(firsts).where("convertible").select(*POST_FIELDS)
+    return english.withColumnRenamed("uri", "item_key")
+
+
+def as_posts(seen: DataFrame) -> DataFrame:
+    """The sightings that can be converted, with the six post fields."""
+    return _convert(seen.withColumn("uri", F.col("item_key"))).where("convertible")
 
 
 def item_outcomes(
@@ -107,7 +114,7 @@ def item_outcomes(
             "dropped",
             F.when(F.col("dropped").isNull(), F.col("uri")).alias("uri"),
         )
-        .agg(F.count("*").alias("items"), F.min(F.struct(*_ARRIVAL, "convertible")).alias("first"))
+        .agg(F.count("*").alias("items"), F.min(F.struct(*ARRIVAL, "convertible")).alias("first"))
     )
     holds_first = F.col("dropped").isNull() & (
         F.col("first") == F.min("first").over(Window.partitionBy("uri"))

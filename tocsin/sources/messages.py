@@ -10,7 +10,6 @@ from tocsin.operators.columns import compute_once
 from tocsin.schemas import MESSAGE_KEY_FIELDS, POST, POST_FIELDS
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end of message 5f0c1e9a"
 
 
 def only_post_topics(messages: DataFrame) -> DataFrame:
@@ -34,9 +33,11 @@ def decode_posts(messages: DataFrame) -> DataFrame:
     No message is dropped. Unknown keys are ignored and missing ones are null. All six fields
     are null unless the whole value is one JSON object.
     """
-    parsed = compute_once(messages, parsed=_parse_with_end_mark(F.col("value")))
-    post, mark = F.get("parsed.pair", 0), F.get("parsed.pair", 1)
-    whole = F.col("parsed._corrupt_record").isNull() & post.isNotNull() & (mark["id"] == _END_MARK)
+    marked = compute_once(messages, mark=F.sha2("value", 256))
+    parsed = compute_once(marked, parsed=_parse_between_marks(F.col("value"), F.col("mark")))
+    before, post, after = (F.get("parsed.items", place) for place in range(3))
+    enclosed = (before["id"] == F.col("mark")) & (after["id"] == F.col("mark"))
+    whole = F.col("parsed._corrupt_record").isNull() & post.isNotNull() & enclosed
     status = (
         F.when(whole, "ok").when(F.octet_length("value") > 0, "malformed").otherwise("empty")
     ).alias("status")
@@ -60,11 +61,14 @@ def tail_posts(messages: DataFrame) -> DataFrame:
     )
 
 
-def _parse_with_end_mark(value: Column) -> Column:
-    """Parse the pair ``[value, mark]``, since ``from_json`` ignores whatever follows an object.
+def _parse_between_marks(value: Column, mark: Column) -> Column:
+    """Parse ``[mark, value, mark]``, since ``from_json`` ignores whatever follows an object.
 
-    It also reads on past some faults, which only the corrupt record then reveals.
+    The mark is the value's own hash, which the value cannot contain. So it cannot close the list or
+    open another without that showing. ``from_json`` also reads on past some faults, which only the
+    corrupt record then reveals.
     """
     text = F.try_validate_utf8(value.cast("string"))
-    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"id":"{_END_MARK}"}}]}}'))
-    return F.from_json(wrapped, f"pair array<struct<{POST}>>, _corrupt_record string", _STRICT_JSON)
+    parts = '{"items":[{"id":"', mark, '"},', text, ',{"id":"', mark, '"}]}'
+    wrapped = F.concat(*map(F.lit, parts))
+    return F.from_json(wrapped, f"items array<struct<{POST}>>, _corrupt_record string", _STRICT_JSON)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +23,7 @@ ENTRY_ELEMENTS = {
     "publisher": "source",
 }
 
-_ARRIVAL = ("fetched_at", "snapshot_id", "position")
+ARRIVAL = ("fetched_at", "snapshot_id", "position")
 _BYTE_ORDER_MARK = "\ufeff"
 _ITEM = ", ".join(f"{element}: string" for element in ENTRY_ELEMENTS.values())
 _DOCUMENT = f"channel array<struct<item: array<struct<{_ITEM}>>>>, _corrupt_record string"
@@ -37,6 +35,14 @@ _RSS_ROOT = rf"(?s)\A{_BETWEEN_ELEMENTS}{_DOCTYPE}{_BETWEEN_ELEMENTS}<rss[\s>]"
 _LITERAL_TEXT = r"(?s)<!\[CDATA\[.*?\]\]>|<!--.*?-->"
 _CLEAN_END = rf"(?s)\A{_BETWEEN_ELEMENTS}\z"
 
+_QUOTED = "\"[^\"]*+\"|'[^']*+'"
+_NAME = r"[^\s<>:=/!?]++"
+_PREFIXED_TAG = (
+    rf"<{_NAME}(?:\s++{_NAME}(?:\s*+=\s*+(?:{_QUOTED}))?)*+:(?:[^>\"']++|{_QUOTED})*+>"
+)
+_ENTITY = r"""(?s)<!ENTITY\s+([\w.-]+)\s+(["'])(.{0,1024}?)\2\s*>"""
+_PIECE = rf"{_LITERAL_TEXT}|&[\w.-]++;|[^<&]++|."
+
 
 def snapshot_items(snapshots: DataFrame) -> DataFrame:
     """One row per item, and one with a null ``position`` for each document without items.
@@ -45,12 +51,12 @@ def snapshot_items(snapshots: DataFrame) -> DataFrame:
     empty. A document is accepted or rejected whole: ``rejected`` says why, or is null.
     """
     xml = F.btrim("xml", F.lit(_BYTE_ORDER_MARK))
-    parsed = compute_once(snapshots, document=F.from_xml(xml, _DOCUMENT))
+    parsed = compute_once(snapshots, document=F.from_xml(_with_entities_expanded(xml), _DOCUMENT))
     rejected = (
         F.when(is_blank("xml"), "empty")
         .when(F.col("document._corrupt_record").isNotNull(), "malformed")
         .when(~xml.rlike(_RSS_ROOT) | F.col("document.channel").isNull(), "not_rss")
-        .when(~_ends_with_root(xml), "malformed")
+        .when(~_ends_with_root(xml) | _has_overlooked_fault(xml), "malformed")
     )
     listed = F.flatten(F.array_compact("document.channel.item"))
     items = compute_once(parsed, rejected=rejected).select(
@@ -60,7 +66,7 @@ def snapshot_items(snapshots: DataFrame) -> DataFrame:
         F.posexplode_outer(F.when(F.col("rejected").isNull(), listed)).alias("position", "item"),
     )
     texts = (strip(F.col("item")[element]).alias(name) for name, element in ENTRY_ELEMENTS.items())
-    return items.select(*_ARRIVAL, "rejected", *texts)
+    return items.select(*ARRIVAL, "rejected", *texts)
 
 
 def entry_id() -> Column:
@@ -80,37 +86,77 @@ def rss_entries(snapshots: DataFrame) -> DataFrame:
 
 
 def rss_posts(snapshots: DataFrame) -> DataFrame:
-    """The posts to publish, from a table of documents or a stream in update mode."""
-    return posts_and_rejections(snapshots).where(F.col("rejected").isNull()).select(*POST_FIELDS)
+    """A post for the first complete item of each id, from a table or a stream in update mode.
 
+    Later edits of an item are ignored.
+    """
+    seen = sightings_and_rejections(snapshots).where(F.col("rejected").isNull())
+    return as_posts(first_seen(seen, ["item_key"], ARRIVAL)).select(*POST_FIELDS)
 
-def posts_and_rejections(snapshots: DataFrame, horizon: timedelta | None = None) -> DataFrame:
-    """A post for the first complete item of each id, and a row for each ``rejected`` document.
 
-    Later edits of an item are ignored. An unreadable date gives a null ``timestamp``.
-    ``horizon`` lets a stream forget old ids, as in ``first_seen``.
-    """
+def sightings_and_rejections(snapshots: DataFrame) -> DataFrame:
+    """Every complete item with its id as ``item_key``, and a row for each ``rejected`` document."""
     rejected = F.col("rejected").isNotNull()
     complete = F.col("title").isNotNull() & F.col("link").isNotNull()
-    items = (
-        snapshot_items(snapshots)
-        .where(complete | rejected)
-        .select(
-            entry_id().alias("id"),
-            F.when(rejected, F.col("snapshot_id")).alias("rejected_id"),
-            *_ARRIVAL,
-            "rejected",
-            "title",
-            "published",
-            "updated",
-            F.coalesce(null_if_empty("author"), "publisher").alias("author"),
-            F.col("link").alias("url"),
-        )
+    return snapshot_items(snapshots).where(complete | rejected).select(
+        entry_id().alias("item_key"),
+        F.when(rejected, F.col("snapshot_id")).alias("rejected_id"),
+        *ARRIVAL,
+        "rejected",
+        "title",
+        "published",
+        "updated",
+        F.coalesce(null_if_empty("author"), "publisher").alias("author"),
+        F.col("link").alias("url"),
+    )
+
+
+def as_posts(seen: DataFrame) -> DataFrame:
+    """The sightings with the six post fields. An unreadable date gives a null ``timestamp``."""
+    timed = compute_once(seen, time=parse_feed_date(F.col("published"), F.col("updated")))
+    timestamp = utc_to_iso(F.col("time"))
+    return timed.withColumns(
+        {"id": F.col("item_key"), "timestamp": timestamp, "source": F.lit(NEWS_SOURCE)}
+    )
+
+
+def _with_entities_expanded(xml: Column) -> Column:
+    """Put in the short texts that the document declares as entities, which ``from_xml`` rejects.
+
+    Entities that name a file or other entities are left, and so make the document malformed.
+    """
+
+    def expand(declared: Column) -> Column:
+        def text_of(piece: Column) -> Column:
+            name = F.regexp_extract(piece, r"\A&(.+);\z", 1)
+            place = F.array_position(declared["names"], name).cast("int")
+            return F.coalesce(F.get(declared["texts"], place - 1), piece)
+
+        return F.array_join(F.transform(F.regexp_extract_all(xml, F.lit(_PIECE), 0), text_of), "")
+
+    names, texts = (F.regexp_extract_all(xml, F.lit(_ENTITY), group) for group in (1, 3))
+    declared = F.array(F.struct(names.alias("names"), texts.alias("texts")))
+    return F.when(xml.contains("<!ENTITY"), F.transform(declared, expand)[0]).otherwise(xml)
+
+
+def _has_overlooked_fault(xml: Column) -> Column:
+    """Whether there is a forbidden character, ``--`` in a comment or a prefix declared nowhere."""
+
+    def markup(pattern: str) -> Column:
+        found = F.regexp_extract_all(xml, F.lit(rf"(?s)<!\[CDATA\[.*?\]\]>|{pattern}"), 1)
+        return F.array_remove(found, "")
+
+    bad_comment = F.exists(markup("<!--(.*?-)->"), lambda inside: inside.contains("--"))
+    tags = F.array_join(F.array_distinct(markup(f"<!--.*?-->|({_PREFIXED_TAG})")), "")
+    names = F.regexp_replace(tags, _QUOTED, "")
+    used = F.regexp_extract_all(names, F.lit(r"[<\s](?!xml:|xmlns:)([^\s<>:=]+):"), 1)
+    declared = F.regexp_extract_all(names, F.lit(r"\sxmlns:([^\s=]+)"), 1)
+    return (
+        xml.contains(chr(0xFFFE))
+        | xml.contains(chr(0xFFFF))
+        | (xml.contains("<!--") & bad_comment)
+        | (xml.rlike(_PREFIXED_TAG) & (F.size(F.array_except(used, declared)) > 0))
     )
-    first = first_seen(items, ["id", "rejected_id"], _ARRIVAL, horizon)
-    timed = compute_once(first, time=parse_feed_date(F.col("published"), F.col("updated")))
-    fields = {"timestamp": utc_to_iso(F.col("time")), "source": F.lit(NEWS_SOURCE)}
-    return timed.withColumns(fields).select(*POST_FIELDS, "snapshot_id", "fetched_at", "rejected")
 
 
 def _ends_with_root(xml: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -12,13 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tocsin.models.inference import TextModel
+from tocsin.operators.ranking import first_seen
 from tocsin.schemas import POST_FIELDS
 from tocsin.session import run_together
-from tocsin.sources.bluesky import bluesky_posts
+from tocsin.sources import bluesky, rss
 from tocsin.sources.reddit import WATCHED_SUBREDDITS, reddit_posts
-from tocsin.sources.rss import posts_and_rejections
 from tocsin.sources.topics import Topics
 from tocsin.storage.table import Table
+from tocsin.streaming.recent import RecentKeys
 from tocsin.streaming.runner import Batch, JobGroup, StreamJob
 
 # The sources, by the name of the input table that has their raw items.
@@ -39,52 +41,84 @@ class RedditIngest(StreamJob):
         self.topics.publish(batch.rows, batch.token)
 
 
-@dataclass
-class BlueskyIngest(StreamJob):
-    """Publishes each English news item once. The checkpoint remembers the uris."""
+class FeedIngest(StreamJob):
+    """Publishes the items of a feed that is fetched again and again, each only once.
+
+    The checkpoint remembers the items for good. With ``recent``, they are remembered there instead,
+    and one that has stayed away for its horizon is published again.
+    """
 
-    topics: Topics
-    detector: TextModel
-    horizon: timedelta | None = None
     output_mode = "update"
+    arrival: Sequence[str]
+
+    def __init__(self, topics: Topics, recent: RecentKeys | None):
+        self.topics = topics
+        self.recent = recent
+
+    @abstractmethod
+    def _as_posts(self, sightings: DataFrame) -> DataFrame: ...
+
+    def _unless_known(self, sightings: DataFrame, *keys: str) -> DataFrame:
+        return sightings if self.recent else first_seen(sightings, keys, self.arrival)
+
+    def _publish(self, sightings: DataFrame, token: str) -> None:
+        new = self.recent.new_sightings(sightings, self.arrival) if self.recent else sightings
+        self.topics.publish(self._as_posts(new), token)
+        if self.recent:
+            self.recent.remember(sightings, token)
+
+
+class BlueskyIngest(FeedIngest):
+    """Publishes each English news item once."""
+
+    arrival = bluesky.ARRIVAL
+
+    def __init__(self, topics: Topics, detector: TextModel, recent: RecentKeys | None = None):
+        super().__init__(topics, recent)
+        self.detector = detector
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return bluesky_posts(stream, self.detector, horizon=self.horizon)
+        return self._unless_known(bluesky.sightings(stream, self.detector), "item_key")
 
     def handle(self, batch: Batch) -> None:
-        self.topics.publish(batch.rows, batch.token)
+        self._publish(batch.rows, batch.token)
 
+    def _as_posts(self, sightings: DataFrame) -> DataFrame:
+        return bluesky.as_posts(sightings)
 
-class RssIngest(StreamJob):
+
+class RssIngest(FeedIngest):
     """Publishes each entry once, and lists the documents it could not read in ``rejections``."""
 
-    output_mode = "update"
+    arrival = rss.ARRIVAL
 
     def __init__(
         self,
         spark: SparkSession,
         topics: Topics,
         rejections_path: str,
-        horizon: timedelta | None = None,
+        recent: RecentKeys | None = None,
     ):
+        super().__init__(topics, recent)
         self.spark = spark
-        self.topics = topics
-        self.horizon = horizon
         self.rejections = Table(
             spark, rejections_path, "snapshot_id bigint, fetched_at timestamp, rejected string"
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return posts_and_rejections(stream, self.horizon)
+        return self._unless_known(rss.sightings_and_rejections(stream), "item_key", "rejected_id")
 
     def handle(self, batch: Batch) -> None:
         accepted = F.col("rejected").isNull()
         run_together(
             self.spark,
-            lambda: self.topics.publish(batch.rows.where(accepted), batch.token),
+            lambda: self._publish(batch.rows.where(accepted), batch.token),
             lambda: self.rejections.write(batch.rows.where(~accepted), batch.token),
         )
 
+    def _as_posts(self, sightings: DataFrame) -> DataFrame:
+        return rss.as_posts(sightings)
+
 
 def start_ingests(
     streams: Mapping[str, DataFrame],
@@ -97,7 +131,7 @@ def start_ingests(
 ) -> JobGroup:
     """Start an ingest for each of the ``SOURCES`` in ``streams``, each with its own checkpoint.
 
-    Published items are remembered for good, or for at least ``horizon`` after their last fetch.
+    Published items are remembered for good, or for ``horizon`` after their last fetch.
     """
     if "bluesky_pages" in streams and detector is None:
         raise ValueError("The Bluesky ingest needs a language detector")
@@ -105,10 +139,11 @@ def start_ingests(
     def start(source: str) -> StreamingQuery:
         stream = streams[source]
         spark = stream.sparkSession
+        recent = RecentKeys(spark, f"{checkpoint}/{source}_keys", horizon) if horizon else None
         jobs = {
             "reddit_submissions": lambda: RedditIngest(topics),
-            "bluesky_pages": lambda: BlueskyIngest(topics, detector, horizon),
-            "rss_snapshots": lambda: RssIngest(spark, topics, rejections_path, horizon),
+            "bluesky_pages": lambda: BlueskyIngest(topics, detector, recent),
+            "rss_snapshots": lambda: RssIngest(spark, topics, rejections_path, recent),
         }
         return jobs[source]().start(stream, f"{checkpoint}/{source}", interval)
 
