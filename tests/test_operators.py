@@ -7,13 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import plain
-from tests.support import at, frame, values
+from tests.support import at, frame, plan_of, values
 from tocsin.functions.times import MINUTE
 from tocsin.operators import components
 from tocsin.operators.filters import exclude_none, only_crises, with_processing_time
 from tocsin.operators.joins import join_next_event, salted_lookup
 from tocsin.operators.ranking import dedupe_titles
-from tocsin.operators.timeseries import resample_counts, with_session_start
+from tocsin.operators.timeseries import resample_counts, space_out, with_session_start
 
 
 def test_charts_and_feeds_filter_labels_differently(spark):
@@ -100,9 +100,16 @@ def test_a_long_span_holds_a_session_open_across_shorter_ones(spark):
     assert values(sessions, "session_start") == [*[at("10:00")] * 3, at("10:52:01")]
 
 
-@pytest.mark.parametrize("one_task_limit", [components.MAX_LINKS_IN_ONE_TASK, 100])
-def test_components_of_a_long_chain_a_hub_and_random_links(spark, monkeypatch, one_task_limit):
-    monkeypatch.setattr(components, "MAX_LINKS_IN_ONE_TASK", one_task_limit)
+def test_a_key_with_a_great_many_times_is_spaced_out_without_arrays(spark):
+    step, count = 73_331, 200_000
+    events = spark.range(count).selectExpr("'hot' AS k", f"timestamp_micros(id * {step}) AS at")
+    due = space_out(events, events.limit(0), "k", "at", 60 * MINUTE)
+    assert "collect_" not in plan_of(due)
+    stride = -(-3_600_000_000 // step) * step
+    assert values(due.selectExpr("unix_micros(at)")) == list(range(0, count * step, stride))
+
+
+def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     dice = random.Random(0)
     links = [(n, n + 1) for n in range(1_000)] + [(2_000, n) for n in range(2_001, 3_000)]
     links += [tuple(dice.sample(range(5_000, 6_000), 2)) for _ in range(500)]

@@ -11,7 +11,7 @@ from tocsin.plans.statements import statement
 from tocsin.sources.replay import BATCH_BYTES, MIN_BATCHES, Replay
 from tocsin.sources.tables import follow_landed
 from tocsin.storage.files import Folder
-from tocsin.streaming.headlines import StoryAlerts, StoryWaves, Ticker
+from tocsin.streaming.headlines import NewsConfirmation, StoryAlerts, StoryWaves, Ticker
 from tocsin.streaming.runner import StreamJob
 
 STREAMS = [
@@ -147,3 +147,22 @@ def test_a_late_post_joins_two_waves_while_the_stream_keeps_running(spark, send,
         assert values(job.read()) == [("flood", at("08:00"), at("12:00"), 3)]
     finally:
         query.stop()
+
+
+@pytest.mark.parametrize(
+    ("job_type", "column"),
+    [(StoryAlerts, "bucket"), (StoryWaves, "last_date"), (NewsConfirmation, "event_date")],
+)
+def test_a_batch_reads_only_the_partitions_of_the_state_that_it_touches(
+    spark, send, tmp_path, job_type, column
+):
+    job, post = job_type(spark, tmp_path / "state"), {"author": "a", "source": "r/news"}
+    old = {**post, "title": "riot", "timestamp": "2024-01-10T12:00:00"}
+    send(job, old, {**old, "source": "Google News RSS"})
+    untouched = list((tmp_path / "state").rglob(f"{column}=*/*.parquet"))
+    for file in untouched:
+        # Corrupted on purpose: opening this file would fail the batch.
+        file.write_bytes(b"not parquet")
+    new = {**post, "timestamp": "2024-01-20T12:00:00"}
+    send(job, new, {**new, "source": "Google News RSS"})
+    assert untouched

@@ -1,13 +1,14 @@
 """Session defaults, the shared folder, and reading a task's input ahead."""
 
-import threading
+import time
 
 import pyarrow as pa
 import pytest
 
 from tests.support import values
 from tocsin import session
-from tocsin.functions.batches import map_groups, read_ahead
+from tocsin.functions import batches
+from tocsin.functions.batches import map_groups
 
 
 def test_defaults_never_replace_a_value_that_was_set(spark):
@@ -44,20 +45,34 @@ def test_a_group_stays_whole_across_arrow_batches(spark, set_conf):
     assert values(counted) == values(rows.groupBy("a", "b").count())
 
 
-def test_input_is_still_read_while_the_task_waits():
-    exhausted = threading.Event()
+def read_while_stalled(monkeypatch, stall_in_function):
+    """How many of a hundred batches of 800 bytes are read while the first result is held up."""
+    monkeypatch.setattr(batches, "_PATIENCE_SECONDS", 0.005)
+    monkeypatch.setattr(batches, "MAX_READ_AHEAD_BYTES", 8_000)
+    read = []
+    items = (read.append(number) or pa.array([number] * 100) for number in range(100))
 
-    def batches():
-        yield from "abc"
-        exhausted.set()
+    def first_values(arrays):
+        for array in arrays:
+            time.sleep(stall_in_function and array[0].as_py() == 0)
+            yield array[0].as_py()
 
-    items = read_ahead(batches())
-    assert next(items) == "a"
-    assert not exhausted.is_set()
-    assert exhausted.wait(timeout=30)
-    assert list(items) == ["b", "c"]
+    results = batches.run_reading_ahead(first_values, items)
+    assert next(results) == 0
+    time.sleep(not stall_in_function)
+    count = len(read)
+    assert list(results) == list(range(1, 100))
+    return count
+
+
+def test_input_is_read_up_to_a_bound_while_a_result_waits(monkeypatch):
+    assert read_while_stalled(monkeypatch, stall_in_function=False) == 11
+
+
+def test_a_slow_function_is_only_one_batch_behind(monkeypatch):
+    assert read_while_stalled(monkeypatch, stall_in_function=True) == 2
 
 
 def test_a_failure_to_read_reaches_the_task():
     with pytest.raises(ZeroDivisionError):
-        list(read_ahead(1 / number for number in (1, 0)))
+        list(batches.run_reading_ahead(iter, (pa.array([1 / number]) for number in (1, 0))))

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import math
-from bisect import bisect_left
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tocsin.functions.batches import Batches, map_batches
-from tocsin.functions.times import HALF_HOUR, floor_time, micros, shift_time
+from tocsin.functions.times import HALF_HOUR, MICROSECOND, floor_time, micros, shift_time
+from tocsin.operators.joins import salted_lookup
+from tocsin.session import materialize
 
 # Empty bins are generated this many at a time, so one absurd date cannot overload a task.
 _BINS_PER_BLOCK = 10_000
+_BINS_PER_PAUSE = 3_600
 
 
 def resample_counts(
@@ -65,36 +68,42 @@ def space_out(
 ) -> DataFrame:
     """The ``(key, time)`` pairs that come at least ``pause`` after the key's last kept one.
 
-    ``kept_before`` has the pairs that earlier calls kept. The choice is sequential, but a bin of
-    width ``pause`` can give only one pair. So each bin's distinct times are sorted in parallel,
-    and a key's own scan is just one binary search per bin.
+    ``kept_before`` has the pairs that earlier calls kept. The choice is sequential, so events are
+    first reduced to the first and last time in narrow bins, and a key's scan grows only with the
+    calendar. Where a pause ends between the two, that one bin is read again time by time.
     """
-    length = micros(pause)
-
-    def choose(batches: Batches) -> Batches:
-        current, free_from = None, -math.inf
-        for batch in batches:
-            chosen = []
-            for name, times in zip(batch[key].to_pylist(), batch["times"].to_pylist()):
-                if name != current:
-                    current, free_from = name, -math.inf
-                if times[-1] < free_from:
-                    chosen.append(None)
-                else:
-                    chosen.append(times[bisect_left(times, free_from)])
-                    free_from = chosen[-1] + length
-            yield batch.select([key, "bin"]).append_column("chosen", pa.array(chosen, pa.int64()))
-
-    bins = events.groupBy(key, floor_time(time, pause).alias("bin")).agg(
-        F.sort_array(F.collect_set(F.unix_micros(time))).alias("times")
-    )
+    width = max(pause / _BINS_PER_PAUSE, MICROSECOND)
+    moment = F.unix_micros(time)
+    binned = events.select(key, floor_time(time, width).alias("bin"), moment.alias("moment"))
     # These have no bin, so they come first.
-    earlier = kept_before.select(key, F.array(F.unix_micros(time)).alias("times"))
-    ordered = (
-        bins.unionByName(earlier, allowMissingColumns=True)
-        .repartition(key)
-        .sortWithinPartitions(key, "bin", F.get("times", 0))
-    )
-    schema = StructType([ordered.schema[key], ordered.schema["bin"]]).add("chosen", "long")
-    choices = map_batches(ordered, choose, schema).dropna(subset=["bin", "chosen"])
-    return choices.select(key, F.timestamp_micros("chosen").alias(time))
+    earlier = kept_before.select(key, moment.alias("first"), moment.alias("last"))
+    spans = binned.groupBy(key, "bin").agg(F.min("moment").alias("first"), F.max("moment").alias("last"))
+    schema = StructType([spans.schema[key], spans.schema["bin"]]).add("chosen", "long")
+    while True:
+        ordered = spans.unionByName(earlier, allowMissingColumns=True).repartition(key)
+        ordered = ordered.sortWithinPartitions(key, "bin", "first")
+        choices = map_batches(ordered, partial(_choose, key, micros(pause)), schema)
+        choices = choices.where(F.col("bin").isNotNull())
+        unclear = choices.where(F.col("chosen").isNull())
+        if spans.where("first < last").isEmpty() or unclear.isEmpty():
+            return choices.select(key, F.timestamp_micros("chosen").alias(time))
+        opened = salted_lookup(binned.distinct(), unclear, [key, "bin"], "moment")
+        opened = opened.select(key, "bin", "moment", "moment")
+        spans = materialize(spans.join(unclear, [key, "bin"], "anti").union(opened), "time-spans")
+
+
+def _choose(key: str, pause: int, batches: Batches) -> Batches:
+    """A row for each span that holds a due time, with that time, or null if it is not the first."""
+    current, free_from = None, -math.inf
+    for batch in batches:
+        rows, chosen = [], []
+        spans = zip(*(batch[name].to_pylist() for name in (key, "first", "last")))
+        for row, (name, first, last) in enumerate(spans):
+            if name != current:
+                current, free_from = name, -math.inf
+            if last >= free_from:
+                rows.append(row)
+                chosen.append(first if first >= free_from else None)
+                free_from = max(first, free_from) + pause
+        due = batch.select([key, "bin"]).take(pa.array(rows, pa.int64()))
+        yield due.append_column("chosen", pa.array(chosen, pa.int64()))

@@ -3,18 +3,19 @@
 One headline may hold a third of all posts, and Spark's per-key state functions would hand all
 of them to one task. So these jobs reduce each batch with ordinary aggregations and keep their
 state in tables. State is written last: a batch that is replayed either finds the state as it
-was before, or finds all of its writes done.
+was before, or finds all of its writes done. The tables are partitioned by date or by a hash of the
+headline, and a batch reads only the partitions that it touches.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.functions.posts import has_author, platform
-from tocsin.functions.times import HOUR, floor_time, seconds_between, shift_time
+from tocsin.functions.times import HOUR, floor_time, seconds_between, shift_time, utc_date
 from tocsin.operators.filters import exclude_none, only_crises, only_timed, only_titled
 from tocsin.operators.joins import join_next_event, salted_lookup
 from tocsin.operators.ranking import first_per_key, top_per_key
@@ -22,6 +23,9 @@ from tocsin.operators.timeseries import space_out, with_session_start
 from tocsin.storage.table import Table, Transform
 from tocsin.streaming.runner import Batch, Follower, cached
 
+# Fixed for the life of a table of witnesses.
+HEADLINE_BUCKETS = 32
+
 
 class Ticker(Follower):
     """Shows each headline at most once per ``quiet`` period of processing time.
@@ -48,7 +52,6 @@ class Ticker(Follower):
         muted = self.muted.read()
         now = batch.rows.select(F.max("processing_time")).scalar()
         moment = ["title_key", "processing_time"]
-        # Posts share the processing time of their batch, so an hour has only so many moments.
         with cached(space_out(batch.rows, muted, *moment, self.quiet)) as due:
             shown = first_per_key(batch.rows, moment, ["record_id"]).join(due, moment)
             self.shown.write(shown, batch.token)
@@ -72,8 +75,10 @@ class StoryAlerts(Follower):
             spark,
             f"{path}/witnesses",
             """title_key string, author string, posts bigint,
-            post struct<processing_time: timestamp, record_id: bigint, crisis_type: string>""",
+            post struct<processing_time: timestamp, record_id: bigint, crisis_type: string>,
+            bucket int""",
             key=["title_key", "author"],
+            partition_by=["bucket"],
         )
         self.alerts = Table(
             spark,
@@ -88,7 +93,9 @@ class StoryAlerts(Follower):
         return reports.select("title_key", "author", post)
 
     def handle(self, batch: Batch) -> None:
-        known = self.witnesses.read(_of_headlines(batch.rows)).withColumnRenamed("posts", "earlier")
+        touched = F.col("bucket").isin(_distinct(batch.rows, _bucket()))
+        known = self.witnesses.read(_of_headlines(batch.rows, touched))
+        known = known.withColumnRenamed("posts", "earlier")
         authors = (
             batch.rows.unionByName(known, allowMissingColumns=True)
             .groupBy("title_key", "author")
@@ -119,7 +126,7 @@ class StoryAlerts(Follower):
                 .withColumnRenamed("processing_time", "alerted_at")
             )
             self.alerts.write(alerts, batch.token)
-            self.witnesses.write(first, batch.token)
+            self.witnesses.write(first.withColumn("bucket", _bucket()), batch.token)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
@@ -136,8 +143,9 @@ class StoryWaves(Follower):
         self.waves = Table(
             spark,
             path,
-            "title_key string, first_at timestamp, last_at timestamp, posts bigint",
+            "title_key string, first_at timestamp, last_at timestamp, posts bigint, last_date date",
             key=["title_key", "first_at"],
+            partition_by=["last_date"],
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -149,7 +157,10 @@ class StoryWaves(Follower):
             F.max("event_time").alias("last_at"),
             F.count("*").alias("posts"),
         )
-        stored = _without_replaced(self.waves.read(_of_headlines(batch.rows)))
+        # A wave's end only ever moves on, so its later rows are among these if an earlier one is.
+        earliest = F.min(F.unix_date(utc_date(shift_time("event_time", -self.gap))))
+        touched = F.unix_date("last_date") >= batch.rows.select(earliest).first()[0]
+        stored = _without_replaced(self.waves.read(_of_headlines(batch.rows, touched)))
         pieces = arrived.select(*stored.columns, F.lit(True).alias("is_new")).unionByName(
             stored.withColumn("is_new", F.lit(False))
         )
@@ -167,7 +178,8 @@ class StoryWaves(Follower):
                 F.bool_or(F.col("is_new") | ~in_wave).alias("changed"),
             )
         )
-        self.waves.write(changes.where("changed"), batch.token)
+        changes = changes.where("changed").withColumn("last_date", utc_date("last_at"))
+        self.waves.write(changes, batch.token)
 
     def read(self) -> DataFrame:
         return _without_replaced(self.waves.read())
@@ -183,14 +195,18 @@ class NewsConfirmation(Follower):
     def __init__(self, spark: SparkSession, path: str, horizon: timedelta = 6 * HOUR):
         self.horizon = horizon
         self.news = Table(
-            spark, f"{path}/news", "title_key string, event_time timestamp, record_id bigint"
+            spark,
+            f"{path}/news",
+            "title_key string, event_time timestamp, record_id bigint, event_date date",
+            partition_by=["event_date"],
         )
         self.matches = Table(
             spark,
             f"{path}/matches",
             """record_id bigint, title_key string, event_time timestamp, news_record_id bigint,
-            delay_seconds double""",
+            delay_seconds double, event_date date""",
             key=["record_id"],
+            partition_by=["event_date"],
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -208,7 +224,7 @@ class NewsConfirmation(Follower):
         reopened = self.matches.read(_near(new_news, self.horizon, timedelta()))
         earlier = reopened.select(*new_social.columns, F.struct("news_record_id").alias("earlier"))
         social = new_social.unionByName(earlier, allowMissingColumns=True)
-        stored_news = self.news.read(_near(social, timedelta(), self.horizon))
+        stored_news = self.news.read(_near(social, timedelta(), self.horizon)).drop("event_date")
 
         joined = join_next_event(
             social, new_news.unionByName(stored_news), "title_key", "event_time", "record_id"
@@ -218,19 +234,29 @@ class NewsConfirmation(Follower):
         match = {
             "news_record_id": F.when(in_time, F.col("next_event.record_id")),
             "delay_seconds": F.when(in_time, delay),
+            "event_date": utc_date("event_time"),
         }
         unchanged = F.col("earlier").eqNullSafe(F.struct("news_record_id"))
         self.matches.write(joined.withColumns(match).where(~unchanged), batch.token)
-        self.news.write(new_news, batch.token)
+        self.news.write(new_news.withColumn("event_date", utc_date("event_time")), batch.token)
 
     def read(self) -> DataFrame:
-        return self.matches.read().drop("event_time")
+        return self.matches.read().drop("event_time", "event_date")
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("title_key"), F.lit(HEADLINE_BUCKETS))
 
 
-def _of_headlines(posts: DataFrame) -> Transform:
-    """Narrows stored rows to the headlines of ``posts``."""
+def _distinct(rows: DataFrame, partition: Column) -> list:
+    """The values of a partition column, which the calendar or the number of buckets bounds."""
+    return [value for (value,) in rows.select(partition).distinct().collect()]
+
+
+def _of_headlines(posts: DataFrame, partitions: Column) -> Transform:
+    """Narrows stored rows to the headlines of ``posts``, within some ``partitions``."""
     headlines = posts.select("title_key").distinct()
-    return lambda stored: stored.join(headlines, "title_key", "left_semi")
+    return lambda stored: stored.where(partitions).join(headlines, "title_key", "left_semi")
 
 
 def _near(posts: DataFrame, before: timedelta, after: timedelta) -> Transform:
@@ -240,8 +266,15 @@ def _near(posts: DataFrame, before: timedelta, after: timedelta) -> Transform:
         shift_time(F.max("event_time"), after).alias("span_end"),
     )
     in_span = F.col("event_time").between(F.col("span_start"), F.col("span_end"))
-    return lambda stored: salted_lookup(stored, spans, ["title_key"], "record_id").where(in_span)
+    reach = (F.unix_date(utc_date(shift_time("event_time", step))) for step in (-before, after))
+    days = _distinct(posts, F.explode(F.sequence(*reach)))
+
+    def narrow(stored: DataFrame) -> DataFrame:
+        nearby = stored.where(F.unix_date("event_date").isin(days))
+        return salted_lookup(nearby, spans, ["title_key"], "record_id").where(in_span)
+
+    return narrow
 
 
 def _without_replaced(waves: DataFrame) -> DataFrame:
-    return waves.where(F.col("posts") > 0)
+    return waves.where(F.col("posts") > 0).drop("last_date")
