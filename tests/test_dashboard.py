@@ -1,11 +1,19 @@
 """The rules of the charts and the feed at their edges, and the dashboard stream."""
 
+from operator import itemgetter
+
 import pytest
 
-from tests.support import at, land, numbered_posts, records, stored_posts, values
+from tests import plain
+from tests.support import at, land, numbered_posts, records, stored_posts, table_records, values
 from tocsin.analytics import charts, feed
+from tocsin.functions.times import instant, utc
+from tocsin.plans.processing.jobs import REHEARSAL_TICKS, monitor_on_timer
+from tocsin.schemas import MESSAGE_KEY_FIELDS
 from tocsin.sources.tables import follow_landed, read_table
 from tocsin.streaming.dashboard import Dashboard, refresh_views, tally
+from tocsin.streaming.monitor import run_monitor
+from tocsin.streaming.runner import JobGroup
 
 AS_OF = "2024-01-20 12:30:45"
 
@@ -74,3 +82,38 @@ def test_rows_leave_the_views_as_time_passes_without_new_posts(spark, tmp_path):
     assert values(dashboard.read(), "view_name") == ["feed", "heatmap", "trend"]
     dashboard.refresh()
     assert values(dashboard.read()) == [("feed", "1", 0)]
+
+
+def test_the_timer_moves_the_views_of_an_idle_monitor_each_at_its_own_pace(spark, tmp_path):
+    post = {"title": "t", "timestamp": "2024-01-20T06:00:00"}
+    land(tmp_path / "in", numbered_posts([post]), "stored_posts")
+    stream = follow_landed(spark, str(tmp_path / "in"), "stored_posts", "parquet")
+    dashboard, shown = Dashboard(spark, tmp_path / "dashboard", on_timer=True), []
+
+    def clock(streams):
+        streams.processAllAvailable()
+        for time in ("12:00:00", "12:00:10", "12:00:20"):
+            yield at(time)
+            shown.append(dashboard.views["distribution"].read().count())
+
+    streams = JobGroup({"feed": lambda: dashboard.start(stream, tmp_path / "checkpoint", "1 second")})
+    run_monitor(streams, dashboard, clock=clock)
+    assert shown == [1, 1, 0] and not streams.isActive
+
+
+def test_each_tick_shows_exactly_the_messages_that_had_arrived(spark, sample_dir):
+    ticks = REHEARSAL_TICKS[0], REHEARSAL_TICKS[1], REHEARSAL_TICKS[5]
+    place = itemgetter(*MESSAGE_KEY_FIELDS)
+    arrivals = {place(row): row["arrived_at"] for row in table_records(sample_dir, "topic_messages")}
+    messages = sorted(plain.labelled_messages(sample_dir), key=place)
+    views = monitor_on_timer(spark, sample_dir, ticks)
+    for tick in ticks:
+        seen = [post for post in messages if utc(arrivals[place(post)]) <= tick]
+        expected = refresh_views(stored_posts(spark, seen), tick)
+        shown = plain.grouped(values(views.where(views.as_of == instant(tick))), itemgetter(1))
+        shown = {name: dict(row[2:] for row in shown.get(name, ())) for name in expected}
+        cards = values(expected["feed"], "rank", "record_id")
+        assert shown["feed"] == {str(rank): seen[number]["msg_offset"] for rank, number in cards}
+        assert shown["distribution"] == dict(values(expected["distribution"], "crisis_type", "count"))
+        assert shown["trend"] == {f"{date:%F %R}": count for date, count in values(expected["trend"])}
+        assert sum(shown["heatmap"].values()) == sum(sum(row[1:]) for row in values(expected["heatmap"]))

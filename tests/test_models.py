@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, values
 from tocsin.models import lexical, specs
 from tocsin.models.batched import BatchedModel, classify_with_fallback
-from tocsin.models.inference import ExpressionModel, classify_posts
+from tocsin.models.inference import ExpressionModel, classify_posts, detect_language
 from tocsin.models.service import service_classifier
 
 
@@ -78,12 +78,23 @@ def test_a_model_is_loaded_per_worker_and_not_per_task(spark):
     assert len(loads) < tasks / 2
 
 
-def test_a_word_list_that_is_too_large_to_send_to_every_task_is_refused(spark):
-    terms = spark.range(lexical.MAX_LIST_ENTRIES + 1).selectExpr(
-        "string(id) term", "'war' crisis_type"
-    )
-    with pytest.raises(ValueError, match="at most"):
-        lexical.KeywordClassifier.from_table(terms)
+def test_word_lists_of_any_length_give_the_same_answers(spark):
+    filler = spark.range(lexical.MAX_LIST_IN_PLAN).selectExpr("'w' || id AS term", "'war' crisis_type")
+    terms = filler.union(frame(spark, [("the", "crime")], "term string, crisis_type string"))
+    posts = titled(spark, "The W19999 w1", "w0 the", "calm", None)
+    labelled = classify_posts(posts, lexical.KeywordClassifier.from_table(terms))
+    detector = lexical.StopWordDetector.from_table(terms.toDF("word", "lang"))
+    assert values(detect_language(labelled, detector), "title", "crisis_type", "lang") == [
+        (None, "none", None),
+        ("The W19999 w1", "crime", "war"),
+        ("calm", "none", None),
+        ("w0 the", "war", None),
+    ]
+
+
+def test_a_model_of_ones_own_is_loaded_by_its_name(spark):
+    spec = "python:tocsin.models.lexical:DEFAULT_ENCODER"
+    assert specs.load_model(spark, specs.ENCODERS, spec) is lexical.DEFAULT_ENCODER
 
 
 def test_an_unknown_kind_of_model_is_named(spark):

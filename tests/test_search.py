@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import plain
 from tests.support import (
@@ -17,9 +18,10 @@ from tests.support import (
     stored_posts,
     table_records,
     values,
+    write_tables,
 )
 from tocsin.analytics import search
-from tocsin.models.lexical import DEFAULT_ENCODER
+from tocsin.models.lexical import DEFAULT_ENCODER, HashingEncoder
 from tocsin.operators import similarity
 from tocsin.plans.search import jobs
 from tocsin.plans.statements import statement
@@ -109,12 +111,64 @@ def test_a_stored_index_gives_the_same_hits_however_it_was_built_or_is_searched(
     ) == broadcast
 
 
+def test_a_point_added_or_changed_after_the_build_is_found(spark, tmp_path):
+    def best(*points):
+        data_dir = write_tables(tmp_path, post_vectors=points, search_requests=[(1, "", padded(1))])
+        hits = jobs.approximate_search(spark, data_dir, f"{tmp_path}/index")
+        return values(hits, "rank", "point_id", "score")
+
+    assert best() == []
+    assert best(("a", padded(3, 4))) == [(1, "a", 0.6)]
+    assert best(("a", padded(4, 3)), ("b", padded(1))) == [(1, "b", 1.0), (2, "a", 0.8)]
+    assert best(("a", padded(4, 3)), ("b", padded(0))) == [(1, "a", 0.8)]
+
+
+def test_streamed_writes_are_found_in_their_final_version(spark, data_dir):
+    points, units = directed(sql_records(data_dir, statement("upsert_points")))
+    requests, queries = directed(table_records(data_dir, "search_requests"), "query_vector")
+    column = {point["point_id"]: number for number, point in enumerate(points)}
+    searches = {
+        "request": {str(row["query_id"]): query for row, query in zip(requests, queries)},
+        "written": {p["point_id"]: unit for p, unit in zip(points, units) if p["upsert_id"] is not None},
+    }
+    rows = records(jobs.stream_index_updates(spark, data_dir))
+    found = plain.grouped(rows, lambda row: (row["kind"], row["search_id"]))
+    for kind, count, share in (("request", 5, 0.9), ("written", 1, 0.98)):
+        good = []
+        for name, query in searches[kind].items():
+            hits, scores = found.pop((kind, name)), (units @ query).round(6)
+            assert len(hits) == len({hit["point_id"] for hit in hits}) == count
+            for hit in hits:
+                assert hit["score"] == pytest.approx(scores[column[hit["point_id"]]], abs=1e-9)
+                assert hit["title"] == points[column[hit["point_id"]]]["title"]
+                good.append(hit["score"] >= np.sort(scores)[-count] - 0.01)
+        assert np.mean(good) >= share
+    assert not found
+
+
+def test_switching_the_encoder_shows_the_hits_of_both_searches(spark, data_dir):
+    requests = search.typed_requests(read_table(spark, data_dir, "search_requests"))
+    points = read_table(spark, data_dir, "post_vectors")
+    encoder = HashingEncoder(normalize=False)
+    anew = encoder.annotate(points, F.coalesce("title", F.lit("")), "vector")
+    compared = jobs.switch_encoder(spark, data_dir)
+    for side, hits in {
+        "old": similarity.vector_top_k(points, requests),
+        "new": search.semantic_search(anew, requests, encoder),
+    }.items():
+        own = compared.select("query_id", "point_id", "title", f"{side}_rank", f"{side}_score")
+        expected = values(hits, "query_id", "point_id", "title", "rank", "score")
+        assert values(own.dropna(subset=f"{side}_rank")) == expected != []
+
+
 def test_the_title_index_encodes_each_post_once(spark, tmp_path):
     posts = stored_posts(spark, [{"title": "🔥"}, {"title": "big flood"}, {"title": "Flood, big"}])
     TitleIndex(spark, tmp_path, DEFAULT_ENCODER).add(posts.where("record_id < 2"))
     index = TitleIndex(spark, tmp_path, DEFAULT_ENCODER)
     index.add(posts)
     assert values(index.read(), "record_id") == [0, 1, 2]
+    with pytest.raises(ValueError, match="encoder is"):
+        TitleIndex(spark, tmp_path, HashingEncoder())
 
     requests = frame(spark, [(1, "🔥"), (2, "Flood, big")], "search_requests")
     hits = search.semantic_search(index.read(), requests, DEFAULT_ENCODER, 1, "record_id")

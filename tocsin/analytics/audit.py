@@ -115,7 +115,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
         .where(higher - lower > 1)
         .select(
             "topic",
-            F.col("partition_no").cast("int"),
+            "partition_no",
             (lower + 1).alias("first_missing"),
             (higher - 1).alias("last_missing"),
             (higher - lower - 1).alias("missing"),

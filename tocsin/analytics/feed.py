@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tocsin.functions.labels import card_style
 from tocsin.operators.filters import exclude_none, only_crises, only_titled, with_event_time
 from tocsin.operators.ranking import top_distinct_titles, top_per_key
+from tocsin.schemas import MESSAGE_KEY_FIELDS
 from tocsin.taxonomy import NO_CRISIS
 
 CANDIDATES = 50
@@ -17,26 +18,27 @@ CARDS = 10
 NO_LINK = "#"
 
 
-def newest_first() -> list[Column]:
-    """The order of a feed. Posts without a time come last."""
-    return [F.desc_nulls_last("event_time"), F.asc("record_id")]
+def newest_first(posts: DataFrame) -> list[Column | str]:
+    """The order of a feed. Posts without a time come last, and ties go by their place of origin."""
+    origin = [name for name in (*MESSAGE_KEY_FIELDS, "record_id") if name in posts.columns]
+    return [F.desc_nulls_last("event_time"), *origin]
 
 
 def latest_posts(posts: DataFrame, count: int = CANDIDATES) -> DataFrame:
     """The newest posts not labelled ``none``, with their ``rank``; copies and blanks included."""
-    return top_per_key(with_event_time(exclude_none(posts)), [], newest_first(), count)
+    return top_per_key(with_event_time(exclude_none(posts)), [], newest_first(posts), count)
 
 
 def live_feed(posts: DataFrame, candidates: int = CANDIDATES, count: int = CARDS) -> DataFrame:
     """Up to ``count`` ranked posts with different titles, among the ``candidates`` newest."""
     shown = with_event_time(exclude_none(posts))
-    return top_distinct_titles(shown, [], newest_first(), candidates, count)
+    return top_distinct_titles(shown, [], newest_first(posts), candidates, count)
 
 
 def feed_by_type(posts: DataFrame, candidates: int = CANDIDATES, count: int = CARDS) -> DataFrame:
     """A live feed for each crisis type, so that one big story cannot crowd out the others."""
     crises = with_event_time(only_crises(posts))
-    return top_distinct_titles(crises, ["crisis_type"], newest_first(), candidates, count)
+    return top_distinct_titles(crises, ["crisis_type"], newest_first(posts), candidates, count)
 
 
 def with_crisis_style(posts: DataFrame) -> DataFrame:

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tocsin.analytics.feed import NO_LINK
 from tocsin.functions.posts import POINT_IDENTITY, point_id
-from tocsin.functions.text import empty_if_null, is_blank
+from tocsin.functions.text import empty_if_null, is_blank, strip
 from tocsin.functions.times import DAY, Moment, lookback_bounds
-from tocsin.functions.vectors import pack_vector
+from tocsin.functions.vectors import has_direction
 from tocsin.models.inference import TextModel, embed_titles
 from tocsin.operators.filters import filter_time_range, only_crises
 from tocsin.operators.joins import salted_lookup
-from tocsin.operators.ranking import top_distinct_titles, top_per_key
+from tocsin.operators.ranking import first_per_key, top_distinct_titles
 from tocsin.operators.similarity import best_first, vector_top_k
 from tocsin.schemas import VECTOR_DIM
 from tocsin.taxonomy import NO_CRISIS
@@ -41,16 +41,6 @@ def semantic_search(
     return vector_top_k(points, encode_requests(requests, encoder), k, point_key, dim)
 
 
-def search_posts(
-    posts: DataFrame, requests: DataFrame, encoder: TextModel, k: int = 5, dim: int = VECTOR_DIM
-) -> DataFrame:
-    """The ``k`` posts nearest to each typed text, for a single search that stores no vectors."""
-    # Ties go to the smaller id, so only the first k copies of a title can be hits.
-    encoded = embed_titles(top_per_key(posts, ["title"], ["record_id"], k).drop("rank"), encoder)
-    points = encoded.withColumn("vector", pack_vector("vector", dim))
-    return semantic_search(points, requests, encoder, k, "record_id", dim)
-
-
 def search_distinct(
     points: DataFrame, requests: DataFrame, candidates: int = 20, k: int = 5, dim: int = VECTOR_DIM
 ) -> DataFrame:
@@ -116,5 +106,33 @@ def missing_points(posts: DataFrame, points: DataFrame, encoder: TextModel) -> D
     return embed_titles(missing, encoder)
 
 
+def known_vectors(points: DataFrame, dim: int = VECTOR_DIM) -> DataFrame:
+    """``(text, vector)`` for each stripped title that has a vector with a direction."""
+    usable = points.where(~is_blank("title") & has_direction("vector", dim))
+    named = usable.select(strip("title").alias("text"), "vector", "point_id")
+    return first_per_key(named, ["text"], ["point_id"]).drop("point_id")
+
+
+def reuse_vectors(points: DataFrame, known: DataFrame) -> DataFrame:
+    """Give each point the vector that ``known_vectors`` has for its title, if there is one."""
+    titled = points.withColumn("text", strip("title"))
+    both = salted_lookup(titled, known.toDF("text", "known"), ["text"], "point_id", "left")
+    return both.withColumn("vector", F.coalesce("known", "vector")).select(*points.columns)
+
+
+def compare_hits(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Every hit of either of two searches, with its rank and score in each; null if it has none."""
+    old, new = (
+        hits.selectExpr(
+            "query_id", "point_id", *(f"{name} AS {side}_{name}" for name in ("title", "rank", "score"))
+        )
+        for side, hits in (("old", old), ("new", new))
+    )
+    title = F.coalesce("old_title", "new_title").alias("title")
+    return old.join(new, ["query_id", "point_id"], "full").select(
+        "query_id", "point_id", title, "old_rank", "old_score", "new_rank", "new_score"
+    )
+
+
 def _with_identity(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: empty_if_null(name) for name in POINT_IDENTITY})

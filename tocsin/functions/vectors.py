@@ -54,6 +54,16 @@ def pack_vector(vector: Column | str, dim: int) -> Column:
     return pack(vector)
 
 
+def unpack_vector(vector: Column | str, dim: int) -> Column:
+    """The ``array<float>`` that ``pack_vector`` was given."""
+
+    @batch_udf("array<float>")
+    def unpack(vectors: pa.Array) -> pa.Array:
+        return to_lists(to_matrix(vectors, dim)[1])
+
+    return unpack(vector)
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dim: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions and values of those listed or packed vectors that are ``dim`` finite values."""
     if isinstance(vectors, pa.ChunkedArray):

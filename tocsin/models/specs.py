@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import pkgutil
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import SparkSession
 
-from tocsin.models import pretrained
 from tocsin.models.inference import TextModel
 from tocsin.models.learned import LearnedClassifier
 from tocsin.models.lexical import DEFAULT_ENCODER, KeywordClassifier, StopWordDetector
@@ -15,21 +15,27 @@ from tocsin.models.title_encoder import LearnedEncoder
 
 Kinds = Mapping[str, Callable[[SparkSession, str], TextModel]]
 
+
+def _imported(spark: SparkSession, name: str) -> TextModel:
+    """A model of the user's own, such as a ``BatchedModel``, named as ``module:attribute``."""
+    return pkgutil.resolve_name(name)
+
+
 CLASSIFIERS: Kinds = {
     "keywords": lambda spark, table: KeywordClassifier.from_table(spark.read.parquet(table)),
     "learned": LearnedClassifier.load,
-    "onnx": lambda spark, folder: pretrained.zero_shot_classifier(folder),
+    "python": _imported,
     "service": lambda spark, url: service_classifier(url),
 }
 DETECTORS: Kinds = {
     "stop-words": lambda spark, table: StopWordDetector.from_table(spark.read.parquet(table)),
     "learned": LearnedClassifier.load,
-    "onnx": lambda spark, folder: pretrained.language_detector(folder),
+    "python": _imported,
 }
 ENCODERS: Kinds = {
     "hashing": lambda spark, unused: DEFAULT_ENCODER,
     "learned": LearnedEncoder,
-    "onnx": lambda spark, folder: pretrained.sentence_encoder(folder),
+    "python": _imported,
 }
 
 

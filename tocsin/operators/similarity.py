@@ -193,7 +193,7 @@ def _search_in_tiles(
         for batch in tile.select(point_columns).to_batches():
             yield from scorer.hits(batch, tile_queries)
 
-    # One row per list: a single one in an exact search, and an index has a fixed maximum.
+    # One row per list: a single one in an exact search, and some thousands in the largest index.
     grid = F.broadcast(
         blocks(points, POINTS_PER_TILE, "point_blocks").join(
             blocks(queries, QUERIES_PER_TILE, "query_blocks"), "tile_list"

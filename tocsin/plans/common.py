@@ -8,12 +8,11 @@ from tocsin.models.lexical import KeywordClassifier, StopWordDetector
 from tocsin.session import work_folder
 from tocsin.sources.replay import Replay
 from tocsin.sources.tables import read_table
+from tocsin.storage.collection import Collection, ensure_collection
 from tocsin.streaming.runner import StreamJob
 
-# Session settings that name the folder of a pretrained model.
-GENERATOR_SETTING = "spark.tocsin.model.generator"
-ENCODER_SETTING = "spark.tocsin.model.encoder"
-DETECTOR_SETTING = "spark.tocsin.model.detector"
+# The encoder behind the archived points and the requests' vectors. Its weights are not at hand.
+ARCHIVED_ENCODER = "archived sentence model"
 
 
 def keyword_classifier(spark: SparkSession, data_dir: str) -> KeywordClassifier:
@@ -26,6 +25,14 @@ def stop_word_detector(spark: SparkSession, data_dir: str) -> StopWordDetector:
     return StopWordDetector.from_table(read_table(spark, data_dir, "stop_words"))
 
 
+def loaded_collection(spark: SparkSession, data_dir: str, folder: str | None = None) -> Collection:
+    """The collection in ``folder``, a new one by default, with ``post_vectors`` if it was empty."""
+    collection = ensure_collection(spark, folder or work_folder(spark, "collections"))
+    if not collection.points.next_commit():
+        collection.restore(read_table(spark, data_dir, "post_vectors"), encoder=ARCHIVED_ENCODER)
+    return collection
+
+
 def run_to_end(job: StreamJob, replay: Replay, checkpoint: str | None = None) -> None:
     """Feed the rest of a table to ``job``, which resumes from its checkpoint for each slice."""
     checkpoint = checkpoint or work_folder(replay.stream.sparkSession, "checkpoint")

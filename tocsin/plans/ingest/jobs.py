@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.analytics import audit
 from tocsin.functions.text import is_blank
 from tocsin.functions.times import HOUR, floor_time
-from tocsin.models import inference, pretrained
+from tocsin.models import inference
 from tocsin.operators.filters import only_crises
-from tocsin.plans.common import DETECTOR_SETTING, keyword_classifier, stop_word_detector
-from tocsin.schemas import POST_FIELDS
-from tocsin.session import work_folder
+from tocsin.plans.common import keyword_classifier, stop_word_detector
+from tocsin.schemas import POST, POST_FIELDS
+from tocsin.session import run_together, work_folder
 from tocsin.sources import bluesky, reddit, rss
 from tocsin.sources.messages import decode_posts
 from tocsin.sources.replay import Replay
 from tocsin.sources.tables import read_table
-from tocsin.sources.topics import FolderTopics
+from tocsin.sources.topics import FolderTopics, RecordedTopics, Topics
 from tocsin.storage.post_store import PostStore
+from tocsin.storage.table import Table
 from tocsin.streaming.ingest import SOURCES, start_ingests, unify_sources
 from tocsin.streaming.processing import PostProcessor
 
@@ -43,6 +46,28 @@ def unified_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(_ingest(spark, data_dir, *SOURCES))
 
 
+def bounded_first_seen(
+    spark: SparkSession, data_dir: str, horizon: timedelta = 6 * HOUR
+) -> DataFrame:
+    """Ingest both feeds while forgetting items that stay away for longer than ``horizon``.
+
+    Returns each published post with the key and the time of the sighting that it came from.
+    """
+
+    def ingest(table: str) -> DataFrame:
+        folder = work_folder(spark, "bounded-ingest")
+        schema = f"topic string, item_key string, fetched_at timestamp, {POST}"
+        record = Table(spark, f"{folder}/published", schema)
+        topics = RecordedTopics(FolderTopics(spark, f"{folder}/topics"), record)
+        _ingest_into(spark, data_dir, topics, table, horizon=horizon)
+        return record.read()
+
+    pages, snapshots = run_together(
+        spark, lambda: ingest("bluesky_pages"), lambda: ingest("rss_snapshots")
+    )
+    return pages.union(snapshots)
+
+
 def normalize_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts of all three ingests as one batch query, to load an archive without the topics."""
     submissions, pages, snapshots = (read_table(spark, data_dir, name, True) for name in SOURCES)
@@ -70,19 +95,6 @@ def detect_language(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.withColumn("is_english", F.col("lang").eqNullSafe(inference.ENGLISH))
 
 
-def pretrained_language_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Bluesky items that the pretrained detector in ``DETECTOR_SETTING`` takes for English.
-
-    Where no model is set, stop words decide instead. The column ``model`` says which it was.
-    """
-    folder = spark.conf.get(DETECTOR_SETTING, None)
-    detector = (
-        pretrained.language_detector(folder) if folder else stop_word_detector(spark, data_dir)
-    )
-    english = inference.filter_language(_texts(spark, data_dir), detector)
-    return english.withColumn("model", F.lit(folder or "stand-in: stop words"))
-
-
 def bluesky_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and day, the items that each ingest rule drops and those that are published."""
     pages = read_table(spark, data_dir, "bluesky_pages", spread=True)
@@ -105,19 +117,29 @@ def rss_story_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, data_dir: str, *tables: str) -> FolderTopics:
+    topics = FolderTopics(spark, work_folder(spark, "topics"))
+    _ingest_into(spark, data_dir, topics, *tables)
+    return topics
+
+
+def _ingest_into(
+    spark: SparkSession,
+    data_dir: str,
+    topics: Topics,
+    *tables: str,
+    horizon: timedelta | None = None,
+) -> None:
     def replay(table: str) -> Replay:
         if table == "reddit_submissions":
             return Replay(spark, data_dir, table, file_format="json", spread=False)
         return Replay(spark, data_dir, table, ordered=True)
 
     folder = work_folder(spark, "ingest")
-    topics = FolderTopics(spark, f"{folder}/topics")
-    checkpoint, rejections = f"{folder}/checkpoint", f"{folder}/rejected"
+    folders = f"{folder}/checkpoint", f"{folder}/rejected"
     detector = stop_word_detector(spark, data_dir) if "bluesky_pages" in tables else None
     replays = {table: replay(table) for table in tables}
     while streams := {name: source.stream for name, source in replays.items() if source.advance()}:
-        start_ingests(streams, topics, checkpoint, rejections, detector).awaitTermination()
-    return topics
+        start_ingests(streams, topics, *folders, detector, horizon=horizon).awaitTermination()
 
 
 def _published(topics: FolderTopics) -> DataFrame:

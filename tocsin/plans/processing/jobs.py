@@ -2,30 +2,41 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.analytics.audit import delivery_report
-from tocsin.models import pretrained
+from tocsin.functions.times import HOUR, instant, utc
 from tocsin.models.inference import ExpressionModel
 from tocsin.operators.filters import with_event_time
-from tocsin.plans.common import GENERATOR_SETTING, keyword_classifier, run_to_end
+from tocsin.plans.common import keyword_classifier, run_to_end
 from tocsin.schemas import INPUT_TABLES, MESSAGE_KEY_FIELDS, PAYLOAD_FIELDS, POST_FIELDS
 from tocsin.session import work_folder
 from tocsin.sources.messages import decode_posts, only_post_topics
-from tocsin.sources.replay import Replay
+from tocsin.sources.replay import Replay, TimedReplay
 from tocsin.sources.tables import read_table
+from tocsin.sources.topic_log import BATCH_CAP, SEGMENTS_PER_BATCH, LogTopics
 from tocsin.sources.topics import FolderTopics
 from tocsin.storage.collection import ensure_collection
 from tocsin.storage.post_store import PostStore
 from tocsin.storage.table import Table
 from tocsin.streaming.counts import MinuteCounts
-from tocsin.streaming.followers import FirstSeenPosts, TopicTail
+from tocsin.streaming.dashboard import Dashboard
+from tocsin.streaming.followers import FirstSeenPosts, MessageArchive, TopicTail
+from tocsin.streaming.monitor import run_monitor
 from tocsin.streaming.processing import BatchMetrics, PostProcessor
+from tocsin.streaming.runner import JobGroup
 
+REHEARSAL_TICKS = tuple(utc("2024-01-20 06:30:45") + step * 6 * HOUR for step in range(7))
+
+_BACKLOG_BATCHES = 20
+_MAX_SEGMENT_MESSAGES = 1_000_000
 _DRILL = "The encoder is switched off for a recovery drill"
 
 
@@ -81,19 +92,64 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_report(processor.store.scan(), processor.collection.read())
 
 
-def zero_shot_classify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label the incoming titles by prompting the language model in ``GENERATOR_SETTING``.
+def monitor_on_timer(
+    spark: SparkSession, data_dir: str, ticks: tuple[datetime, ...] = REHEARSAL_TICKS
+) -> DataFrame:
+    """Rehearse the monitor on a simulated clock, and return what its views held after each tick.
+
+    A card of the feed is given by the offset of its message.
+    """
+    folder = work_folder(spark, "monitor")
+    messages = TimedReplay(spark, data_dir, "topic_messages", ticks)
+    store = PostStore(spark, f"{folder}/store")
+    processor = PostProcessor(keyword_classifier(spark, data_dir), store)
+    dashboard = Dashboard(spark, f"{folder}/dashboard", on_timer=True)
+    history = Table(
+        spark, f"{folder}/history", "as_of timestamp, view_name string, item string, value bigint"
+    )
+
+    def simulated_clock(streams: JobGroup) -> Iterator[datetime]:
+        for tick in messages.land_until_each_tick():
+            streams.processAllAvailable()
+            yield tick
+            history.write(dashboard.read().withColumn("as_of", instant(tick)).coalesce(1))
+
+    interval = "100 milliseconds"
+    stages = {
+        "process": lambda: processor.start(messages.stream, f"{folder}/process", interval),
+        "dashboard": lambda: dashboard.start(store.follow(), f"{folder}/follow", interval),
+    }
+    run_monitor(JobGroup(stages), dashboard, clock=simulated_clock)
+
+    views, is_card = history.read(), F.col("view_name") == "feed"
+    cards = F.broadcast(views.where(is_card).withColumnRenamed("value", "record_id"))
+    cards = store.scan().join(cards, "record_id").select("as_of", "view_name", "item", "msg_offset")
+    return views.where(~is_card).union(cards)
+
+
+def replay_topic_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the posts' messages to new topics with offsets, and work off that backlog in batches.
 
-    Where no model is set, keywords decide instead. The column ``model`` says which it was.
+    A batch holds up to 1,000 messages, or a twentieth of the backlog if that is more.
     """
-    folder = spark.conf.get(GENERATOR_SETTING, None)
-    classifier = (
-        pretrained.zero_shot_classifier(folder) if folder else keyword_classifier(spark, data_dir)
+    folder = work_folder(spark, "topic-log")
+    messages = only_post_topics(read_table(spark, data_dir, "topic_messages"))
+    batch_cap = max(BATCH_CAP, math.ceil(messages.count() / _BACKLOG_BATCHES))
+    segment_messages = min(batch_cap // SEGMENTS_PER_BATCH, _MAX_SEGMENT_MESSAGES)
+    topics = LogTopics(spark, f"{folder}/topics", segment_messages)
+    topics.append(messages)
+
+    archive = MessageArchive(spark, f"{folder}/consumed")
+    archive.start(topics.subscribe(batch_cap=batch_cap), f"{folder}/checkpoint").awaitTermination()
+    return decode_posts(archive.read()).select(
+        "topic",
+        "partition_no",
+        F.col("msg_offset").alias("log_offset"),
+        "batch_no",
+        F.octet_length("value").cast("bigint").alias("value_bytes"),
+        "id",
+        "title",
     )
-    store = PostStore(spark, work_folder(spark, "store"))
-    run_to_end(PostProcessor(classifier, store), Replay(spark, data_dir, "topic_messages"))
-    model = F.lit(folder or "stand-in: keywords").alias("model")
-    return store.scan().select(*MESSAGE_KEY_FIELDS, "title", "crisis_type", model)
 
 
 def topic_tail(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,21 +7,23 @@ from pyspark.sql import functions as F
 
 from tocsin.analytics import search
 from tocsin.functions.times import Moment
-from tocsin.models import inference, pretrained
+from tocsin.models import inference
+from tocsin.models.inference import Encoder
 from tocsin.models.lexical import HashingEncoder
-from tocsin.models.title_encoder import LearnedEncoder
 from tocsin.operators import similarity
-from tocsin.operators.filters import only_titled
 from tocsin.plans import AS_OF
-from tocsin.plans.common import ENCODER_SETTING, run_to_end
-from tocsin.session import materialize, work_folder
+from tocsin.plans.common import ARCHIVED_ENCODER, loaded_collection, run_to_end
+from tocsin.session import work_folder
 from tocsin.sources.replay import Replay
 from tocsin.sources.tables import read_table
 from tocsin.storage.search_index import ClusteredIndex, TitleIndex
-from tocsin.streaming.followers import MATCH_THRESHOLD, SearchAlerts
+from tocsin.streaming.followers import MATCH_THRESHOLD, IndexUpdater, SearchAlerts
 
 _SHOWN = ("title", "crisis_type", "url")
 
+# Whole counts lose nothing as floats, so equal cosines stay equal.
+_WORD_COUNTS = HashingEncoder(normalize=False)
+
 
 def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact five nearest points for each request's vector."""
@@ -55,13 +57,49 @@ def recent_crisis_search(spark: SparkSession, data_dir: str, as_of: Moment = AS_
 def approximate_search(
     spark: SparkSession, data_dir: str, index_dir: str | None = None
 ) -> DataFrame:
-    """Five near points per request from the index in ``index_dir``, built first if need be."""
+    """Five near points per request from the index in ``index_dir``, built or caught up first."""
     index = ClusteredIndex(spark, index_dir or work_folder(spark, "clustered-index"))
-    if not index.is_built():
+    if index.is_built():
+        index.catch_up(_points(spark, data_dir))
+    else:
         index.build(_points(spark, data_dir))
     return index.search(_requests(spark, data_dir)).select("query_id", "rank", "point_id", "score")
 
 
+def stream_index_updates(
+    spark: SparkSession, data_dir: str, index_dir: str | None = None
+) -> DataFrame:
+    """Stream the pending writes into the stored index, then search it.
+
+    Each request gets five hits. Each written point is also looked for, to show that it is found.
+    """
+    index = ClusteredIndex(spark, index_dir or work_folder(spark, "clustered-index"))
+    if not index.is_built():
+        index.build(_points(spark, data_dir))
+    writes = Replay(spark, data_dir, "point_upserts", min_batches=3, spread=False)
+    run_to_end(IndexUpdater(index), writes)
+
+    written = index.read().where(F.col("upsert_id").isNotNull())
+    own_vectors = written.selectExpr("point_id AS query_id", "vector AS query_vector")
+
+    def shown(kind: str, hits: DataFrame) -> DataFrame:
+        search = F.lit(kind).alias("kind"), F.col("query_id").cast("string").alias("search_id")
+        return hits.select(*search, "rank", "point_id", "score", "title", "crisis_type")
+
+    requested = shown("request", index.search(_requests(spark, data_dir)))
+    return requested.union(shown("written", index.search(own_vectors, k=1, probes=2)))
+
+
+def switch_encoder(spark: SparkSession, data_dir: str, encoder: Encoder = _WORD_COUNTS) -> DataFrame:
+    """Move the collection to ``encoder``, and set each typed request's hits beside the old ones."""
+    collection = loaded_collection(spark, data_dir)
+    requests = search.typed_requests(_requests(spark, data_dir))
+    old = similarity.vector_top_k(collection.read(ARCHIVED_ENCODER), requests)
+    collection.switch_encoder(encoder)
+    new = search.semantic_search(collection.read(encoder.name), requests, encoder)
+    return search.compare_hits(old, new)
+
+
 def stream_search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the writes to the collection and return each match with a typed request."""
     job = SearchAlerts(spark, work_folder(spark, "search-alerts"), _requests(spark, data_dir))
@@ -80,33 +118,13 @@ def text_search(spark: SparkSession, data_dir: str, index_dir: str | None = None
 
     The title vectors are kept in ``index_dir``, so a later search encodes only new posts.
     """
-    # Whole counts lose nothing as floats, so equal cosines stay equal.
-    encoder = HashingEncoder(normalize=False)
-    index = TitleIndex(spark, index_dir or work_folder(spark, "title-index"), encoder)
+    index = TitleIndex(spark, index_dir or work_folder(spark, "title-index"), _WORD_COUNTS)
     index.add(read_table(spark, data_dir, "stored_posts", spread=True))
     requests = _requests(spark, data_dir)
-    hits = search.semantic_search(index.read(), requests, encoder, point_key="record_id")
+    hits = search.semantic_search(index.read(), requests, _WORD_COUNTS, point_key="record_id")
     return hits.select("query_id", "rank", "record_id", "score", *_SHOWN)
 
 
-def sentence_embed_and_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like ``text_search``, but by meaning, with the sentence model in ``ENCODER_SETTING``.
-
-    Where no model is set, an encoder is learned from the titles instead. The column ``model``
-    says which it was.
-    """
-    posts = read_table(spark, data_dir, "stored_posts").select("record_id", *_SHOWN)
-    folder = spark.conf.get(ENCODER_SETTING, None)
-    if folder:
-        encoder = pretrained.sentence_encoder(folder)
-    else:
-        titles = materialize(only_titled(posts).select("title_key").distinct(), "titles")
-        encoder = LearnedEncoder.train(titles, work_folder(spark, "title-encoder"))
-    hits = search.search_posts(posts, _requests(spark, data_dir), encoder)
-    model = F.lit(folder or "stand-in: learned from titles").alias("model")
-    return hits.select("query_id", "rank", "record_id", "score", *_SHOWN, model)
-
-
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "post_vectors").select("point_id", "vector", *_SHOWN)
 

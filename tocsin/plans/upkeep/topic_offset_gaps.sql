@@ -1,5 +1,5 @@
 SELECT
-    topic, partition_no::INTEGER AS partition_no,
+    topic, partition_no,
     lag(msg_offset) OVER in_order + 1 AS first_missing,
     msg_offset - 1 AS last_missing,
     last_missing - first_missing + 1 AS missing,

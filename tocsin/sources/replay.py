@@ -11,10 +11,13 @@ Two session settings decide how a table is cut into batches:
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tocsin.functions.times import instant
 from tocsin.schemas import MESSAGE_KEY_FIELDS
 from tocsin.session import work_folder
 from tocsin.sources.tables import follow_landed, read_table, spread_over_cores, table_path
@@ -95,6 +98,27 @@ class Replay:
         return True
 
 
+class TimedReplay:
+    """An input table as the stream ``stream``, whose rows land when a simulated clock reaches them."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, table: str, ticks: Sequence[datetime]):
+        self._ticks = sorted(ticks)
+        self._inbox = Folder(spark, work_folder(spark, f"replay-{table}"))
+        self._copy = self._inbox.draft()
+        arrived = F.col(ARRIVAL_ORDER[table][0])
+        ticks_missed = sum(((arrived > instant(tick)).cast("int") for tick in ticks), F.lit(0))
+        rows = read_table(spark, data_dir, table).withColumn("tick", ticks_missed)
+        rows.write.parquet(self._copy.path, partitionBy="tick")
+        self.stream = follow_landed(spark, f"{self._inbox.path}/tick-*", table, "parquet")
+
+    def land_until_each_tick(self) -> Iterator[datetime]:
+        """Each tick in turn, once the rows that arrived at or before it have landed."""
+        for number, tick in enumerate(self._ticks):
+            if (rows := self._copy / f"tick={number}").exists():
+                rows.publish_as(self._inbox / f"tick-{number}")
+            yield tick
+
+
 def _part_number(file_name: str) -> int:
     return int(file_name.split("-")[1])
 

@@ -10,13 +10,15 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tocsin.functions.posts import TOPICS
+from tocsin.functions.posts import TOPICS, topic_of
 from tocsin.schemas import INPUT_TABLES
 from tocsin.sources.messages import encode_posts
+from tocsin.sources.topic_log import LogTopics
 from tocsin.storage.files import Folder
-from tocsin.storage.table import no_rows
+from tocsin.storage.table import Table, no_rows
 
 KAFKA_SCHEME = "kafka://"
+LOG_PREFIX = "log:"
 
 
 class Topics(Protocol):
@@ -32,7 +34,8 @@ class Topics(Protocol):
 class FolderTopics:
     """One folder per topic, holding one JSON line per message. Delivery is exactly once.
 
-    Lines have no partition or offset, and a batch cap counts files per topic.
+    This is the cheapest way to publish. Lines have no partition or offset, and a batch cap counts
+    files per topic; ``LogTopics`` has offsets and counts messages.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -102,8 +105,26 @@ class KafkaTopics:
         )
 
 
+class RecordedTopics:
+    """Other topics, with a table of what was sent to them and of the columns that came with it."""
+
+    def __init__(self, topics: Topics, record: Table):
+        self.topics = topics
+        self.record = record
+
+    def publish(self, posts: DataFrame, token: str | None = None) -> None:
+        token = token or uuid.uuid4().hex
+        self.record.write(posts.withColumn("topic", topic_of()), token)
+        self.topics.publish(self.record.written_with(token), token)
+
+    def subscribe(self, topics: Sequence[str] = TOPICS, batch_cap: int | None = None) -> DataFrame:
+        return self.topics.subscribe(topics, batch_cap)
+
+
 def open_topics(spark: SparkSession, location: str) -> Topics:
-    """The topics at ``kafka://host:port[,host:port]``, or else in the folder ``location``."""
+    """The topics at ``kafka://host:port[,host:port]``, in ``log:FOLDER`` or in a plain folder."""
+    if location.startswith(LOG_PREFIX):
+        return LogTopics(spark, location.removeprefix(LOG_PREFIX))
     if location.startswith(KAFKA_SCHEME):
         return KafkaTopics(spark, location.removeprefix(KAFKA_SCHEME))
     return FolderTopics(spark, location)

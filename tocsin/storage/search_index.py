@@ -6,38 +6,48 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.functions.batches import batch_udf
-from tocsin.functions.hashing import lottery
-from tocsin.functions.vectors import has_direction, largest, pack_vector, to_packed, to_units
-from tocsin.models.inference import TextModel, embed_titles
+from tocsin.functions.vectors import (
+    has_direction,
+    largest,
+    pack_vector,
+    to_packed,
+    to_units,
+    unpack_vector,
+    vector_fault,
+)
+from tocsin.models.inference import Encoder, embed_titles
 from tocsin.operators import kmeans
 from tocsin.operators.directions import with_directions
 from tocsin.operators.similarity import vector_top_k
 from tocsin.schemas import VECTOR_DIM
-from tocsin.session import materialize, run_together
+from tocsin.session import materialize_counted, run_together
+from tocsin.storage.collection import WRITE_ORDER, judge_writes, rejected_writes
 from tocsin.storage.files import Folder
 from tocsin.storage.table import Table
 
-# The centres of all lists are broadcast, so their number has a fixed maximum.
-MAX_LISTS = 16_384
-
-_TRAINING_POINTS_PER_LIST = 64
+_ENCODER = "_encoder.json"
+_SHOWN = "title string, crisis_type string, url string"
+_ENTRY = f"list_no int, point_id string, vector binary, {_SHOWN}, sent_at timestamp, upsert_id bigint"
 
 
 class TitleIndex:
-    """The encoded title of every stored post, with what a search result shows."""
+    """The encoded title of every stored post, with what a search result shows.
+
+    An index belongs to the encoder that it was first opened with, and refuses any other.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, encoder: TextModel, dim: int = VECTOR_DIM):
+    def __init__(self, spark: SparkSession, path: str, encoder: Encoder, dim: int = VECTOR_DIM):
         self.encoder = encoder
         self.dim = dim
-        self.table = Table(
-            spark,
-            path,
-            "record_id bigint, title string, crisis_type string, url string, vector binary",
-        )
+        self.table = Table(spark, path, f"record_id bigint, {_SHOWN}, vector binary")
+        if not (self.table.folder / _ENCODER).exists():
+            self.table.folder.write_json(_ENCODER, encoder.name)
+        if (recorded := self.table.folder.read_json(_ENCODER)) != encoder.name:
+            raise ValueError(f"The index's encoder is {recorded!r}, not {encoder.name!r}")
 
     def add(self, posts: DataFrame) -> None:
         """Encode and store those of ``posts`` that have a title and are not indexed yet."""
@@ -53,71 +63,123 @@ class TitleIndex:
 class ClusteredIndex:
     """An inverted-file index: points lie in lists around centres, and a query reads a few lists.
 
-    With about ``2 * sqrt(points)`` lists of which ``2 * sqrt(lists)`` are probed, the share of the
-    collection that a query meets falls as it grows, down to 1.6%.
+    There are ``8 * cbrt(points)`` lists, of which ``2 * sqrt(lists)`` are probed. So the share of
+    the collection that a query meets falls as it grows, while the centres, which are broadcast,
+    take only 100 MB for 64 billion points.
     """
 
     def __init__(self, spark: SparkSession, path: str, dim: int = VECTOR_DIM):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.dim = dim
+        self.rejected = rejected_writes(spark, f"{path}/rejected")
         self._built = self.folder / "index"
+        self.entries = self._entries(self._built)
 
     def is_built(self) -> bool:
         return self._built.exists()
 
     def build(self, points: DataFrame) -> None:
-        """Store all ``(point_id, vector)`` rows by list, once. Centres are fitted on a sample."""
+        """Fit the centres on all points that have a direction, and store those by list, once."""
         if self.is_built():
             raise FileExistsError(f"There is an index in {self.folder.path} already")
-        points = with_directions(points.select("point_id", "vector"), self.dim)
+        points = points.select("point_id", "vector", "title", "crisis_type", "url")
+        points = with_directions(points, self.dim)
         total = points.count()
-        lists = min(MAX_LISTS, math.ceil(2 * math.sqrt(total)))
-        sample, wanted = points, lists * _TRAINING_POINTS_PER_LIST
-        if wanted < total:
-            drawn = points.where(lottery("point_id") < wanted / total)
-            sample = materialize(drawn.hint("rebalance"), "index-sample")
-        rough, _ = kmeans.regroup(sample, kmeans.draw_directions(sample, total, lists, self.dim))
+        seeds = kmeans.draw_directions(points, total, math.ceil(8 * math.cbrt(total)), self.dim)
+        rough, _ = kmeans.regroup(points, seeds)
         # A list keeps the points it had in the last pass, so none of the lists is empty.
-        clustering, _ = kmeans.regroup(sample, rough.centres)
+        clustering, _ = kmeans.regroup(points, rough.centres)
 
-        listed = (
-            kmeans.assign(points, clustering)
-            .select(F.col("cluster_no").alias("list_no"), "point_id", "vector")
-            .hint("rebalance", "list_no")
-            .sortWithinPartitions("list_no")
+        listed = kmeans.assign(points, clustering).withColumns(
+            {"list_no": F.col("cluster_no"), **{name: F.lit(None) for name in WRITE_ORDER}}
         )
-        packed = to_packed(clustering.centres)
+        packed = to_packed(clustering.centres if total else np.ones((1, self.dim)))
         numbered = {"list_no": np.arange(len(packed)), "centre": packed}
         centres = self.spark.createDataFrame(pa.table(numbered)).coalesce(1)
         draft = self.folder.draft()
         run_together(
             self.spark,
-            lambda: listed.write.parquet(f"{draft.path}/lists"),
+            lambda: self._entries(draft).write(_by_list(listed)),
             lambda: centres.write.parquet(f"{draft.path}/centres"),
         )
         draft.publish_as(self._built)
 
+    def apply_log(self, writes: DataFrame, token: str | None = None) -> None:
+        """Put logged writes into their nearest lists, by the rules of ``Collection.apply_log``.
+
+        The centres and the other entries stay as they are. A point that is written as all zeros
+        is in no list, and so can no longer be found.
+        """
+        latest, invalid = judge_writes(writes, self.dim)
+        run_together(
+            self.spark,
+            lambda: self.rejected.write(invalid, token),
+            lambda: self._write(latest, token),
+        )
+
+    def catch_up(self, points: DataFrame) -> None:
+        """Write, as of now, those valid ``points`` that the index lacks or has in another version."""
+        content = F.xxhash64("vector", "title", "crisis_type", "url").alias("content")
+        valid = points.where(vector_fault("vector", self.dim).isNull()).select("*", content)
+        changed = valid.join(self.read().select("point_id", content), ["point_id", "content"], "anti")
+        changed, count = materialize_counted(changed, "changed-points")
+        if count:
+            stamp = {"sent_at": F.current_timestamp(), "upsert_id": F.lit(None)}
+            self._write(changed.withColumns(stamp))
+
+    def read(self) -> DataFrame:
+        """The indexed points in their current version."""
+        return self.entries.read().withColumn("vector", unpack_vector("vector", self.dim))
+
     def search(self, queries: DataFrame, k: int = 5, probes: int | None = None) -> DataFrame:
         """The best ``k`` points in the ``probes`` lists nearest to each query, with true scores.
 
         A query of all zeros is near no list and gets no rows.
         """
-        stored = self.spark.read.parquet(f"{self._built.path}/centres").toArrow()
-        centres = to_units(stored.sort_by("list_no")["centre"], self.dim)
-        shared = self.spark.sparkContext.broadcast(centres)
-        probes = max(k, probes or math.ceil(2 * math.sqrt(len(centres))))
+        points, centres = self.entries.read().drop(*WRITE_ORDER), self._centres()
+        if self.entries.next_commit() > 1:
+            # Writes may have emptied a list, which must not use up a probe.
+            centres = centres.join(points.select("list_no").distinct(), "list_no")
+        usable = queries.where(has_direction("query_vector", self.dim))
+        routed = usable.withColumn("lists", self._nearest_lists("query_vector", centres, probes, k))
+        # At most one number per list. As a filter they let the scan skip all other lists.
+        probed = routed.select(F.explode("lists")).distinct().toArrow().column(0).to_pylist()
+        points = points.where(f"list_no IN ({', '.join(map(str, probed)) or 'NULL'})")
+        return vector_top_k(points, routed, k, dim=self.dim).drop("list_no")
+
+    def _write(self, points: DataFrame, token: str | None = None) -> None:
+        nearest = self._nearest_lists("vector", self._centres(), 1)[0]
+        listed = points.withColumn("list_no", F.when(has_direction("vector", self.dim), nearest))
+        packed = listed.withColumn("vector", pack_vector("vector", self.dim))
+        self.entries.write(_by_list(packed), token)
+
+    def _entries(self, folder: Folder) -> Table:
+        path = f"{folder.path}/lists"
+        return Table(self.spark, path, _ENTRY, key=["point_id"], version=WRITE_ORDER, wide_rows=True)
+
+    def _centres(self) -> DataFrame:
+        centres = self.spark.read.schema("list_no bigint, centre binary")
+        return centres.parquet(f"{self._built.path}/centres")
+
+    def _nearest_lists(
+        self, vector: str, centres: DataFrame, count: int | None, at_least: int = 1
+    ) -> Column:
+        stored = centres.toArrow().sort_by("list_no")
+        if not len(stored):
+            return F.array().cast("array<int>")
+        numbered = stored["list_no"].to_numpy(), to_units(stored["centre"], self.dim)
+        shared = self.spark.sparkContext.broadcast(numbered)
+        count = max(at_least, count or math.ceil(2 * math.sqrt(len(stored))))
 
         @batch_udf("array<int>")
         def nearest_lists(vectors: pa.Array) -> pa.Array:
-            cosines = to_units(vectors, shared.value.shape[1]) @ shared.value.T
-            return pa.array(largest(cosines, probes).tolist(), pa.list_(pa.int32()))
+            numbers, units = shared.value
+            cosines = to_units(vectors, units.shape[1]) @ units.T
+            return pa.array(numbers[largest(cosines, count)].tolist(), pa.list_(pa.int32()))
 
-        usable = has_direction("query_vector", self.dim) & (len(centres) > 0)
-        routed = queries.where(usable).withColumn("lists", nearest_lists("query_vector"))
-        # At most MAX_LISTS numbers. As a filter they let the scan skip all other lists.
-        probed = routed.select(F.explode("lists")).distinct().toArrow().column(0).to_pylist()
-        points = self.spark.read.parquet(f"{self._built.path}/lists").where(
-            f"list_no IN ({', '.join(map(str, probed)) or 'NULL'})"
-        )
-        return vector_top_k(points, routed, k, dim=self.dim).drop("list_no")
+        return nearest_lists(vector)
+
+
+def _by_list(entries: DataFrame) -> DataFrame:
+    return entries.hint("rebalance", "list_no").sortWithinPartitions("list_no")

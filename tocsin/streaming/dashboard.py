@@ -2,21 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tocsin import schemas
 from tocsin.analytics import charts, feed
-from tocsin.functions.times import SECOND, Moment, clock_text, floor_time, shift_time, utc
+from tocsin.functions.times import (
+    DAY,
+    SECOND,
+    Moment,
+    clock_text,
+    floor_time,
+    shift_time,
+    utc,
+    utc_date,
+)
 from tocsin.operators.filters import exclude_none, only_crises, only_timed, with_event_time
 from tocsin.session import run_together
 from tocsin.storage.table import Table
 from tocsin.streaming.runner import Batch, Follower
 
-_TALLIES = "crisis_type string, event_time timestamp, weight bigint"
-_NEWEST = f"record_id bigint, {schemas.POST}, crisis_type string, event_time timestamp"
+CHARTS = ("trend", "distribution", "heatmap")
+FEED = ("feed",)
+
+_TALLIES = "crisis_type string, event_time timestamp, weight bigint, event_date date"
+_NEWEST = f"""
+    record_id bigint, {schemas.MESSAGE_KEY}, {schemas.POST}, crisis_type string,
+    event_time timestamp"""
 _VIEWS = {
     "trend": "date timestamp, count bigint",
     "distribution": "rank int, crisis_type string, count bigint",
@@ -55,14 +71,18 @@ def tally(posts: DataFrame) -> DataFrame:
 class Dashboard(Follower):
     """Refreshes the views after each batch, for the fixed ``as_of`` or else for the present.
 
-    A refresh reads only tallies and the feed's candidates, so its cost does not depend on the
+    With ``on_timer`` a batch only takes in the posts, and ``run_monitor`` does the refreshing. That
+    reads only the last day's tallies and the feed's candidates, so its cost does not depend on the
     number of posts. No post is too late to count.
     """
 
-    def __init__(self, spark: SparkSession, path: str, as_of: Moment | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, as_of: Moment | None = None, on_timer: bool = False
+    ):
         self.spark = spark
         self.as_of = as_of
-        self.tallies = Table(spark, f"{path}/tallies", _TALLIES)
+        self.on_timer = on_timer
+        self.tallies = Table(spark, f"{path}/tallies", _TALLIES, partition_by=["event_date"])
         self.newest = Table(spark, f"{path}/newest", _NEWEST)
         self.views = {
             name: Table(spark, f"{path}/{name}", schema) for name, schema in _VIEWS.items()
@@ -70,24 +90,25 @@ class Dashboard(Follower):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         posts = with_event_time(exclude_none(stream))
-        return posts.select("record_id", *schemas.POST_FIELDS, "crisis_type", "event_time")
+        return posts.to(StructType.fromDDL(_NEWEST))
 
     def handle(self, batch: Batch) -> None:
         candidates = feed.latest_posts(batch.rows.unionByName(self.newest.read()))
+        tallies = tally(batch.rows).withColumn("event_date", utc_date("event_time"))
         run_together(
             self.spark,
-            lambda: self.tallies.write(tally(batch.rows), batch.token),
+            lambda: self.tallies.write(tallies, batch.token),
             lambda: self.newest.replace(candidates, batch.token),
         )
-        self.refresh(self.as_of)
+        if not self.on_timer:
+            self.refresh(self.as_of)
 
-    def refresh(self, as_of: Moment | None = None) -> None:
-        """Replace the views with those for the whole second of ``as_of``. Needs no new data."""
+    def refresh(self, as_of: Moment | None = None, names: Sequence[str] = CHARTS + FEED) -> None:
+        """Replace views with those for the whole second of ``as_of``. Needs no new data."""
         moment = utc(as_of).replace(microsecond=0)
-        views = refresh_views(self.tallies.read(), moment, self.newest.read())
-        run_together(
-            self.spark, *(partial(self.views[name].replace, rows) for name, rows in views.items())
-        )
+        last_day = F.col("event_date").between((moment - DAY).date(), moment.date())
+        views = refresh_views(self.tallies.read().where(last_day), moment, self.newest.read())
+        run_together(self.spark, *(partial(self.views[name].replace, views[name]) for name in names))
 
     def read(self) -> DataFrame:
         """The four views in one long table of ``(view_name, item, value)``."""

@@ -11,8 +11,9 @@ from tocsin.operators.filters import exclude_none
 from tocsin.operators.ranking import first_seen
 from tocsin.operators.similarity import similarity_join
 from tocsin.sources.messages import decode_posts, only_post_topics, tail_posts
+from tocsin.storage.search_index import ClusteredIndex
 from tocsin.storage.table import Table
-from tocsin.streaming.runner import Batch, Follower
+from tocsin.streaming.runner import Batch, Follower, StreamJob
 
 # From this similarity on, a point is taken to be about what a search asks for.
 MATCH_THRESHOLD = 0.6
@@ -93,3 +94,33 @@ class SearchAlerts(Follower):
 
     def read(self) -> DataFrame:
         return self.alerts.read()
+
+
+class MessageArchive(Follower):
+    """Keeps every message that it consumes, with the number of the batch that held it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.messages = Table(spark, path, f"{schemas.INPUT_TABLES['topic_messages']}, batch_no bigint")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream
+
+    def handle(self, batch: Batch) -> None:
+        numbered = batch.rows.withColumn("batch_no", F.lit(self.messages.next_commit()))
+        self.messages.write(numbered, batch.token)
+
+    def read(self) -> DataFrame:
+        return self.messages.read()
+
+
+class IndexUpdater(StreamJob):
+    """Keeps a built search index current from a stream of logged writes."""
+
+    def __init__(self, index: ClusteredIndex):
+        self.index = index
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream
+
+    def handle(self, batch: Batch) -> None:
+        self.index.apply_log(batch.rows, batch.token)

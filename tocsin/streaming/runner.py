@@ -91,6 +91,15 @@ class JobGroup:
                 if in_turn:
                     self.queries[name].awaitTermination()
 
+    @property
+    def isActive(self) -> bool:
+        return any(query.isActive for query in self.queries.values())
+
+    def processAllAvailable(self) -> None:
+        """Block until each stream in turn has caught up with its input."""
+        for query in self.queries.values():
+            query.processAllAvailable()
+
     def awaitTermination(self) -> None:
         """Block until every stream has ended, then raise the failures if there were any."""
         try:
