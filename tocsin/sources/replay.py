@@ -68,17 +68,19 @@ class Replay:
         asked_for = max(min_batches, int(spark.conf.get(MIN_BATCHES, "1")))
         slices = max(asked_for, math.ceil(size / batch_bytes))
 
-        self._waiting: list[list[str]] = [[]]
+        self._waiting: list[str | None] = [None]
         if asked_for > 1 or (ordered and slices > 1) or file_format != "parquet":
-            rows = select(read_table(spark, data_dir, table))
+            rows, number = select(read_table(spark, data_dir, table)), F.lit(0)
             if slices > 1:
                 files = max(slices, math.ceil(size / _BYTES_PER_FILE))
                 rows = rows.repartitionByRange(files, *ARRIVAL_ORDER[table])
+                number = F.expr(f"bigint(spark_partition_id()) * {slices} DIV {files}")
             self._inbox = Folder(spark, work_folder(spark, f"replay-{table}"))
             self._copy = self._inbox.draft()
-            rows.write.save(self._copy.path, file_format, timestampFormat=_JSON_TIME)
-            self._waiting = _cut(sorted(self._copy.names(), key=_part_number), slices)
-            stream = follow_landed(spark, self._inbox.path, table, file_format)
+            writer = rows.withColumn("slice", number).write.partitionBy("slice")
+            writer.save(self._copy.path, file_format, timestampFormat=_JSON_TIME)
+            self._waiting = sorted(self._copy.names(), key=lambda name: (len(name), name)) or [None]
+            stream = follow_landed(spark, f"{self._inbox.path}/slice-*", table, file_format)
         else:
             # A pattern may name a single file, which a plain path to a stream may not.
             pattern = table_path(data_dir, f"{{{table}}}")
@@ -93,8 +95,8 @@ class Replay:
         """Land the next slice. False once the whole table has landed."""
         if not self._waiting:
             return False
-        for name in self._waiting.pop(0):
-            (self._copy / name).publish_as(self._inbox / name)
+        if name := self._waiting.pop(0):
+            (self._copy / name).publish_as(self._inbox / name.replace("=", "-"))
         return True
 
 
@@ -117,13 +119,3 @@ class TimedReplay:
             if (rows := self._copy / f"tick={number}").exists():
                 rows.publish_as(self._inbox / f"tick-{number}")
             yield tick
-
-
-def _part_number(file_name: str) -> int:
-    return int(file_name.split("-")[1])
-
-
-def _cut(names: list[str], pieces: int) -> list[list[str]]:
-    pieces = max(1, min(pieces, len(names)))
-    ends = [len(names) * piece // pieces for piece in range(pieces + 1)]
-    return [names[start:end] for start, end in zip(ends, ends[1:])]

@@ -30,6 +30,10 @@ class Folder:
         child._location = self._new_path(child.path)
         return child
 
+    def uri(self) -> str:
+        """The path with its scheme and host, for readers that do not know Hadoop's defaults."""
+        return self._system.makeQualified(self._location).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
