@@ -23,6 +23,12 @@ MARKUP = {
     "<h1>Title</h1><div>other</div><div class=post-content><ul><li>a<li>b</ul></div>": "Title\na\nb",
     "</div></p>x < y <![bogus]><b": "x < y",
     "<div>" * 20_000 + "deep": "deep",
+    "<div><h1>T</h1><p>text</p><div>more</div></div><div><p>first!<p>second!</div>": "T\ntext\nmore",
+    "<div><div><h1>T</h1>by me</div><div>the article is much longer</div></div>aside": (
+        "T\nby me\nthe article is much longer"
+    ),
+    "<article>teaser</article><article><div><h1>T</h1>lead</div>x<article>c</article>": "T\nlead\nx",
+    "<div class=content-sidebar-wrap><p>x<div class=sidebar>y</div></div>": "x",
     "plain text": "plain text",
     "<nav>only a menu</nav>": "",
     "": "",

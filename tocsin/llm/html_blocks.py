@@ -56,13 +56,19 @@ class Region(IntEnum):
 
 
 class Block(NamedTuple):
-    """``furniture`` counts the marks of menus, adverts and the like among a block's ancestors."""
+    """``furniture`` counts the marks of menus, adverts and the like among a block's ancestors.
+
+    It shares ``shared_depth`` ancestors with the block before it, and the one that declares its
+    ``region`` lies at ``region_depth``.
+    """
 
     tag: str
     text: str
     region: Region
     furniture: int
     only_links: bool
+    shared_depth: int
+    region_depth: int
 
 
 class _Element(NamedTuple):
@@ -71,6 +77,7 @@ class _Element(NamedTuple):
     region: Region = Region.UNMARKED
     furniture: int = 0
     shown: bool = True
+    region_depth: int = 0
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -94,6 +101,7 @@ class _BlockReader(HTMLParser):
         self._open = Counter()
         self._parts: list[str] = []
         self._only_links = True
+        self._shared_depth = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -103,7 +111,7 @@ class _BlockReader(HTMLParser):
             while self._path[-1].block in _ENDED_BY.get(tag, ()):
                 self.handle_endtag(self._path[-1].block)
         if tag not in _VOID:
-            self._path.append(_child(self._path[-1], tag, dict(attrs)))
+            self._path.append(_child(self._path[-1], tag, dict(attrs), len(self._path)))
             self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -113,6 +121,7 @@ class _BlockReader(HTMLParser):
                 self.end_block()
             closed = self._path.pop().tag
             self._open[closed] -= 1
+            self._shared_depth = min(self._shared_depth, len(self._path) - 1)
 
     def handle_data(self, data: str) -> None:
         if self._path[-1].shown:
@@ -125,29 +134,35 @@ class _BlockReader(HTMLParser):
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            _, block, region, furniture, _ = self._path[-1]
+            _, block, region, furniture, _, region_depth = self._path[-1]
             only_links = self._only_links and any(map(str.isalnum, text))
-            self.blocks.append(Block(block, text, region, furniture, only_links))
+            depths = self._shared_depth, region_depth
+            self.blocks.append(Block(block, text, region, furniture, only_links, *depths))
+            self._shared_depth = len(self._path) - 1
         self._parts, self._only_links = [], True
 
 
-def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
-    _, block, region, furniture, shown = parent
+def _child(parent: _Element, tag: str, attributes: dict[str, str | None], depth: int) -> _Element:
+    _, block, region, furniture, shown, region_depth = parent
     words = _name_words(attributes) if attributes and tag not in ("html", "body") else set()
     marks = words & _FURNITURE_WORDS | {tag} & _FURNITURE
     shown = shown and tag not in _UNSHOWN and not (attributes and _is_hidden(attributes))
     if tag not in _BLOCKS:
-        return _Element(tag, block, region, furniture, shown and (block == "pre" or not marks))
+        shown = shown and (block == "pre" or not marks)
+        return _Element(tag, block, region, furniture, shown, region_depth)
 
+    declared = Region.NAMED if words & _CONTENT_WORDS else Region.UNMARKED
     if tag == "article" or attributes.get("itemprop") == "articleBody":
-        region = Region.ARTICLE
+        declared = Region.ARTICLE
     elif tag == "main" or attributes.get("role") == "main":
-        region = max(region, Region.MAIN)
-    elif words & _CONTENT_WORDS:
-        region = max(region, Region.NAMED)
-    if parent.region >= Region.MAIN:
+        declared = Region.MAIN
+    if region or declared:
         marks.discard("header")
-    return _Element(tag, tag, region, furniture + bool(marks), shown)
+    # By the HTML standard, an article inside another is a comment on it.
+    is_furniture = bool(marks) or (tag == "article" and region == Region.ARTICLE)
+    if declared > region:
+        region, region_depth = declared, depth
+    return _Element(tag, tag, region, furniture + is_furniture, shown, region_depth)
 
 
 def _name_words(attributes: dict[str, str | None]) -> set[str]:

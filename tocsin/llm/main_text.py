@@ -13,8 +13,9 @@ it means the same in every shard.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ SHARD_BYTES = 1 << 20
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]{1,255})"
 _HOST_BYTES = 1_100
 _PAGE_OVERHEAD = 200
+_ARTICLE_SHARE = 0.3
 
 
 @dataclass(frozen=True)
@@ -89,11 +91,12 @@ def _main_texts(pages: list[list[Block]], evidence: Evidence) -> list[str]:
 
     texts = {}
     for (article, (page, own)), is_template in zip(distinct.items(), repeated):
-        unique = [page[place].text for place in own if not is_template[place]]
+        unique = [place for place in own if not is_template[place]]
         declared = own and page[own[0]].region >= Region.MAIN
         # An article that is mostly on every other page too is one of many versions, not a template.
-        is_version = declared and 2 * sum(map(len, unique)) < sum(map(len, article))
-        texts[article] = "\n".join(article if is_version else unique)
+        is_version = declared and 2 * _length(page, unique) < _length(page, own)
+        places = _around_headline(page, own if is_version else unique)
+        texts[article] = "\n".join(page[place].text for place in places)
     return [texts[article] for article in articles]
 
 
@@ -101,6 +104,7 @@ def _eligible_by_markup(page: list[Block]) -> list[int]:
     """The places of the blocks that the markup does not rule out."""
     # Some sites wrap everything, a declared article included, in a form or a "sidebar" layout.
     possible = [block for block in page if block.region >= Region.MAIN or not block.furniture]
+    possible = possible or [block for block in page if block.region]
     furniture = min((block.furniture for block in possible), default=0)
     region = max((block.region for block in possible if block.furniture == furniture), default=0)
 
@@ -112,6 +116,31 @@ def _eligible_by_markup(page: list[Block]) -> list[int]:
     return [place for place, block in enumerate(page) if is_eligible(block)]
 
 
+def _around_headline(page: list[Block], places: list[int]) -> list[int]:
+    """The blocks in the smallest element that holds the only headline and a fair share of the text.
+
+    This leaves out comments and teasers that nothing marks as such. A declared article is not cut.
+    """
+    headlines = [place for place in places if page[place].tag == "h1"]
+    if len(headlines) != 1:
+        return places
+    (headline,), links = headlines, [block.shared_depth for block in page]
+    before, after = (list(accumulate(side, min)) for side in (links[headline:0:-1], links[headline + 1 :]))
+    deepest = page[headline].region_depth if page[headline].region == Region.ARTICLE else math.inf
+    depths = np.minimum([*reversed(before), math.inf, *after], deepest)
+
+    body = sorted((place for place in places if place != headline), key=lambda place: -depths[place])
+    sizes = np.cumsum([len(page[place].text) for place in body])
+    if not body:
+        return places
+    enough = body[np.searchsorted(sizes, _ARTICLE_SHARE * sizes[-1])]
+    return [place for place in places if depths[place] >= depths[enough]]
+
+
+def _length(page: list[Block], places: list[int]) -> int:
+    return sum(len(page[place].text) for place in places)
+
+
 def _template_blocks(pages: list[list[Block]], evidence: Evidence) -> list[np.ndarray]:
     """For each of a host's distinct pages, which of its blocks the host's repeats cover."""
     blocks = [block for page in pages for block in page]
