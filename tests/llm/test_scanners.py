@@ -118,7 +118,7 @@ def test_context_and_format_decide_what_is_redacted(spark, pii_model):
         "ISBN 978-3-16-148410-0, pages 1990-2004": None,
     }
     found = find_pii(documents(spark, redactions), pii_model).select("doc_id", "redacted")
-    assert bag(found) == bag(enumerate(redactions.values()))
+    assert bag(found) == bag(enumerate(after or before for before, after in redactions.items()))
 
 
 def test_models_without_samples_leave_the_rules(spark):

@@ -36,8 +36,8 @@ _BATCH_BYTES = 1 << 20
 def scan_texts(docs: DataFrame, scanner: Scanner, kinds: Sequence[str]) -> DataFrame:
     """``(doc_id, spans, redacted)`` for every row, in one scan without a shuffle.
 
-    Spans are ordered by start and then as ``kinds`` lists them. ``redacted`` is null where there
-    is nothing to hide, so that clean texts need not travel back.
+    Spans are ordered by start and then as ``kinds`` lists them. ``redacted`` is the text with
+    a mark in place of each.
     """
 
     def scan(batches: Batches) -> Batches:
@@ -48,7 +48,7 @@ def scan_texts(docs: DataFrame, scanner: Scanner, kinds: Sequence[str]) -> DataF
                 sorted(spans, key=lambda span: (span.start, kinds.index(span.kind), span.end))
                 for spans in scanner(texts)
             ]
-            redacted = [redact(text, spans) if spans else None for text, spans in zip(texts, found)]
+            redacted = list(map(redact, texts, found))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
