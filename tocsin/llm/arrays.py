@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -43,11 +43,14 @@ def as_binaries(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def row_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Slices that cover the rows about ``max_bytes`` at a time. No row is cut."""
+    return starmap(slice, pairwise(run_offsets(byte_view(texts)[1][:-1] // max_bytes)))
+
+
 def small_slices(batches: Batches, column: str, max_bytes: int = SLICE_BYTES) -> Batches:
-    """The same rows, about ``max_bytes`` of ``column`` at a time. No row is cut."""
-    for batch in batches:
-        for start, end in pairwise(run_offsets(byte_view(batch[column])[1][:-1] // max_bytes)):
-            yield batch[start:end]
+    """The same rows, in the ``row_slices`` of ``column``."""
+    return (batch[part] for batch in batches for part in row_slices(batch[column], max_bytes))
 
 
 def gathered(batches: Batches, min_bytes: int) -> Batches:

@@ -8,16 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from tocsin.llm.arrays import (
-    GOLDEN,
-    SLICE_BYTES,
-    byte_view,
-    mix,
-    offsets_of,
-    ranges,
-    run_heads,
-    run_offsets,
-)
+from tocsin.llm.arrays import GOLDEN, byte_view, mix, offsets_of, ranges, row_slices, run_heads
 
 
 def _folding(separators: str) -> bytes:
@@ -57,8 +48,7 @@ def shingle_sets(
 
     A text with fewer words has all of them as its one shingle, and one without words has none.
     """
-    parts = pairwise(run_offsets(byte_view(texts)[1][:-1] // SLICE_BYTES))
-    found = [_sets_and_sizes(texts[start:end], width, folding) for start, end in parts]
+    found = [_sets_and_sizes(texts[part], width, folding) for part in row_slices(texts)]
     shingles, sizes = zip(*found or [_sets_and_sizes(texts, width, folding)])
     return np.concatenate(shingles), offsets_of(np.concatenate(sizes))
 
