@@ -12,6 +12,7 @@ from tests.llm.corpora import bag, documents
 from tests.support import assert_same_rows, records, sql_records
 from tocsin.llm import golomb, jobs
 from tocsin.llm.exact_dedup import COPY_GROUPS_SQL, drop_exact_duplicates, find_exact_duplicates
+from tocsin.storage.files import Folder
 
 
 def check_groups(found, rows):
@@ -23,7 +24,7 @@ def check_groups(found, rows):
         keep_id = max((doc_id for doc_id in ids if doc_id is not None), default=None)
         first = ids.index(keep_id)
         expected += ((own, keep_id, len(ids), n == first, digest) for n, own in enumerate(ids))
-    assert bag(found.drop("key")) == bag(expected)
+    assert bag(found.drop("suspected", "key")) == bag(expected)
 
 
 @given(st.lists(st.integers(0, 2**62) | st.integers(0, 9)))
@@ -47,11 +48,24 @@ def test_odd_rows_are_grouped_like_any_others(spark, odd_rows):
     check_groups(find_exact_duplicates(documents(spark, odd_rows)), odd_rows)
 
 
-def test_colliding_fingerprints_and_a_huge_group(spark, no_broadcasts):
+def test_colliding_fingerprints_and_a_huge_group(spark):
     rows = [(n, f"text {n % 2_500}" if n % 3 else "The same") for n in range(3_000)]
     check_groups(find_exact_duplicates(documents(spark, rows), precision_bits=0), rows)
 
 
+def test_few_texts_but_the_copies_are_suspected(spark):
+    found = find_exact_duplicates(documents(spark, [f"text {n % 9_900}" for n in range(10_000)]))
+    assert 200 <= found.where("suspected").count() <= 240
+
+
+def test_without_its_answers_a_partition_suspects_every_row(spark, monkeypatch):
+    monkeypatch.setattr(Folder, "uri", lambda folder: "unknown://to/arrow")
+    rows = list(enumerate(["a", "b", "A"]))
+    found = find_exact_duplicates(documents(spark, rows))
+    check_groups(found, rows)
+    assert found.where("NOT suspected").isEmpty()
+
+
 def test_dropping_leaves_one_unchanged_row_per_text(spark, odd_rows):
     docs = documents(spark, odd_rows)
     left = drop_exact_duplicates(docs)

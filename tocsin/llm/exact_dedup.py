@@ -4,43 +4,48 @@ This is the duplicate detection of Sanders, Schlag and Müller ("Communication e
 for fundamental big data problems", 2013):
 
 1. Each partition hashes its texts to short fingerprints and sends them, sorted and Golomb-coded,
-   to their owners. It notes in a ledger which row stands at which slot of which message.
-2. An owner answers each message with a bitmap of the slots whose fingerprint it got twice.
-3. A row with a clear bit is unique for certain. Only the suspects are fetched and grouped by their
-   bytes, which also acquits those whose fingerprints merely collided.
-
-A partition sends a fingerprint at most twice, and suspects are grouped in their own task before
-the shuffle, so no task receives a large group of copies.
+   to their owners. That takes about twelve bits per document.
+2. An owner returns each message with a bitmap of the fingerprints that it got twice. The answers
+   are left in a mailbox per partition, in the shared folder.
+3. In a second scan each partition reads its own mailbox. A row whose bit is clear is unique for
+   certain and stays where it is. Only the suspects are shuffled and grouped by their bytes, which
+   also acquits those whose fingerprints merely collided.
+
+Nothing is broadcast. A partition sends a fingerprint at most twice, and suspects are grouped in
+their own task before the shuffle, so no task receives a large group of copies.
+
+A row for which its partition finds no answer is a suspect. So the result is right even if the two
+scans divide the rows differently, or if Arrow cannot open the shared folder from the executors.
 """
 
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Callable
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.functions.batches import Batches, map_batches, map_groups
 from tocsin.llm import golomb
 from tocsin.llm.arrays import byte_view, gathered, offsets_of, run_offsets
-from tocsin.llm.documents import KEY, join_by_key, keep_rows, row_key, whole_text
-from tocsin.operators.joins import broadcast_if_small, salted_lookup
-from tocsin.session import materialize, materialize_counted
+from tocsin.llm.documents import KEY, keep_rows, row_key, whole_text
+from tocsin.operators.joins import salted_lookup
+from tocsin.session import materialize, work_folder
+from tocsin.storage.files import Folder
 
 Normalizer = Callable[[pa.Array], pa.Array]
 
 FINGERPRINTS_PER_OWNER = 2_000_000
 _SENDER_BYTES = 16 << 20
-_REPLY_BYTES = 64
-
-_LEDGER = f"""{KEY}, digest binary, address bigint, message bigint, slot int,
-              owner bigint, fingerprints binary"""
+_MESSAGE = "sender int, owner bigint, fingerprints binary"
 
 # The result of ``find_exact_duplicates`` in DuckDB, for distinct ids.
 COPY_GROUPS_SQL = """
@@ -63,47 +68,37 @@ def lower_ascii(texts: pa.Array) -> pa.Array:
 def find_exact_duplicates(
     docs: DataFrame, normalize: Normalizer = lower_ascii, precision_bits: int = 10
 ) -> DataFrame:
-    """``(doc_id, keep_id, group_size, kept, text_sha256, key)`` for every row.
+    """``(doc_id, keep_id, group_size, kept, text_sha256, suspected, key)`` for every row.
 
     Texts are equal if their bytes are after ``normalize``; null and empty ones form one group. The
     row with the largest id is kept, a null id being the smallest. Of rows that tie, exactly one is
-    kept. About one unique text in ``2 ** precision_bits`` is suspected and compared for nothing.
+    kept. About one unique text in ``2 ** precision_bits`` is ``suspected`` for nothing.
     """
-    total = docs.count()
-    owners = max(docs.sparkSession.sparkContext.defaultParallelism, total // FINGERPRINTS_PER_OWNER)
-    span = (total // owners + 1) << precision_bits
-
-    def send(batches: Batches) -> Batches:
-        address = TaskContext.get().partitionId() << 36
-        narrow = (batch.drop_columns("text") for batch in _digested(batches, normalize))
-        for rows in gathered(narrow, _SENDER_BYTES):
-            yield _ledger_entries(rows, address, owners, span)
-            address += len(rows)
-
-    ledger = map_batches(docs.select(row_key(docs), whole_text()), send, _LEDGER)
-    ledger = _with_suspicion(materialize(ledger, "fingerprint-ledger"), total)
-    suspects, suspect_count = materialize_counted(ledger.where("suspect"), "suspects")
-
-    fetched = join_by_key(docs, suspects, suspect_count, "semi")
-    fetched = map_batches(
-        fetched.select(row_key(fetched), whole_text()),
-        lambda batches: _digested(batches, normalize),
-        f"{KEY}, text string, digest binary",
+    spark, total = docs.sparkSession, docs.count()
+    owners = max(spark.sparkContext.defaultParallelism, total // FINGERPRINTS_PER_OWNER)
+    mailboxes = Folder(spark, work_folder(spark, "duplicate-bitmaps"))
+    sender = _Sender(normalize, owners, (total // owners + 1) << precision_bits, mailboxes.uri())
+
+    rows = docs.select(row_key(docs), whole_text(), F.spark_partition_id().alias("sender"))
+    messages = map_batches(rows, sender.send, _MESSAGE)
+    answers = map_groups(messages, ["owner"], _answer, f"{_MESSAGE}, bitmap binary")
+    answers.repartition("sender").write.parquet(mailboxes.path, partitionBy="sender")
+    sifted = map_batches(rows, sender.sift, f"{KEY}, digest binary, suspected boolean, text string")
+    sifted = materialize(sifted.withColumn("row", F.monotonically_increasing_id()), "sifted-texts")
+
+    suspects, seniority = sifted.where("suspected"), F.struct("key.doc_id", "row")
+    groups = suspects.groupBy("digest", "text").agg(
+        F.max(seniority).alias("last"), F.count("*").alias("group_size")
     )
-    verified = fetched.groupBy("digest", "text").agg(
-        F.max("key.doc_id").alias("keep_id"), F.count("*").alias("group_size")
-    )
-    last_row = F.max(F.struct("key.doc_id", "address"))["address"].alias("keep_address")
-    groups = verified.drop("text").join(suspects.groupBy("digest").agg(last_row), "digest")
-    unique = ledger.where("NOT suspect").withColumns(
-        {"keep_id": F.col("key.doc_id"), "group_size": F.lit(1), "keep_address": F.col("address")}
-    )
-    return unique.unionByName(salted_lookup(suspects, groups, ["digest"], "address")).select(
+    verified = salted_lookup(suspects.drop("text"), groups.drop("text"), ["digest"], "row")
+    unique = sifted.where("NOT suspected").withColumns({"last": seniority, "group_size": F.lit(1)})
+    return verified.unionByName(unique.drop("text")).select(
         "key.doc_id",
-        "keep_id",
+        F.col("last.doc_id").alias("keep_id"),
         "group_size",
-        (F.col("address") == F.col("keep_address")).alias("kept"),
+        (F.col("row") == F.col("last.row")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
+        "suspected",
         "key",
     )
 
@@ -114,65 +109,67 @@ def drop_exact_duplicates(docs: DataFrame, normalize: Normalizer = lower_ascii)
     return keep_rows(docs, materialize(verdicts.select("key", "kept"), "copy-verdicts"))
 
 
-def _digested(batches: Batches, normalize: Normalizer) -> Batches:
-    for batch in batches:
-        texts = normalize(batch["text"])
-        data, offsets = byte_view(texts)
-        digests = [hashlib.sha256(data[start:end]).digest() for start, end in pairwise(offsets)]
-        yield pa.record_batch({"key": batch["key"], "text": texts, "digest": digests})
-
+@dataclass(frozen=True)
+class _Sender:
+    """A partition's two parts in the exchange. Each owner has ``span`` consecutive fingerprints."""
 
-def _ledger_entries(rows: pa.RecordBatch, address: int, owners: int, span: int) -> pa.RecordBatch:
-    """The rows in sending order. The first one of each message carries the message itself.
+    normalize: Normalizer
+    owners: int
+    span: int
+    mailboxes: str
 
-    The third and later rows with one fingerprint get no slot: they are suspects in any case.
-    """
-    words = byte_view(rows["digest"])[0].view("<i8").reshape(len(rows), -1)
-    targets = words[:, 0] % owners * span + words[:, 1] % span
-    order = np.argsort(targets)
-    targets = targets[order]
-    unsent = np.zeros(len(rows), bool)
-    unsent[2:] = targets[2:] == targets[:-2]
-
-    owner, fingerprint = np.divmod(targets, span)
-    message, slot = np.empty(len(rows), np.int64), np.empty(len(rows), np.int32)
-    codes = [None] * len(rows)
-    for start, end in pairwise(run_offsets(owner)):
-        sent = ~unsent[start:end]
-        message[start:end], slot[start:end] = address + start, np.cumsum(sent) - 1
-        codes[start] = golomb.encode(fingerprint[start:end][sent])
-    return pa.record_batch(
-        {
-            "key": rows["key"].take(order),
-            "digest": rows["digest"].take(order),
-            "address": address + np.arange(len(rows)),
-            "message": message,
-            "slot": pa.array(slot, mask=unsent),
-            "owner": owner,
-            "fingerprints": pa.array(codes, pa.binary()),
-        }
-    )
+    def send(self, batches: Batches) -> Batches:
+        narrow = (self._hashed(batch).select(["sender", "fingerprint"]) for batch in batches)
+        for rows in gathered(narrow, _SENDER_BYTES):
+            values = np.sort(rows["fingerprint"].to_numpy())
+            values = np.delete(values, np.flatnonzero(values[2:] == values[:-2]))
+            owner, remainder = np.divmod(values, self.span)
+            runs = run_offsets(owner)
+            codes = [golomb.encode(remainder[start:end]) for start, end in pairwise(runs)]
+            sender = rows["sender"][: len(codes)]
+            yield pa.record_batch(
+                {"sender": sender, "owner": owner[runs[:-1]], "fingerprints": codes}
+            )
+
+    def sift(self, batches: Batches) -> Batches:
+        """Every row with its digest, and the suspects also with their normalised text."""
+        unique = None
+        for rows in map(self._hashed, batches):
+            if unique is None:
+                unique = self._unique_fingerprints(rows["sender"][0].as_py())
+            values = rows["fingerprint"].to_numpy()
+            suspected = unique.take(np.searchsorted(unique, values), mode="clip") != values
+            verdict = {"suspected": suspected, "text": pc.if_else(suspected, rows["text"], None)}
+            yield pa.record_batch({"key": rows["key"], "digest": rows["digest"], **verdict})
+
+    def _hashed(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts = self.normalize(batch["text"])
+        data, offsets = byte_view(texts)
+        digests = [hashlib.sha256(data[start:end]).digest() for start, end in pairwise(offsets)]
+        fingerprints = np.frombuffer(b"".join(digests), "<i8")[::4] % (self.owners * self.span)
+        hashed = {"text": texts, "digest": digests, "fingerprint": fingerprints}
+        return pa.record_batch({"key": batch["key"], "sender": batch["sender"], **hashed})
+
+    def _unique_fingerprints(self, sender: int) -> np.ndarray:
+        """Those whose bit came back clear, in order, after a -1 that keeps the array filled."""
+        unique = [np.array([-1])]
+        try:
+            answers = pq.read_table(f"{self.mailboxes}/sender={sender}", use_threads=False)
+        except (OSError, pa.ArrowException) as failure:
+            logging.getLogger(__name__).warning("All rows of a partition are suspects: %s", failure)
+            return unique[0]
+        for answer in answers.to_pylist():
+            values = golomb.decode(answer["fingerprints"]) + answer["owner"] * self.span
+            twice = np.unpackbits(np.frombuffer(answer["bitmap"], np.uint8), count=len(values))
+            unique.append(values[twice == 0])
+        return np.sort(np.concatenate(unique))
 
 
 def _answer(batches: Batches) -> Batches:
-    """One owner's bitmaps for all the messages that it got."""
+    """All the messages that one owner got, each with its bitmap."""
     messages = pa.concat_batches(list(batches))
     received = [golomb.decode(code) for code in messages["fingerprints"].to_pylist()]
     _, which, counts = np.unique(np.concatenate(received), return_inverse=True, return_counts=True)
-    twice = counts[which] > 1
-    bitmaps = [
-        np.packbits(twice[start:end], bitorder="little").tobytes()
-        for start, end in pairwise(offsets_of(list(map(len, received))))
-    ]
-    yield pa.record_batch({"message": messages["message"], "bitmap": bitmaps})
-
-
-def _with_suspicion(ledger: DataFrame, rows: int) -> DataFrame:
-    """Deliver the messages, and read each row's bit from the answers."""
-    messages = ledger.select("owner", "message", "fingerprints").where("fingerprints IS NOT NULL")
-    answers = map_groups(messages, ["owner"], _answer, "message bigint, bitmap binary")
-    answers, count = materialize_counted(answers, "duplicate-bitmaps")
-    byte = F.conv(F.hex(F.expr("substring(bitmap, slot DIV 8 + 1, 1)")), 16, 10).cast("int")
-    suspect = F.coalesce(F.getbit(byte, F.col("slot") % 8) == 1, F.lit(True))
-    answered = ledger.join(broadcast_if_small(answers, count * _REPLY_BYTES + rows // 8), "message")
-    return answered.select("key", "digest", "address", suspect.alias("suspect"))
+    twice, offsets = counts[which] > 1, offsets_of(list(map(len, received)))
+    bitmaps = [np.packbits(twice[start:end]).tobytes() for start, end in pairwise(offsets)]
+    yield messages.append_column("bitmap", pa.array(bitmaps))

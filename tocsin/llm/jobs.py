@@ -32,7 +32,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of copies, ignoring the case of A to Z, and which of them stays."""
-    return find_exact_duplicates(read_corpus(spark, data_dir)).drop("key")
+    return find_exact_duplicates(read_corpus(spark, data_dir)).drop("suspected", "key")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
