@@ -1,5 +1,7 @@
 """Finding benchmark items inside documents."""
 
+import pytest
+
 from tests.llm import brute_force
 from tests.llm.corpora import bag, documents, edited, prose
 from tests.support import frame, table_records
@@ -52,7 +54,9 @@ def test_items_of_all_sizes_are_found_in_blocks(spark, monkeypatch, no_broadcast
     assert len(check_matches(spark, list(enumerate([*texts, prose("clean", 300)])), items)) == 200
 
 
-def test_dropping_tells_apart_the_rows_of_one_id(spark):
+@pytest.mark.parametrize("block_bytes", [decontamination.MAX_BLOCK_BYTES, 200])
+def test_dropping_tells_apart_the_rows_of_one_id(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(decontamination, "MAX_BLOCK_BYTES", block_bytes)
     item = prose(0, 20)
     docs = documents(spark, [(1, f"so {item}"), (1, "clean"), (None, item), (None, None)])
     left = drop_contaminated(docs, frame(spark, [(None, item)], ITEMS))

@@ -7,7 +7,7 @@ every part is sketched on its own. An item's minimum then lies in the document w
 of its containment, and is the minimum of its part with a probability of a half or more, however
 long the document is. Each item whose minimum is met is verified by counting shared shingles.
 
-The corpus is scanned where it lies; only the matches are shuffled.
+The corpus is scanned where it lies, without a shuffle.
 """
 
 from __future__ import annotations
@@ -23,14 +23,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tocsin.functions.batches import Batches, map_batches
-from tocsin.llm.arrays import as_lists, mix, offsets_of, ranges, run_offsets, small_slices
-from tocsin.llm.documents import KEY, KEY_BYTES, join_by_key, row_key, whole_text
+from tocsin.functions.batches import batch_udf
+from tocsin.llm.arrays import mix, offsets_of, ranges, row_slices, run_offsets
+from tocsin.llm.documents import join_by_key, row_key, whole_text
 from tocsin.llm.shingles import SPLIT_AT_PUNCTUATION, shingle_sets
-from tocsin.operators.joins import broadcast_if_small
 from tocsin.session import materialize, share
 
-# Items are indexed and broadcast in blocks of about this size; each block takes one scan.
+# Items are indexed and broadcast in blocks of about this size. Each further one takes a scan, and
+# its matches are joined to the documents.
 MAX_BLOCK_BYTES = 32 << 20
 _SKETCH_BYTES = 512
 
@@ -52,15 +52,18 @@ class _Partition:
         self, values: np.ndarray, offsets: np.ndarray, multipliers: np.ndarray
     ) -> Iterator[tuple[int, np.ndarray]]:
         """Each row that shares a minimum with some items, and those items."""
-        parts = -(-np.diff(offsets) // self.part_size)
-        rows = np.repeat(np.arange(len(parts)), parts)
-        places = offsets[rows] + ranges(0, parts) * self.part_size
-        columns = values[np.minimum(places + np.arange(self.part_size)[:, None], offsets[rows + 1] - 1)]
-        sketches = np.concatenate([(columns * factor).min(axis=0) for factor in multipliers])
+        counts = -(-np.diff(offsets) // self.part_size)
+        rows = np.repeat(np.arange(len(counts)), counts)
+        places = offsets[rows] + ranges(0, counts) * self.part_size
+        places = np.minimum(places + np.arange(self.part_size)[:, None], offsets[rows + 1] - 1)
+        parts = values[places]
+        sketches = np.concatenate([(parts * factor).min(axis=0) for factor in multipliers])
+
         likely = np.flatnonzero(self.occupied.take(sketches & self.mask))
-        rows, minima = np.divmod(np.unique(rows[likely % len(rows)] << 32 | sketches[likely]), 1 << 32)
-        starts = np.searchsorted(self.minima, minima.astype(np.uint32))
-        counts = np.searchsorted(self.minima, minima.astype(np.uint32), "right") - starts
+        probes = np.unique(rows[likely % len(rows)] << 32 | sketches[likely])
+        rows, minima = probes >> 32, probes.astype(np.uint32)
+        starts = np.searchsorted(self.minima, minima)
+        counts = np.searchsorted(self.minima, minima, "right") - starts
         rows, starts, counts = rows[counts > 0], starts[counts > 0], counts[counts > 0]
         for first, end in pairwise(run_offsets(rows)):
             yield rows[first], np.unique(self.items[ranges(starts[first:end], counts[first:end])])
@@ -78,24 +81,27 @@ class ContainmentIndex:
         self.multipliers = mix(np.arange(1, hashes + 1, dtype=np.uint64)).astype(np.uint32) | 1
 
         filled, values = np.flatnonzero(self.sizes), self.shingles.astype(np.uint32)
-        sketches = np.array(
-            [np.minimum.reduceat(values * factor, self.offsets[filled]) for factor in self.multipliers]
-        )
+        starts = self.offsets[filled]
+        sketches = np.array([np.minimum.reduceat(values * by, starts) for by in self.multipliers])
         classes = np.log2(self.sizes[filled]).astype(int)
         self.partitions = [
             _Partition(1 << number, filled[classes == number], sketches[:, classes == number])
             for number in np.unique(classes)
         ]
 
-    def search(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, float]]:
-        """Rows that contain items, each with some of those items and their highest containment."""
+    def search(self, texts: pa.Array) -> pa.StructArray:
+        """The ids of the items that each text contains, and their highest containment."""
         shingles, offsets = self._sets(texts)
         values = shingles.astype(np.uint32)
+        found, highest = [[] for _ in range(len(texts))], np.zeros(len(texts))
         for partition in self.partitions if len(shingles) else ():
             for row, items in partition.candidates(values, offsets, self.multipliers):
                 shares = self._containment(items, shingles[offsets[row] : offsets[row + 1]])
                 if shares.max() >= self.threshold:
-                    yield row, items[shares >= self.threshold], shares.max()
+                    found[row] += self.item_ids.take(items[shares >= self.threshold]).tolist()
+                    highest[row] = max(highest[row], shares.max())
+        columns = pa.array(found, pa.list_(pa.int64())), pa.array(highest)
+        return pa.StructArray.from_arrays(columns, ["item_ids", "containment"])
 
     def _containment(self, items: np.ndarray, document: np.ndarray) -> np.ndarray:
         sizes = self.sizes[items]
@@ -124,18 +130,23 @@ def find_contamination(
     Texts without words match nothing. An item with fewer than ``width`` words matches only a
     document of just those words. Repeated ids are listed once, and a null id is listed last.
     """
-    matches = _matches(docs, benchmark, width, threshold, miss_rate)
-    size = matches.agg(F.sum(KEY_BYTES + 8 * F.size("item_ids"))).first()[0] or 0
-    by_document = matches.groupBy("key").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
-        F.max("containment").alias("containment"),
-    )
-    judged = docs.select(row_key(docs)).join(broadcast_if_small(by_document, size), "key", "left")
+    match, earlier = _search(docs, benchmark, width, threshold, miss_rate)
+    judged = docs.select(row_key(docs), match.alias("match")).select("key", "match.*")
+    if earlier is not None:
+        by_document = earlier.groupBy("key").agg(
+            F.flatten(F.collect_set("match.item_ids")).alias("more_ids"),
+            F.max("match.containment").alias("highest"),
+        )
+        judged = judged.join(by_document, "key", "left").select(
+            "key",
+            F.concat("item_ids", F.coalesce("more_ids", F.array())).alias("item_ids"),
+            F.greatest("containment", "highest").alias("containment"),
+        )
     return judged.select(
         "key.doc_id",
-        F.col("containment").isNotNull().alias("contaminated"),
-        F.coalesce("item_ids", F.array()).alias("item_ids"),
-        F.coalesce("containment", F.lit(0.0)).alias("containment"),
+        (F.col("containment") > 0).alias("contaminated"),
+        F.array_sort(F.array_distinct("item_ids")).alias("item_ids"),
+        "containment",
     )
 
 
@@ -147,44 +158,34 @@ def drop_contaminated(
     miss_rate: float = 1e-9,
 ) -> DataFrame:
     """The rows that ``find_contamination`` finds clean, with all their columns."""
-    matches = _matches(docs, benchmark, width, threshold, miss_rate)
-    return join_by_key(docs, matches, matches.count(), "anti")
+    match, earlier = _search(docs, benchmark, width, threshold, miss_rate)
+    clean = docs.where(match["containment"] == 0)
+    return clean if earlier is None else join_by_key(clean, earlier, earlier.count(), "anti")
 
 
-def _matches(
+def _search(
     docs: DataFrame, benchmark: DataFrame, width: int, threshold: float, miss_rate: float
-) -> DataFrame:
+) -> tuple[Column, DataFrame | None]:
+    """A column of matches with the last block of items, and the matches with any earlier ones."""
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text()).distinct()
     size = items.agg(F.sum(F.octet_length("text") + _SKETCH_BYTES)).first()[0] or 0
     blocks = size // MAX_BLOCK_BYTES + 1
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    indexes = (
-        ContainmentIndex(items.where(block == number).toArrow(), width, threshold, miss_rate)
-        for number in range(blocks)
-    )
-    return reduce(DataFrame.union, (_search(docs, index) for index in indexes))
-
-
-def _search(docs: DataFrame, index: ContainmentIndex) -> DataFrame:
-    shared = share(docs.sparkSession, index)
-
-    def search(batches: Batches) -> Batches:
-        for batch in small_slices(batches, "text"):
-            if found := list(shared.value.search(batch["text"])):
-                rows, items, shares = zip(*found)
-                ids = shared.value.item_ids.take(np.concatenate(items))
-                yield pa.record_batch(
-                    {
-                        "key": batch["key"].take(np.array(rows)),
-                        "item_ids": as_lists(ids, offsets_of(list(map(len, items)))),
-                        "containment": shares,
-                    }
-                )
-
-    schema = f"{KEY}, item_ids array<bigint>, containment double"
-    matches = map_batches(docs.select(row_key(docs), whole_text()), search, schema)
-    matches = materialize(matches, "benchmark-matches")
-    shared.unpersist()
-    return matches
+
+    def match_with(block: int) -> Column:
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        index = share(
+            docs.sparkSession, ContainmentIndex(own.toArrow(), width, threshold, miss_rate)
+        )
+
+        @batch_udf("struct<item_ids: array<bigint>, containment: double>")
+        def contained_items(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays([index.value.search(texts[part]) for part in row_slices(texts)])
+
+        # Marked as unrepeatable so that Spark never runs it once more for a filter.
+        return contained_items.asNondeterministic()(whole_text())
+
+    scans = (docs.select(row_key(docs), match_with(n).alias("match")) for n in range(blocks - 1))
+    earlier = [materialize(scan.where("match.containment > 0"), "matches") for scan in scans]
+    return match_with(blocks - 1), reduce(DataFrame.union, earlier) if earlier else None
