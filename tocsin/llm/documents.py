@@ -16,10 +16,13 @@ KEY = "key struct<doc_id: bigint, text_hash: bigint>"
 KEY_BYTES = 96
 
 
-def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Table ``name`` of ``data_dir``, spread over the cores if it is too small to split."""
+def read_corpus(
+    spark: SparkSession, data_dir: str, name: str = "documents", spread: bool = True
+) -> DataFrame:
+    """Table ``name`` of ``data_dir``, ``spread`` over the cores if it is too small to split."""
     path = table_path(data_dir, name)
-    return spread_over_cores(configure(spark).read.parquet(path), Folder(spark, path).size())
+    rows = configure(spark).read.parquet(path)
+    return spread_over_cores(rows, Folder(spark, path).size()) if spread else rows
 
 
 def whole_text() -> Column:

@@ -50,7 +50,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each page of the ``pages`` table, and its length."""
-    texts = extract_main_text(read_corpus(spark, data_dir, "pages"))
+    texts = extract_main_text(read_corpus(spark, data_dir, "pages", spread=False))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
@@ -78,7 +78,7 @@ def token_round_trip(
 
 def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document contains an item of the ``benchmark`` table, and which."""
-    benchmark = read_corpus(spark, data_dir, "benchmark")
+    benchmark = read_corpus(spark, data_dir, "benchmark", spread=False)
     return find_contamination(read_corpus(spark, data_dir), benchmark).select(
         "doc_id",
         "contaminated",
