@@ -14,21 +14,23 @@ MARKUP = {
     "<title>t</title><style>p{}</style><script>'</p>'</script><!-- <p>c --><p>x &lt;y&gt;": "x <y>",
     "<header>h</header><nav>n</nav><p>x</p><aside>a</aside><form>f</form><footer>f</footer>": "x",
     "<p>teaser<article><header><h1>Title</h1></header><p>x</article><p>more": "Title\nx",
-    "<article><p>x<div class='ad-slot'>buy</div><p>y <span class=ad>buy</span>z</article>": "x\ny z",
+    "<article><p>x<div class=ad-slot>buy</div><p>y <span class=ad>buy</span>z</article>": "x\ny z",
     "<article>x<section id=comments><article>first!</article></section></article>": "x",
     "<div class=cookieNotice>ok?</div><p hidden>h<p style='display: none'>h<p class=ad>a<p>x": "x",
     "<form><nav>n</nav><main><p>x</p><aside>a</aside></main></form>": "x",
     "<body class=sidebar><div class='has-sidebar'><p>x</div>": "x",
     "<div><a>Home</a> | <a>News</a></div><p>see <a>this</a><p>***": "see this\n***",
-    "<h1>Title</h1><div>other</div><div class=post-content><ul><li>a<li>b</ul></div>": "Title\na\nb",
+    "<h1>T</h1><div>other</div><div class=post-content><ul><li>a<li>b</ul></div>": "T\na\nb",
     "</div></p>x < y <![bogus]><b": "x < y",
     "<div>" * 20_000 + "deep": "deep",
-    "<div><h1>T</h1><p>text</p><div>more</div></div><div><p>first!<p>second!</div>": "T\ntext\nmore",
+    "<div><h1>T</h1><p>text</p><div>more</div></div><div><p>first!<p>next</div>": "T\ntext\nmore",
     "<div><div><h1>T</h1>by me</div><div>the article is much longer</div></div>aside": (
         "T\nby me\nthe article is much longer"
     ),
-    "<article>teaser</article><article><div><h1>T</h1>lead</div>x<article>c</article>": "T\nlead\nx",
+    "<article>see</article><article><div><h1>T</h1>lead</div>x<article>c</article>": "T\nlead\nx",
     "<div class=content-sidebar-wrap><p>x<div class=sidebar>y</div></div>": "x",
+    "<h1 class=post-title>T</h1><div class=text>unmarked</div>See <a>more here</a>": "T\nunmarked",
+    "<div><h1>T</h1><p>the real article</div><article>other</article>": "T\nthe real article",
     "plain text": "plain text",
     "<nav>only a menu</nav>": "",
     "": "",

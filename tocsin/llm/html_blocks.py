@@ -66,7 +66,7 @@ class Block(NamedTuple):
     text: str
     region: Region
     furniture: int
-    only_links: bool
+    link_share: float
     shared_depth: int
     region_depth: int
 
@@ -100,7 +100,7 @@ class _BlockReader(HTMLParser):
         self._path = [_Element("")]
         self._open = Counter()
         self._parts: list[str] = []
-        self._only_links = True
+        self._link_chars = 0
         self._shared_depth = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -126,7 +126,7 @@ class _BlockReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self._path[-1].shown:
             self._parts.append(data)
-            self._only_links &= self._open["a"] > 0 or not any(map(str.isalnum, data))
+            self._link_chars += len(data.strip()) if self._open["a"] else 0
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Skip ``<![...>`` as browsers do; some versions of the base class reject it."""
@@ -135,11 +135,11 @@ class _BlockReader(HTMLParser):
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             _, block, region, furniture, _, region_depth = self._path[-1]
-            only_links = self._only_links and any(map(str.isalnum, text))
+            link_share = self._link_chars / len(text)
             depths = self._shared_depth, region_depth
-            self.blocks.append(Block(block, text, region, furniture, only_links, *depths))
+            self.blocks.append(Block(block, text, region, furniture, link_share, *depths))
             self._shared_depth = len(self._path) - 1
-        self._parts, self._only_links = [], True
+        self._parts, self._link_chars = [], 0
 
 
 def _child(parent: _Element, tag: str, attributes: dict[str, str | None], depth: int) -> _Element:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +35,14 @@ SHARD_BYTES = 1 << 20
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]{1,255})"
 _HOST_BYTES = 1_100
 _PAGE_OVERHEAD = 200
+
+# An article has at least this share of a page's own text.
 _ARTICLE_SHARE = 0.3
 
+# A block with a larger share of its text in links is navigation.
+_MAX_LINKS = 0.5
+_MAX_LINKS_IN_ARTICLE = 0.9
+
 
 @dataclass(frozen=True)
 class Evidence:
@@ -61,12 +67,13 @@ def extract_main_text(pages: DataFrame, evidence: Evidence = Evidence()) -> Data
     or the html is null. Ids may be null or repeated. Copies of an article count as one page, and so
     do not erase each other. A page whose url names no host is compared with no other.
     """
-    html = F.coalesce("html", F.lit("")).alias("html")
+    html = F.make_valid_utf8(F.coalesce("html", F.lit(""))).alias("html")
     host = F.coalesce(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit("")).alias("host")
     rows = pages.select(F.col("page_id").cast("bigint"), "url", html, host)
 
     shards = F.ceil(F.sum(F.octet_length("html") + _PAGE_OVERHEAD) / SHARD_BYTES).alias("shards")
-    large, count = materialize_counted(rows.groupBy("host").agg(shards).where("shards > 1"), "hosts")
+    large = rows.groupBy("host").agg(shards).where("shards > 1")
+    large, count = materialize_counted(large, "large-hosts")
     rows = rows.withColumn("lot", F.xxhash64("page_id", "url", "html"))
     rows = lookup(rows, large, ["host"], "lot", count * _HOST_BYTES, "left")
     shard = F.pmod("lot", F.coalesce("shards", F.lit(1))).alias("shard")
@@ -106,14 +113,29 @@ def _eligible_by_markup(page: list[Block]) -> list[int]:
     possible = [block for block in page if block.region >= Region.MAIN or not block.furniture]
     possible = possible or [block for block in page if block.region]
     furniture = min((block.furniture for block in possible), default=0)
-    region = max((block.region for block in possible if block.furniture == furniture), default=0)
+    region = _article_region([block for block in possible if block.furniture == furniture])
 
     def is_eligible(block: Block) -> bool:
-        is_prose = block.tag in ("h1", "h2", "h3", "p") and block.region or block.tag == "h1"
-        is_inside = block.region == region or (block.tag == "h1" and region == Region.NAMED)
-        return block.furniture == furniture and is_inside and (is_prose or not block.only_links)
+        if block.tag == "h1":
+            return block.region >= region or region == Region.NAMED
+        is_prose = block.region and block.tag in ("h2", "h3", "p")
+        most_links = _MAX_LINKS_IN_ARTICLE if block.region == Region.ARTICLE else _MAX_LINKS
+        return block.region >= region and (is_prose or block.link_share <= most_links)
+
+    in_place = (block.furniture == furniture and is_eligible(block) for block in page)
+    return list(compress(range(len(page)), in_place))
 
-    return [place for place, block in enumerate(page) if is_eligible(block)]
+
+def _article_region(blocks: list[Block]) -> Region:
+    """The most plainly declared region that is more than a teaser beside the real article."""
+    total = sum(len(block.text) for block in blocks)
+    headlines = [block.region for block in blocks if block.tag == "h1"]
+    for region in (Region.ARTICLE, Region.MAIN, Region.NAMED):
+        size = sum(len(block.text) for block in blocks if block.region >= region)
+        is_undisputed = Region.MAIN <= region <= max(headlines, default=region)
+        if size and (is_undisputed or size >= _ARTICLE_SHARE * total):
+            return region
+    return Region.UNMARKED
 
 
 def _around_headline(page: list[Block], places: list[int]) -> list[int]:
@@ -122,17 +144,16 @@ def _around_headline(page: list[Block], places: list[int]) -> list[int]:
     This leaves out comments and teasers that nothing marks as such. A declared article is not cut.
     """
     headlines = [place for place in places if page[place].tag == "h1"]
-    if len(headlines) != 1:
+    if len(headlines) != 1 or headlines == places:
         return places
-    (headline,), links = headlines, [block.shared_depth for block in page]
-    before, after = (list(accumulate(side, min)) for side in (links[headline:0:-1], links[headline + 1 :]))
+    (headline,), shared = headlines, [block.shared_depth for block in page]
+    before = list(accumulate(shared[headline:0:-1], min))
+    after = accumulate(shared[headline + 1 :], min)
     deepest = page[headline].region_depth if page[headline].region == Region.ARTICLE else math.inf
     depths = np.minimum([*reversed(before), math.inf, *after], deepest)
 
-    body = sorted((place for place in places if place != headline), key=lambda place: -depths[place])
+    body = sorted(set(places) - {headline}, key=lambda place: -depths[place])
     sizes = np.cumsum([len(page[place].text) for place in body])
-    if not body:
-        return places
     enough = body[np.searchsorted(sizes, _ARTICLE_SHARE * sizes[-1])]
     return [place for place in places if depths[place] >= depths[enough]]
 
