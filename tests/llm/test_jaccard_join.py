@@ -83,7 +83,9 @@ def test_a_crowd_keeps_the_links_that_bypass_its_leader(spark, monkeypatch, no_b
 def test_the_boundary_lies_where_subsets_begin_to_cost_more(spark):
     def boundary(*sets):
         rows = [(size, [0] * prefix, cost) for size, prefix, cost in sets]
-        return cheapest_boundary(frame(spark, rows, "size long, prefix array<long>, scan_cost float"), 2)
+        return cheapest_boundary(
+            frame(spark, rows, "size long, prefix array<long>, scan_cost float"), 2
+        )
 
     assert boundary((5, 2, 4), (30, 6, 20), (100, 17, 40), (900, 137, 300)) == 31
     assert boundary((5, 2, 4), (30, 6, 12), (100, 17, 200), (900, 137, 300)) == 101
@@ -92,6 +94,10 @@ def test_the_boundary_lies_where_subsets_begin_to_cost_more(spark):
 
 def test_dropping_keeps_the_first_row_of_each_component(spark):
     story = prose(0, 200)
-    rows = [(None, story), (5, story), (3, edited(story, 0, 1)), (7, "x"), (7, "x"), (8, ""), (9, "")]
+    rows = [
+        (None, story), (5, story), (3, edited(story, 0, 1)), (7, "x"), (7, "x"), (8, ""), (9, "")
+    ]
     docs = documents(spark, rows)
-    assert bag(drop_near_duplicates(docs)) == bag({row for row in bag(docs) if row[0] in (3, 7, 8, 9)})
+    assert bag(drop_near_duplicates(docs)) == bag(
+        {row for row in bag(docs) if row[0] in (3, 7, 8, 9)}
+    )

@@ -34,7 +34,9 @@ def test_scores_are_the_posteriors_of_multinomial_naive_bayes(model):
         sizes[lang] += 1
     known = [gram for gram in ngrams("Kat") if any(gram in own for own in counts.values())]
     joint = {
-        lang: sizes[lang] * math.prod((own[gram] + 0.1) / (own.total() + 0.1 * 2**18) for gram in known)
+        lang: sizes[lang] * math.prod(
+            (own[gram] + 0.1) / (own.total() + 0.1 * 2**18) for gram in known
+        )
         for lang, own in counts.items()
     }
     best = max(joint, key=joint.get)

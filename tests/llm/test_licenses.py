@@ -13,7 +13,7 @@ BSD = [
     "3. Neither the name of the holder may be used to endorse or promote products derived from it.",
 ]
 MIT = [
-    "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this Software.",
+    "Permission is hereby granted, free of charge, to any person obtaining a copy\nof it.",
     "The above copyright notice and this permission notice shall be included in all copies.",
 ]
 
@@ -25,9 +25,9 @@ CASES = {
     "Text is available under the Creative Commons Attribution-ShareAlike 4.0 License": ["CC-BY-SA"],
     '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this '
     "file except in compliance with the License.": ["Apache-2.0"],
-    "This program is free software; you can redistribute it and/or modify it under the terms of the "
-    "GNU\nGeneral Public License as published by the Free Software Foundation; either version 2 of "
-    "the License, or (at your option) any later version.": ["GPL-2.0"],
+    "This program is free software; you can redistribute it and/or modify it under the terms of "
+    "the GNU\nGeneral Public License as published by the Free Software Foundation; either version "
+    "2 of the License, or (at your option) any later version.": ["GPL-2.0"],
     "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a "
     "copy was not distributed, ask.": ["MPL-2.0"],
     "// SPDX-License-Identifier: LGPL-2.1-or-later\nint main() {}": ["LGPL-2.1"],

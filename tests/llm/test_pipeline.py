@@ -24,7 +24,9 @@ def tables(folder, rows):
 
 def test_each_stage_removes_its_own_kind(spark, tmp_path):
     story, other = prose(0, 200), prose(1, 200)
-    texts = [None, "404", "A copy", "a COPY", story, edited(story, 0, 2), f"{other} {ITEM}", "Clean"]
+    texts = [
+        None, "404", "A copy", "a COPY", story, edited(story, 0, 2), f"{other} {ITEM}", "Clean"
+    ]
     data_dir = tables(tmp_path, [(number, text, "en") for number, text in enumerate(texts)])
     tokens = {number: load_vocabulary().encode(texts[number]).tolist() for number in (3, 4, 7)}
     expected = [(number, ids, len(ids)) for number, ids in tokens.items()]

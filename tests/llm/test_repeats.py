@@ -34,7 +34,9 @@ def test_suffixes_are_sorted_to_the_depth(symbols, depth):
     assert brute_force.runs(intervals) == brute_force.runs(sorted(prefixes))
 
 
-@given(st.lists(st.lists(STRINGS, min_size=1, max_size=3), min_size=1, max_size=4), st.integers(1, 30))
+@given(
+    st.lists(st.lists(STRINGS, min_size=1, max_size=3), min_size=1, max_size=4), st.integers(1, 30)
+)
 def test_merged_transforms_order_all_suffixes(shards, depth):
     transforms = [bwt.Bwt.of(*byte_view(pa.array(strings, pa.binary()))) for strings in shards]
     suffixes = []
@@ -66,10 +68,14 @@ def test_odd_rows_lose_what_any_others_would(spark, odd_rows):
 
 
 def test_the_length_is_exact_and_matches_stay_inside_texts(spark):
-    one, other, third, fourth = (prose(seed, 200).encode("ascii", "ignore").decode() for seed in range(4))
+    one, other, third, fourth = (
+        prose(seed, 200).encode("ascii", "ignore").decode() for seed in range(4)
+    )
     texts = [f"1{one[:400]}2", f"3{one[:400]}4", f"5{other[:399]}6", f"7{other[:399]}8"]
     texts += [third[:300], third[300:600], third[:600], f"{fourth[:450]}|{fourth[:450]}"]
-    texts += ["z" * 400, "y" * 401, "é" * 199 + "x!", "©" + "é" * 199 + "x?", "©" + "é" * 199 + "x."]
+    texts += [
+        "z" * 400, "y" * 401, "é" * 199 + "x!", "©" + "é" * 199 + "x?", "©" + "é" * 199 + "x."
+    ]
     check_removal(spark, [*enumerate(texts), (99, prose(9, 90)), (99, prose(9, 90))], 400)
 
 
@@ -85,5 +91,7 @@ def test_a_passage_in_many_surroundings_is_dealt_out_again(spark, monkeypatch, n
     monkeypatch.setattr(repeats, "BUCKET_BYTES", 5_000)
     monkeypatch.setattr(repeats, "SHARD_BYTES", 1_000)
     passage = prose("passage", 60)
-    texts = [f"{prose(n, 30)} {edited(passage, n, n % 2)} {prose(-n - 0.5, 30)}" for n in range(150)]
+    texts = [
+        f"{prose(n, 30)} {edited(passage, n, n % 2)} {prose(-n - 0.5, 30)}" for n in range(150)
+    ]
     check_removal(spark, list(enumerate([*texts, *texts[:5], prose("alone", 99)])), 100)

@@ -89,7 +89,9 @@ def test_the_trees_learn_an_interaction_and_are_calibrated():
     rows = dice.integers(0, 2, (9_000, 4)).astype(np.float32)
     chance = np.where(rows[:, 0] != rows[:, 1], 0.9, 0.2)
     labels = dice.random(len(rows)) < chance
-    trees = fit_trees(rows[:6_000], labels[:6_000], trees=20).calibrated(rows[6_000:], labels[6_000:])
+    trees = fit_trees(
+        rows[:6_000], labels[:6_000], trees=20
+    ).calibrated(rows[6_000:], labels[6_000:])
     assert np.abs(trees.probabilities(rows) - chance).max() < 0.06
 
 
@@ -100,7 +102,8 @@ def test_personal_data_is_found_in_unseen_sentences(spark, pii_model):
         truth = {tuple(span.values()) for span in example["spans"]}
         truth -= {span[:3] for span in spans if span.by_rule}
         by_model = {span[:3] for span in spans if not span.by_rule}
-        right, wanted, added = right + len(truth & by_model), wanted + len(truth), added + len(by_model)
+        right += len(truth & by_model)
+        wanted, added = wanted + len(truth), added + len(by_model)
     assert right >= 0.95 * wanted and right >= 0.95 * added
 
 
@@ -122,7 +125,9 @@ def test_context_and_format_decide_what_is_redacted(spark, pii_model):
 
 
 def test_models_without_samples_leave_the_rules(spark):
-    docs = documents(spark, ["jo@example.org, 212-555-0142, secret: hunter2hunter2 x9Qz7LmP2vXk8RtW4bNc"])
+    docs = documents(
+        spark, ["jo@example.org, 212-555-0142, secret: hunter2hunter2 x9Qz7LmP2vXk8RtW4bNc"]
+    )
     blank = train_pii_model(labelled_sentences(spark, 0))
     assert [span.kind for span in find_pii(docs, blank).first().spans] == ["email"]
     samples = frame(spark, [(None, True), ("a", None)], "token string, is_random boolean")

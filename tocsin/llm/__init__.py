@@ -2,7 +2,7 @@
 
 Operators take a DataFrame with ``doc_id`` (a whole number) and ``text``, and share these rules:
 
-- A null text counts as empty, and every text is processed whole.
+- Every text is processed whole. A null one counts as empty, and bytes that are not UTF-8 as U+FFFD.
 - Each input row is one document. Rows whose ``doc_id`` is null or repeated, even with the same
   text, are treated like any other and each get their own row in the result.
 - Other columns are never read, so their names cannot clash. Filters pass them on unchanged.

@@ -26,7 +26,8 @@ def read_corpus(
 
 
 def whole_text() -> Column:
-    return F.coalesce("text", F.lit("")).alias("text")
+    """``text``, with null as empty and U+FFFD for any bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
 
 
 def texts_of(docs: DataFrame) -> DataFrame:

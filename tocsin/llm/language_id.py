@@ -101,7 +101,7 @@ def train_language_model(
 
     Repeated rows count each time. Without such rows, the model knows no language.
     """
-    labelled = labelled.select("lang", "text").where(F.col("lang").isNotNull())
+    labelled = labelled.select("lang", whole_text()).where(F.col("lang").isNotNull())
     labelled = labelled.where(F.col("text").rlike(r"\p{L}"))
     sizes = dict(sorted(labelled.groupBy("lang").count().collect()))
     languages = tuple(sizes)

@@ -66,7 +66,9 @@ GRANT_OPENING = (
     "|this source code form is subject to the terms of "
     "|spdx license identifier |license )(?:the |an? )?"
 )
-GRANT_CLOSING = "(?: (?:public )?license)?(?: (?:only|or|of the|the license|see|which|as|https?) ?.*)?"
+GRANT_CLOSING = (
+    "(?: (?:public )?license)?(?: (?:only|or|of the|the license|see|which|as|https?)(?: .*)?)?"
+)
 
 # Sentences that grant a licence by its name: their identifiers, and the patterns of the names.
 GRANTS = {f"grants:{name}": pattern for name, (_, pattern) in _NAMED_LICENSES.items()}
@@ -97,7 +99,8 @@ CLAUSES = {
     "unlicense:release": "this is free and unencumbered software released into the public domain",
     "unlicense:freedom": "anyone is free to copy modify publish use compile sell or distribute .*",
     "no-warranty": "th(?:e|is) software is provided (?:by .{1,80} )?as is.*",
-    "public-domain": "this \\w+ (?:is|has been) (?:hereby )?(?:\\w+ )?(?:in|into|to) the public domain",
+    "public-domain": "this \\w+ (?:is|has been) (?:hereby )?(?:\\w+ )?"
+    "(?:in|into|to) the public domain",
     "rights-reserved": "(?:(?:copyright|c|\\d{4}) .{0,120})?all rights reserved",
 }
 

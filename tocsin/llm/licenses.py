@@ -49,8 +49,8 @@ def scan_licenses(docs: DataFrame, max_gap: int = 3) -> DataFrame:
         F.get(names, F.get("rules", 0)).alias("license"),
         F.get(categories, F.get("rules", 0)).alias("category"),
         F.array_distinct(F.transform("rules", lambda rule: F.get(names, rule))).alias("licenses"),
-        F.array_remove(F.array_distinct("sequence"), _UNKNOWN).alias("sentences"),
-    ).withColumn("sentences", F.array_remove("sentences", ""))
+        F.array_except("sequence", F.lit([_UNKNOWN, ""])).alias("sentences"),
+    )
 
 
 def _identifiers(text: Column) -> Column:

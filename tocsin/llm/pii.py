@@ -115,8 +115,7 @@ def _labelled_candidates(batches: Batches) -> Batches:
         for row in batch.to_pylist():
             text, spans = row["text"], filter(None, row["spans"] or ())
             truth = {(span["kind"], span["start"], span["end"]) for span in spans}
-            candidates += (
-                (row["lot"], number, span.kind, [*map(float, features(text, span))], span[:3] in truth)
-                for number, span in enumerate(find_spans(text)[1])
-            )
+            for number, span in enumerate(find_spans(text)[1]):
+                described = list(map(float, features(text, span)))
+                candidates.append((row["lot"], number, span.kind, described, span[:3] in truth))
         yield pa.RecordBatch.from_struct_array(pa.array(candidates, fields))

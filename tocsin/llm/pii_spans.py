@@ -29,9 +29,9 @@ _TRIGGER = re.compile(r"[0-9@]|[ \[({](?:at[\])}]|dot[ \])}]|AT[ \])}]|DOT[ \])}
 # The loose shapes: disguised or international emails, IPv6 and disarmed IPv4, and bank accounts.
 _AT = r"(?: ?[\[({]at[\])}] ?| at | ?@ ?)"
 _DOT = r"(?: ?[\[({](?:dot|\.)[\])}] ?| dot |\.)"
+_LOOSE_EMAIL = rf"[\w.+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{2,63}}+){{1,4}}"
 _LOOSE_SHAPES = (
-    ("email", re.compile(rf"(?i)(?<![\w.+-])(?=([\w.+-]{{1,64}}+{_AT}[\w-]{{1,63}}+"
-                         rf"(?:{_DOT}[\w-]{{2,63}}+){{1,4}}))")),
+    ("email", re.compile(rf"(?i)(?<![\w.+-])(?=({_LOOSE_EMAIL}))")),
     ("ip", re.compile(r"(?i)(?<![\w:])((?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{1,4})(?![\w:])")),
     ("ip", re.compile(r"(?<![0-9])([0-9]{1,3}(?:(?:\.|\[\.\]|\(\.\))[0-9]{1,3}){3})(?![0-9])")),
     ("iban", re.compile(r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b")),
@@ -79,15 +79,12 @@ def find_spans(text: str) -> tuple[list[Span], Iterator[Span]]:
 def features(text: str, span: Span) -> list[float]:
     """Numbers that describe the format of a candidate and what stands around it."""
     value = text[span.start : span.end]
-    before = text[max(span.start - _CONTEXT_CHARS, 0) : span.start].lower()
+    before = text[max(span.start - _CONTEXT_CHARS, 0) : span.start].lower().rjust(_CONTEXT_CHARS)
     after = text[span.end : span.end + _CONTEXT_CHARS].lower()
     groups = _DIGITS.findall(value) or [""]
     digits, widths = "".join(groups), list(map(len, groups))
     cues = _CUE_PATTERNS[span.kind], _CUE_PATTERNS["harmless"]
-    nearness = [
-        max((_CONTEXT_CHARS + match.end() - len(before) for match in cue.finditer(before)), default=0)
-        for cue in cues
-    ]
+    nearness = [max((match.end() for match in cue.finditer(before)), default=0) for cue in cues]
     return [
         *(span.kind == kind for kind in KINDS),
         len(value),

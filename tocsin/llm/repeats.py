@@ -50,8 +50,8 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     A byte is removed if a string of ``length`` bytes that covers it also starts anywhere else in
     the input, even in the same text; no occurrence is spared. Strings never cross texts.
-    ``removed`` lists the maximal runs of such bytes, each from ``start`` up to ``end``, and ``kept``
-    has the other bytes, which may end inside a character. Null, empty and short texts lose
+    ``removed`` lists the maximal runs of such bytes, each from ``start`` up to ``end``, and
+    ``kept`` has the other bytes, which may end inside a character. Null, empty and short texts lose
     nothing. A row that is there twice repeats itself.
     """
     texts = docs.select(row_key(docs), whole_text().cast("binary").alias("data"))
@@ -92,7 +92,7 @@ def _repeated_spans(strings: DataFrame, length: int, grams: Sequence[int]) -> Da
 
 
 def _pieces(strings: DataFrame, length: int, gram: int) -> DataFrame:
-    """The stretches of ``strings`` whose windows have anchors that occur twice, with their homes."""
+    """The stretches of ``strings`` whose windows' anchors occur twice, with their homes."""
     key = f"key {strings.schema['key'].dataType.simpleString()}"
     schema = f"{key}, start bigint, end bigint, anchor bigint, copies bigint"
     runs = materialize(map_batches(strings, partial(_anchor_runs, length, gram), schema), "anchors")
@@ -108,7 +108,8 @@ def _pieces(strings: DataFrame, length: int, gram: int) -> DataFrame:
     in_order = F.sort_array(F.collect_set(F.struct("start", "end", "home"))).alias("routes")
     routes, count = materialize_counted(routed.groupBy("key").agg(in_order), "routes")
 
-    touched = strings.join(broadcast_if_small(routes.select("key"), count * KEY_BYTES), "key", "semi")
+    keys = broadcast_if_small(routes.select("key"), count * KEY_BYTES)
+    touched = strings.join(keys, "key", "semi")
     schema = f"{key}, copies bigint, offset bigint, home bigint, piece binary, data binary"
     return map_batches(touched.join(routes, "key"), partial(_cut_pieces, length), schema)
 

@@ -55,7 +55,9 @@ def map_ranked_sets(docs: DataFrame, width: int, describe: Describe, schema: str
                 ranks = byte_view(answers.values)[0][np.unique(shingles, return_inverse=True)[1]]
                 yield describe(texts["key"], shingles, ranks, offsets)
 
-    questions = map_batches(packs, ask, "owner int, pack bigint, fingerprints binary, counts binary")
+    questions = map_batches(
+        packs, ask, "owner int, pack bigint, fingerprints binary, counts binary"
+    )
     answers = map_groups(questions, ["owner"], _answer, "owner int, pack bigint, ranks binary")
     in_order = F.sort_array(F.collect_list(F.struct("owner", "ranks")))["ranks"].alias("answers")
     return map_batches(packs.join(answers.groupBy("pack").agg(in_order), "pack"), hear, schema)
