@@ -40,7 +40,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that contain 80% of the five-word shingles of an item of ``benchmark``."""
-    return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
+    return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark", spread=False))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
