@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,9 +17,9 @@ from tocsin.functions.times import (
     Moment,
     clock_text,
     floor_time,
+    instant,
     shift_time,
     utc,
-    utc_date,
 )
 from tocsin.operators.filters import exclude_none, only_crises, only_timed, with_event_time
 from tocsin.session import run_together
@@ -29,7 +29,7 @@ from tocsin.streaming.runner import Batch, Follower
 CHARTS = ("trend", "distribution", "heatmap")
 FEED = ("feed",)
 
-_TALLIES = "crisis_type string, event_time timestamp, weight bigint, event_date date"
+_TALLIES = "crisis_type string, event_time timestamp, weight bigint, week bigint"
 _NEWEST = f"""
     record_id bigint, {schemas.MESSAGE_KEY}, {schemas.POST}, crisis_type string,
     event_time timestamp"""
@@ -44,16 +44,20 @@ _VIEWS = {
 
 
 def refresh_views(
-    posts: DataFrame, as_of: Moment | None = None, feed_posts: DataFrame | None = None
+    posts: DataFrame,
+    as_of: Moment | None = None,
+    feed_posts: DataFrame | None = None,
+    names: Sequence[str] = CHARTS + FEED,
 ) -> dict[str, DataFrame]:
     """The dashboard's views at one moment. The feed comes from ``feed_posts`` if they are given."""
-    as_of = utc(as_of)
-    return {
-        "trend": charts.crisis_trend(posts, as_of).select("date", "count"),
-        "distribution": charts.crisis_distribution(posts, as_of),
-        "heatmap": charts.crisis_heatmap(posts, as_of),
-        "feed": feed.feed_cards(feed.live_feed(posts if feed_posts is None else feed_posts)),
+    as_of, feed_posts = utc(as_of), posts if feed_posts is None else feed_posts
+    views = {
+        "trend": lambda: charts.crisis_trend(posts, as_of).select("date", "count"),
+        "distribution": lambda: charts.crisis_distribution(posts, as_of),
+        "heatmap": lambda: charts.crisis_heatmap(posts, as_of),
+        "feed": lambda: feed.feed_cards(feed.live_feed(feed_posts)),
     }
+    return {name: views[name]() for name in names}
 
 
 def tally(posts: DataFrame) -> DataFrame:
@@ -82,7 +86,7 @@ class Dashboard(Follower):
         self.spark = spark
         self.as_of = as_of
         self.on_timer = on_timer
-        self.tallies = Table(spark, f"{path}/tallies", _TALLIES, partition_by=["event_date"])
+        self.tallies = Table(spark, f"{path}/tallies", _TALLIES, partition_by=["week"])
         self.newest = Table(spark, f"{path}/newest", _NEWEST)
         self.views = {
             name: Table(spark, f"{path}/{name}", schema) for name, schema in _VIEWS.items()
@@ -94,7 +98,7 @@ class Dashboard(Follower):
 
     def handle(self, batch: Batch) -> None:
         candidates = feed.latest_posts(batch.rows.unionByName(self.newest.read()))
-        tallies = tally(batch.rows).withColumn("event_date", utc_date("event_time"))
+        tallies = tally(batch.rows).withColumn("week", _week(F.col("event_time")))
         run_together(
             self.spark,
             lambda: self.tallies.write(tallies, batch.token),
@@ -106,9 +110,15 @@ class Dashboard(Follower):
     def refresh(self, as_of: Moment | None = None, names: Sequence[str] = CHARTS + FEED) -> None:
         """Replace views with those for the whole second of ``as_of``. Needs no new data."""
         moment = utc(as_of).replace(microsecond=0)
-        last_day = F.col("event_date").between((moment - DAY).date(), moment.date())
-        views = refresh_views(self.tallies.read().where(last_day), moment, self.newest.read())
-        run_together(self.spark, *(partial(self.views[name].replace, views[name]) for name in names))
+        weeks = (_week(instant(end)) for end in (moment - DAY, moment))
+        tallies, newest = self.tallies.read().where(
+            F.col("week").between(*weeks)
+        ), self.newest.read()
+
+        def draw(name: str) -> None:
+            self.views[name].replace(refresh_views(tallies, moment, newest, [name])[name])
+
+        run_together(self.spark, *(partial(draw, name) for name in names))
 
     def read(self) -> DataFrame:
         """The four views in one long table of ``(view_name, item, value)``."""
@@ -125,3 +135,7 @@ class Dashboard(Follower):
         }
         stacked = (views[name].select(F.lit(name), *entry) for name, entry in entries.items())
         return reduce(DataFrame.union, stacked).toDF("view_name", "item", "value")
+
+
+def _week(time: Column) -> Column:
+    return F.floor(F.unix_seconds(time) / (7 * DAY).total_seconds())
