@@ -96,7 +96,9 @@ def test_the_timer_moves_the_views_of_an_idle_monitor_each_at_its_own_pace(spark
             yield at(time)
             shown.append(dashboard.views["distribution"].read().count())
 
-    streams = JobGroup({"feed": lambda: dashboard.start(stream, tmp_path / "checkpoint", "1 second")})
+    streams = JobGroup(
+        {"feed": lambda: dashboard.start(stream, tmp_path / "checkpoint", "1 second")}
+    )
     run_monitor(streams, dashboard, clock=clock)
     assert shown == [1, 1, 0] and not streams.isActive
 
@@ -104,7 +106,9 @@ def test_the_timer_moves_the_views_of_an_idle_monitor_each_at_its_own_pace(spark
 def test_each_tick_shows_exactly_the_messages_that_had_arrived(spark, sample_dir):
     ticks = REHEARSAL_TICKS[0], REHEARSAL_TICKS[1], REHEARSAL_TICKS[5]
     place = itemgetter(*MESSAGE_KEY_FIELDS)
-    arrivals = {place(row): row["arrived_at"] for row in table_records(sample_dir, "topic_messages")}
+    arrivals = {
+        place(row): row["arrived_at"] for row in table_records(sample_dir, "topic_messages")
+    }
     messages = sorted(plain.labelled_messages(sample_dir), key=place)
     views = monitor_on_timer(spark, sample_dir, ticks)
     for tick in ticks:
@@ -114,6 +118,12 @@ def test_each_tick_shows_exactly_the_messages_that_had_arrived(spark, sample_dir
         shown = {name: dict(row[2:] for row in shown.get(name, ())) for name in expected}
         cards = values(expected["feed"], "rank", "record_id")
         assert shown["feed"] == {str(rank): seen[number]["msg_offset"] for rank, number in cards}
-        assert shown["distribution"] == dict(values(expected["distribution"], "crisis_type", "count"))
-        assert shown["trend"] == {f"{date:%F %R}": count for date, count in values(expected["trend"])}
-        assert sum(shown["heatmap"].values()) == sum(sum(row[1:]) for row in values(expected["heatmap"]))
+        assert shown["distribution"] == dict(
+            values(expected["distribution"], "crisis_type", "count")
+        )
+        assert shown["trend"] == {
+            f"{date:%F %R}": count for date, count in values(expected["trend"])
+        }
+        assert sum(shown["heatmap"].values()) == sum(
+            sum(row[1:]) for row in values(expected["heatmap"])
+        )

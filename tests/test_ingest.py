@@ -188,7 +188,9 @@ def test_with_a_horizon_a_uri_is_forgotten_only_after_it_has_stayed_away(spark,
 
 
 def test_bounded_first_seen(spark, data_dir):
-    detector, pages = stop_word_detector(spark, data_dir), read_table(spark, data_dir, "bluesky_pages")
+    detector, pages = stop_word_detector(spark, data_dir), read_table(
+        spark, data_dir, "bluesky_pages"
+    )
     seen = bluesky.sightings(pages, detector)
     convertible = set(values(bluesky.as_posts(seen), *bluesky.ARRIVAL))
     sightings = [

@@ -79,7 +79,9 @@ def test_a_model_is_loaded_per_worker_and_not_per_task(spark):
 
 
 def test_word_lists_of_any_length_give_the_same_answers(spark):
-    filler = spark.range(lexical.MAX_LIST_IN_PLAN).selectExpr("'w' || id AS term", "'war' crisis_type")
+    filler = spark.range(lexical.MAX_LIST_IN_PLAN).selectExpr(
+        "'w' || id AS term", "'war' crisis_type"
+    )
     terms = filler.union(frame(spark, [("the", "crime")], "term string, crisis_type string"))
     posts = titled(spark, "The W19999 w1", "w0 the", "calm", None)
     labelled = classify_posts(posts, lexical.KeywordClassifier.from_table(terms))

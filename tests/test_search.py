@@ -129,7 +129,9 @@ def test_streamed_writes_are_found_in_their_final_version(spark, data_dir):
     column = {point["point_id"]: number for number, point in enumerate(points)}
     searches = {
         "request": {str(row["query_id"]): query for row, query in zip(requests, queries)},
-        "written": {p["point_id"]: unit for p, unit in zip(points, units) if p["upsert_id"] is not None},
+        "written": {
+            p["point_id"]: unit for p, unit in zip(points, units) if p["upsert_id"] is not None
+        },
     }
     rows = records(jobs.stream_index_updates(spark, data_dir))
     found = plain.grouped(rows, lambda row: (row["kind"], row["search_id"]))

@@ -92,7 +92,9 @@ def check_spread(truth, rows):
         if (best := truth.similarity[own, labelled].max()) >= 0.8:
             from_best.append(row["round_no"] == 1 and truth.similarity[own, giver] >= best - 0.01)
     rounds = np.array([state[name][1] for name in truth.ids], float)
-    earliest_link = np.where(truth.similarity >= 0.8, np.nan_to_num(rounds, nan=np.inf), np.inf).min(1)
+    earliest_link = np.where(
+        truth.similarity >= 0.8, np.nan_to_num(rounds, nan=np.inf), np.inf
+    ).min(1)
     in_time = (rounds <= earliest_link + 1)[~labelled & np.isfinite(earliest_link)]
     assert in_time.sum() >= 0.95 * len(in_time)
     assert sum(reached) >= 0.95 * len(reached)
@@ -217,7 +219,9 @@ def test_links_just_above_the_threshold_are_found_among_many_points(spark):
     first, noise = map(unit_rows, np.random.default_rng(3).normal(size=(2, 20_000, VECTOR_DIM)))
     aside = unit_rows(noise - first * (noise * first).sum(axis=1, keepdims=True))
     vectors = np.vstack([first, 0.805 * first + np.sqrt(1 - 0.805**2) * aside])
-    table = pa.table({"direction": [b"%d" % n for n in range(40_000)], "vector": to_packed(vectors)})
+    table = pa.table(
+        {"direction": [b"%d" % n for n in range(40_000)], "vector": to_packed(vectors)}
+    )
     cells = carve_cells(materialize(spark.createDataFrame(table), "pairs"))
     assert nearest_neighbours(cells, 1, 0.8).count() >= 0.99 * 40_000
 

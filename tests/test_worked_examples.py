@@ -45,14 +45,19 @@ def test_a_title_is_shown_by_its_newest_post_that_is_not_harmless(run):
 def test_only_points_whose_latest_post_is_from_the_last_day_are_searched(run):
     times = {"a": "2024-01-19 12:30:45", "b": "2024-01-19 12:30:44", "c": "12:00", "d": "12:00"}
     posts = [post(time, source="s", id=name) for name, time in [*times.items(), ("c", "12:30:46")]]
-    points = [(name, padded(3, 4), "t", None, "none" if name == "d" else "war", "s", name) for name in times]
-    found = run("recent_crisis_search", posts, post_vectors=points, search_requests=[(1, "", padded(1))])
+    labels = zip(times, ["war", "war", "war", "none"])
+    points = [(name, padded(3, 4), "t", None, label, "s", name) for name, label in labels]
+    found = run(
+        "recent_crisis_search", posts, post_vectors=points, search_requests=[(1, "", padded(1))]
+    )
     assert found == [(1, 1, "a", 0.6, "t", "war", at(times["a"]))]
 
 
 def test_agreement_gives_recall_and_precision(run):
     posts = [post(title="Tanks, theft"), post(title="theft tanks"), post(title="tankstelle")]
-    posts += [post(title="tanks"), post(label="crime", title="tanks"), post(label="War", title="tanks")]
+    posts += [
+        post(title="tanks"), post(label="crime", title="tanks"), post(label="War", title="tanks")
+    ]
     terms = [("tanks", "war"), ("theft", "crime")]
     assert run("keyword_label_agreement", posts, crisis_terms=terms) == [
         ("crime", "war", 1, 1.0, 1 / 3),
@@ -89,7 +94,9 @@ def test_every_kind_of_fault_is_counted_for_its_platform(run):
 
 
 def test_gaps_lie_between_neighbours_of_one_partition(run):
-    places = [(0, 5, "01:00"), (0, 6, "03:00"), (0, 8, "02:00"), (0, 2**40, "04:00"), (1, 7, "05:00")]
+    places = [
+        (0, 5, "01:00"), (0, 6, "03:00"), (0, 8, "02:00"), (0, 2**40, "04:00"), (1, 7, "05:00")
+    ]
     messages = [("t", partition, offset, at(time)) for partition, offset, time in places]
     assert run("topic_offset_gaps", topic_messages=messages) == [
         ("t", 0, 7, 7, 1, at("03:00"), at("02:00")),

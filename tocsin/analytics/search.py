@@ -122,10 +122,9 @@ def reuse_vectors(points: DataFrame, known: DataFrame) -> DataFrame:
 
 def compare_hits(old: DataFrame, new: DataFrame) -> DataFrame:
     """Every hit of either of two searches, with its rank and score in each; null if it has none."""
+    shown = "title", "rank", "score"
     old, new = (
-        hits.selectExpr(
-            "query_id", "point_id", *(f"{name} AS {side}_{name}" for name in ("title", "rank", "score"))
-        )
+        hits.selectExpr("query_id", "point_id", *(f"{name} AS {side}_{name}" for name in shown))
         for side, hits in (("old", old), ("new", new))
     )
     title = F.coalesce("old_title", "new_title").alias("title")

@@ -77,7 +77,9 @@ def space_out(
     binned = events.select(key, floor_time(time, width).alias("bin"), moment.alias("moment"))
     # These have no bin, so they come first.
     earlier = kept_before.select(key, moment.alias("first"), moment.alias("last"))
-    spans = binned.groupBy(key, "bin").agg(F.min("moment").alias("first"), F.max("moment").alias("last"))
+    spans = binned.groupBy(key, "bin").agg(
+        F.min("moment").alias("first"), F.max("moment").alias("last")
+    )
     schema = StructType([spans.schema[key], spans.schema["bin"]]).add("chosen", "long")
     while True:
         ordered = spans.unionByName(earlier, allowMissingColumns=True).repartition(key)

@@ -90,7 +90,9 @@ def stream_index_updates(
     return requested.union(shown("written", index.search(own_vectors, k=1, probes=2)))
 
 
-def switch_encoder(spark: SparkSession, data_dir: str, encoder: Encoder = _WORD_COUNTS) -> DataFrame:
+def switch_encoder(
+    spark: SparkSession, data_dir: str, encoder: Encoder = _WORD_COUNTS
+) -> DataFrame:
     """Move the collection to ``encoder``, and set each typed request's hits beside the old ones."""
     collection = loaded_collection(spark, data_dir)
     requests = search.typed_requests(_requests(spark, data_dir))

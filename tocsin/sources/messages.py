@@ -71,4 +71,6 @@ def _parse_between_marks(value: Column, mark: Column) -> Column:
     text = F.try_validate_utf8(value.cast("string"))
     parts = '{"items":[{"id":"', mark, '"},', text, ',{"id":"', mark, '"}]}'
     wrapped = F.concat(*map(F.lit, parts))
-    return F.from_json(wrapped, f"items array<struct<{POST}>>, _corrupt_record string", _STRICT_JSON)
+    return F.from_json(
+        wrapped, f"items array<struct<{POST}>>, _corrupt_record string", _STRICT_JSON
+    )

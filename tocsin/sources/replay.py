@@ -101,7 +101,7 @@ class Replay:
 
 
 class TimedReplay:
-    """An input table as the stream ``stream``, whose rows land when a simulated clock reaches them."""
+    """An input table as the stream ``stream``, whose rows land by a simulated clock."""
 
     def __init__(self, spark: SparkSession, data_dir: str, table: str, ticks: Sequence[datetime]):
         self._ticks = sorted(ticks)

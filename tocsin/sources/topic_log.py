@@ -31,8 +31,8 @@ _BLOCK_BITS = 16
 class LogTopics:
     """One folder per topic, with the messages in segment files. Delivery is exactly once.
 
-    No segment has more than ``segment_messages``, however large a write is, which is how a batch cap
-    counts messages. The size is fixed when the folder is first used. Each topic has one writer.
+    No segment has more than ``segment_messages``, however large a write is, which is how a batch
+    cap counts messages. The size is fixed when the folder is first used. Each topic has one writer.
     """
 
     def __init__(
@@ -57,7 +57,7 @@ class LogTopics:
         self.append(materialize(encode_posts(posts).withColumns(placed), "messages"), token)
 
     def append(self, messages: DataFrame, token: str | None = None) -> None:
-        """Add messages to their ``topic`` and ``partition_no`` in the order of their ``msg_offset``.
+        """Add messages to their ``topic`` and ``partition_no``, ordered by ``msg_offset``.
 
         They get new offsets, which go on without a gap from the partition's last, or start at 0.
         """
@@ -74,7 +74,9 @@ class LogTopics:
         """All messages from the first on, each partition in order. Missing ones are passed over."""
         segments = (batch_cap or BATCH_CAP) // self.segment_messages
         if not segments:
-            raise ValueError(f"A batch of these topics has {self.segment_messages} messages or more")
+            raise ValueError(
+                f"A batch of these topics has {self.segment_messages} messages or more"
+            )
         options = {"maxFilesPerTrigger": segments, "maxCachedFiles": 0, "ignoreMissingFiles": True}
         reader = self.spark.readStream.schema(_MESSAGES).options(**options)
         return reader.parquet(self._pattern(topics), recursiveFileLookup=True)
@@ -87,7 +89,9 @@ class LogTopics:
 
     def _append(self, topic: str, messages: DataFrame, token: str) -> None:
         target = self.root / f"{topic}/{token}"
-        ends = Table(self.spark, f"{self.root.path}/_ends/{topic}", "partition_no bigint, end bigint")
+        ends = Table(
+            self.spark, f"{self.root.path}/_ends/{topic}", "partition_no bigint, end bigint"
+        )
         if not target.exists():
             draft = self.root.draft()
             segments = self._numbered(messages, ends.read()).repartition("segment")

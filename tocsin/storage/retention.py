@@ -37,9 +37,10 @@ class Archive:
         """
         cutoff = instant(utc(as_of) - retention)
         posts = self.store.posts.read()
-        youngest = posts.union(self.posts.read()).groupBy("source", "id").agg(F.max(_time()).alias("at"))
+        origins = posts.union(self.posts.read()).groupBy("source", "id")
+        old_origins = origins.agg((F.max(_time()) < cutoff).alias("is_old")).where("is_old")
         points = self.collection.read().select("point_id", "source", "id")
-        old = salted_lookup(points, youngest.where(F.col("at") < cutoff), ["source", "id"], "point_id")
+        old = salted_lookup(points, old_origins, ["source", "id"], "point_id")
         _move(old.select("point_id"), self.collection.points, self.points)
         _move(posts.where(_time() < cutoff).select("record_id"), self.store.posts, self.posts)
 

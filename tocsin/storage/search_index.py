@@ -31,7 +31,8 @@ from tocsin.storage.table import Table
 
 _ENCODER = "_encoder.json"
 _SHOWN = "title string, crisis_type string, url string"
-_ENTRY = f"list_no int, point_id string, vector binary, {_SHOWN}, sent_at timestamp, upsert_id bigint"
+_ENTRY = f"""
+    list_no int, point_id string, vector binary, {_SHOWN}, sent_at timestamp, upsert_id bigint"""
 
 
 class TitleIndex:
@@ -119,10 +120,12 @@ class ClusteredIndex:
         )
 
     def catch_up(self, points: DataFrame) -> None:
-        """Write, as of now, those valid ``points`` that the index lacks or has in another version."""
+        """Write, as of now, the valid ``points`` that the index lacks or has differently."""
         content = F.xxhash64("vector", "title", "crisis_type", "url").alias("content")
         valid = points.where(vector_fault("vector", self.dim).isNull()).select("*", content)
-        changed = valid.join(self.read().select("point_id", content), ["point_id", "content"], "anti")
+        changed = valid.join(
+            self.read().select("point_id", content), ["point_id", "content"], "anti"
+        )
         changed, count = materialize_counted(changed, "changed-points")
         if count:
             stamp = {"sent_at": F.current_timestamp(), "upsert_id": F.lit(None)}
@@ -156,7 +159,9 @@ class ClusteredIndex:
 
     def _entries(self, folder: Folder) -> Table:
         path = f"{folder.path}/lists"
-        return Table(self.spark, path, _ENTRY, key=["point_id"], version=WRITE_ORDER, wide_rows=True)
+        return Table(
+            self.spark, path, _ENTRY, key=["point_id"], version=WRITE_ORDER, wide_rows=True
+        )
 
     def _centres(self) -> DataFrame:
         centres = self.spark.read.schema("list_no bigint, centre binary")

@@ -2,8 +2,8 @@
 
 Every write is one folder, named by the write's token. It is filled under a hidden name, entered in
 a short list of the folders that make up the table, and then renamed. Only the renaming makes it
-count. So a write is all or nothing, one that is repeated with the same token is skipped, and neither
-reading nor writing looks at the folders of the past.
+count. So a write is all or nothing, one that is repeated with the same token is skipped, and
+neither reading nor writing looks at the folders of the past.
 
 One stream writes to a table at a time. Nothing is ever deleted; see ``obsolete_folders``.
 """
@@ -227,7 +227,9 @@ class Table:
     ) -> None:
         # One generation more than a merge of the same commits, which must not undo the change.
         last, generation = old[-1].last if old else 0, _merged_generation(old) + 1
-        self._publish(self._draft(rows), Commit(0, last, generation, token or uuid.uuid4().hex), seen)
+        self._publish(
+            self._draft(rows), Commit(0, last, generation, token or uuid.uuid4().hex), seen
+        )
 
     def _merge_small_commits(self) -> None:
         """Keep a stream's many small writes from piling up, without rewriting the whole table."""
@@ -236,7 +238,9 @@ class Table:
         start = live[-1].last + 1 - span * MERGE_FAN_IN
         tail = [commit for commit in live if commit.last >= start]
         if start >= 0 and span < MAX_MERGED_SPAN and all(commit.span == span for commit in tail):
-            merged = Commit(tail[0].first, tail[-1].last, _merged_generation(tail), uuid.uuid4().hex)
+            merged = Commit(
+                tail[0].first, tail[-1].last, _merged_generation(tail), uuid.uuid4().hex
+            )
             self._publish(self._draft(self._read(tail).hint("rebalance")), merged, seen)
             self._merge_small_commits()
 

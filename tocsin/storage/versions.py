@@ -1,4 +1,4 @@
-"""A small JSON value that changes by adding numbered files, and is read without listing them all."""
+"""A small JSON value that changes by adding numbered files, which are never all listed."""
 
 from __future__ import annotations
 

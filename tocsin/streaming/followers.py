@@ -100,7 +100,9 @@ class MessageArchive(Follower):
     """Keeps every message that it consumes, with the number of the batch that held it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.messages = Table(spark, path, f"{schemas.INPUT_TABLES['topic_messages']}, batch_no bigint")
+        self.messages = Table(
+            spark, path, f"{schemas.INPUT_TABLES['topic_messages']}, batch_no bigint"
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream

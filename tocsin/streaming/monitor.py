@@ -36,10 +36,10 @@ def run_monitor(
     periods: RefreshPeriods = RefreshPeriods(),
     clock: Clock = wall_clock,
 ) -> None:
-    """Refresh the views that are due at each tick, whether or not posts came. Then stop the streams.
+    """At each tick refresh the views that are due, posts or not. Then stop the streams.
 
-    One of the streams should feed ``dashboard`` and leave the refreshing to this timer, so that each
-    view has a single writer.
+    One of the streams should feed ``dashboard`` and leave the refreshing to this timer, so that
+    each view has a single writer.
     """
     due: dict[tuple[str, ...], datetime] = {}
     try:

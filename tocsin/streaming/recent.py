@@ -29,12 +29,14 @@ class RecentKeys:
         Only the first in a bin as wide as the horizon can be new, so a key of any popularity is
         reduced to one row per bin before it is put in order.
         """
-        bins = sightings.groupBy("item_key", floor_time("fetched_at", self.horizon).alias("bin")).agg(
+        bin_start = floor_time("fetched_at", self.horizon).alias("bin")
+        bins = sightings.groupBy("item_key", bin_start).agg(
             F.min_by(F.struct(*sightings.columns), F.struct(*arrival)).alias("first"),
             F.max("fetched_at").alias("last_at"),
         )
         # What is remembered has no bin, so it comes first.
-        before = Window.partitionBy("item_key").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+        in_order = Window.partitionBy("item_key").orderBy("bin")
+        before = in_order.rowsBetween(Window.unboundedPreceding, -1)
         known_until = shift_time(F.max("last_at").over(before), self.horizon)
         judged = bins.unionByName(self.last_seen.read(), allowMissingColumns=True).withColumn(
             "is_known", F.col("first.fetched_at") <= known_until
