@@ -20,7 +20,7 @@ MARKUP = {
     "<form><nav>n</nav><main><p>x</p><aside>a</aside></main></form>": "x",
     "<body class=sidebar><div class='has-sidebar'><p>x</div>": "x",
     "<div><a>Home</a> | <a>News</a></div><p>see <a>this</a><p>***": "see this\n***",
-    "<h1>T</h1><div>other</div><div class=post-content><ul><li>a<li>b</ul></div>": "T\na\nb",
+    "<h1>T</h1><div>other</div><div class=post-content><ul><li>one<li>two</ul>": "T\none\ntwo",
     "</div></p>x < y <![bogus]><b": "x < y",
     "<div>" * 20_000 + "deep": "deep",
     "<div><h1>T</h1><p>text</p><div>more</div></div><div><p>first!<p>next</div>": "T\ntext\nmore",

@@ -19,9 +19,11 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,9 @@ from tocsin.operators.components import connected_components
 from tocsin.operators.joins import broadcast_if_small, lookup, salted_lookup
 from tocsin.session import materialize, materialize_counted
 
+Numbers = TypeVar("Numbers", Column, np.ndarray)
+
+# A longer list makes a crowd.
 MAX_PAIRED_LIST = 16
 
 # A side of a tile holds about this many shingles, with each set counting a little more.
@@ -83,7 +88,7 @@ class _Criterion:
     threshold: Fraction
     subset_size: int
 
-    def reached(self, overlap, size, other_size):
+    def reached(self, overlap: Numbers, size: Numbers, other_size: Numbers) -> Numbers:
         """Whether sets of these sizes and this overlap link, for columns and arrays alike."""
         union = size + other_size - overlap
         return overlap * self.threshold.denominator >= union * self.threshold.numerator
@@ -322,7 +327,7 @@ def _overlaps(sets: pa.Array, others: pa.Array) -> np.ndarray:
     sides = [list_view(lists) for lists in (sets, others)]
     common = np.intersect1d(sides[0][0], sides[1][0])
 
-    def blocks(shingles: np.ndarray, offsets: np.ndarray):
+    def blocks(shingles: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
         present = np.flatnonzero(np.isin(shingles, common))
         present = present[np.argsort(shingles[present])]
         rows, columns = row_numbers(offsets)[present], np.searchsorted(common, shingles[present])

@@ -33,7 +33,7 @@ from tocsin.session import materialize_counted
 SHARD_BYTES = 1 << 20
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]{1,255})"
-_HOST_BYTES = 1_100
+_HOST_BYTES = 64
 _PAGE_OVERHEAD = 200
 
 # An article has at least this share of a page's own text.
@@ -70,12 +70,13 @@ def extract_main_text(pages: DataFrame, evidence: Evidence = Evidence()) -> Data
     html = F.make_valid_utf8(F.coalesce("html", F.lit(""))).alias("html")
     host = F.coalesce(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit("")).alias("host")
     rows = pages.select(F.col("page_id").cast("bigint"), "url", html, host)
+    rows = rows.withColumn("host_hash", F.xxhash64("host"))
 
     shards = F.ceil(F.sum(F.octet_length("html") + _PAGE_OVERHEAD) / SHARD_BYTES).alias("shards")
-    large = rows.groupBy("host").agg(shards).where("shards > 1")
+    large = rows.groupBy("host_hash").agg(shards).where("shards > 1")
     large, count = materialize_counted(large, "large-hosts")
     rows = rows.withColumn("lot", F.xxhash64("page_id", "url", "html"))
-    rows = lookup(rows, large, ["host"], "lot", count * _HOST_BYTES, "left")
+    rows = lookup(rows, large, ["host_hash"], "lot", count * _HOST_BYTES, "left")
     shard = F.pmod("lot", F.coalesce("shards", F.lit(1))).alias("shard")
 
     def extract(batches: Batches) -> Batches:

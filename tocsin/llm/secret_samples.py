@@ -47,20 +47,21 @@ _PROGRAMMING_WORDS = """
     worker workflow wrapper writer x86 xml zone
 """.split()
 
-_WORDS_PER_DOCUMENT = 200
 _SAMPLES_PER_DRAW = 40
 _PROGRAMMING_DRAWS = 500
 
 
-def labelled_tokens(docs: DataFrame, sample_documents: int = 2_000) -> DataFrame:
+def labelled_tokens(
+    docs: DataFrame, sample_documents: int = 2_000, sample_words: int = 200
+) -> DataFrame:
     """``(token, is_random)`` rows: made-up keys, and as many made-up identifiers.
 
-    About ``sample_documents`` texts of ``docs``, drawn by a hash, lend up to 200 different words
-    each. The same corpus always gives the same samples; an empty one gives programming words only.
+    About ``sample_documents`` texts of ``docs``, drawn by a hash, each lend up to ``sample_words``
+    words. The same corpus always gives the same samples; an empty one gives programming words only.
     """
     drawn = docs.where(lottery("doc_id", "text") < sample_documents / max(docs.count(), 1))
     words = F.array_distinct(F.regexp_extract_all("text", F.lit(r"\b[A-Z]?[a-z]{2,40}\b"), 0))
-    lent = drawn.select(F.slice(words, 1, _WORDS_PER_DOCUMENT).alias("words")).distinct()
+    lent = drawn.select(F.slice(words, 1, sample_words).alias("words")).distinct()
     built_in = docs.sparkSession.range(_PROGRAMMING_DRAWS).toDF("seed")
     draws = lent.withColumn("seed", F.xxhash64("words")).unionByName(built_in, True)
     return map_batches(draws, _draw_samples, "token string, is_random boolean")
