@@ -17,7 +17,7 @@ from tocsin.models.inference import ExpressionModel
 from tocsin.operators.filters import with_event_time
 from tocsin.plans.common import keyword_classifier, run_to_end
 from tocsin.schemas import INPUT_TABLES, MESSAGE_KEY_FIELDS, PAYLOAD_FIELDS, POST_FIELDS
-from tocsin.session import work_folder
+from tocsin.session import materialize, work_folder
 from tocsin.sources.messages import decode_posts, only_post_topics
 from tocsin.sources.replay import Replay, TimedReplay
 from tocsin.sources.tables import read_table
@@ -176,9 +176,11 @@ def stream_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_messages(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Decode every message. Those that are not ``ok`` also go to ``quarantine``, as raw bytes."""
     decoded = decode_posts(read_table(spark, data_dir, "topic_messages", spread=True))
+    is_faulty = F.col("status") != "ok"
+    decoded = materialize(decoded.withColumn("value", F.when(is_faulty, F.col("value"))), "decoded")
     schema = f"{INPUT_TABLES['topic_messages']}, status string"
     set_aside = Table(spark, quarantine or work_folder(spark, "quarantine"), schema)
-    set_aside.write(decoded.where(F.col("status") != "ok"))
+    set_aside.write(decoded.where(is_faulty))
     return with_event_time(decoded.select(*MESSAGE_KEY_FIELDS, "status", *POST_FIELDS))
 
 
