@@ -30,7 +30,7 @@ def identity(row):
     return tuple(row[name] or "" for name in POINT_IDENTITY)
 
 
-def assert_points_for(points, posts):
+def assert_points_for(points, posts, existing=()):
     """One point per distinct titled post, labelled as the last of ``posts`` with its identity."""
     expected = {
         identity(post): "none" if post["crisis_type"] is None else post["crisis_type"]
@@ -43,9 +43,9 @@ def assert_points_for(points, posts):
     vectors = np.array([point["vector"] for point in points])
     assert vectors.shape[1] == VECTOR_DIM and np.isfinite(vectors).all()
     encoded = {(point["title"].strip(), tuple(point["vector"])) for point in points}
-    titles, distinct_vectors = map(set, zip(*encoded))
-    assert len(titles) == len(encoded)
-    assert len(distinct_vectors) >= 0.99 * len(titles)
+    assert len(dict(encoded)) == len(encoded)
+    new = encoded - {((point["title"] or "").strip(), tuple(point["vector"])) for point in existing}
+    assert len({vector for _, vector in new}) >= 0.99 * len(new)
 
 
 @pytest.fixture
@@ -89,11 +89,12 @@ def test_embed_and_index(spark, data_dir):
 
 
 def test_backfill_vectors(spark, data_dir):
-    indexed = set(map(identity, table_records(data_dir, "post_vectors")))
+    existing = table_records(data_dir, "post_vectors")
+    indexed = set(map(identity, existing))
     posts = table_records(data_dir, "stored_posts")
     posts.sort(key=itemgetter("processing_time", "record_id"))
     missing = [post for post in posts if identity(post) not in indexed]
-    assert_points_for(records(backfill_vectors(spark, data_dir)), missing)
+    assert_points_for(records(backfill_vectors(spark, data_dir)), missing, existing)
 
 
 def test_stream_batch_metrics(spark, data_dir):

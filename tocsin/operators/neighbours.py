@@ -70,7 +70,7 @@ def carve_cells(
     directions: DataFrame, carving: Carving = Carving(), dim: int = VECTOR_DIM
 ) -> DataFrame:
     """The rows of ``directions``, once for each ``cell`` that they lie in."""
-    size = directions.count()
+    size = max(directions.count(), 1)
     roots = F.lit(list(range(carving.repeats(size)))).cast("array<bigint>")
     members = directions.withColumn("cell", F.explode(roots))
     placed = _split(members.withColumn("size", F.lit(size)), carving, dim)

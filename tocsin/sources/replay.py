@@ -80,7 +80,7 @@ class Replay:
             writer = rows.withColumn("slice", number).write.partitionBy("slice")
             writer.save(self._copy.path, file_format, timestampFormat=_JSON_TIME)
             self._waiting = sorted(self._copy.names(), key=lambda name: (len(name), name)) or [None]
-            stream = follow_landed(spark, f"{self._inbox.path}/slice-*", table, file_format)
+            stream = follow_landed(spark, f"{self._inbox.path}/slice_*", table, file_format)
         else:
             # A pattern may name a single file, which a plain path to a stream may not.
             pattern = table_path(data_dir, f"{{{table}}}")
@@ -96,7 +96,7 @@ class Replay:
         if not self._waiting:
             return False
         if name := self._waiting.pop(0):
-            (self._copy / name).publish_as(self._inbox / name.replace("=", "-"))
+            (self._copy / name).publish_as(self._inbox / name.replace("=", "_"))
         return True
 
 
@@ -111,11 +111,11 @@ class TimedReplay:
         ticks_missed = sum(((arrived > instant(tick)).cast("int") for tick in ticks), F.lit(0))
         rows = read_table(spark, data_dir, table).withColumn("tick", ticks_missed)
         rows.write.parquet(self._copy.path, partitionBy="tick")
-        self.stream = follow_landed(spark, f"{self._inbox.path}/tick-*", table, "parquet")
+        self.stream = follow_landed(spark, f"{self._inbox.path}/tick_*", table, "parquet")
 
     def land_until_each_tick(self) -> Iterator[datetime]:
         """Each tick in turn, once the rows that arrived at or before it have landed."""
         for number, tick in enumerate(self._ticks):
             if (rows := self._copy / f"tick={number}").exists():
-                rows.publish_as(self._inbox / f"tick-{number}")
+                rows.publish_as(self._inbox / f"tick_{number}")
             yield tick
