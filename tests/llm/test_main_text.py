@@ -28,9 +28,13 @@ MARKUP = {
         "T\nby me\nthe article is much longer"
     ),
     "<article>see</article><article><div><h1>T</h1>lead</div>x<article>c</article>": "T\nlead\nx",
-    "<div class=content-sidebar-wrap><p>x<div class=sidebar>y</div></div>": "x",
+    "<div class=content-sidebar-wrap><h1>T</h1>x<div class=sidebar>y</div></div>": "T\nx",
+    "<main><form>f</form></main><footer><div class=content>f</div></footer>": "",
+    "<article class=comments-open><h2 id=social-life>S</h2>x</article>y": "S\nx",
     "<h1 class=post-title>T</h1><div class=text>unmarked</div>See <a>more here</a>": "T\nunmarked",
     "<div><h1>T</h1><p>the real article</div><article>other</article>": "T\nthe real article",
+    "<h1>T</h1><p>Comments<h3>2 Comments</h3><p>first!<p>next": "T\nComments",
+    f"&#{'0' * 5_000}65;&#{'9' * 5_000};": "A\N{REPLACEMENT CHARACTER}",
     "plain text": "plain text",
     "<nav>only a menu</nav>": "",
     "": "",

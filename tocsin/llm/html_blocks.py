@@ -14,11 +14,11 @@ _UNSHOWN = set(
     "script style title template noscript svg iframe object canvas audio video select button "
     "textarea".split()
 )
-_FURNITURE = set("nav aside header footer form menu dialog search".split())
+_FURNITURE = set("nav aside header footer menu dialog search".split())
 _BLOCKS = _FURNITURE | set(
     "address article blockquote body br caption center dd details div dl dt fieldset figcaption "
-    "figure h1 h2 h3 h4 h5 h6 hgroup hr html legend li main ol p pre section summary table tbody "
-    "td tfoot th thead tr ul".split()
+    "figure form h1 h2 h3 h4 h5 h6 hgroup hr html legend li main ol p pre section summary table "
+    "tbody td tfoot th thead tr ul".split()
 )
 
 # The elements that a start tag ends, if they were left open.
@@ -36,15 +36,19 @@ _FURNITURE_WORDS = set(
     "ad ads advert adverts advertisement advertising alert alertdialog banner breadcrumb "
     "breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog footer "
     "gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination "
-    "popup promo related replies reply share sharing sidebar signup social sponsor sponsored "
+    "popup promo related replies reply share sharing signup social sponsor sponsored "
     "subscribe toolbar topbar widget".split()
 )
 _CONTENT_WORDS = set("article content entry main post story".split())
-_STATE_WORDS = {"has", "with", "no", "tag", "category"}
+_STATE_WORDS = set("has with no open closed tag category".split())
+_HEADING = re.compile("h[1-6]")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _CUT_OFF_MARKUP = re.compile("<[A-Za-z!/?]")
 _HIDING_STYLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 
+# Eight digits are out of range already, and thousands of them are more than Python will convert.
+_NUMBERED_CHARACTER = re.compile("&#0*([0-9]{1,8})[0-9]*")
+
 
 class Region(IntEnum):
     """How plainly the markup declares a block to be part of the article."""
@@ -56,28 +60,29 @@ class Region(IntEnum):
 
 
 class Block(NamedTuple):
-    """``furniture`` counts the marks of menus, adverts and the like among a block's ancestors.
+    """A run of text, and what its ancestors say about it.
 
-    It shares ``shared_depth`` ancestors with the block before it, and the one that declares its
-    ``region`` lies at ``region_depth``.
+    The one that declares its ``region`` lies at ``region_depth``. ``is_furniture`` if one is a
+    menu, an advert or the like. ``wrappers`` counts forms and sidebars, in which some sites put a
+    whole page. ``shared_depth`` of them are also ancestors of the block before.
     """
 
-    tag: str
-    text: str
-    region: Region
-    furniture: int
-    link_share: float
-    shared_depth: int
-    region_depth: int
+    tag: str = "body"
+    region: Region = Region.UNMARKED
+    region_depth: int = 0
+    is_furniture: bool = False
+    wrappers: int = 0
+    text: str = ""
+    link_share: float = 0.0
+    shared_depth: int = 0
 
 
 class _Element(NamedTuple):
+    """An open element, and the block, still without a text, to which its text belongs."""
+
     tag: str
-    block: str = "body"
-    region: Region = Region.UNMARKED
-    furniture: int = 0
+    block: Block = Block()
     shown: bool = True
-    region_depth: int = 0
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -86,7 +91,7 @@ def text_blocks(html: str) -> list[Block]:
     Character references are decoded, and white space is trimmed and reduced to single spaces.
     """
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_NUMBERED_CHARACTER.sub(r"&#\1", html))
     if not _CUT_OFF_MARKUP.match(reader.rawdata):
         reader.close()
     reader.end_block()
@@ -106,10 +111,10 @@ class _BlockReader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self.end_block()
-            if tag != "br" and self._path[-1].block == "p":
+            if tag != "br" and self._path[-1].block.tag == "p":
                 self.handle_endtag("p")
-            while self._path[-1].block in _ENDED_BY.get(tag, ()):
-                self.handle_endtag(self._path[-1].block)
+            while self._path[-1].block.tag in _ENDED_BY.get(tag, ()):
+                self.handle_endtag(self._path[-1].block.tag)
         if tag not in _VOID:
             self._path.append(_child(self._path[-1], tag, dict(attrs), len(self._path)))
             self._open[tag] += 1
@@ -134,35 +139,41 @@ class _BlockReader(HTMLParser):
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            _, block, region, furniture, _, region_depth = self._path[-1]
-            link_share = self._link_chars / len(text)
-            depths = self._shared_depth, region_depth
-            self.blocks.append(Block(block, text, region, furniture, link_share, *depths))
+            block = self._path[-1].block._replace(
+                text=text, link_share=self._link_chars / len(text), shared_depth=self._shared_depth
+            )
+            self.blocks.append(block)
             self._shared_depth = len(self._path) - 1
         self._parts, self._link_chars = [], 0
 
 
 def _child(parent: _Element, tag: str, attributes: dict[str, str | None], depth: int) -> _Element:
-    _, block, region, furniture, shown, region_depth = parent
+    outer = parent.block
+    if _HEADING.fullmatch(tag):
+        attributes.pop("id", None)  # It repeats the heading's words, whatever those are.
     words = _name_words(attributes) if attributes and tag not in ("html", "body") else set()
     marks = words & _FURNITURE_WORDS | {tag} & _FURNITURE
-    shown = shown and tag not in _UNSHOWN and not (attributes and _is_hidden(attributes))
+    shown = parent.shown and tag not in _UNSHOWN and not (attributes and _is_hidden(attributes))
     if tag not in _BLOCKS:
-        shown = shown and (block == "pre" or not marks)
-        return _Element(tag, block, region, furniture, shown, region_depth)
+        return _Element(tag, outer, shown and (outer.tag == "pre" or not marks))
 
     declared = Region.NAMED if words & _CONTENT_WORDS else Region.UNMARKED
     if tag == "article" or attributes.get("itemprop") == "articleBody":
         declared = Region.ARTICLE
     elif tag == "main" or attributes.get("role") == "main":
         declared = Region.MAIN
-    if region or declared:
+    if outer.region >= Region.MAIN or words & {"article", "entry", "post"}:
         marks.discard("header")
     # By the HTML standard, an article inside another is a comment on it.
-    is_furniture = bool(marks) or (tag == "article" and region == Region.ARTICLE)
-    if declared > region:
-        region, region_depth = declared, depth
-    return _Element(tag, tag, region, furniture + is_furniture, shown, region_depth)
+    is_comment = tag == "article" and outer.region == Region.ARTICLE
+    block = Block(
+        tag,
+        max(outer.region, declared),
+        depth if declared > outer.region else outer.region_depth,
+        outer.is_furniture or bool(marks) or is_comment,
+        0 if declared == Region.MAIN else outer.wrappers + (tag == "form" or "sidebar" in words),
+    )
+    return _Element(tag, block, shown)
 
 
 def _name_words(attributes: dict[str, str | None]) -> set[str]:

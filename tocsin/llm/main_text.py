@@ -14,8 +14,9 @@ it means the same in every shard.
 from __future__ import annotations
 
 import math
+import re
 from dataclasses import dataclass
-from itertools import accumulate, compress, pairwise
+from itertools import accumulate, compress, pairwise, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,12 @@ _ARTICLE_SHARE = 0.3
 _MAX_LINKS = 0.5
 _MAX_LINKS_IN_ARTICLE = 0.9
 
+# Subheadings with which an article ends and its readers begin.
+_COMMENTS_HEADING = re.compile(
+    r"(?i)(?:\d+ |readers?'? )?(?:comments?|replies|kommentare|commentaires|comentarios)"
+    r"(?: \(\d+\))?:?|\d+ responses|leave a (?:comment|reply)"
+)
+
 
 @dataclass(frozen=True)
 class Evidence:
@@ -110,11 +117,9 @@ def _main_texts(pages: list[list[Block]], evidence: Evidence) -> list[str]:
 
 def _eligible_by_markup(page: list[Block]) -> list[int]:
     """The places of the blocks that the markup does not rule out."""
-    # Some sites wrap everything, a declared article included, in a form or a "sidebar" layout.
-    possible = [block for block in page if block.region >= Region.MAIN or not block.furniture]
-    possible = possible or [block for block in page if block.region]
-    furniture = min((block.furniture for block in possible), default=0)
-    region = _article_region([block for block in possible if block.furniture == furniture])
+    wrappers = _wrappers_of_article([block for block in page if not block.is_furniture])
+    in_place = [not block.is_furniture and block.wrappers == wrappers for block in page]
+    region = _article_region(list(compress(page, in_place)))
 
     def is_eligible(block: Block) -> bool:
         if block.tag == "h1":
@@ -123,8 +128,21 @@ def _eligible_by_markup(page: list[Block]) -> list[int]:
         most_links = _MAX_LINKS_IN_ARTICLE if block.region == Region.ARTICLE else _MAX_LINKS
         return block.region >= region and (is_prose or block.link_share <= most_links)
 
-    in_place = (block.furniture == furniture and is_eligible(block) for block in page)
-    return list(compress(range(len(page)), in_place))
+    def is_before_comments(place: int) -> bool:
+        is_subheading = page[place].tag in ("h2", "h3", "h4", "h5")
+        return not (is_subheading and _COMMENTS_HEADING.fullmatch(page[place].text))
+
+    places = [place for place, block in compress(enumerate(page), in_place) if is_eligible(block)]
+    start = next((number for number, place in enumerate(places) if page[place].tag == "h1"), 0)
+    return [*places[:start], *takewhile(is_before_comments, places[start:])]
+
+
+def _wrappers_of_article(blocks: list[Block]) -> int:
+    """None, unless the headline is inside some, together with more text than lies outside."""
+    wrappers = min((block.wrappers for block in blocks if block.tag == "h1"), default=0)
+    inside = sum(len(block.text) for block in blocks if block.wrappers == wrappers)
+    outside = sum(len(block.text) for block in blocks if block.wrappers < wrappers)
+    return wrappers if inside > outside else 0
 
 
 def _article_region(blocks: list[Block]) -> Region:
