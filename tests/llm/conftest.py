@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.llm.corpora import awkward_rows
 from tests.support import table_records
@@ -19,3 +20,18 @@ def no_broadcasts(monkeypatch, set_conf):
     """Makes every join take the way that it takes for a large table."""
     monkeypatch.setattr("tocsin.operators.joins.MAX_BROADCAST_BYTES", -1)
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
+@pytest.fixture
+def losing_executors(spark, monkeypatch):
+    """Drops all cached and shuffled data before each table is written."""
+    context, write = spark.sparkContext._jsc, DataFrameWriter.parquet
+
+    def lose_data_then_write(*arguments, **options):
+        blocks = context.sc().env().blockManager()
+        context.sc().env().mapOutputTracker().removeOutputsOnExecutor(blocks.executorId())
+        for rdd in context.getPersistentRDDs().keySet().toArray():
+            blocks.master().removeRdd(rdd, True)
+        write(*arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", lose_data_then_write)

@@ -22,7 +22,7 @@ def tables(folder, rows):
     return write_tables(folder, documents=rows)
 
 
-def test_each_stage_removes_its_own_kind(spark, tmp_path):
+def test_each_stage_removes_its_own_kind(spark, tmp_path, losing_executors):
     story, other = prose(0, 200), prose(1, 200)
     texts = [
         None, "404", "A copy", "a COPY", story, edited(story, 0, 2), f"{other} {ITEM}", "Clean"

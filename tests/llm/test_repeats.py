@@ -67,7 +67,7 @@ def test_odd_rows_lose_what_any_others_would(spark, odd_rows):
     check_removal(spark, odd_rows, 400)
 
 
-def test_the_length_is_exact_and_matches_stay_inside_texts(spark):
+def test_the_length_is_exact_and_matches_stay_inside_texts(spark, losing_executors):
     one, other, third, fourth = (
         prose(seed, 200).encode("ascii", "ignore").decode() for seed in range(4)
     )
