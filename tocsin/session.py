@@ -89,6 +89,8 @@ def share(spark: SparkSession, model: T) -> Broadcast[T]:
 
 
 class _WithCode:
+    """Unpickles as ``value``. A broadcast would pickle only the name of the value's class."""
+
     def __init__(self, value: object):
         self.value = value
 

@@ -160,6 +160,8 @@ class Table:
     def _current(self) -> tuple[int, list[Commit]]:
         """The number of the latest list, and those of its commits that count."""
         number = self._lists.latest()
+        if number < 0 and any(name.startswith(f"{_PREFIX}0") for name in self.folder.names()):
+            raise ValueError(f"{self.folder.path} was written by Tocsin 0.1; export it with that")
         return number, _live(commit for commit in self._listed(number) if self._has(commit.label))
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
