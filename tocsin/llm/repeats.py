@@ -133,8 +133,7 @@ def _cut_pieces(length: int, batches: Batches) -> Batches:
         texts = batch["data"].to_pylist()
         pieces = [
             (row, start, home, texts[row][start : min(start + _PIECE_WINDOWS, end) + length - 1])
-            for row, routes in enumerate(batch["routes"].to_pylist())
-            for first, end, home in _united(tuple(route.values()) for route in routes)
+            for row, first, end, home in _stretches_by_home(batch["routes"])
             for start in range(first, end, _PIECE_WINDOWS)
         ]
         rows, offsets, homes, data = map(list, zip(*pieces))
@@ -150,6 +149,16 @@ def _cut_pieces(length: int, batches: Batches) -> Batches:
         )
 
 
+def _stretches_by_home(routes: pa.Array) -> Iterator[tuple[int, int, int, int]]:
+    """``(row, start, end, home)`` for each longest sequence of adjoining runs with one home."""
+    rows = routes.value_parent_indices().to_numpy()
+    starts, ends, homes = (field.to_numpy() for field in routes.flatten().flatten())
+    breaks = (rows[1:] != rows[:-1]) | (homes[1:] != homes[:-1]) | (starts[1:] > ends[:-1])
+    firsts = np.flatnonzero(np.append(True, breaks))
+    columns = rows[firsts], starts[firsts], np.maximum.reduceat(ends, firsts), homes[firsts]
+    return zip(*(column.tolist() for column in columns))
+
+
 def _search_buckets(pieces: DataFrame, length: int) -> DataFrame:
     buckets = (pieces.agg(F.sum("size")).first()[0] or 0) // BUCKET_BYTES + 1
     bucket = F.pmod(F.xxhash64("home"), F.lit(buckets)).alias("bucket")
@@ -195,7 +204,7 @@ def _cut_out(batches: Batches) -> Batches:
     for batch in batches:
         texts, removed, kept = batch["data"].to_pylist(), [], []
         for text, spans in zip(texts, batch["spans"].to_pylist()):
-            removed.append(list(_united(sorted(tuple(span.values()) for span in spans or ()))))
+            removed.append(_united(spans or []))
             edges = [0, *(edge for span in removed[-1] for edge in span), len(text)]
             kept.append(b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])))
         yield pa.record_batch(
@@ -208,18 +217,15 @@ def _cut_out(batches: Batches) -> Batches:
         )
 
 
-def _united(spans: Iterator[tuple]) -> Iterator[tuple]:
-    """Join ``(start, end, ...)`` tuples, ordered by start, that touch and agree in the rest."""
-    current = None
-    for span in spans:
-        if current and span[0] <= current[1] and span[2:] == current[2:]:
-            current = (current[0], max(current[1], span[1]), *span[2:])
-            continue
-        if current:
-            yield current
-        current = span
-    if current:
-        yield current
+def _united(spans: list[dict[str, int]]) -> list[tuple[int, int]]:
+    """The maximal runs that ``spans`` cover, in order."""
+    runs = []
+    for start, end in sorted((span["start"], span["end"]) for span in spans):
+        if runs and start <= runs[-1][1]:
+            runs[-1] = runs[-1][0], max(runs[-1][1], end)
+        else:
+            runs.append((start, end))
+    return runs
 
 
 def _stored_bytes(table: DataFrame, lists: str) -> int:
