@@ -86,7 +86,7 @@ def test_copies_and_versions_do_not_erase_each_other(spark):
 
 
 def test_a_large_host_is_split_and_loses_the_same_blocks(spark, monkeypatch, no_broadcasts):
-    monkeypatch.setattr(main_text, "SHARD_BYTES", 30_000)
+    monkeypatch.setattr(main_text, "SHARD_BYTES", 1_000)
     articles = [prose(number, 30) for number in range(400)]
     check_site(spark, map(templated, articles, range(400)), articles)
 

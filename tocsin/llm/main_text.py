@@ -31,7 +31,10 @@ from tocsin.llm.suffixes import sort_suffixes
 from tocsin.operators.joins import lookup
 from tocsin.session import materialize_counted
 
+# A shard has about this much html, or more if it would otherwise have too few pages to compare.
 SHARD_BYTES = 1 << 20
+_SHARD_PAGES = 32
+_MAX_BYTES_AT_A_TIME = 16 << 20
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]{1,255})"
 _HOST_BYTES = 64
@@ -79,7 +82,8 @@ def extract_main_text(pages: DataFrame, evidence: Evidence = Evidence()) -> Data
     rows = pages.select(F.col("page_id").cast("bigint"), "url", html, host)
     rows = rows.withColumn("host_hash", F.xxhash64("host"))
 
-    shards = F.ceil(F.sum(F.octet_length("html") + _PAGE_OVERHEAD) / SHARD_BYTES).alias("shards")
+    by_size = F.ceil(F.sum(F.octet_length("html") + _PAGE_OVERHEAD) / SHARD_BYTES)
+    shards = F.least(by_size, F.floor(F.count("*") / _SHARD_PAGES)).alias("shards")
     large = rows.groupBy("host_hash").agg(shards).where("shards > 1")
     large, count = materialize_counted(large, "large-hosts")
     rows = rows.withColumn("lot", F.xxhash64("page_id", "url", "html"))
@@ -87,8 +91,8 @@ def extract_main_text(pages: DataFrame, evidence: Evidence = Evidence()) -> Data
     shard = F.pmod("lot", F.coalesce("shards", F.lit(1))).alias("shard")
 
     def extract(batches: Batches) -> Batches:
-        # Only a flood of identical rows makes a shard exceed this.
-        for batch in gathered(batches, 8 * SHARD_BYTES):
+        # Only huge pages or a flood of identical rows make a shard exceed this.
+        for batch in gathered(batches, _MAX_BYTES_AT_A_TIME):
             parsed = [text_blocks(html) for html in batch["html"].to_pylist()]
             sites = [parsed] if batch["host"][0].as_py() else [[page] for page in parsed]
             texts = [text for site in sites for text in _main_texts(site, evidence)]
