@@ -163,6 +163,12 @@ def test_switching_the_encoder_shows_the_hits_of_both_searches(spark, data_dir):
         assert values(own.dropna(subset=f"{side}_rank")) == expected != []
 
 
+def test_a_viral_title_is_encoded_only_as_often_as_it_can_be_found(spark, tmp_path):
+    index = TitleIndex(spark, tmp_path, DEFAULT_ENCODER, hits=2)
+    index.add(stored_posts(spark, [{"title": "flood"}] * 50 + [{"title": "riot"}]))
+    assert values(index.read(), "record_id") == [0, 1, 50]
+
+
 def test_the_title_index_encodes_each_post_once(spark, tmp_path):
     posts = stored_posts(spark, [{"title": "🔥"}, {"title": "big flood"}, {"title": "Flood, big"}])
     TitleIndex(spark, tmp_path, DEFAULT_ENCODER).add(posts.where("record_id < 2"))

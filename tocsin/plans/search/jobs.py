@@ -121,9 +121,9 @@ def text_search(spark: SparkSession, data_dir: str, index_dir: str | None = None
     The title vectors are kept in ``index_dir``, so a later search encodes only new posts.
     """
     index = TitleIndex(spark, index_dir or work_folder(spark, "title-index"), _WORD_COUNTS)
-    index.add(read_table(spark, data_dir, "stored_posts", spread=True))
+    index.add(read_table(spark, data_dir, "stored_posts"))
     requests = _requests(spark, data_dir)
-    hits = search.semantic_search(index.read(), requests, _WORD_COUNTS, point_key="record_id")
+    hits = search.semantic_search(index.read(), requests, _WORD_COUNTS, index.hits, "record_id")
     return hits.select("query_id", "rank", "record_id", "score", *_SHOWN)
 
 

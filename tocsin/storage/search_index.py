@@ -22,6 +22,7 @@ from tocsin.functions.vectors import (
 from tocsin.models.inference import Encoder, embed_titles
 from tocsin.operators import kmeans
 from tocsin.operators.directions import with_directions
+from tocsin.operators.ranking import top_per_key
 from tocsin.operators.similarity import vector_top_k
 from tocsin.schemas import VECTOR_DIM
 from tocsin.session import materialize_counted, run_together
@@ -29,35 +30,40 @@ from tocsin.storage.collection import WRITE_ORDER, judge_writes, rejected_writes
 from tocsin.storage.files import Folder
 from tocsin.storage.table import Table
 
-_ENCODER = "_encoder.json"
+_SETTINGS = "_settings.json"
 _SHOWN = "title string, crisis_type string, url string"
 _ENTRY = f"""
     list_no int, point_id string, vector binary, {_SHOWN}, sent_at timestamp, upsert_id bigint"""
 
 
 class TitleIndex:
-    """The encoded title of every stored post, with what a search result shows.
+    """The encoded titles of the stored posts, with what a search result shows.
 
-    An index belongs to the encoder that it was first opened with, and refuses any other.
+    Ties go to the smaller id, so of the copies of a title only the first ``hits`` can be found, and
+    only they are encoded. An index refuses another encoder or number than it was first opened with.
     """
 
-    def __init__(self, spark: SparkSession, path: str, encoder: Encoder, dim: int = VECTOR_DIM):
-        self.encoder = encoder
-        self.dim = dim
+    def __init__(
+        self, spark: SparkSession, path: str, encoder: Encoder, hits: int = 5, dim: int = VECTOR_DIM
+    ):
+        self.encoder, self.hits, self.dim = encoder, hits, dim
         self.table = Table(spark, path, f"record_id bigint, {_SHOWN}, vector binary")
-        if not (self.table.folder / _ENCODER).exists():
-            self.table.folder.write_json(_ENCODER, encoder.name)
-        if (recorded := self.table.folder.read_json(_ENCODER)) != encoder.name:
-            raise ValueError(f"The index's encoder is {recorded!r}, not {encoder.name!r}")
+        settings = {"encoder": encoder.name, "hits": hits}
+        if not (self.table.folder / _SETTINGS).exists():
+            self.table.folder.write_json(_SETTINGS, settings)
+        for name, recorded in self.table.folder.read_json(_SETTINGS).items():
+            if recorded != settings[name]:
+                raise ValueError(f"The index's {name} is {recorded!r}, not {settings[name]!r}")
 
     def add(self, posts: DataFrame) -> None:
-        """Encode and store those of ``posts`` that have a title and are not indexed yet."""
-        new = posts.join(self.table.read().select("record_id"), "record_id", "left_anti")
+        """Encode and store those of ``posts`` that can be found and are not indexed yet."""
+        findable = top_per_key(posts, ["title"], ["record_id"], self.hits)
+        new = findable.join(self.table.read().select("record_id"), "record_id", "left_anti")
         encoded = embed_titles(new, self.encoder)
         self.table.write(encoded.withColumn("vector", pack_vector("vector", self.dim)))
 
     def read(self) -> DataFrame:
-        """The indexed posts as points to search, with packed vectors."""
+        """The indexed posts with packed vectors, as points to search for up to ``hits``."""
         return self.table.read()
 
 
