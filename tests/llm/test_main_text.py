@@ -1,13 +1,16 @@
 """Extracting articles from pages. The pages are made up for the test."""
 
 import html
+import random
 import re
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from tests.llm.corpora import CLASHING, bag, edited, prose
 from tests.support import frame, table_records
-from tocsin.llm import jobs, main_text
+from tocsin.llm import host_repeats, jobs, main_text
 
 MARKUP = {
     "<p>a &amp; b&nbsp;&#233;\n <b>c</b>d<br>e</p><p> </p>": "a & b é cd\ne",
@@ -86,11 +89,42 @@ def test_copies_and_versions_do_not_erase_each_other(spark):
 
 
 def test_a_large_host_is_split_and_loses_the_same_blocks(spark, monkeypatch, no_broadcasts):
-    monkeypatch.setattr(main_text, "SHARD_BYTES", 1_000)
+    monkeypatch.setattr(host_repeats, "SHARD_BYTES", 1_000)
     articles = [prose(number, 30) for number in range(400)]
     check_site(spark, map(templated, articles, range(400)), articles)
 
 
+def test_a_split_host_is_judged_on_all_its_pages(spark, monkeypatch, losing_executors):
+    monkeypatch.setattr(host_repeats, "SHARD_BYTES", 1_000)
+    enough, too_rare = prose("on 60%", 10), prose("on one page less", 10)
+    texts = [prose(n, 30) + f"\n{too_rare}" * (n < 239) for n in range(400)]
+    pages = [f"{enough}\n" * (n >= 160) + text for n, text in enumerate(texts)]
+    check_site(spark, [page.replace("\n", "<p>") for page in pages], texts)
+
+
+@pytest.mark.parametrize("shard_bytes", [host_repeats.SHARD_BYTES, 1])
+def test_repeats_are_counted_as_by_brute_force(spark, monkeypatch, shard_bytes):
+    monkeypatch.setattr(host_repeats, "SHARD_BYTES", shard_bytes)
+    dice, sizes = random.Random(0), {-1: 1, 0: 2, 1: 7, 2: 600}
+    pages = [
+        (host, dice.choices([0, 1, 65_535], k=dice.randint(0, 30)))
+        for host, size in sizes.items()
+        for _ in range(size)
+    ]
+    counts = Counter(
+        (host, substring) for host, own in pages for substring in set(zip(own, own[1:], own[2:]))
+    )
+    shares = [(host, count, count / sizes[host]) for (host, _), count in counts.items()]
+    rows = [
+        (host, lot, 1, np.array(own, host_repeats.TOKEN).tobytes())
+        for lot, (host, own) in enumerate(pages)
+    ]
+    streams = frame(spark, rows, "host bigint, lot bigint, size int, tokens binary")
+    found = bag(host_repeats.find_repeats(streams, 3, 0.35).drop("repeat"))
+    assert found == bag(row for row in shares if row[1] > 1 and row[2] >= 0.35)
+    assert 0 < sum(host == 2 for host, *_ in found) < 3**3
+
+
 def test_odd_rows_each_get_their_text(spark, odd_rows):
     rows = [(n, None, text and f"<p>{html.escape(text)}") for n, text in odd_rows]
     expected = [(n, None, " ".join((text or "").split())) for n, text in odd_rows]

@@ -1,14 +1,12 @@
 """The main text of web pages, by a suffix array over the pages of each host.
 
-The token streams of a host's distinct pages are concatenated and their suffixes sorted. An interval
-of suffixes that share a long prefix and come from many pages is part of the site's template. Blocks
-that such repeats cover are removed, and the unique runs between them are kept.
+Long substrings that many of a host's distinct pages share are the site's template; ``host_repeats``
+finds them. Blocks that such repeats cover are removed, and the unique runs between them are kept.
 
 Repetition cannot expose an advert or a comment that differs on every page, nor anything on a
 host's only page. So blocks that the markup places outside the article are removed as well.
 
-A large host is dealt at random into shards of bounded size. Evidence is a share of the pages, so
-it means the same in every shard.
+Pages are parsed once, where they lie. Only their tokens, two bytes each, go to the suffix arrays.
 """
 
 from __future__ import annotations
@@ -16,29 +14,30 @@ from __future__ import annotations
 import math
 import re
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate, compress, pairwise, takewhile
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tocsin.functions.batches import Batches, map_groups
-from tocsin.llm.arrays import gathered, offsets_of, row_numbers, run_heads
+from tocsin.functions.batches import Batches, batch_udf, map_batches
+from tocsin.llm.arrays import as_binaries, offsets_of
+from tocsin.llm.host_repeats import TOKEN, find_repeats, substring_hashes, with_repeats
 from tocsin.llm.html_blocks import Block, Region, text_blocks
 from tocsin.llm.shingles import word_hashes
-from tocsin.llm.suffixes import sort_suffixes
 from tocsin.operators.joins import lookup
-from tocsin.session import materialize_counted
-
-# A shard has about this much html, or more if it would otherwise have too few pages to compare.
-SHARD_BYTES = 1 << 20
-_SHARD_PAGES = 32
-_MAX_BYTES_AT_A_TIME = 16 << 20
+from tocsin.session import materialize, materialize_counted
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]{1,255})"
-_HOST_BYTES = 64
-_PAGE_OVERHEAD = 200
+_ROW_BYTES = 64
+
+_PARSED = """page_id bigint, url string, host bigint, lot bigint, size int, eligible array<int>,
+    blocks array<struct<tag: string, region: int, region_depth: int, is_furniture: boolean,
+                        wrappers: int, text: string, link_share: float, shared_depth: int>>"""
+_BLOCK_TYPES = "string", "int32", "int32", "bool", "int32", "string", "float32", "int32"
 
 # An article has at least this share of a page's own text.
 _ARTICLE_SHARE = 0.3
@@ -69,6 +68,10 @@ class Evidence:
     article_pages: int = 5
     article_share: float = 0.9
 
+    def __post_init__(self):
+        if not 0 < self.share <= self.article_share <= 1:
+            raise ValueError(f"The shares must be above 0, at most 1 and in order, not {self}")
+
 
 def extract_main_text(pages: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
     """``(page_id, url, text)`` for every row of ``(page_id, url, html)``, whatever else it has.
@@ -78,45 +81,73 @@ def extract_main_text(pages: DataFrame, evidence: Evidence = Evidence()) -> Data
     do not erase each other. A page whose url names no host is compared with no other.
     """
     html = F.make_valid_utf8(F.coalesce("html", F.lit(""))).alias("html")
-    host = F.coalesce(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit("")).alias("host")
-    rows = pages.select(F.col("page_id").cast("bigint"), "url", html, host)
-    rows = rows.withColumn("host_hash", F.xxhash64("host"))
-
-    by_size = F.ceil(F.sum(F.octet_length("html") + _PAGE_OVERHEAD) / SHARD_BYTES)
-    shards = F.least(by_size, F.floor(F.count("*") / _SHARD_PAGES)).alias("shards")
-    large = rows.groupBy("host_hash").agg(shards).where("shards > 1")
-    large, count = materialize_counted(large, "large-hosts")
-    rows = rows.withColumn("lot", F.xxhash64("page_id", "url", "html"))
-    rows = lookup(rows, large, ["host_hash"], "lot", count * _HOST_BYTES, "left")
-    shard = F.pmod("lot", F.coalesce("shards", F.lit(1))).alias("shard")
-
-    def extract(batches: Batches) -> Batches:
-        # Only huge pages or a flood of identical rows make a shard exceed this.
-        for batch in gathered(batches, _MAX_BYTES_AT_A_TIME):
-            parsed = [text_blocks(html) for html in batch["html"].to_pylist()]
-            sites = [parsed] if batch["host"][0].as_py() else [[page] for page in parsed]
-            texts = [text for site in sites for text in _main_texts(site, evidence)]
-            yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts))
-
-    dealt = rows.select("host", shard, "page_id", "url", "html")
-    return map_groups(dealt, ["host", "shard"], extract, "page_id bigint, url string, text string")
-
-
-def _main_texts(pages: list[list[Block]], evidence: Evidence) -> list[str]:
-    eligible = list(map(_eligible_by_markup, pages))
-    articles = [tuple(page[place].text for place in own) for page, own in zip(pages, eligible)]
-    distinct = dict(sorted(zip(articles, zip(pages, eligible))))
-    repeated = _template_blocks([page for page, _ in distinct.values()], evidence)
-
-    texts = {}
-    for (article, (page, own)), is_template in zip(distinct.items(), repeated):
-        unique = [place for place in own if not is_template[place]]
-        declared = own and page[own[0]].region >= Region.MAIN
-        # An article that is mostly on every other page too is one of many versions, not a template.
-        is_version = declared and 2 * _length(page, unique) < _length(page, own)
-        places = _around_headline(page, own if is_version else unique)
-        texts[article] = "\n".join(page[place].text for place in places)
-    return [texts[article] for article in articles]
+    name = F.lower(F.regexp_extract("url", _HOST, 1))
+    host = F.when(name != "", F.xxhash64(name)).alias("host")
+    rows = pages.select(F.col("page_id").cast("bigint"), "url", host, html)
+    rows = rows.withColumns({"lot": F.xxhash64("html"), "size": F.octet_length("html")})
+
+    article = F.xxhash64("host", F.transform("eligible", lambda place: F.get("blocks", place).text))
+    names = {"article": article, "row": F.monotonically_increasing_id()}
+    parsed = materialize(map_batches(rows, _parse, _PARSED).withColumns(names), "parsed-pages")
+
+    repeats = find_repeats(_distinct_pages(parsed), evidence.tokens, evidence.share)
+    is_sure = (repeats.pages >= evidence.article_pages) & (repeats.share >= evidence.article_share)
+    templates = repeats.groupBy("host").agg(
+        F.collect_list("repeat").alias("repeats"),
+        F.collect_list(F.when(is_sure, F.col("repeat"))).alias("article_repeats"),
+    )
+    rows = with_repeats(parsed, templates, "row", "left")
+    return map_batches(rows, partial(_extract, evidence), "page_id bigint, url string, text string")
+
+
+def _parse(batches: Batches) -> Batches:
+    block_lists = pa.list_(pa.struct(list(zip(Block._fields, _BLOCK_TYPES))))
+    for batch in batches:
+        pages = [text_blocks(html) for html in batch["html"].to_pylist()]
+        eligible = pa.array(map(_eligible_by_markup, pages), pa.list_(pa.int32()))
+        parsed = batch.drop_columns("html").append_column("eligible", eligible)
+        yield parsed.append_column("blocks", pa.array(pages, block_lists))
+
+
+def _distinct_pages(parsed: DataFrame) -> DataFrame:
+    """The token stream of one page for each article of each host."""
+
+    @batch_udf("binary")
+    def page_tokens(pages: pa.Array) -> pa.Array:
+        tokens, block_tokens = _tokens(pages)
+        return as_binaries(tokens, block_tokens[_block_offsets(pages)])
+
+    hosted = parsed.where("host IS NOT NULL")
+    articles = hosted.groupBy("article").agg(
+        F.min_by("row", "lot").alias("first"), F.count("*").alias("copies")
+    )
+    copied, count = materialize_counted(articles.where("copies > 1"), "copied-articles")
+    streams = hosted.withColumn("tokens", page_tokens("blocks"))
+    streams = lookup(streams, copied, ["article"], "row", count * _ROW_BYTES, "left")
+    return streams.where("first IS NULL OR first = row").select("host", "lot", "size", "tokens")
+
+
+def _extract(evidence: Evidence, batches: Batches) -> Batches:
+    for batch in batches:
+        fields = batch["blocks"].flatten().flatten()
+        blocks = list(map(Block, *(np.asarray(field).tolist() for field in fields)))
+        offsets, has_template = _block_offsets(batch["blocks"]), batch["repeats"].is_valid()
+        is_template = np.repeat(np.asarray(has_template), np.diff(offsets))
+        is_template[is_template] = _template_blocks(batch.filter(has_template), evidence)
+        texts = [
+            _main_text(blocks[start:end], eligible, is_template[start:end])
+            for (start, end), eligible in zip(pairwise(offsets), batch["eligible"].to_pylist())
+        ]
+        yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+
+
+def _main_text(page: list[Block], eligible: list[int], is_template: np.ndarray) -> str:
+    unique = [place for place in eligible if not is_template[place]]
+    declared = eligible and page[eligible[0]].region >= Region.MAIN
+    # An article that is mostly on every other page too is one of many versions, not a template.
+    is_version = declared and 2 * _length(page, unique) < _length(page, eligible)
+    places = _around_headline(page, eligible if is_version else unique)
+    return "\n".join(page[place].text for place in places)
 
 
 def _eligible_by_markup(page: list[Block]) -> list[int]:
@@ -185,35 +216,29 @@ def _length(page: list[Block], places: list[int]) -> int:
     return sum(len(page[place].text) for place in places)
 
 
-def _template_blocks(pages: list[list[Block]], evidence: Evidence) -> list[np.ndarray]:
-    """For each of a host's distinct pages, which of its blocks the host's repeats cover."""
-    blocks = [block for page in pages for block in page]
-    page_blocks = offsets_of(list(map(len, pages)))
-    if len(pages) < 2 or not blocks:
-        return [np.zeros(len(page), bool) for page in pages]
-
-    tokens, block_tokens = word_hashes(pa.array(f"<{block.tag}> {block.text}" for block in blocks))
-    support = _pages_per_substring(tokens, block_tokens[page_blocks], evidence.tokens)
+def _template_blocks(pages: pa.RecordBatch, evidence: Evidence) -> np.ndarray:
+    """For each block of these pages, whether its host's repeats cover it."""
+    tokens, block_tokens = _tokens(pages["blocks"])
+    page_tokens = block_tokens[_block_offsets(pages["blocks"])]
+    hashes = substring_hashes(pages["host"], tokens, page_tokens, evidence.tokens)
 
-    def covered(min_pages: int, min_share: float) -> np.ndarray:
-        begun = np.cumsum(support >= max(min_pages, min_share * len(pages)))
-        ended = np.concatenate([np.zeros(evidence.tokens, int), begun])[: len(begun)]
+    def covered_by(repeats: str) -> np.ndarray:
+        begun = np.cumsum(np.isin(hashes, pages[repeats].flatten().unique()))
+        ended = np.pad(begun, (evidence.tokens, 0))[: len(begun)]
         counts = np.diff(offsets_of(begun > ended)[block_tokens])
         return counts >= evidence.coverage * np.diff(block_tokens)
 
-    declared = [block.region >= Region.MAIN for block in blocks]
-    in_article = covered(evidence.article_pages, evidence.article_share)
-    is_template = np.where(declared, in_article, covered(2, evidence.share))
-    return [is_template[start:end] for start, end in pairwise(page_blocks)]
-
-
-def _pages_per_substring(tokens: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
-    """For each token, the number of pages that have the ``length`` tokens which start with it."""
-    pages = len(offsets) - 1
-    codes = pa.array(tokens).dictionary_encode().indices.to_numpy()
-    stream = np.insert(codes + pages, offsets[1:], np.arange(pages))
-    order, intervals = sort_suffixes(stream, length)
-    page = row_numbers(offsets + np.arange(pages + 1))[order]
-    support = np.empty(len(stream), np.int64)
-    support[order] = np.bincount(intervals[run_heads(intervals) | run_heads(page)])[intervals]
-    return support[stream >= pages]
+    declared = pages["blocks"].flatten().field("region").to_numpy() >= Region.MAIN
+    return np.where(declared, covered_by("article_repeats"), covered_by("repeats"))
+
+
+def _tokens(pages: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A token for the start of each block and for each word, and the blocks' offsets among them."""
+    blocks = pages.flatten()
+    marked = pc.binary_join_element_wise("<", blocks.field("tag"), "> ", blocks.field("text"), "")
+    words, offsets = word_hashes(marked)
+    return words.astype(TOKEN), offsets
+
+
+def _block_offsets(pages: pa.Array) -> np.ndarray:
+    return offsets_of(pages.value_lengths().to_numpy())
