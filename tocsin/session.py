@@ -65,6 +65,11 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/tocsin/{purpose}-{uuid.uuid4().hex}"
 
 
+def write_intermediate(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` to the new folder ``path``, laid out for the next step to read."""
+    rows.write.options(**_INTERMEDIATE_TABLE).parquet(path)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
@@ -73,7 +78,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = work_folder(spark, purpose)
-    rows.write.options(**_INTERMEDIATE_TABLE).parquet(path)
+    write_intermediate(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
