@@ -84,6 +84,23 @@ def test_the_filter_rejects_texts_that_give_no_evidence(spark, model):
     assert bag(keep_identified(docs, model, min_score=0.9)) == bag(docs)[:2]
 
 
+def test_a_text_in_an_unlearned_script_is_not_judged_by_its_spaces(spark, model):
+    docs = documents(spark, ["that cat " * 200, "η γάτα και το καπέλο " * 200])
+    (_, _, familiar), (_, language, foreign) = bag(identify_languages(docs, model))
+    assert familiar > 0.99 and foreign < 0.5 and language in model.languages
+    assert bag(keep_identified(docs, model)) == bag(docs)[:1]
+
+
+def test_the_filter_keeps_the_wanted_languages_with_one_prediction(spark, model, capsys):
+    docs = documents(spark, ["кошка", "die Katze", "that cat", None])
+    kept = keep_identified(docs, model, languages=["ru", "de"])
+    kept.explain()
+    assert capsys.readouterr().out.count("predict_language(") == 1
+    assert bag(kept) == bag(docs)[:2]
+    with pytest.raises(ValueError, match="fr"):
+        keep_identified(docs, model, languages=["fr"])
+
+
 def test_a_model_without_languages_predicts_none_and_keeps_all_words(spark):
     blank, docs = train_language_model(frame(spark, [], LABELLED)), documents(spark, ["cat", "42"])
     assert bag(identify_languages(docs, blank)) == [(0, "und", 0.0), (1, "und", 0.0)]

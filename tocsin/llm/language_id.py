@@ -7,8 +7,9 @@ is scored as a sparse matrix of counts times that matrix.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -74,24 +75,36 @@ class LanguageModel:
     log_likelihoods: np.ndarray
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        """The most probable language of each text, and its posterior probability."""
+        """The most probable language of each text, and its score.
+
+        The score is the posterior probability. That only compares the learned languages, and a
+        text in a script that none of them uses would get a high one for its spaces. So it is scaled
+        down where fewer of the n-grams are familiar than the text has characters.
+        """
         names = np.full(len(texts), UNDETERMINED, object)
         scores = np.zeros(len(texts))
         readable = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
         if self.languages and readable.any():
-            joint = self._log_joint(texts.filter(readable))
+            joint, familiar = self._evidence(texts.filter(readable))
             names[readable] = np.array(self.languages, object)[joint.argmax(axis=0)]
-            scores[readable] = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
+            scores[readable] = familiar.clip(max=1) / np.exp(joint - joint.max(axis=0)).sum(axis=0)
         columns = pa.array(names, pa.string()), pa.array(scores)
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
-    def _log_joint(self, texts: pa.Array) -> np.ndarray:
+    @cached_property
+    def _is_familiar(self) -> np.ndarray:
+        """Whether some language gives a bucket more than an even share of its n-grams."""
+        return np.exp(self.log_likelihoods.max(axis=0)) > 2.0**-self.hasher.bits
+
+    def _evidence(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's joint log probabilities, and its familiar n-grams per character."""
         joint = np.repeat(self.log_priors[:, None], len(texts), axis=1)
+        familiar = np.zeros(len(texts))
         for row, bucket, count in self.hasher.counts(texts):
             starts = run_offsets(row)[:-1]
-            for sums, weights in zip(joint, self.log_likelihoods):
+            for sums, weights in [*zip(joint, self.log_likelihoods), (familiar, self._is_familiar)]:
                 sums[row[starts]] += np.add.reduceat(weights[bucket] * count, starts)
-        return joint
+        return joint, familiar / pc.add(pc.utf8_length(texts), 2).to_numpy()
 
 
 def train_language_model(
@@ -120,7 +133,7 @@ def train_language_model(
     counts = (sum_over_tasks(labelled, count, shape) if languages else np.zeros(shape)) + smoothing
     log_likelihoods = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
     # An n-gram that no language has shown is no evidence for the one with the least text.
-    log_likelihoods[:, (counts == smoothing).all(axis=0)] = 0
+    log_likelihoods[:, (counts == smoothing).all(axis=0)] = log_likelihoods.min(initial=0)
     log_priors = np.log(np.array(list(sizes.values())) / max(sum(sizes.values()), 1))
     return LanguageModel(languages, hasher, log_priors, log_likelihoods)
 
@@ -135,14 +148,24 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return texts_of(docs).select("doc_id", prediction).select("doc_id", "prediction.*")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
-    """The rows, with all their columns, whose language has a probability of ``min_score`` or more.
+def keep_identified(
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = 0.65,
+    languages: Collection[str] | None = None,
+) -> DataFrame:
+    """The rows, with all their columns, that score ``min_score`` or more for one of ``languages``.
 
-    A model that knows no language has no grounds to reject a text, unless it has no letter.
+    By default those are all that the model has learned; to ask for another is an error. A text
+    without a letter always goes. A model that knows no language has no grounds to reject others.
     """
+    wanted = set(model.languages if languages is None else languages)
+    if unknown := wanted.difference(model.languages):
+        raise ValueError(f"The model has learned {model.languages}, but not {sorted(unknown)}")
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(_prediction(docs.sparkSession, model, whole_text())["score"] >= min_score)
+    found = _prediction(docs.sparkSession, model, whole_text())
+    return docs.where((found["score"] >= min_score) & found["lang_pred"].isin(wanted))
 
 
 def _prediction(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
