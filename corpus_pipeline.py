@@ -7,6 +7,9 @@ repeated rows are documents like any other, texts are never cut, and an empty ta
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,11 @@ from tocsin.llm.exact_dedup import drop_exact_duplicates
 from tocsin.llm.jaccard_join import drop_near_duplicates
 from tocsin.llm.jobs import load_vocabulary
 from tocsin.llm.language_id import keep_identified, train_language_model
-from tocsin.session import configure, materialize
+from tocsin.session import configure, work_folder, write_intermediate
+from tocsin.sources.tables import table_path
+from tocsin.storage.files import Folder
+
+_SOURCE = "_source.json"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +66,43 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, with each one's result stored in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, and return the result of the last.
+
+    Each stage leaves a table of its name in ``folder``, by default a new one in the shared folder.
+    A table appears only when it is complete, and its stage is then not run again. So a run that
+    was stopped resumes when it is given the same folder. One made from other tables is refused.
+    """
+    results = Folder(spark, folder or work_folder(spark, "corpus-pipeline"))
+    source = Folder(spark, sf_dir).uri()
+    if not (results / _SOURCE).exists():
+        results.write_json(_SOURCE, source)
+    if (recorded := results.read_json(_SOURCE)) != source:
+        raise ValueError(f"{results.path} holds the results for {recorded}, not for {source}")
+
     docs = read_corpus(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        table = Folder(spark, table_path(results.path, name))
+        if not table.exists():
+            draft = results.draft()
+            write_intermediate(stage(spark, docs, sf_dir), draft.path)
+            draft.publish_as(table)
+        docs = spark.read.parquet(table.path)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many documents each stage has left."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder of the documents and the benchmark")
+    parser.add_argument("--output", required=True, help="folder for the tables of the stages")
+    args = parser.parse_args(argv)
+
+    spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
+    run(spark, args.data, args.output)
+    for folder, name in [(args.data, "documents"), *((args.output, name) for name, _ in STAGES)]:
+        print(name, read_corpus(spark, folder, name, spread=False).count())
+
+
+if __name__ == "__main__":
+    main()
