@@ -33,6 +33,27 @@ def test_each_stage_removes_its_own_kind(spark, tmp_path, losing_executors):
     assert bag(corpus_pipeline.run(spark, data_dir)) == expected
 
 
+def test_a_stopped_run_resumes_after_its_last_complete_stage(spark, tmp_path, monkeypatch, capsys):
+    def stages(first, second):
+        def keeping(condition):
+            return lambda spark, docs, data_dir: docs.where(condition)
+
+        chain = [("first", keeping(first)), ("second", keeping(second))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", chain)
+
+    failing, output = "assert_true(doc_id < 0, 'stopped') IS NULL", str(tmp_path / "results")
+    data_dir = tables(tmp_path, [(number, "text", "en") for number in range(3)])
+    options = ["--data", data_dir, "--output", output]
+    stages("doc_id > 0", failing)
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main(options)
+    stages(failing, "doc_id > 2")
+    corpus_pipeline.main(options)
+    assert capsys.readouterr().out.splitlines() == ["documents 3", "first 2", "second 0"]
+    with pytest.raises(ValueError, match="holds the results for"):
+        corpus_pipeline.run(spark, str(tmp_path / "other"), output)
+
+
 def test_odd_rows_and_further_columns_pass_through(spark, tmp_path, odd_rows):
     docs, sizes = documents(spark, odd_rows).selectExpr("*", "if(doc_id > 2, 'en', NULL) lang"), []
     *filters, (_, tokenize) = corpus_pipeline.STAGES
