@@ -1,6 +1,8 @@
 """Shingles, and the components of the size-aware join."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,22 @@ def test_hashed_sets_overlap_like_the_real_ones(texts, width):
     assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in real for b in real]
 
 
+@pytest.mark.parametrize("most_owners", [shingle_ranks.MAX_OWNERS_WITHOUT_RELAYS, 1])
+def test_ranks_count_the_whole_corpus_with_and_without_relays(spark, monkeypatch, most_owners):
+    monkeypatch.setattr(shingle_ranks, "MAX_OWNERS_WITHOUT_RELAYS", most_owners)
+    monkeypatch.setattr(shingle_ranks, "TEXT_BYTES_PER_OWNER", 2_000)
+
+    def listed(keys, shingles, ranks, offsets):
+        return pa.record_batch({"shingle": shingles.view(np.int64), "rank": ranks.astype(np.int32)})
+
+    docs = documents(spark, [*families(), *[(None, "one hot shingle")] * 100, (-1, None)])
+    schema = "shingle bigint, rank int"
+    found = bag(shingle_ranks.map_ranked_sets(docs.repartition(12), 3, listed, schema))
+    counts = Counter(shingle for shingle, _ in found)
+    assert len(found) == 100 + sum(len(brute_force.shingles(text, 3)) for _, text in families())
+    assert found == [(shingle, round(4 * math.log2(counts[shingle]))) for shingle, _ in found]
+
+
 def test_the_job_agrees_with_sql(spark, sample_dir):
     found = records(jobs.near_duplicates(spark, sample_dir))
     assert any(row["component_id"] != row["doc_id"] for row in found)

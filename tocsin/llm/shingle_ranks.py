@@ -4,10 +4,15 @@ A corpus has about as many shingles as words, and most occur once. One row for e
 count cost many times the corpus. So the texts are stored in compressed packs; a pack sends its
 distinct shingles to their owners as bare arrays of four-byte fingerprints, and gets one byte back
 for each. However common a shingle is, its owner hears of it once per pack.
+
+Packs and owners both grow with the corpus, so from some size on a pack would have only a shingle or
+two for each owner. Its questions then go through relays, which merge those of many packs. A sender
+thus writes to the square root of the number of owners, and the arrays stay long.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -23,10 +28,14 @@ from tocsin.session import materialize
 
 PACK_BYTES = 4 << 20
 TEXT_BYTES_PER_OWNER = 8 << 20
+MAX_OWNERS_WITHOUT_RELAYS = 1 << 15
 
 # Frequencies travel as ranks: 0 for a shingle of one document, and four more for each doubling.
 RANKS_PER_DOUBLING = 4
 
+_QUESTIONS = "owner int, pack bigint, fingerprints binary, counts binary"
+_ANSWERS = "owner int, pack bigint, ranks binary"
+
 Describe = Callable[[pa.Array, np.ndarray, np.ndarray, np.ndarray], pa.RecordBatch]
 
 
@@ -40,12 +49,16 @@ def map_ranked_sets(docs: DataFrame, width: int, describe: Describe, schema: str
     packs = materialize(packs.withColumn("pack", F.monotonically_increasing_id()), "text-packs")
     size = packs.agg(F.sum("size")).first()[0] or 0
     owners = max(docs.sparkSession.sparkContext.defaultParallelism, size // TEXT_BYTES_PER_OWNER)
+    relayed = owners > MAX_OWNERS_WITHOUT_RELAYS
+    fan_out, fingerprint = (math.isqrt(owners) + 1, np.uint64) if relayed else (owners, np.uint32)
 
     def ask(batches: Batches) -> Batches:
         for batch in batches:
             for pack, rows in zip(batch["pack"], batch["rows"]):
                 shingles, _ = shingle_sets(_unpack(rows)["text"], width)
-                yield _questions(pack, shingles, owners)
+                shingles.sort()
+                runs = run_offsets(shingles)
+                yield _questions(pack, shingles[runs[:-1]], np.diff(runs), fan_out, fingerprint)
 
     def hear(batches: Batches) -> Batches:
         for batch in batches:
@@ -55,10 +68,8 @@ def map_ranked_sets(docs: DataFrame, width: int, describe: Describe, schema: str
                 ranks = byte_view(answers.values)[0][np.unique(shingles, return_inverse=True)[1]]
                 yield describe(texts["key"], shingles, ranks, offsets)
 
-    questions = map_batches(
-        packs, ask, "owner int, pack bigint, fingerprints binary, counts binary"
-    )
-    answers = map_groups(questions, ["owner"], _answer, "owner int, pack bigint, ranks binary")
+    questions = map_batches(packs, ask, _QUESTIONS)
+    answers = _ask_relays(questions, fan_out) if relayed else _ask_owners(questions)
     in_order = F.sort_array(F.collect_list(F.struct("owner", "ranks")))["ranks"].alias("answers")
     return map_batches(packs.join(answers.groupBy("pack").agg(in_order), "pack"), hear, schema)
 
@@ -77,28 +88,60 @@ def _unpack(rows: pa.BinaryScalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(rows.as_buffer(), options=options).read_next_batch()
 
 
-def _questions(pack: pa.Scalar, shingles: np.ndarray, owners: int) -> pa.RecordBatch:
+def _questions(
+    pack: pa.Scalar, distinct: np.ndarray, counts: np.ndarray, owners: int, fingerprint: type
+) -> pa.RecordBatch:
     """Owners hold ranges of the hashes, so their answers in order follow the sorted shingles."""
-    shingles.sort()
-    runs = run_offsets(shingles)
-    distinct, counts = shingles[runs[:-1]], np.diff(runs).astype(np.uint32)
     owner = ((distinct >> 32) * owners >> 32).astype(np.int32)
     offsets = run_offsets(owner)
     return pa.record_batch(
         {
             "owner": owner[offsets[:-1]],
             "pack": pa.repeat(pack, len(offsets) - 1),
-            "fingerprints": as_binaries(distinct.astype(np.uint32), offsets),
-            "counts": as_binaries(counts, offsets),
+            "fingerprints": as_binaries(distinct.astype(fingerprint), offsets),
+            "counts": as_binaries(counts.astype(np.uint32), offsets),
         }
     )
 
 
-def _answer(batches: Batches) -> Batches:
-    questions = pa.concat_batches(list(batches))
-    fingerprints, offsets = byte_view(questions["fingerprints"])
-    which = np.unique(fingerprints.view(np.uint32), return_inverse=True)[1]
-    frequencies = np.bincount(which, byte_view(questions["counts"])[0].view(np.uint32))
-    ranks = np.rint(RANKS_PER_DOUBLING * np.log2(frequencies)).astype(np.uint8)
-    answers = as_binaries(ranks[which], offsets // 4)
-    yield questions.select(["owner", "pack"]).append_column("ranks", answers)
+def _ask_owners(questions: DataFrame) -> DataFrame:
+    def answer(batches: Batches) -> Batches:
+        heard = _Tally(pa.concat_batches(list(batches)), np.uint32)
+        yield heard.answers(np.rint(RANKS_PER_DOUBLING * np.log2(heard.counts)).astype(np.uint8))
+
+    return map_groups(questions, ["owner"], answer, _ANSWERS)
+
+
+def _ask_relays(questions: DataFrame, fan_out: int) -> DataFrame:
+    """Each range of whole hashes has ``fan_out`` relays, which ask its owners as packs would."""
+
+    def pass_on(batches: Batches) -> Batches:
+        heard = _Tally(pa.concat_batches(list(batches)), np.uint64)
+        relay = heard.questions["relay"][0]
+        yield _questions(relay, heard.distinct, heard.counts, fan_out**2, np.uint32)
+
+    def hand_back(asked: pa.Table, answered: pa.Table) -> pa.Table:
+        ranks, _ = byte_view(answered.sort_by("owner")["ranks"].combine_chunks())
+        return pa.table(_Tally(pa.concat_batches(asked.to_batches()), np.uint64).answers(ranks))
+
+    relay = F.col("owner") * fan_out + F.pmod(F.xxhash64("pack"), F.lit(fan_out))
+    questions = questions.withColumn("relay", relay)
+    answers = _ask_owners(map_groups(questions, ["relay"], pass_on, _QUESTIONS))
+    both = questions.groupBy("relay").cogroup(answers.groupBy("pack"))
+    return both.applyInArrow(hand_back, _ANSWERS)
+
+
+class _Tally:
+    """The ``distinct`` fingerprints of some questions in order, with their summed ``counts``."""
+
+    def __init__(self, questions: pa.RecordBatch, fingerprint: type):
+        self.questions = questions
+        data, offsets = byte_view(questions["fingerprints"])
+        self.distinct, self._which = np.unique(data.view(fingerprint), return_inverse=True)
+        self.counts = np.bincount(self._which, byte_view(questions["counts"])[0].view(np.uint32))
+        self._offsets = offsets // self.distinct.itemsize
+
+    def answers(self, ranks: np.ndarray) -> pa.RecordBatch:
+        """A row for each question, given the rank of each distinct fingerprint."""
+        own = as_binaries(ranks[self._which], self._offsets)
+        return self.questions.select(["owner", "pack"]).append_column("ranks", own)
