@@ -10,14 +10,15 @@ from __future__ import annotations
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tocsin.functions.batches import Batches, batch_udf
+from tocsin.functions.batches import Batches, batch_udf, map_batches
 from tocsin.llm.arrays import offsets_of, run_offsets, stretches
 from tocsin.llm.documents import texts_of, whole_text
 from tocsin.operators.sums import sum_over_tasks
@@ -83,7 +84,7 @@ class LanguageModel:
         """
         names = np.full(len(texts), UNDETERMINED, object)
         scores = np.zeros(len(texts))
-        readable = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
+        readable = _has_letter(texts)
         if self.languages and readable.any():
             joint, familiar = self._evidence(texts.filter(readable))
             names[readable] = np.array(self.languages, object)[joint.argmax(axis=0)]
@@ -115,27 +116,30 @@ def train_language_model(
     Repeated rows count each time. Without such rows, the model knows no language.
     """
     labelled = labelled.select("lang", whole_text()).where(F.col("lang").isNotNull())
-    labelled = labelled.where(F.col("text").rlike(r"\p{L}"))
-    sizes = dict(sorted(labelled.groupBy("lang").count().collect()))
-    languages = tuple(sizes)
-    affordable_bits = (MAX_MODEL_CELLS // max(len(languages), 1)).bit_length() - 1
+    labels = sorted(label for (label,) in labelled.select("lang").distinct().collect())
+    affordable_bits = (MAX_MODEL_CELLS // max(len(labels), 1)).bit_length() - 1
     hasher = NgramHasher(longest_ngram, max(min(hash_bits, affordable_bits), 1))
-    shape = len(languages), 1 << hasher.bits
+    # Per label: the count of each bucket, and then that of its texts.
+    shape = len(labels), (1 << hasher.bits) + 1
 
     def count(batches: Batches) -> np.ndarray:
         totals = np.zeros(shape, np.int64)
         for batch in batches:
-            numbers = pc.index_in(batch["lang"], pa.array(languages)).to_numpy().astype(np.int64)
-            for row, bucket, times in hasher.counts(batch["text"]):
-                np.add.at(totals.reshape(-1), numbers[row] << hasher.bits | bucket, times)
+            rows = batch.filter(_has_letter(batch["text"]))
+            numbers = pc.index_in(rows["lang"], pa.array(labels)).to_numpy().astype(np.int64)
+            totals[:, -1] += np.bincount(numbers, minlength=len(labels))
+            for row, bucket, times in hasher.counts(rows["text"]):
+                np.add.at(totals.reshape(-1), numbers[row] * shape[1] + bucket, times)
         return totals
 
-    counts = (sum_over_tasks(labelled, count, shape) if languages else np.zeros(shape)) + smoothing
+    totals = sum_over_tasks(labelled, count, shape) if labels else np.zeros(shape)
+    learned = totals[:, -1] > 0
+    counts, sizes = totals[learned, :-1] + smoothing, totals[learned, -1]
     log_likelihoods = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
     # An n-gram that no language has shown is no evidence for the one with the least text.
     log_likelihoods[:, (counts == smoothing).all(axis=0)] = log_likelihoods.min(initial=0)
-    log_priors = np.log(np.array(list(sizes.values())) / max(sum(sizes.values()), 1))
-    return LanguageModel(languages, hasher, log_priors, log_likelihoods)
+    log_priors = np.log(sizes / max(sizes.sum(), 1))
+    return LanguageModel(tuple(compress(labels, learned)), hasher, log_priors, log_likelihoods)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -144,8 +148,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter gets ``und`` and score 0, as does every text if the model
     knows no language. Ties go to the language that sorts first.
     """
-    prediction = _prediction(docs.sparkSession, model, F.col("text")).alias("prediction")
-    return texts_of(docs).select("doc_id", prediction).select("doc_id", "prediction.*")
+    shared = share(docs.sparkSession, model)
+
+    def predict(batches: Batches) -> Batches:
+        for batch in batches:
+            found = pa.RecordBatch.from_struct_array(shared.value.predict(batch["text"]))
+            yield found.add_column(0, "doc_id", batch["doc_id"])
+
+    return map_batches(texts_of(docs), predict, "doc_id bigint, lang_pred string, score double")
 
 
 def keep_identified(
@@ -164,15 +174,15 @@ def keep_identified(
         raise ValueError(f"The model has learned {model.languages}, but not {sorted(unknown)}")
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = _prediction(docs.sparkSession, model, whole_text())
-    return docs.where((found["score"] >= min_score) & found["lang_pred"].isin(wanted))
-
-
-def _prediction(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
-    shared = share(spark, model)
+    shared = share(docs.sparkSession, model)
 
     @batch_udf("struct<lang_pred: string, score: double>")
     def predict_language(texts: pa.Array) -> pa.Array:
         return shared.value.predict(texts)
 
-    return predict_language(text)
+    found = predict_language(whole_text())
+    return docs.where((found["score"] >= min_score) & found["lang_pred"].isin(wanted))
+
+
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
