@@ -26,9 +26,11 @@ MARKUP = {
     "<h1>T</h1><div>other</div><div class=post-content><ul><li>one<li>two</ul>": "T\none\ntwo",
     "</div></p>x < y <![bogus]><b": "x < y",
     "<div>" * 20_000 + "deep": "deep",
-    "<div><h1>T</h1><p>text</p><div>more</div></div><div><p>first!<p>next</div>": "T\ntext\nmore",
+    "<div><h1>T</h1><p>text</p><div>more</div></div><div><p>first!<p>next</div>": (
+        "T\ntext\nmore\nfirst!\nnext"
+    ),
     "<div><div><h1>T</h1>by me</div><div>the article is much longer</div></div>aside": (
-        "T\nby me\nthe article is much longer"
+        "T\nby me\nthe article is much longer\naside"
     ),
     "<article>see</article><article><div><h1>T</h1>lead</div>x<article>c</article>": "T\nlead\nx",
     "<div class=content-sidebar-wrap><h1>T</h1>x<div class=sidebar>y</div></div>": "T\nx",
@@ -64,6 +66,22 @@ def test_the_markup_of_single_pages(spark):
     check_site(spark, MARKUP, MARKUP.values(), url="https://host{}.example.org")
 
 
+def test_an_article_in_several_sections_is_kept_whole(spark):
+    opening, rest = prose("opening", 60), prose("rest", 90)
+    first, second = f"<h1>T</h1><p>{opening}</p>", f"<h2>S</h2><p>{rest}</p>"
+    sections = f"<section>{first}</section><section>{second}</section>"
+    pages = [
+        f"<main>{sections}</main>outside",
+        f"<div role=main>{sections}</div>outside",
+        f"<div class=post-content>{sections}</div>outside",
+        f"<main>{first}<article>{second}</article></main>outside",
+        f"<article>{first}</article><div itemprop=articleBody>{second}</div>outside",
+        sections,
+    ]
+    whole = f"T\n{opening}\nS\n{rest}"
+    check_site(spark, pages, [whole] * len(pages), url="https://host{}.example.org")
+
+
 def test_repeats_expose_a_template_that_the_markup_hides(spark):
     articles = [prose(number, 30) for number in range(3)]
     check_site(spark, map(templated, articles, range(3)), articles)

@@ -62,19 +62,18 @@ class Region(IntEnum):
 class Block(NamedTuple):
     """A run of text, and what its ancestors say about it.
 
-    The one that declares its ``region`` lies at ``region_depth``. ``is_furniture`` if one is a
-    menu, an advert or the like. ``wrappers`` counts forms and sidebars, in which some sites put a
-    whole page. ``shared_depth`` of them are also ancestors of the block before.
+    ``article`` numbers the ``<article>`` element around it, and is 0 outside one or in a declared
+    ``articleBody``. ``is_furniture`` if an ancestor is a menu, an advert or the like. ``wrappers``
+    counts forms and sidebars, in which some sites put a whole page.
     """
 
     tag: str = "body"
     region: Region = Region.UNMARKED
-    region_depth: int = 0
+    article: int = 0
     is_furniture: bool = False
     wrappers: int = 0
     text: str = ""
     link_share: float = 0.0
-    shared_depth: int = 0
 
 
 class _Element(NamedTuple):
@@ -106,7 +105,7 @@ class _BlockReader(HTMLParser):
         self._open = Counter()
         self._parts: list[str] = []
         self._link_chars = 0
-        self._shared_depth = 0
+        self._articles = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -116,7 +115,8 @@ class _BlockReader(HTMLParser):
             while self._path[-1].block.tag in _ENDED_BY.get(tag, ()):
                 self.handle_endtag(self._path[-1].block.tag)
         if tag not in _VOID:
-            self._path.append(_child(self._path[-1], tag, dict(attrs), len(self._path)))
+            self._articles += tag == "article"
+            self._path.append(_child(self._path[-1], tag, dict(attrs), self._articles))
             self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -126,7 +126,6 @@ class _BlockReader(HTMLParser):
                 self.end_block()
             closed = self._path.pop().tag
             self._open[closed] -= 1
-            self._shared_depth = min(self._shared_depth, len(self._path) - 1)
 
     def handle_data(self, data: str) -> None:
         if self._path[-1].shown:
@@ -139,15 +138,12 @@ class _BlockReader(HTMLParser):
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            block = self._path[-1].block._replace(
-                text=text, link_share=self._link_chars / len(text), shared_depth=self._shared_depth
-            )
-            self.blocks.append(block)
-            self._shared_depth = len(self._path) - 1
+            link_share = self._link_chars / len(text)
+            self.blocks.append(self._path[-1].block._replace(text=text, link_share=link_share))
         self._parts, self._link_chars = [], 0
 
 
-def _child(parent: _Element, tag: str, attributes: dict[str, str | None], depth: int) -> _Element:
+def _child(parent: _Element, tag: str, attributes: dict[str, str | None], article: int) -> _Element:
     outer = parent.block
     if _HEADING.fullmatch(tag):
         attributes.pop("id", None)  # It repeats the heading's words, whatever those are.
@@ -166,10 +162,11 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str | None], depth:
         marks.discard("header")
     # By the HTML standard, an article inside another is a comment on it.
     is_comment = tag == "article" and outer.region == Region.ARTICLE
+    article = article if tag == "article" else outer.article
     block = Block(
         tag,
         max(outer.region, declared),
-        depth if declared > outer.region else outer.region_depth,
+        0 if attributes.get("itemprop") == "articleBody" else article,
         outer.is_furniture or bool(marks) or is_comment,
         0 if declared == Region.MAIN else outer.wrappers + (tag == "form" or "sidebar" in words),
     )

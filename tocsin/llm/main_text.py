@@ -11,11 +11,11 @@ Pages are parsed once, where they lie. Only their tokens, two bytes each, go to
 
 from __future__ import annotations
 
-import math
 import re
+from collections import Counter
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, compress, pairwise, takewhile
+from itertools import compress, pairwise, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -35,11 +35,11 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]{1,255})"
 _ROW_BYTES = 64
 
 _PARSED = """page_id bigint, url string, host bigint, lot bigint, size int, eligible array<int>,
-    blocks array<struct<tag: string, region: int, region_depth: int, is_furniture: boolean,
-                        wrappers: int, text: string, link_share: float, shared_depth: int>>"""
-_BLOCK_TYPES = "string", "int32", "int32", "bool", "int32", "string", "float32", "int32"
+    blocks array<struct<tag: string, region: int, article: int, is_furniture: boolean,
+                        wrappers: int, text: string, link_share: float>>"""
+_BLOCK_TYPES = "string", "int32", "int32", "bool", "int32", "string", "float32"
 
-# An article has at least this share of a page's own text.
+# A region that the headline does not vouch for is a teaser below this share of a page's own text.
 _ARTICLE_SHARE = 0.3
 
 # A block with a larger share of its text in links is navigation.
@@ -146,7 +146,7 @@ def _main_text(page: list[Block], eligible: list[int], is_template: np.ndarray)
     declared = eligible and page[eligible[0]].region >= Region.MAIN
     # An article that is mostly on every other page too is one of many versions, not a template.
     is_version = declared and 2 * _length(page, unique) < _length(page, eligible)
-    places = _around_headline(page, eligible if is_version else unique)
+    places = _without_teasers(page, eligible if is_version else unique)
     return "\n".join(page[place].text for place in places)
 
 
@@ -181,10 +181,15 @@ def _wrappers_of_article(blocks: list[Block]) -> int:
 
 
 def _article_region(blocks: list[Block]) -> Region:
-    """The most plainly declared region that is more than a teaser beside the real article."""
+    """The most plainly declared region that is more than a teaser beside the real article.
+
+    A declared region that holds the headline is never narrowed to a part without it.
+    """
     total = sum(len(block.text) for block in blocks)
     headlines = [block.region for block in blocks if block.tag == "h1"]
     for region in (Region.ARTICLE, Region.MAIN, Region.NAMED):
+        if Region.NAMED <= max(headlines, default=region) < region:
+            continue
         size = sum(len(block.text) for block in blocks if block.region >= region)
         is_undisputed = Region.MAIN <= region <= max(headlines, default=region)
         if size and (is_undisputed or size >= _ARTICLE_SHARE * total):
@@ -192,24 +197,21 @@ def _article_region(blocks: list[Block]) -> Region:
     return Region.UNMARKED
 
 
-def _around_headline(page: list[Block], places: list[int]) -> list[int]:
-    """The blocks in the smallest element that holds the only headline and a fair share of the text.
+def _without_teasers(page: list[Block], places: list[int]) -> list[int]:
+    """All but the ``<article>`` elements beside the only headline's text that are shorter than it.
 
-    This leaves out comments and teasers that nothing marks as such. A declared article is not cut.
+    By the HTML standard, each is a composition of its own. Where the headline stands directly in
+    ``<main>`` or in named content, they may be its entries, and all are kept.
     """
-    headlines = [place for place in places if page[place].tag == "h1"]
-    if len(headlines) != 1 or headlines == places:
+    headlines = [page[place] for place in places if page[place].tag == "h1"]
+    if len(headlines) != 1 or headlines[0].region in (Region.NAMED, Region.MAIN):
         return places
-    (headline,), shared = headlines, [block.shared_depth for block in page]
-    before = list(accumulate(shared[headline:0:-1], min))
-    after = accumulate(shared[headline + 1 :], min)
-    deepest = page[headline].region_depth if page[headline].region == Region.ARTICLE else math.inf
-    depths = np.minimum([*reversed(before), math.inf, *after], deepest)
-
-    body = sorted(set(places) - {headline}, key=lambda place: -depths[place])
-    sizes = np.cumsum([len(page[place].text) for place in body])
-    enough = body[np.searchsorted(sizes, _ARTICLE_SHARE * sizes[-1])]
-    return [place for place in places if depths[place] >= depths[enough]]
+    sizes = Counter()
+    for place in places:
+        sizes[page[place].article] += len(page[place].text)
+    own = sizes[headlines[0].article]
+    teasers = {article for article, size in sizes.items() if article and size < own}
+    return [place for place in places if page[place].article not in teasers]
 
 
 def _length(page: list[Block], places: list[int]) -> int:
