@@ -114,12 +114,26 @@ def test_a_large_host_is_split_and_loses_the_same_blocks(spark, monkeypatch, no_
 
 def test_a_split_host_is_judged_on_all_its_pages(spark, monkeypatch, losing_executors):
     monkeypatch.setattr(host_repeats, "SHARD_BYTES", 1_000)
-    enough, too_rare = prose("on 60%", 10), prose("on one page less", 10)
-    texts = [prose(n, 30) + f"\n{too_rare}" * (n < 239) for n in range(400)]
-    pages = [f"{enough}\n" * (n >= 160) + text for n, text in enumerate(texts)]
+    most, many, enough, too_rare = (prose(f"on {pages} pages", 10) for pages in (240, 239, 5, 4))
+    texts = [prose(n, 30) + f"\n{too_rare}" * (n % 100 == 1) for n in range(400)]
+    pages = [
+        f"{most}\n" * (n >= 160) + text + f"\n{many}" * (n < 239) + f"\n{enough}" * (n % 80 == 0)
+        for n, text in enumerate(texts)
+    ]
     check_site(spark, [page.replace("\n", "<p>") for page in pages], texts)
 
 
+def test_each_layout_of_a_host_loses_its_own_template(spark, monkeypatch, no_broadcasts):
+    monkeypatch.setattr(host_repeats, "SHARD_BYTES", 1_000)
+    articles = [prose(number, 30) for number in range(30)]
+    pages = [f"<div>{prose(f'menu {n % 3}', 50)}</div><p>{text}" for n, text in enumerate(articles)]
+    title, story = prose("title", 8), prose("story", 90)
+    versions = [f"{title}\n{story}\n{prose(-n - 0.5, 9)}" for n in range(6)]
+    pages += ["<h1>{}</h1><p>{}<p>{}".format(*text.split("\n")) for text in versions]
+    untitled = [f"{story} {n}" for n in range(6)]
+    check_site(spark, pages + untitled, articles + versions + untitled)
+
+
 @pytest.mark.parametrize("shard_bytes", [host_repeats.SHARD_BYTES, 1])
 def test_repeats_are_counted_as_by_brute_force(spark, monkeypatch, shard_bytes):
     monkeypatch.setattr(host_repeats, "SHARD_BYTES", shard_bytes)
@@ -141,6 +155,8 @@ def test_repeats_are_counted_as_by_brute_force(spark, monkeypatch, shard_bytes):
     found = bag(host_repeats.find_repeats(streams, 3, 0.35).drop("repeat"))
     assert found == bag(row for row in shares if row[1] > 1 and row[2] >= 0.35)
     assert 0 < sum(host == 2 for host, *_ in found) < 3**3
+    counted = bag(host_repeats.count_repeats(streams, 3, 3).drop("repeat"))
+    assert counted == bag(row[:2] for row in shares if row[1] >= 3)
 
 
 def test_odd_rows_each_get_their_text(spark, odd_rows):

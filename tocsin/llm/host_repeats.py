@@ -7,6 +7,9 @@ A large host is dealt into shards of bounded size. What is on some share of a ho
 that share of the pages of one shard at least (Savasere, Omiecinski and Navathe, "An efficient
 algorithm for mining association rules in large databases", 1995). So the shards miss no repeat,
 and those that they find are counted again on the whole host. The split never changes the result.
+
+What is on a fixed number of pages may be on only one in each shard. To find that, the shards report
+all their intervals, and the counts are added up by substring.
 """
 
 from __future__ import annotations
@@ -15,11 +18,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.functions.batches import Batches, map_batches, map_groups
-from tocsin.llm.arrays import GOLDEN, byte_view, gathered, mix, row_numbers, run_heads
+from tocsin.llm.arrays import GOLDEN, byte_view, gathered, mix, row_numbers, run_heads, small_slices
 from tocsin.llm.suffixes import sort_suffixes
 from tocsin.operators.joins import lookup
 from tocsin.session import materialize, materialize_counted
@@ -32,6 +35,9 @@ SHARD_BYTES = 128 << 10
 _SHARD_SUPPORT = 20
 _MAX_BYTES_AT_A_TIME = 4 << 20
 _HOST_BYTES = 64
+_REPEAT_BYTES = 64
+
+_COUNTS = "host bigint, host_pages bigint, repeat bigint, pages bigint"
 
 
 def find_repeats(pages: DataFrame, length: int, share: float) -> DataFrame:
@@ -41,23 +47,13 @@ def find_repeats(pages: DataFrame, length: int, share: float) -> DataFrame:
     ``size``, and its ``tokens`` as bytes. A ``repeat`` is one of the ``substring_hashes``. A host
     has at most as many as its average page has tokens, divided by ``share``.
     """
-    by_size = F.ceil(F.sum("size") / SHARD_BYTES)
     by_pages = F.greatest(F.floor(F.count("*") * share / _SHARD_SUPPORT), F.lit(1))
-    hosts = pages.groupBy("host").agg(
-        F.count("*").alias("host_pages"), F.least(by_size, by_pages).alias("shards")
-    )
-    hosts, count = materialize_counted(hosts.where("host_pages > 1"), "hosts")
-    dealt = lookup(pages.drop("size"), hosts, ["host"], "lot", count * _HOST_BYTES)
-    dealt = dealt.select("host", F.pmod("lot", "shards").alias("shard"), "host_pages", "tokens")
-
-    counts = "host bigint, host_pages bigint, repeat bigint, pages bigint"
-    search = partial(_search_shard, length, share)
-    found = map_groups(dealt, ["host", "shard"], search, f"{counts}, is_final boolean")
+    found = _search_shards(pages, length, share, by_pages)
     found = materialize(found, "shard-repeats")
 
     wanted = found.where("NOT is_final").groupBy("host", "host_pages")
     wanted = wanted.agg(F.collect_set("repeat").alias("repeats"))
-    recounted = map_batches(with_repeats(pages, wanted, "lot"), partial(_count, length), counts)
+    recounted = map_batches(with_repeats(pages, wanted, "lot"), partial(_count, length), _COUNTS)
     recounted = recounted.groupBy("host", "host_pages", "repeat").agg(F.sum("pages").alias("pages"))
 
     counted = found.where("is_final").drop("is_final").unionByName(recounted)
@@ -65,6 +61,26 @@ def find_repeats(pages: DataFrame, length: int, share: float) -> DataFrame:
     return counted.where((F.col("pages") > 1) & (F.col("share") >= share))
 
 
+def count_repeats(pages: DataFrame, length: int, min_pages: int) -> DataFrame:
+    """``(host, repeat, pages)`` for what is on ``min_pages`` of a host, however many it has.
+
+    ``pages`` is as for ``find_repeats``. Nothing bounds the number of these repeats of one host.
+    """
+    found = _search_shards(pages, length, 0, F.count("*"))
+    found = found.where(~F.col("is_final") | (F.col("pages") >= min_pages))
+    counted = found.groupBy("host", "repeat").agg(F.sum("pages").alias("pages"))
+    return counted.where(F.col("pages") >= min_pages)
+
+
+def repeats_by_page(pages: DataFrame, repeats: DataFrame, length: int) -> DataFrame:
+    """``(row, repeats)`` for each ``(row, host, tokens)`` that has some of ``(host, repeat)``."""
+    repeats, count = materialize_counted(repeats.select("host", "repeat"), "repeats")
+    schema = "row bigint, host bigint, repeat bigint"
+    substrings = map_batches(pages, partial(_substrings, length), schema)
+    found = lookup(substrings, repeats, ["host", "repeat"], "row", count * _REPEAT_BYTES)
+    return found.groupBy("row").agg(F.collect_set("repeat").alias("repeats"))
+
+
 def with_repeats(
     pages: DataFrame, hosts: DataFrame, spread_by: str, how: str = "inner"
 ) -> DataFrame:
@@ -89,6 +105,17 @@ def substring_hashes(
     return (mix(hashes) | 1).view(np.int64) * in_one_page
 
 
+def _search_shards(pages: DataFrame, length: int, share: float, max_shards: Column) -> DataFrame:
+    """Deal out the hosts that have several pages, and search each shard."""
+    shards = F.least(F.ceil(F.sum("size") / SHARD_BYTES), max_shards)
+    hosts = pages.groupBy("host").agg(F.count("*").alias("host_pages"), shards.alias("shards"))
+    hosts, count = materialize_counted(hosts.where("host_pages > 1"), "hosts")
+    dealt = lookup(pages.drop("size"), hosts, ["host"], "lot", count * _HOST_BYTES)
+    dealt = dealt.select("host", F.pmod("lot", "shards").alias("shard"), "host_pages", "tokens")
+    search = partial(_search_shard, length, share)
+    return map_groups(dealt, ["host", "shard"], search, f"{_COUNTS}, is_final boolean")
+
+
 def _search_shard(length: int, share: float, batches: Batches) -> Batches:
     """The repeats that reach ``share`` here. Their counts are final if this is the whole host."""
     # Huge pages only make for more and smaller shards.
@@ -130,6 +157,15 @@ def _count(length: int, batches: Batches) -> Batches:
         yield counts.append_column("repeat", repeats[heads]).append_column("pages", pages)
 
 
+def _substrings(length: int, batches: Batches) -> Batches:
+    for batch in small_slices(batches, "tokens"):
+        tokens, offsets = _token_view(batch)
+        hashes = substring_hashes(batch["host"], tokens, offsets, length)
+        places = np.flatnonzero(hashes)
+        owners = batch.select(["row", "host"]).take(row_numbers(offsets)[places])
+        yield owners.append_column("repeat", pa.array(hashes[places]))
+
+
 def _token_view(pages: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = byte_view(pages["tokens"])
     return data.view(TOKEN), offsets // TOKEN.itemsize

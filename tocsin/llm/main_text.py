@@ -20,15 +20,22 @@ from itertools import compress, pairwise, takewhile
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.functions.batches import Batches, batch_udf, map_batches
 from tocsin.llm.arrays import as_binaries, offsets_of
-from tocsin.llm.host_repeats import TOKEN, find_repeats, substring_hashes, with_repeats
+from tocsin.llm.host_repeats import (
+    TOKEN,
+    count_repeats,
+    find_repeats,
+    repeats_by_page,
+    substring_hashes,
+    with_repeats,
+)
 from tocsin.llm.html_blocks import Block, Region, text_blocks
 from tocsin.llm.shingles import word_hashes
-from tocsin.operators.joins import lookup
+from tocsin.operators.joins import broadcast_if_small, lookup
 from tocsin.session import materialize, materialize_counted
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]{1,255})"
@@ -57,9 +64,10 @@ _COMMENTS_HEADING = re.compile(
 class Evidence:
     """What makes a block part of a template.
 
-    Repeats of ``tokens`` words and block starts must cover ``coverage`` of it, and each must be on
-    two pages and on ``share`` of the host's distinct pages. Inside a declared article, where
-    quotations and stock phrases repeat too, it takes ``article_pages`` and ``article_share``.
+    Repeats of ``tokens`` words and block starts must cover ``coverage`` of it. Each must be on
+    ``pages`` distinct pages of the host, whatever its size, or else on two and on ``share`` of
+    them. Inside a declared article, where quotations and stock phrases repeat too, it takes
+    ``article_pages`` and ``article_share``.
     """
 
     tokens: int = 6
@@ -67,10 +75,13 @@ class Evidence:
     share: float = 0.6
     article_pages: int = 5
     article_share: float = 0.9
+    pages: int = 5
 
     def __post_init__(self):
         if not 0 < self.share <= self.article_share <= 1:
             raise ValueError(f"The shares must be above 0, at most 1 and in order, not {self}")
+        if self.pages < 2:
+            raise ValueError(f"A repeat is on two pages or more, not {self.pages}")
 
 
 def extract_main_text(pages: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
@@ -90,13 +101,15 @@ def extract_main_text(pages: DataFrame, evidence: Evidence = Evidence()) -> Data
     names = {"article": article, "row": F.monotonically_increasing_id()}
     parsed = materialize(map_batches(rows, _parse, _PARSED).withColumns(names), "parsed-pages")
 
-    repeats = find_repeats(_distinct_pages(parsed), evidence.tokens, evidence.share)
+    distinct = _distinct_pages(parsed)
+    repeats = find_repeats(distinct, evidence.tokens, evidence.share)
     is_sure = (repeats.pages >= evidence.article_pages) & (repeats.share >= evidence.article_share)
     templates = repeats.groupBy("host").agg(
         F.collect_list("repeat").alias("repeats"),
         F.collect_list(F.when(is_sure, F.col("repeat"))).alias("article_repeats"),
     )
     rows = with_repeats(parsed, templates, "row", "left")
+    rows = rows.join(_layout_repeats(parsed, distinct, evidence), "row", "left")
     return map_batches(rows, partial(_extract, evidence), "page_id bigint, url string, text string")
 
 
@@ -111,42 +124,70 @@ def _parse(batches: Batches) -> Batches:
 
 def _distinct_pages(parsed: DataFrame) -> DataFrame:
     """The token stream of one page for each article of each host."""
-
-    @batch_udf("binary")
-    def page_tokens(pages: pa.Array) -> pa.Array:
-        tokens, block_tokens = _tokens(pages)
-        return as_binaries(tokens, block_tokens[_block_offsets(pages)])
-
     hosted = parsed.where("host IS NOT NULL")
     articles = hosted.groupBy("article").agg(
         F.min_by("row", "lot").alias("first"), F.count("*").alias("copies")
     )
     copied, count = materialize_counted(articles.where("copies > 1"), "copied-articles")
-    streams = hosted.withColumn("tokens", page_tokens("blocks"))
+    streams = hosted.withColumn("tokens", _token_stream())
     streams = lookup(streams, copied, ["article"], "row", count * _ROW_BYTES, "left")
     return streams.where("first IS NULL OR first = row").select("host", "lot", "size", "tokens")
 
 
+def _layout_repeats(parsed: DataFrame, distinct: DataFrame, evidence: Evidence) -> DataFrame:
+    """``(row, layout_repeats)``: what a page that declares no article shares with enough others."""
+    is_undeclared = F.exists("eligible", lambda at: F.get("blocks", at).region < Region.MAIN.value)
+    undeclared = parsed.where(F.col("host").isNotNull() & is_undeclared)
+    hosts, count = materialize_counted(undeclared.select("host").distinct(), "undeclared-hosts")
+    streams = lookup(distinct, hosts, ["host"], "lot", count * _ROW_BYTES)
+    repeats = count_repeats(streams, evidence.tokens, evidence.pages)
+
+    pages = undeclared.select("row", "host", _token_stream().alias("tokens"))
+    found = materialize(repeats_by_page(pages, repeats, evidence.tokens), "page-repeats")
+    size = found.agg(F.sum(_ROW_BYTES + 16 * F.size("repeats"))).first()[0] or 0
+    return broadcast_if_small(found.withColumnRenamed("repeats", "layout_repeats"), size)
+
+
+def _token_stream() -> Column:
+    @batch_udf("binary")
+    def page_tokens(pages: pa.Array) -> pa.Array:
+        tokens, block_tokens = _tokens(pages)
+        return as_binaries(tokens, block_tokens[_block_offsets(pages)])
+
+    return page_tokens("blocks")
+
+
 def _extract(evidence: Evidence, batches: Batches) -> Batches:
     for batch in batches:
         fields = batch["blocks"].flatten().flatten()
         blocks = list(map(Block, *(np.asarray(field).tolist() for field in fields)))
-        offsets, has_template = _block_offsets(batch["blocks"]), batch["repeats"].is_valid()
-        is_template = np.repeat(np.asarray(has_template), np.diff(offsets))
-        is_template[is_template] = _template_blocks(batch.filter(has_template), evidence)
+        offsets = _block_offsets(batch["blocks"])
+        has_repeats = pc.or_(batch["repeats"].is_valid(), batch["layout_repeats"].is_valid())
+        judged = np.repeat(np.asarray(has_repeats), np.diff(offsets))
+        covered = np.zeros((2, len(blocks)), bool)
+        covered[:, judged] = _template_blocks(batch.filter(has_repeats), evidence)
         texts = [
-            _main_text(blocks[start:end], eligible, is_template[start:end])
+            _main_text(blocks[start:end], eligible, *covered[:, start:end])
             for (start, end), eligible in zip(pairwise(offsets), batch["eligible"].to_pylist())
         ]
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
-def _main_text(page: list[Block], eligible: list[int], is_template: np.ndarray) -> str:
-    unique = [place for place in eligible if not is_template[place]]
-    declared = eligible and page[eligible[0]].region >= Region.MAIN
-    # An article that is mostly on every other page too is one of many versions, not a template.
-    is_version = declared and 2 * _length(page, unique) < _length(page, eligible)
-    places = _without_teasers(page, eligible if is_version else unique)
+def _main_text(
+    page: list[Block], eligible: list[int], is_template: np.ndarray, is_layout: np.ndarray
+) -> str:
+    own = [place for place in eligible if not is_template[place]]
+    unique = [place for place in own if not is_layout[place]]
+    # An article that is mostly on other pages too is one of many versions, not a template. Where
+    # none is declared, it takes a repeated headline, or no unique text at all, to show that.
+    if eligible and page[eligible[0]].region >= Region.MAIN:
+        version = eligible
+    elif not unique or (_has_headline(page, own) and not _has_headline(page, unique)):
+        version = own
+    else:
+        version = unique
+    is_version = 2 * _length(page, unique) < _length(page, version)
+    places = _without_teasers(page, version if is_version else unique)
     return "\n".join(page[place].text for place in places)
 
 
@@ -214,24 +255,30 @@ def _without_teasers(page: list[Block], places: list[int]) -> list[int]:
     return [place for place in places if page[place].article not in teasers]
 
 
+def _has_headline(page: list[Block], places: list[int]) -> bool:
+    return any(page[place].tag == "h1" for place in places)
+
+
 def _length(page: list[Block], places: list[int]) -> int:
     return sum(len(page[place].text) for place in places)
 
 
-def _template_blocks(pages: pa.RecordBatch, evidence: Evidence) -> np.ndarray:
-    """For each block of these pages, whether its host's repeats cover it."""
+def _template_blocks(pages: pa.RecordBatch, evidence: Evidence) -> tuple[np.ndarray, np.ndarray]:
+    """For each block, whether host-wide repeats cover it, alone and with those of its layout."""
     tokens, block_tokens = _tokens(pages["blocks"])
     page_tokens = block_tokens[_block_offsets(pages["blocks"])]
     hashes = substring_hashes(pages["host"], tokens, page_tokens, evidence.tokens)
 
-    def covered_by(repeats: str) -> np.ndarray:
-        begun = np.cumsum(np.isin(hashes, pages[repeats].flatten().unique()))
+    def covered_by(*columns: str) -> np.ndarray:
+        repeats = pa.concat_arrays([pages[name].flatten() for name in columns])
+        begun = np.cumsum(np.isin(hashes, repeats.unique()))
         ended = np.pad(begun, (evidence.tokens, 0))[: len(begun)]
         counts = np.diff(offsets_of(begun > ended)[block_tokens])
         return counts >= evidence.coverage * np.diff(block_tokens)
 
     declared = pages["blocks"].flatten().field("region").to_numpy() >= Region.MAIN
-    return np.where(declared, covered_by("article_repeats"), covered_by("repeats"))
+    is_template = np.where(declared, covered_by("article_repeats"), covered_by("repeats"))
+    return is_template, ~declared & covered_by("repeats", "layout_repeats")
 
 
 def _tokens(pages: pa.Array) -> tuple[np.ndarray, np.ndarray]:
