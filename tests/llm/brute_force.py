@@ -2,6 +2,7 @@
 
 import re
 import string
+import unicodedata
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations, groupby
@@ -10,6 +11,7 @@ from tests import plain
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _UNPUNCTUATED = str.maketrans(string.punctuation, " " * len(string.punctuation))
+_UNSPACED = ("CJK", "HIRAGANA", "KATAKANA", "THAI", "LAO", "KHMER", "MYANMAR")
 
 
 def folded(text):
@@ -40,12 +42,19 @@ def jaccard_components(rows, width, threshold):
 
 
 def contained_items(rows, items, width=5, threshold=0.8):
-    def bare_shingles(text):
-        return shingles((text or "").lower().translate(_UNPUNCTUATED), width)
+    def spaced(char):
+        if unicodedata.category(char)[0] in "PZ":
+            return " "
+        return f" {char} " if unicodedata.name(char, "").startswith(_UNSPACED) else char
 
-    wanted = [(item_id, own) for item_id, text in items if (own := bare_shingles(text))]
+    def bare(text):
+        return "".join(map(spaced, (text or "").lower().translate(_UNPUNCTUATED)))
+
+    wanted = [(item_id, own) for item_id, text in items if (own := shingles(bare(text), width))]
+    widths = {len(shingle) for _, own in wanted for shingle in own}
     for doc_id, text in rows:
-        present = bare_shingles(text)
+        words = bare(text)
+        present = {shingle for length in widths for shingle in shingles(words, length)}
         shares = [(len(own & present) / len(own), item_id) for item_id, own in wanted]
         found = [(share, item_id) for share, item_id in shares if share >= threshold]
         ids = sorted({item_id for _, item_id in found})

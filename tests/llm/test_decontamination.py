@@ -30,7 +30,26 @@ def test_the_job_agrees_with_brute_force(spark, sample_dir, sample_rows):
 def test_odd_rows_and_odd_items(spark, odd_rows):
     ending = " ".join(prose("long", 120_000).split()[-6:])
     items = [(0, None), (1, ""), (2, "?!"), (3, "One id."), (4, "two"), (5, ending), (5, ending)]
-    assert set(check_matches(spark, odd_rows, items)) == ({8, 11} if odd_rows else set())
+    assert set(check_matches(spark, odd_rows, items)) == ({8, 11, 12} if odd_rows else set())
+
+
+def test_short_and_unspaced_items_are_found_inside_documents(spark):
+    # The items and the documents are made up for the test.
+    quotes = [
+        "Zugzwang",
+        "blue whale",
+        "name three primes",
+        "Who wrote this play?",
+        "太阳系中最大的行星是哪一颗",
+        "コーヒーを飲みますか",
+        "แมวชอบกินปลา",
+    ]
+    texts = [f"{prose(n, 200)} “{quote}” {prose(-n - 1, 200)}" for n, quote in enumerate(quotes)]
+    texts += [f"请问{quotes[4]}呢？", f"朝は{quotes[5]}と聞いた。", "a whale is blue", "太阳系中有行星"]
+    rows, items = list(enumerate(texts)), list(enumerate(quotes))
+    assert check_matches(spark, rows, items) == list(range(9))
+    left = drop_contaminated(documents(spark, rows), frame(spark, items, ITEMS))
+    assert sorted(row.doc_id for row in left.collect()) == [9, 10]
 
 
 def test_an_empty_benchmark_matches_nothing(spark):

@@ -7,6 +7,8 @@ every part is sketched on its own. An item's minimum then lies in the document w
 of its containment, and is the minimum of its part with a probability of a half or more, however
 long the document is. Each item whose minimum is met is verified by counting shared shingles.
 
+Items shorter than a shingle form partitions of their own, searched with shingles of their length.
+
 The corpus is scanned where it lies, without a shuffle.
 """
 
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from tocsin.functions.batches import batch_udf
 from tocsin.llm.arrays import mix, offsets_of, ranges, row_slices, run_offsets
 from tocsin.llm.documents import join_by_key, row_key, whole_text
-from tocsin.llm.shingles import SPLIT_AT_PUNCTUATION, shingle_sets
+from tocsin.llm.shingles import SPLIT_AT_PUNCTUATION, shingle_sets, word_hashes
 from tocsin.session import materialize, share
 
 # Items are indexed and broadcast in blocks of about this size. Each further one takes a scan, and
@@ -34,6 +36,10 @@ from tocsin.session import materialize, share
 MAX_BLOCK_BYTES = 32 << 20
 _SKETCH_BYTES = 512
 
+# Punctuation and spaces beyond ASCII, and the characters of scripts that do not space their words.
+_SEPARATOR = r"[^\P{P}\x00-\x7f]|[^\P{Z} ]"
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}ー\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+
 
 class _Partition:
     """The MinHash sketches of the items that have from ``part_size`` to twice as many shingles."""
@@ -73,10 +79,16 @@ class ContainmentIndex:
     """One block of benchmark items, ready to be looked for in any number of texts."""
 
     def __init__(self, items: pa.Table, width: int, threshold: float, miss_rate: float):
-        self.width, self.threshold = width, threshold
-        self.item_ids = items["item_id"].combine_chunks()
-        self.shingles, self.offsets = self._sets(items["text"].combine_chunks())
-        self.sizes = np.diff(self.offsets)
+        self.threshold = threshold
+        texts = _spaced(items["text"].combine_chunks())
+        widths = np.clip(np.diff(word_hashes(texts, SPLIT_AT_PUNCTUATION)[1]), 1, width)
+        order = np.argsort(widths, kind="stable")
+        texts, widths = texts.take(order), widths[order]
+        self.item_ids = items["item_id"].combine_chunks().take(order)
+        sets = [_sets(texts.filter(widths == own), own) for own in range(1, width + 1)]
+        self.shingles = np.concatenate([shingles for shingles, _ in sets])
+        self.sizes = np.concatenate([np.diff(offsets) for _, offsets in sets])
+        self.offsets = offsets_of(self.sizes)
         hashes = math.ceil(math.log(miss_rate) / math.log(1 - threshold / 2))
         self.multipliers = mix(np.arange(1, hashes + 1, dtype=np.uint64)).astype(np.uint32) | 1
 
@@ -84,33 +96,47 @@ class ContainmentIndex:
         starts = self.offsets[filled]
         sketches = np.array([np.minimum.reduceat(values * by, starts) for by in self.multipliers])
         classes = np.log2(self.sizes[filled]).astype(int)
-        self.partitions = [
-            _Partition(1 << number, filled[classes == number], sketches[:, classes == number])
-            for number in np.unique(classes)
-        ]
+        self.partitions: dict[int, list[_Partition]] = {}
+        for own, number in sorted(set(zip(widths[filled].tolist(), classes.tolist()))):
+            chosen = (widths[filled] == own) & (classes == number)
+            partition = _Partition(1 << number, filled[chosen], sketches[:, chosen])
+            self.partitions.setdefault(own, []).append(partition)
 
     def search(self, texts: pa.Array) -> pa.StructArray:
         """The ids of the items that each text contains, and their highest containment."""
-        shingles, offsets = self._sets(texts)
-        values = shingles.astype(np.uint32)
         found, highest = [[] for _ in range(len(texts))], np.zeros(len(texts))
-        for partition in self.partitions if len(shingles) else ():
-            for row, items in partition.candidates(values, offsets, self.multipliers):
-                shares = self._containment(items, shingles[offsets[row] : offsets[row + 1]])
-                if shares.max() >= self.threshold:
-                    found[row] += self.item_ids.take(items[shares >= self.threshold]).tolist()
-                    highest[row] = max(highest[row], shares.max())
+        for row, items, shares in self._verified_candidates(_spaced(texts)):
+            if shares.max() >= self.threshold:
+                found[row] += self.item_ids.take(items[shares >= self.threshold]).tolist()
+                highest[row] = max(highest[row], shares.max())
         columns = pa.array(found, pa.list_(pa.int64())), pa.array(highest)
         return pa.StructArray.from_arrays(columns, ["item_ids", "containment"])
 
+    def _verified_candidates(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Rows, the items that each may contain, and their exact containment."""
+        for width, partitions in self.partitions.items():
+            shingles, offsets = _sets(texts, width)
+            values = shingles.astype(np.uint32)
+            for partition in partitions if len(shingles) else ():
+                for row, items in partition.candidates(values, offsets, self.multipliers):
+                    document = shingles[offsets[row] : offsets[row + 1]]
+                    yield row, items, self._containment(items, document)
+
     def _containment(self, items: np.ndarray, document: np.ndarray) -> np.ndarray:
         sizes = self.sizes[items]
         wanted = self.shingles[ranges(self.offsets[items], sizes)]
         present = document.take(np.searchsorted(document, wanted), mode="clip") == wanted
         return np.add.reduceat(present, offsets_of(sizes)[:-1], dtype=np.int64) / sizes
 
-    def _sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return shingle_sets(pc.utf8_lower(texts), self.width, SPLIT_AT_PUNCTUATION)
+
+def _spaced(texts: pa.Array) -> pa.Array:
+    """The texts in lower case, with ASCII separators between all their words."""
+    texts = pc.replace_substring_regex(pc.utf8_lower(texts), _SEPARATOR, " ")
+    return pc.replace_substring_regex(texts, _UNSPACED, r" \0 ")
+
+
+def _sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    return shingle_sets(texts, width, SPLIT_AT_PUNCTUATION)
 
 
 def find_contamination(
@@ -123,12 +149,13 @@ def find_contamination(
     """``(doc_id, contaminated, item_ids, containment)`` for every row.
 
     A document is contaminated if it has at least ``threshold`` of the distinct ``width``-word
-    shingles of an item of ``benchmark`` (``item_id``, ``text``), ignoring case and ASCII
+    shingles of an item of ``benchmark`` (``item_id``, ``text``), ignoring case and
     punctuation. ``containment`` is the highest such share, and 0 for a clean document. An item at
     the threshold is overlooked with a probability of at most ``miss_rate``.
 
-    Texts without words match nothing. An item with fewer than ``width`` words matches only a
-    document of just those words. Repeated ids are listed once, and a null id is listed last.
+    An item with fewer than ``width`` words matches a document that has them all in a row. In
+    scripts without spaces, such as Chinese, Japanese and Thai, each character counts as a word.
+    Texts without words match nothing. Repeated ids are listed once, and a null id is listed last.
     """
     match, earlier = _search(docs, benchmark, width, threshold, miss_rate)
     judged = docs.select(row_key(docs), match.alias("match")).select("key", "match.*")
