@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.llm import brute_force
@@ -20,6 +20,7 @@ from tocsin.llm.secret_samples import labelled_tokens
 from tocsin.llm.secret_scan import find_secrets, train_randomness_model
 
 PII_PARTS = [*"@@..+- ()_\n😀", "a", "b.c", "1", "255", "256", "0001", "1.2.3", "4242 4242", "4242"]
+DISGUISES = [" at ", " At ", "[At]", "(AT)", "{at}", " Dot ", "[Dot]", "[.]", "com", ":", "Beef"]
 SECRET_PARTS = [*"=: \"'\n😀-", "Token", "toKen", "ſecret", "API_key", "AKIA", "A1B2C3", "0a" * 8]
 
 
@@ -58,6 +59,18 @@ def test_the_fixed_shapes_find_what_plain_patterns_do(text):
     assert sorted(span[:3] for span in by_rule) == sorted(brute_force.personal_spans(text))
 
 
+@settings(max_examples=2_000)
+@given(st.lists(st.sampled_from(PII_PARTS + DISGUISES), max_size=25).map("".join))
+@example("jane [At] example [Dot] com")
+@example("first line\njane at example[.]com")
+@example("dead:beef::cafe")
+def test_skipping_lines_loses_no_candidate(text):
+    def candidates(lines):
+        return [span for line in lines for span in pii_spans._candidates(text, *line)]
+
+    assert candidates(pii_spans._triggered_lines(text)) == candidates([(0, len(text))])
+
+
 def test_the_personal_data_job(spark, sample_dir, sample_rows):
     report = jobs.personal_data(spark, sample_dir)
     check_report(report, sample_rows, brute_force.personal_spans, pii_spans.RULE_KINDS)

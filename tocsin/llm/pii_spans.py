@@ -23,9 +23,6 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-# No span crosses a line, and each holds one of these.
-_TRIGGER = re.compile(r"[0-9@]|[ \[({](?:at[\])}]|dot[ \])}]|AT[ \])}]|DOT[ \])}])")
-
 # The loose shapes: disguised or international emails, IPv6 and disarmed IPv4, and bank accounts.
 _AT = r"(?: ?[\[({]at[\])}] ?| at | ?@ ?)"
 _DOT = r"(?: ?[\[({](?:dot|\.)[\])}] ?| dot |\.)"
@@ -41,6 +38,9 @@ _GROUP_SEPARATORS = ("", " ", "-", ".", "/", " - ", " / ")
 _MAX_GROUPS = 6
 _DIGITS_OF_KIND = {"phone": range(7, 16), "card": range(12, 20), "ssn": range(9, 10)}
 
+# No span crosses a line, and each holds a digit, an email's "at", or two colons of an IPv6 address.
+_TRIGGER = re.compile(rf"(?i)[0-9]|{_AT}|:[a-f]{{0,4}}:")
+
 # Words that announce a kind of personal data, and words that announce a harmless number.
 CUES = {
     "email": ("email", "e-mail", "mail", "contact", "write", "courriel", "correo"),
