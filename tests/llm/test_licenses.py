@@ -55,6 +55,20 @@ def test_sentences_and_their_order_decide(spark):
     assert found[3].sentences == ["grants:CC-BY-NC", "rights-reserved"]
 
 
+def test_a_grant_counts_however_late_in_its_sentence(spark):
+    subject = "The text, images, tables and all other material on this site and its mirrors"
+    cases = {
+        f"{subject} are licensed under the MIT License.": ["MIT"],
+        f"{'Café menus and ' * 20_000}maps are released under the GPLv3.": ["GPL-3.0"],
+        f"{subject} are licensed under the MIT License, which is not copyleft.": ["MIT"],
+        f"{subject} are not licensed under the MIT License.": [],
+        f"Ask whether {subject} are licensed under the MIT License.": [],
+        f"{subject} are unavailable under the MIT License.": [],
+    }
+    found = scan_licenses(documents(spark, cases)).orderBy("doc_id").collect()
+    assert [row.licenses for row in found] == list(cases.values())
+
+
 def test_odd_rows_are_read_to_their_end(spark, odd_rows):
     rows = [(doc_id, text and f"{text}\nLicense: ISC") for doc_id, text in odd_rows]
     found = scan_licenses(documents(spark, rows)).select("doc_id", "license", "licenses")

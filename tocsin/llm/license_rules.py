@@ -60,16 +60,19 @@ _NAMED_LICENSES = {
 
 # What stands before and after a licence's name in a sentence that grants it.
 GRANT_OPENING = (
-    "(?:(?:(?!(?:not|never|no|neither|if|whether|unless) )\\w+ ){0,12}?"
+    "(?<![^ ])(?:"
     "(?:licensed|released|distributed|published|provided|available|modify it|modify this document)"
     " under (?:the terms (?:and conditions )?of )?"
-    "|this source code form is subject to the terms of "
-    "|spdx license identifier |license )(?:the |an? )?"
+    "|^this source code form is subject to the terms of "
+    "|^spdx license identifier |^license )(?:the |an? )?"
 )
 GRANT_CLOSING = (
     "(?: (?:public )?license)?(?: (?:only|or|of the|the license|see|which|as|https?)(?: .*)?)?"
 )
 
+# A sentence grants nothing after one of these words.
+NEGATION = "(?<![^ ])(?:not|never|no|neither|if|whether|unless) "
+
 # Sentences that grant a licence by its name: their identifiers, and the patterns of the names.
 GRANTS = {f"grants:{name}": pattern for name, (_, pattern) in _NAMED_LICENSES.items()}
 

@@ -15,7 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.llm.documents import texts_of
-from tocsin.llm.license_rules import CLAUSES, CUES, GRANT_CLOSING, GRANT_OPENING, GRANTS, RULES
+from tocsin.llm.license_rules import (
+    CLAUSES,
+    CUES,
+    GRANT_CLOSING,
+    GRANT_OPENING,
+    GRANTS,
+    NEGATION,
+    RULES,
+)
 from tocsin.operators.columns import compute_once
 
 _UNKNOWN = "?"
@@ -32,7 +40,8 @@ def scan_licenses(docs: DataFrame, max_gap: int = 3) -> DataFrame:
     without a licence, or a null or empty one, has null for ``license`` and ``category``.
 
     Up to ``max_gap`` unknown sentences may stand between two of a rule. Where several rules match
-    at one sentence, the earliest takes it.
+    at one sentence, the earliest takes it. A phrase like "licensed under" may stand anywhere in its
+    sentence, as long as no negation or condition comes before it.
     """
     gap = f"(?: {re.escape(_UNKNOWN)}){{0,{max_gap}}} "
     patterns = [gap.join(map(re.escape, rule.sentences)) for rule in RULES]
@@ -76,8 +85,14 @@ def _normalised_sentences(text: Column, ends: str) -> Column:
 
 
 def _identifier(sentence: Column) -> Column:
-    grants = {name: GRANT_OPENING + pattern + GRANT_CLOSING for name, pattern in GRANTS.items()}
-    granted = F.when(sentence.rlike(f"^{GRANT_OPENING}"), _first_match(sentence, grants))
+    negated_from = F.regexp_instr(sentence, F.lit(f"{NEGATION}|$"))
+
+    def is_granted(pattern: str) -> Column:
+        start = F.regexp_instr(sentence, F.lit(f"{GRANT_OPENING}{pattern}{GRANT_CLOSING}$"))
+        return start.between(1, negated_from)
+
+    grant = F.coalesce(*(F.when(is_granted(pattern), name) for name, pattern in GRANTS.items()))
+    granted = F.when(sentence.rlike(GRANT_OPENING), grant)
     is_clause = sentence.rlike(f"^(?:{'|'.join(CLAUSES.values())})$")
     return F.coalesce(granted, F.when(is_clause, _first_match(sentence, CLAUSES)), F.lit(_UNKNOWN))
 
