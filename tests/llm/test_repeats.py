@@ -15,6 +15,7 @@ from tests.llm.corpora import bag, documents, edited, prose
 from tocsin.llm import bwt, jobs, repeats
 from tocsin.llm.arrays import byte_view
 from tocsin.llm.suffixes import sort_suffixes
+from tocsin.operators.joins import lookup
 
 STRINGS = st.lists(st.sampled_from([0, 97, 98, 255]), max_size=25).map(bytes)
 
@@ -95,3 +96,19 @@ def test_a_passage_in_many_surroundings_is_dealt_out_again(spark, monkeypatch, n
         f"{prose(n, 30)} {edited(passage, n, n % 2)} {prose(-n - 0.5, 30)}" for n in range(150)
     ]
     check_removal(spark, list(enumerate([*texts, *texts[:5], prose("alone", 99)])), 100)
+
+
+def test_the_inside_of_a_common_passage_is_not_looked_up_byte_by_byte(spark, monkeypatch):
+    matches = []
+
+    def counting(rows, table, on, *arguments):
+        joined = lookup(rows, table, on, *arguments)
+        matches.append(joined.count() if on == ["anchor"] else 0)
+        return joined
+
+    monkeypatch.setattr(repeats, "MAX_HOME_BYTES", 10_000)
+    monkeypatch.setattr(repeats, "lookup", counting)
+    passage = prose("passage", 150)
+    texts = [f"{prose(n, 30)} {passage} {prose(-n - 0.5, 30)}" for n in range(100)]
+    check_removal(spark, list(enumerate(texts)), 400)
+    assert sum(matches) < len(texts) * (len(passage.encode()) - 399) / 4

@@ -10,8 +10,10 @@ first dealt out such that all occurrences of each meet in one small bucket:
    interleave. Rows that share a window's length of prefix form the repeated intervals.
 
 A passage that is common in many different surroundings would overfill its home. Its pieces are
-dealt out again by longer anchors, and at last by whole windows. Hashes only decide where windows
-meet and which pieces are the same; whether two windows are equal is decided on their bytes.
+dealt out again by longer anchors, each of which is a home of its own. That cuts the inside of the
+passage into equal pieces, so only its ever shorter edges go on, at last by whole windows. Hashes
+only decide where windows meet and which pieces are the same; whether two windows are equal is
+decided on their bytes.
 """
 
 from __future__ import annotations
@@ -55,7 +57,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     nothing. A row that is there twice repeats itself.
     """
     texts = docs.select(row_key(docs), whole_text().cast("binary").alias("data"))
-    grams = sorted({max(length // 3, 1), length - length // 8, length})
+    grams = sorted({max(length // 3, 1), length - length // 8, length - length // 64, length})
     spans = _repeated_spans(texts.withColumn("copies", F.lit(1).cast("bigint")), length, grams)
     spans = materialize(spans, "repeated-spans")
     marked = texts.join(broadcast_if_small(spans, _stored_bytes(spans, "spans")), "key", "left")
@@ -63,9 +65,11 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     return map_batches(marked.select("key.doc_id", "data", "spans"), _cut_out, schema)
 
 
-def _repeated_spans(strings: DataFrame, length: int, grams: Sequence[int]) -> DataFrame:
+def _repeated_spans(
+    strings: DataFrame, length: int, grams: Sequence[int], own_homes: bool = False
+) -> DataFrame:
     """``(key, spans)`` that cover the repeated windows of ``(key, data, copies)`` rows."""
-    pieces = materialize(_pieces(strings, length, grams[0]), "pieces")
+    pieces = materialize(_pieces(strings, length, grams[0], own_homes), "pieces")
     distinct = pieces.groupBy("piece", "home", "data").agg(F.sum("copies").alias("copies"))
     distinct = distinct.withColumn("size", F.octet_length("data")).withColumnRenamed("piece", "key")
     distinct = materialize(distinct, "distinct-pieces")
@@ -79,7 +83,7 @@ def _repeated_spans(strings: DataFrame, length: int, grams: Sequence[int]) -> Da
         crowded = broadcast_if_small(crowded, count * _ROW_BYTES)
         again = distinct.join(crowded, "home", "semi").select("key", "data", "copies")
         found = _search_buckets(distinct.join(crowded, "home", "anti"), length)
-        found = found.union(_repeated_spans(again, length, grams[1:]))
+        found = found.union(_repeated_spans(again, length, grams[1:], own_homes=grams[1] < length))
     else:
         found = _search_buckets(distinct, length)
     found = materialize(found.withColumnRenamed("key", "piece"), "piece-spans")
@@ -91,16 +95,19 @@ def _repeated_spans(strings: DataFrame, length: int, grams: Sequence[int]) -> Da
     return spans.groupBy("key").agg(F.collect_set(moved).alias("spans"))
 
 
-def _pieces(strings: DataFrame, length: int, gram: int) -> DataFrame:
-    """The stretches of ``strings`` whose windows' anchors occur twice, with their homes."""
+def _pieces(strings: DataFrame, length: int, gram: int, own_homes: bool) -> DataFrame:
+    """The stretches of ``strings`` whose windows' anchors occur twice, with their homes.
+
+    With ``own_homes`` no two anchors share a home, so a stretch ends where its anchor does.
+    """
     key = f"key {strings.schema['key'].dataType.simpleString()}"
     schema = f"{key}, start bigint, end bigint, anchor bigint, copies bigint"
     runs = materialize(map_batches(strings, partial(_anchor_runs, length, gram), schema), "anchors")
 
     # Texts rank by their hash, so that the anchors of a passage agree on whose stretch is home.
     stretch = F.floor(F.col("start") / (_ANCHORS_PER_HOME * (length - gram + 2) // 2))
-    home = F.min(F.shiftleft(F.xxhash64("key"), 26) + stretch).alias("home")
-    homes = runs.groupBy("anchor").agg(home, F.sum("copies").alias("copies"))
+    home = F.col("anchor") if own_homes else F.shiftleft(F.xxhash64("key"), 26) + stretch
+    homes = runs.groupBy("anchor").agg(F.min(home).alias("home"), F.sum("copies").alias("copies"))
     homes, count = materialize_counted(homes.where("copies > 1").drop("copies"), "anchor-homes")
 
     runs = runs.withColumn("place", F.xxhash64("key", "start"))
@@ -111,7 +118,7 @@ def _pieces(strings: DataFrame, length: int, gram: int) -> DataFrame:
     keys = broadcast_if_small(routes.select("key"), count * KEY_BYTES)
     touched = strings.join(keys, "key", "semi")
     schema = f"{key}, copies bigint, offset bigint, home bigint, piece binary, data binary"
-    return map_batches(touched.join(routes, "key"), partial(_cut_pieces, length), schema)
+    return map_batches(touched.join(routes, "key"), partial(_cut_pieces, length, own_homes), schema)
 
 
 def _anchor_runs(length: int, gram: int, batches: Batches) -> Batches:
@@ -128,7 +135,10 @@ def _anchor_runs(length: int, gram: int, batches: Batches) -> Batches:
     return gathered(runs(), _BATCH_BYTES)
 
 
-def _cut_pieces(length: int, batches: Batches) -> Batches:
+def _cut_pieces(length: int, own_homes: bool, batches: Batches) -> Batches:
+    if own_homes:
+        # Short pieces overlap almost wholly, so together they are many times as long as the text.
+        batches = small_slices(batches, "data", SHARD_BYTES)
     for batch in small_slices(batches, "data"):
         texts = batch["data"].to_pylist()
         pieces = [
