@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests import plain
 from tests.support import assert_same_rows, directed, frame, padded, records, table_records, values
 from tocsin.analytics import stories
+from tocsin.functions.batches import map_groups
 from tocsin.functions.vectors import to_packed, unit_rows
 from tocsin.operators.directions import with_directions
 from tocsin.operators.neighbours import Carving, carve_cells, nearest_neighbours
@@ -172,6 +173,21 @@ def test_no_cell_stays_crowded_even_if_all_vectors_are_almost_equal(spark, varyi
     assert values(cells.agg(F.count_distinct("direction"))) == [3000]
 
 
+@pytest.mark.parametrize("name", ["spread_labels"])
+def test_a_whole_vector_is_sent_to_few_cells(spark, crowd, monkeypatch, name):
+    sent = []
+
+    def counting(rows, *arguments):
+        sent.append(rows.count() if "vector" in rows.columns else 0)
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr("tocsin.operators.neighbours.map_groups", counting)
+    points = crowd[600:2000]
+    result = getattr(stories, name)(frame(spark, points, "post_vectors"))
+    CHECKS[name](Truth(points), records(result))
+    assert 0 < sum(sent) <= 2 * len(points)
+
+
 @pytest.mark.parametrize("job", [stories.topic_clusters, stories.story_clusters])
 def test_clusters_do_not_depend_on_partitioning_or_order(spark, crowd, job):
     options = {"carving": TINY_CELLS} if job is stories.story_clusters else {}

@@ -145,7 +145,8 @@ def spread_labels(
     speaker = F.min_by(F.struct("point_id", label), F.struct(~is_allowed(), "point_id"))
     directions = _distinct_directions(points, speaker=speaker, labelled=F.bool_or(is_allowed()))
     speakers = directions.select("direction", "labelled", "vector", "speaker.*")
-    cells = materialize(carve_cells(speakers, carving, dim), "spread-cells")
+    cells = carve_cells(speakers, carving, dim, threshold)
+    waiting = materialize(cells.where("NOT labelled"), "spread-cells")
     spark, path = points.sparkSession, work_folder(points.sparkSession, "spread-labels")
 
     def pass_on(givers: DataFrame, members: DataFrame) -> DataFrame:
@@ -158,7 +159,7 @@ def spread_labels(
 
     originals = speakers.where("labelled").select("direction", "crisis_type", "point_id")
     members = cells.select("cell", "direction", "vector", F.col("labelled").alias("giving"))
-    taken, waiting = pass_on(originals, members).union(originals), cells.where("NOT labelled")
+    taken = pass_on(originals, members).union(originals)
     for round_no in itertools.count(1):
         taken.write.parquet(f"{path}/round_no={round_no}")
         given = spark.read.schema(_ROUNDS).parquet(path)

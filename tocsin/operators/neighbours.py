@@ -9,23 +9,28 @@ Every reported similarity is exact, but a similar pair that shares no cell is mi
 independent carvings are united, the more the deeper the splits go, and all must miss a pair for it
 to be lost. Inputs of every size take this same way.
 
+A member lies in a dozen cells or more, so only its short outline goes to them. There the cells fall
+into groups between which no link is possible. Cells mostly find the same groups, so overlapping
+ones are united, and only these, the final cells, are sent whole vectors.
+
 The functions take one row per ``direction``, with its packed ``vector``.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tocsin.functions.batches import Batches, map_groups
+from tocsin.functions.batches import Batches, map_batches, map_groups
 from tocsin.functions.hashing import lottery
+from tocsin.functions.outlines import OUTLINE, Outliner, may_be_similar
 from tocsin.functions.vectors import (
     SIMILARITY_SCALE,
     largest,
@@ -34,11 +39,14 @@ from tocsin.functions.vectors import (
     to_units,
     unit_rows,
 )
+from tocsin.operators.joins import broadcast_if_small
 from tocsin.schemas import VECTOR_DIM
-from tocsin.session import materialize
+from tocsin.session import materialize, materialize_counted, share
 
 _MAX_BROADCAST_CELLS = 2_000_000
+_MOVES = f"hash bigint, {OUTLINE}, cells array<bigint>"
 _NOISE_PER_HASH_STEP = 1e-12 / 2**63
+_PLACE_BYTES = 48
 _ROWS_PER_STEP = 256
 _SINGLE_PRECISION_ERROR = 3e-5
 _USUAL_COPIES = 5
@@ -67,26 +75,24 @@ class Carving:
 
 
 def carve_cells(
-    directions: DataFrame, carving: Carving = Carving(), dim: int = VECTOR_DIM
+    directions: DataFrame,
+    carving: Carving = Carving(),
+    dim: int = VECTOR_DIM,
+    threshold: float = -1.0,
 ) -> DataFrame:
-    """The rows of ``directions``, once for each ``cell`` that they lie in."""
-    size = max(directions.count(), 1)
-    roots = F.lit(list(range(carving.repeats(size)))).cast("array<bigint>")
-    members = directions.withColumn("cell", F.explode(roots))
-    placed = _split(members.withColumn("size", F.lit(size)), carving, dim)
-    finished = []
-    while True:
-        sizes = placed.groupBy("cell").agg(F.count("*").alias("size"))
-        crowded = materialize(sizes.where(F.col("size") > carving.max_size), "crowded-cells")
-        crowded_count = crowded.count()
-        if not crowded_count:
-            return directions.join(reduce(DataFrame.unionByName, finished, placed), "direction")
-        # Either the crowded cells are few, or there are so many that none of them is hot.
-        if crowded_count <= _MAX_BROADCAST_CELLS:
-            crowded = F.broadcast(crowded)
-        finished.append(placed.join(crowded, "cell", "left_anti"))
-        members = placed.join(crowded, "cell").join(directions, "direction")
-        placed = _split(members, carving, dim)
+    """The rows of ``directions``, once for each ``cell`` that they lie in.
+
+    Pairs that are less similar than ``threshold`` need not share a cell, which saves most of the
+    rows. A direction that is far from all others may then lie in no cell.
+    """
+    hashed = directions.withColumn("hash", F.xxhash64("direction"))
+    groups = _close_groups(_carve_outlines(hashed, carving, dim), threshold)
+    for shared_member in (F.array_min("members"), F.array_max("members")):
+        groups = _unite(groups, shared_member, carving.max_size)
+    cells = materialize(groups.withColumn("cell", F.xxhash64("members")), "cell-members")
+    places = cells.select("cell", F.explode("members").alias("hash"))
+    places = broadcast_if_small(places, places.count() * _PLACE_BYTES)
+    return hashed.join(places, "hash").drop("hash")
 
 
 def nearest_neighbours(
@@ -146,43 +152,137 @@ def spanning_links(cells: DataFrame, threshold: float, dim: int = VECTOR_DIM) ->
     return map_groups(cells, ["cell"], span_cell, schema).distinct()
 
 
+class _Router:
+    """Sends the members of a cell of ``size`` on to the new cells of their nearest leaders."""
+
+    def __init__(self, leaders: pa.Table, size: int, carving: Carving, dim: int):
+        leaders = leaders.sort_by("new_cell")
+        # Measured from the cell's middle, no leader is near everyone, however tight the cell.
+        leader_units = to_units(leaders["vector"], dim)
+        self._middle = leader_units.mean(axis=0)
+        self._headings = unit_rows(leader_units - self._middle).T
+        self._new_cells = leaders["new_cell"].to_numpy()
+        filling = len(leaders) * carving.target_size / (4 * size)
+        self._copies = math.ceil(max(carving.overlap * math.log2(len(leaders)), filling))
+
+    def __call__(self, units: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        pull = (units - self._middle) @ self._headings
+        # A trace of hashed noise parts even vectors that differ only in length.
+        pull += np.outer(hashes, self._new_cells) * _NOISE_PER_HASH_STEP
+        return self._new_cells[largest(pull, self._copies)]
+
+
+def _carve_outlines(directions: DataFrame, carving: Carving, dim: int) -> DataFrame:
+    """The ``hash`` and outline of each direction, once for each ``cell`` of all carvings."""
+    placed = _first_split(directions, carving, dim)
+    finished = []
+    while True:
+        sizes = placed.groupBy("cell").agg(F.count("*").alias("size"))
+        crowded = sizes.where(F.col("size") > carving.max_size)
+        crowded, crowded_count = materialize_counted(crowded, "crowded-cells")
+        if not crowded_count:
+            return reduce(DataFrame.unionByName, finished, placed)
+        # Either the crowded cells are few, or there are so many that none of them is hot.
+        if crowded_count <= _MAX_BROADCAST_CELLS:
+            crowded = F.broadcast(crowded)
+        finished.append(placed.join(crowded, "cell", "left_anti"))
+        moving = placed.select("cell", "hash").join(crowded, "cell")
+        moving = broadcast_if_small(moving, moving.count() * _PLACE_BYTES)
+        placed = _split(directions.join(moving, "hash"), carving, dim)
+
+
+def _first_split(directions: DataFrame, carving: Carving, dim: int) -> DataFrame:
+    """``_split`` of all directions, for every carving. The leaders are broadcast to them."""
+    size = max(directions.count(), 1)
+    roots = F.lit(list(range(carving.repeats(size)))).cast("array<bigint>")
+    members = directions.withColumn("cell", F.explode(roots)).withColumn("size", F.lit(size))
+    # About ``max_leaders`` rows per carving at most, however many directions there are.
+    drawn = _leaders(members, carving).select("cell", "new_cell", "vector").toArrow()
+    root = drawn["cell"].to_numpy()
+    by_root = share(directions.sparkSession, [drawn.filter(root == n) for n in np.unique(root)])
+    outliner = Outliner(dim)
+
+    def route(batches: Batches) -> Batches:
+        routers = [_Router(leaders, size, carving, dim) for leaders in by_root.value]
+        for batch in batches:
+            yield from _moves(pa.table(batch), routers, outliner, dim)
+
+    return _placed(map_batches(directions.select("hash", "vector"), route, _MOVES))
+
+
 def _split(members: DataFrame, carving: Carving, dim: int) -> DataFrame:
-    """New ``(direction, cell)`` rows for the members of crowded cells, shard by shard."""
-    size = F.col("size")
-    wanted = F.greatest(size * _USUAL_COPIES / carving.target_size, F.lit(carving.min_leaders))
-    wanted = F.least(wanted, F.lit(carving.max_leaders))
+    """The outlines of the members of crowded cells, each in its new cells, shard by shard."""
     # Every shard gets all leaders, so it should hold more members than that.
-    shards = F.ceil(size / F.greatest(2 * wanted, F.lit(carving.max_size)))
-    leaders = members.where(lottery("direction", "cell") < wanted / size).select(
-        "cell",
-        F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"),
-        F.xxhash64("cell", "direction").alias("new_cell"),
-        "vector",
+    shard_size = F.greatest(2 * _wanted_leaders(carving), F.lit(carving.max_size))
+    shards = F.ceil(F.col("size") / shard_size)
+    leaders = _leaders(members, carving).select(
+        "cell", F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"), "new_cell", "vector"
     )
-    sharded = members.withColumn("hash", F.xxhash64("direction")).select(
-        "cell", F.pmod("hash", shards).alias("shard"), "hash", "direction", "vector", "size"
+    sharded = members.select(
+        "cell", F.pmod("hash", shards).alias("shard"), "hash", "vector", "size"
     )
+    outliner = Outliner(dim)
 
     def route(batches: Batches) -> Batches:
         shard = pa.Table.from_batches(list(batches))
-        leaders = shard.filter(shard["new_cell"].is_valid()).sort_by("new_cell")
-        # Measured from the cell's middle, no leader is near everyone, however tight the cell.
-        leader_units = to_units(leaders["vector"], dim)
-        middle = leader_units.mean(axis=0)
-        headings = unit_rows(leader_units - middle).T
-        new_cells = leaders["new_cell"].to_numpy()
-        for block in shard.filter(shard["new_cell"].is_null()).to_batches(_ROWS_PER_STEP):
-            filling = len(leaders) * carving.target_size / (4 * block["size"][0].as_py())
-            copies = math.ceil(max(carving.overlap * math.log2(len(leaders)), filling))
-            pull = (to_units(block["vector"], dim) - middle) @ headings
-            # A trace of hashed noise parts even vectors that differ only in length.
-            pull += np.outer(block["hash"].to_numpy(), new_cells) * _NOISE_PER_HASH_STEP
-            cells = pa.array(list(new_cells[largest(pull, copies)]), pa.list_(pa.int64()))
-            yield block.select(["direction"]).append_column("cells", cells)
+        leaders = shard.filter(shard["new_cell"].is_valid())
+        followers = shard.filter(shard["new_cell"].is_null())
+        if len(followers):
+            router = _Router(leaders, followers["size"][0].as_py(), carving, dim)
+            yield from _moves(followers, [router], outliner, dim)
 
     meetings = sharded.unionByName(leaders, allowMissingColumns=True)
-    moves = map_groups(meetings, ["cell", "shard"], route, "direction binary, cells array<bigint>")
-    return materialize(moves.select("direction", F.explode("cells").alias("cell")), "cells")
+    return _placed(map_groups(meetings, ["cell", "shard"], route, _MOVES))
+
+
+def _wanted_leaders(carving: Carving) -> Column:
+    enough = F.col("size").cast("bigint") * _USUAL_COPIES / carving.target_size
+    return F.least(F.greatest(enough, F.lit(carving.min_leaders)), F.lit(carving.max_leaders))
+
+
+def _leaders(members: DataFrame, carving: Carving) -> DataFrame:
+    drawn = members.where(lottery("direction", "cell") < _wanted_leaders(carving) / F.col("size"))
+    return drawn.withColumn("new_cell", F.xxhash64("cell", "direction"))
+
+
+def _moves(members: pa.Table, routers: Sequence[_Router], outliner: Outliner, dim: int) -> Batches:
+    for block in filter(len, members.to_batches(_ROWS_PER_STEP)):
+        units, hashes = to_units(block["vector"], dim), block["hash"].to_numpy()
+        cells = np.hstack([router(units, hashes) for router in routers])
+        cells = pa.array(list(cells), pa.list_(pa.int64()))
+        yield pa.record_batch({"hash": hashes, **outliner(units), "cells": cells})
+
+
+def _placed(moves: DataFrame) -> DataFrame:
+    return materialize(moves, "cells").withColumn("cell", F.explode("cells")).drop("cells")
+
+
+def _close_groups(outlines: DataFrame, threshold: float) -> DataFrame:
+    """Each cell's groups of two or more ``members``, between which no link is possible."""
+
+    def part_cell(batches: Batches) -> Batches:
+        cell = pa.concat_batches(list(batches))
+        close = may_be_similar(cell, threshold)
+        np.fill_diagonal(close, False)
+        roots = _breadth_first_parents(close)
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        groups = pa.table({"root": roots, "hash": cell["hash"]}).group_by("root", use_threads=False)
+        members = groups.aggregate([("hash", "list")])["hash_list"]
+        yield pa.record_batch({"members": members.combine_chunks()})
+
+    groups = map_groups(outlines, ["cell"], part_cell, "members array<bigint>")
+    in_order = F.sort_array(F.array_distinct("members")).alias("members")
+    return groups.where(F.array_size("members") > 1).select(in_order)
+
+
+def _unite(groups: DataFrame, shared_member: Column, max_size: int) -> DataFrame:
+    """Make one group of the few with the same ``shared_member``, unless it would be crowded."""
+    overlapping = groups.groupBy(shared_member).agg(F.collect_set("members").alias("groups"))
+    united = F.sort_array(F.array_distinct(F.flatten("groups")))
+    fits = F.array_size("united") <= max_size
+    fewest = F.when(fits, F.array("united")).otherwise(F.col("groups"))
+    return overlapping.withColumn("united", united).select(F.explode(fewest).alias("members"))
 
 
 def _compare(
