@@ -104,7 +104,7 @@ def related_points(
     # Ties go to the smaller id, so only a direction's first k + 1 points can ever be listed.
     leading = top_per_key(points, ["direction"], ["point_id"], k + 1)
     directions = _distinct_directions(leading, ids=F.collect_list("point_id"))
-    cells = carve_cells(directions.select("direction", "vector"), carving, dim)
+    cells = carve_cells(directions.select("direction", "vector"), carving, dim, threshold)
 
     ids = directions.select(F.col("direction").alias("neighbour"), "ids")
     others = nearest_neighbours(cells, k, threshold, dim=dim).join(ids, "neighbour")
