@@ -173,7 +173,7 @@ def test_no_cell_stays_crowded_even_if_all_vectors_are_almost_equal(spark, varyi
     assert values(cells.agg(F.count_distinct("direction"))) == [3000]
 
 
-@pytest.mark.parametrize("name", ["spread_labels", "related_points"])
+@pytest.mark.parametrize("name", ["spread_labels", "related_points", "story_clusters"])
 def test_a_whole_vector_is_sent_to_few_cells(spark, crowd, monkeypatch, name):
     sent = []
 
