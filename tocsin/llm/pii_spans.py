@@ -5,8 +5,10 @@ All searches take time in proportion to the text, whatever it holds.
 
 from __future__ import annotations
 
+import heapq
 import ipaddress
 import re
+from bisect import bisect
 import string
 from collections import deque
 from collections.abc import Iterator
@@ -62,6 +64,7 @@ _CONTEXT_CHARS = 40
 
 _COMMON_DOMAINS = re.compile(r"(?i)\b(?:com|org|net|edu|gov|info|io|eu|uk|de|fr|es|it|nl|ch|ca)$")
 _DATE = re.compile(r"\b(?:19|20)\d\d[-./](?:[01]?\d|(?:19|20)\d\d)\b|[-./]\d\d?[-./](?:19|20)\d\d")
+_LINE_BREAK = re.compile("\n")
 _DIGITS = re.compile("[0-9]+")
 
 
@@ -148,10 +151,18 @@ def _rule_spans(text: str, start: int, end: int) -> Iterator[Span]:
 
 
 def _candidates(text: str, start: int, end: int) -> Iterator[Span]:
-    """The loose shapes, and every few neighbouring groups of digits that could be a number."""
-    for kind, shape in _LOOSE_SHAPES:
-        for match in shape.finditer(text, start, end):
-            yield Span(kind, *match.span(1), False)
+    """The loose shapes and then the possible numbers of each line, one line after the other."""
+
+    def matches(kind: str, shape: re.Pattern) -> Iterator[Span]:
+        return (Span(kind, *match.span(1), False) for match in shape.finditer(text, start, end))
+
+    breaks = [match.start() for match in _LINE_BREAK.finditer(text, start, end)]
+    found = *(matches(*loose) for loose in _LOOSE_SHAPES), _numbers(text, start, end)
+    return heapq.merge(*found, key=lambda span: bisect(breaks, span.start))
+
+
+def _numbers(text: str, start: int, end: int) -> Iterator[Span]:
+    """Every few neighbouring groups of digits that could be a number."""
     neighbours = deque(maxlen=_MAX_GROUPS)
     for last in _DIGIT_GROUP.finditer(text, start, end):
         if neighbours and text[neighbours[0].end() : last.start()] not in _GROUP_SEPARATORS:
