@@ -112,3 +112,43 @@ def test_the_inside_of_a_common_passage_is_not_looked_up_byte_by_byte(spark, mon
     texts = [f"{prose(n, 30)} {passage} {prose(-n - 0.5, 30)}" for n in range(100)]
     check_removal(spark, list(enumerate(texts)), 400)
     assert sum(matches) < len(texts) * (len(passage.encode()) - 399) / 4
+
+
+def test_a_common_passage_costs_few_piece_lookups_for_each_text(spark, monkeypatch):
+    matches = []
+
+    def counting(rows, table, on, *arguments):
+        joined = lookup(rows, table, on, *arguments)
+        matches.append(joined.count() if on == ["piece"] else 0)
+        return joined
+
+    monkeypatch.setattr(repeats, "lookup", counting)
+    passage = prose("passage", 90)
+    texts = [f"{prose(n, 30)} {passage} {prose(-n - 0.5, 30)}" for n in range(3_000)]
+    check_removal(spark, list(enumerate(texts)), 400)
+    assert sum(matches) < 3 * len(texts)
+
+
+def test_windows_meet_across_the_buckets_of_a_split_home(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "MAX_HOME_BYTES", 1_000)
+    monkeypatch.setattr(repeats, "BUCKET_BYTES", 1_000)
+    passage = prose("passage", 20)
+    # Beyond the passage that all have, each pair shares a stretch of a length of its own.
+    shared = [f"{prose(n, 30)[:n]}{passage}{prose(-n - 0.5, 30)[: 60 - n]}" for n in range(60)]
+    texts = [f"{prose(n + 0.1, 9)}{both}{prose(n + 0.2, 9)}" for n, both in enumerate(shared * 2)]
+    check_removal(spark, [*enumerate(texts), (None, texts[0]), (1, texts[1])], 100)
+
+
+@given(st.lists(STRINGS, min_size=1, max_size=6), st.integers(1, 5), st.booleans())
+def test_a_split_home_passes_on_each_distinct_window_once(strings, length, split):
+    def windows(texts):
+        return [text[at : at + length] for text in texts for at in range(len(text) - length + 1)]
+
+    pieces = {"key": range(len(strings)), "data": strings, "split": [split] * len(strings)}
+    (found,) = repeats._search(length, iter(pa.table(pieces).to_batches(2)))
+    passed_on = [
+        row["data"][span["start"] : span["end"]]
+        for row in found.to_pylist()
+        for span in row["passed_on"]
+    ]
+    assert sorted(windows(passed_on)) == sorted(set(windows(strings)) if split else [])

@@ -5,32 +5,34 @@ first dealt out such that all occurrences of each meet in one small bucket:
 
 1. Every window has an anchor. One whose anchor occurs once cannot be repeated and stays behind.
 2. The others go to their anchor's home, a stretch of one of the texts that have it. Copied passages
-   have one home throughout, so they travel as whole pieces. Equal pieces travel once, with a count.
+   have one home throughout, so they travel as whole pieces. Equal pieces are repeats as they stand,
+   and only one of them travels.
 3. A bucket of homes is transformed shard by shard, and the transforms are merged by refining their
    interleave. Rows that share a window's length of prefix form the repeated intervals.
 
-A passage that is common in many different surroundings would overfill its home. Its pieces are
-dealt out again by longer anchors, each of which is a home of its own. That cuts the inside of the
-passage into equal pieces, so only its ever shorter edges go on, at last by whole windows. Hashes
-only decide where windows meet and which pieces are the same; whether two windows are equal is
-decided on their bytes.
+A passage that is common in many different surroundings would overfill its home, so such a home is
+split over several buckets. Each settles the windows that it holds twice, which is the inside of the
+passage, and passes on one occurrence of every distinct window. Those are dealt out again by longer
+anchors, at last by whole windows. Hashes only decide where windows meet and which pieces are the
+same; whether two windows are equal is decided on their bytes.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.functions.batches import Batches, map_batches, map_groups
 from tocsin.llm import bwt
 from tocsin.llm.anchors import Anchors
-from tocsin.llm.arrays import as_lists, byte_view, gathered, run_offsets, small_slices, true_runs
+from tocsin.llm.arrays import as_lists, byte_view, gathered, offsets_of, small_slices, true_runs
 from tocsin.llm.documents import KEY_BYTES, row_key, whole_text
 from tocsin.operators.joins import broadcast_if_small, lookup
 from tocsin.session import materialize, materialize_counted
@@ -45,6 +47,8 @@ _PIECE_WINDOWS = 4_096
 _BATCH_BYTES = 2 << 20
 _ROW_BYTES = 64
 _SPANS = "array<struct<start: bigint, end: bigint>>"
+# A stretch of a text is named by the key of its row and the offset at which it begins.
+_KEY = "key struct<doc_id: bigint, text_hash: bigint, offset: bigint>"
 
 
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -57,56 +61,55 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     nothing. A row that is there twice repeats itself.
     """
     texts = docs.select(row_key(docs), whole_text().cast("binary").alias("data"))
-    grams = sorted({max(length // 3, 1), length - length // 8, length - length // 64, length})
-    spans = _repeated_spans(texts.withColumn("copies", F.lit(1).cast("bigint")), length, grams)
-    spans = materialize(spans, "repeated-spans")
+    whole = F.col("key").withField("offset", F.lit(0)).cast(_KEY.removeprefix("key "))
+    spans = reduce(DataFrame.union, _repeated_spans(texts.withColumn("key", whole), length))
+    edges = ((F.col("key.offset") + F.col(edge)).alias(edge) for edge in ("start", "end"))
+    spans = spans.groupBy(F.col("key").dropFields("offset").alias("key"))
+    spans = materialize(spans.agg(F.collect_set(F.struct(*edges)).alias("spans")), "repeated-spans")
     marked = texts.join(broadcast_if_small(spans, _stored_bytes(spans, "spans")), "key", "left")
     schema = f"doc_id bigint, n_bytes bigint, removed {_SPANS}, kept binary"
     return map_batches(marked.select("key.doc_id", "data", "spans"), _cut_out, schema)
 
 
-def _repeated_spans(
-    strings: DataFrame, length: int, grams: Sequence[int], own_homes: bool = False
-) -> DataFrame:
-    """``(key, spans)`` that cover the repeated windows of ``(key, data, copies)`` rows."""
-    pieces = materialize(_pieces(strings, length, grams[0], own_homes), "pieces")
-    distinct = pieces.groupBy("piece", "home", "data").agg(F.sum("copies").alias("copies"))
-    distinct = distinct.withColumn("size", F.octet_length("data")).withColumnRenamed("piece", "key")
-    distinct = materialize(distinct, "distinct-pieces")
-
-    crowded, count = None, 0
-    if grams[1:]:
-        loads = distinct.groupBy("home").agg(F.sum("size").alias("size"))
-        crowded = loads.where(F.col("size") > MAX_HOME_BYTES).select("home")
-        crowded, count = materialize_counted(crowded, "crowded-homes")
-    if count:
-        crowded = broadcast_if_small(crowded, count * _ROW_BYTES)
-        again = distinct.join(crowded, "home", "semi").select("key", "data", "copies")
-        found = _search_buckets(distinct.join(crowded, "home", "anti"), length)
-        found = found.union(_repeated_spans(again, length, grams[1:], own_homes=grams[1] < length))
-    else:
-        found = _search_buckets(distinct, length)
-    found = materialize(found.withColumnRenamed("key", "piece"), "piece-spans")
-
-    places = pieces.select("key", "offset", "piece", F.xxhash64("key", "offset").alias("place"))
-    spans = lookup(places, found, ["piece"], "place", _stored_bytes(found, "spans"))
-    moved = F.struct(*((F.col(edge) + F.col("offset")).alias(edge) for edge in ("start", "end")))
-    spans = spans.select("key", "offset", F.inline("spans"))
-    return spans.groupBy("key").agg(F.collect_set(moved).alias("spans"))
-
-
-def _pieces(strings: DataFrame, length: int, gram: int, own_homes: bool) -> DataFrame:
-    """The stretches of ``strings`` whose windows' anchors occur twice, with their homes.
-
-    With ``own_homes`` no two anchors share a home, so a stretch ends where its anchor does.
-    """
-    key = f"key {strings.schema['key'].dataType.simpleString()}"
-    schema = f"{key}, start bigint, end bigint, anchor bigint, copies bigint"
+def _repeated_spans(strings: DataFrame, length: int) -> Iterator[DataFrame]:
+    """Tables of ``(key, start, end)`` that cover the repeated windows of ``(key, data)`` rows."""
+    for gram in sorted({max(length // 3, 1), length - length // 16, length}):
+        pieces = materialize(_pieces(strings, length, gram), "pieces")
+        distinct = pieces.groupBy("piece", "home", "size", "data")
+        distinct = distinct.agg(F.min("key").alias("key"), F.count("*").alias("copies"))
+        distinct = materialize(distinct, "distinct-pieces")
+        yield _copied_pieces(pieces, distinct)
+
+        buckets = (distinct.agg(F.sum("size")).first()[0] or 0) // BUCKET_BYTES + 1
+        # Where anchors are whole windows, a home has too few of them to be crowded.
+        crowded, count = _crowded_homes(distinct) if gram < length else (None, 0)
+        if count:
+            distinct = lookup(distinct, crowded, ["home"], "piece", count * _ROW_BYTES, "left")
+        else:
+            distinct = distinct.withColumn("parts", F.lit(None).cast("bigint"))
+        found = materialize(_search_buckets(distinct, buckets, length), "piece-spans")
+        yield found.select("key", F.inline("spans"))
+        if not count:
+            return
+
+        stretch = F.substring("data", F.col("start") + 1, F.col("end") - F.col("start"))
+        strings = found.select("key", "data", F.inline("passed_on"))
+        strings = strings.select(_moved_key(), stretch.alias("data"))
+
+
+def _moved_key() -> Column:
+    """The key of what begins at ``start`` in the stretch that ``key`` names."""
+    return F.col("key").withField("offset", F.col("key.offset") + F.col("start")).alias("key")
+
+
+def _pieces(strings: DataFrame, length: int, gram: int) -> DataFrame:
+    """The stretches of ``strings`` whose windows' anchors occur twice, with their homes."""
+    schema = f"{_KEY}, start bigint, end bigint, anchor bigint, copies bigint"
     runs = materialize(map_batches(strings, partial(_anchor_runs, length, gram), schema), "anchors")
 
     # Texts rank by their hash, so that the anchors of a passage agree on whose stretch is home.
     stretch = F.floor(F.col("start") / (_ANCHORS_PER_HOME * (length - gram + 2) // 2))
-    home = F.col("anchor") if own_homes else F.shiftleft(F.xxhash64("key"), 26) + stretch
+    home = F.shiftleft(F.xxhash64("key"), 26) + stretch
     homes = runs.groupBy("anchor").agg(F.min(home).alias("home"), F.sum("copies").alias("copies"))
     homes, count = materialize_counted(homes.where("copies > 1").drop("copies"), "anchor-homes")
 
@@ -117,8 +120,10 @@ def _pieces(strings: DataFrame, length: int, gram: int, own_homes: bool) -> Data
 
     keys = broadcast_if_small(routes.select("key"), count * KEY_BYTES)
     touched = strings.join(keys, "key", "semi")
-    schema = f"{key}, copies bigint, offset bigint, home bigint, piece binary, data binary"
-    return map_batches(touched.join(routes, "key"), partial(_cut_pieces, length, own_homes), schema)
+    schema = f"{_KEY}, start bigint, home bigint, piece binary, data binary"
+    pieces = map_batches(touched.join(routes, "key"), partial(_cut_pieces, length), schema)
+    size = F.octet_length("data").alias("size")
+    return pieces.select(_moved_key(), "home", "piece", size, "data")
 
 
 def _anchor_runs(length: int, gram: int, batches: Batches) -> Batches:
@@ -126,19 +131,15 @@ def _anchor_runs(length: int, gram: int, batches: Batches) -> Batches:
 
     def runs() -> Batches:
         for batch in batches:
-            copies = batch["copies"].to_numpy()
             for run in anchors.runs(*byte_view(batch["data"])):
                 rows, recurs = run.pop("row"), run.pop("recurs")
-                run["copies"] = copies[rows] * (1 + recurs)
+                run["copies"] = 1 + recurs
                 yield pa.record_batch({"key": batch["key"].take(rows), **run})
 
     return gathered(runs(), _BATCH_BYTES)
 
 
-def _cut_pieces(length: int, own_homes: bool, batches: Batches) -> Batches:
-    if own_homes:
-        # Short pieces overlap almost wholly, so together they are many times as long as the text.
-        batches = small_slices(batches, "data", SHARD_BYTES)
+def _cut_pieces(length: int, batches: Batches) -> Batches:
     for batch in small_slices(batches, "data"):
         texts = batch["data"].to_pylist()
         pieces = [
@@ -146,12 +147,11 @@ def _cut_pieces(length: int, own_homes: bool, batches: Batches) -> Batches:
             for row, first, end, home in _stretches_by_home(batch["routes"])
             for start in range(first, end, _PIECE_WINDOWS)
         ]
-        rows, offsets, homes, data = map(list, zip(*pieces))
+        rows, starts, homes, data = map(list, zip(*pieces))
         yield pa.record_batch(
             {
                 "key": batch["key"].take(rows),
-                "copies": batch["copies"].take(rows),
-                "offset": offsets,
+                "start": starts,
                 "home": homes,
                 "piece": [hashlib.sha256(piece).digest()[:16] for piece in data],
                 "data": data,
@@ -169,44 +169,77 @@ def _stretches_by_home(routes: pa.Array) -> Iterator[tuple[int, int, int, int]]:
     return zip(*(column.tolist() for column in columns))
 
 
-def _search_buckets(pieces: DataFrame, length: int) -> DataFrame:
-    buckets = (pieces.agg(F.sum("size")).first()[0] or 0) // BUCKET_BYTES + 1
-    bucket = F.pmod(F.xxhash64("home"), F.lit(buckets)).alias("bucket")
-    dealt = pieces.select(bucket, "key", "data", "copies")
-    return map_groups(dealt, ["bucket"], partial(_search, length), f"key binary, spans {_SPANS}")
+def _copied_pieces(pieces: DataFrame, distinct: DataFrame) -> DataFrame:
+    """``(key, start, end)`` over the whole of each piece that equals another."""
+    copied = distinct.where("copies > 1").select("piece")
+    places = pieces.select("key", "size", "piece", F.xxhash64("key").alias("place"))
+    places = lookup(places, copied, ["piece"], "place", copied.count() * _ROW_BYTES)
+    return places.select("key", F.lit(0).alias("start"), F.col("size").alias("end"))
+
+
+def _crowded_homes(pieces: DataFrame) -> tuple[DataFrame, int]:
+    """``(home, parts)`` for the homes that must be split, and their number."""
+    loads = pieces.groupBy("home").agg(F.sum("size").alias("size"))
+    parts = F.ceil(F.col("size") / BUCKET_BYTES).alias("parts")
+    crowded = loads.where(F.col("size") > MAX_HOME_BYTES).select("home", parts)
+    return materialize_counted(crowded, "crowded-homes")
+
+
+def _search_buckets(pieces: DataFrame, buckets: int, length: int) -> DataFrame:
+    """Search each home in one bucket, or in as many as it has ``parts``."""
+    part = F.pmod(F.xxhash64("piece"), "parts")
+    bucket = F.pmod(F.xxhash64("home", part), F.lit(buckets)).alias("bucket")
+    dealt = pieces.select(bucket, "key", "data", F.col("parts").isNotNull().alias("split"))
+    schema = f"{_KEY}, spans {_SPANS}, passed_on {_SPANS}, data binary"
+    return map_groups(dealt, ["bucket"], partial(_search, length), schema)
 
 
 def _search(length: int, batches: Batches) -> Batches:
-    """Merge the transforms of a bucket's shards, and trace its repeated intervals to the pieces."""
-    transforms, shards = [], []
-    for shard in small_slices(batches, "data", SHARD_BYTES):
-        data, offsets = byte_view(shard["data"])
-        transforms.append(bwt.Bwt.of(data, offsets))
-        shards.append((shard["key"], shard["copies"].to_numpy(), offsets))
+    """Trace the repeated intervals of a bucket to ``spans`` of its pieces.
 
+    A window of a split home may recur in another bucket, so its first occurrence is ``passed_on``.
+    """
+    shards = list(small_slices(batches, "data", SHARD_BYTES))
+    pieces = pa.concat_batches(shards)
+    # The end marks keep the pieces' runs apart.
+    offsets = offsets_of(pc.binary_length(pieces["data"]).to_numpy() + 1)
+    starts, like_previous = _sorted_windows(shards, offsets, length)
+    spans = _span_lists(starts[like_previous | np.roll(like_previous, -1)], offsets, length)
+
+    split = np.repeat(pieces["split"].to_numpy(zero_copy_only=False), np.diff(offsets))[starts]
+    firsts = np.minimum.reduceat(starts[split], np.flatnonzero(~like_previous[split]))
+    passed_on = _span_lists(firsts, offsets, length)
+
+    goes_on = np.diff(passed_on.offsets) > 0
+    data = pc.if_else(goes_on, pieces["data"], None)
+    found = {"key": pieces["key"], "spans": spans, "passed_on": passed_on, "data": data}
+    yield pa.record_batch(found).filter(goes_on | (np.diff(spans.offsets) > 0))
+
+
+def _sorted_windows(
+    shards: list[pa.RecordBatch], offsets: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The windows' starts in the order of the merged transforms, and which equal the one before."""
+    transforms = [bwt.Bwt.of(*byte_view(shard["data"])) for shard in shards]
     interleave, common_prefixes = bwt.merge(transforms, length)
-    like_previous = common_prefixes >= length
-    in_interval = np.empty(len(interleave), bool)
-    in_interval[interleave] = like_previous | np.roll(like_previous, -1)
-
-    for transform, (keys, copies, offsets) in zip(transforms, shards):
-        own, in_interval = np.split(in_interval, [len(transform.last)])
+    starts = []
+    for transform, before in zip(transforms, offsets_of(list(map(len, shards)))):
         piece, left = transform.locate()
-        repeated = own | ((copies > 1)[piece] & (left >= length))
-        offsets = offsets + np.arange(len(offsets))  # The end marks keep the pieces' runs apart.
-        starts_repeat = np.zeros(offsets[-1], bool)
-        starts_repeat[offsets[1:][piece] - 1 - left] = repeated
-        yield _span_lists(keys, offsets, *true_runs(starts_repeat), length)
-
-
-def _span_lists(
-    keys: pa.Array, offsets: np.ndarray, firsts: np.ndarray, ends: np.ndarray, length: int
-) -> pa.RecordBatch:
-    rows = np.searchsorted(offsets, firsts, "right") - 1
-    edges = firsts - offsets[rows], ends - offsets[rows] + length - 1
-    by_row = run_offsets(rows)
-    spans = as_lists(pa.StructArray.from_arrays(edges, ["start", "end"]), by_row)
-    return pa.record_batch({"key": keys.take(rows[by_row[:-1]]), "spans": spans})
+        starts.append(np.where(left >= length, offsets[before + 1 :][piece] - 1 - left, -1))
+    starts = np.concatenate(starts)[interleave]
+    whole = starts >= 0
+    return starts[whole], common_prefixes[whole] >= length
+
+
+def _span_lists(starts: np.ndarray, offsets: np.ndarray, length: int) -> pa.Array:
+    """For each piece, a span over every run of neighbouring windows among ``starts``."""
+    chosen = np.zeros(offsets[-1], bool)
+    chosen[starts] = True
+    firsts, ends = true_runs(chosen)
+    origins = offsets[np.searchsorted(offsets, firsts, "right") - 1]
+    edges = firsts - origins, ends - origins + length - 1
+    by_piece = np.searchsorted(firsts, offsets)
+    return as_lists(pa.StructArray.from_arrays(edges, ["start", "end"]), by_piece)
 
 
 def _cut_out(batches: Batches) -> Batches:
