@@ -76,6 +76,20 @@ def without_repeats(rows, length):
         yield doc_id, len(data), removed, bytes(byte for byte, lost in zip(data, gone) if not lost)
 
 
+def repeated_words(rows, length):
+    def windows(words):
+        return (tuple(words[start : start + length]) for start in range(len(words) - length + 1))
+
+    texts = [re.findall(r"[^\x20\x09-\x0D]+", folded(text)) for _, text in rows]
+    counts = Counter(hash(window) for words in texts for window in windows(words))
+    for words in texts:
+        covered = bytearray(len(words))
+        for start, window in enumerate(windows(words)):
+            if counts[hash(window)] > 1:
+                covered[start : start + length] = b"\1" * length
+        yield [match.span() for match in re.finditer(b"\1+", covered)]
+
+
 def personal_spans(text):
     def digits(match):
         return [int(char) for char in match[0] if char in string.digits]

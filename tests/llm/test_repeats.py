@@ -26,6 +26,16 @@ def check_removal(spark, rows, length):
     assert bag(found) == bag(brute_force.without_repeats(rows, length))
 
 
+def check_words(spark, rows, words):
+    found = repeats.remove_repeats(documents(spark, rows), 400, words).collect()
+    found = [
+        (*row[:2], list(map(tuple, row.removed)), bytes(row.kept), *map(tuple, row.repeated_words))
+        for row in found
+    ]
+    expected = zip(brute_force.without_repeats(rows, 400), brute_force.repeated_words(rows, words))
+    assert bag(found) == bag((*removal, *runs) for removal, runs in expected)
+
+
 @given(st.lists(st.integers(1, 3) | st.just(2**30), max_size=60), st.integers(1, 70))
 def test_suffixes_are_sorted_to_the_depth(symbols, depth):
     symbols = [*symbols, 0]
@@ -60,10 +70,35 @@ def test_the_job_agrees_with_brute_force(spark, sample_dir, sample_rows):
         (doc_id, size, size - len(kept), len(removed), hashlib.sha256(kept).hexdigest())
         for doc_id, size, removed, kept in brute_force.without_repeats(sample_rows, 400)
     ]
+    expected = [
+        (*row, sum(end - start for start, end in runs))
+        for row, runs in zip(expected, brute_force.repeated_words(sample_rows, 51), strict=True)
+    ]
     assert any(0 < row[2] < row[1] for row in expected)
     assert bag(jobs.repeated_passages(spark, sample_dir)) == bag(expected)
 
 
+def test_the_job_reports_passages_of_many_words_that_are_too_short_to_remove(spark, tmp_path):
+    over_50, just_50 = (
+        " ".join(f"{letter}{n}" for n in range(words)) for letter, words in (("a", 51), ("b", 50))
+    )
+    passages = [over_50, over_50.upper().replace(" ", "\r\n"), just_50, just_50, "alone"]
+    texts = [f"{prose(n, 80)} {passage} {prose(n + 0.5, 80)}" for n, passage in enumerate(passages)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.repeated_passages(spark, str(tmp_path))
+    found = found.select("doc_id", "n_removed", "n_repeated_words")
+    assert bag(found) == [(0, 0, 51), (1, 0, 51), (2, 0, 0), (3, 0, 0), (4, 0, 0)]
+
+
+def test_odd_rows_have_their_repeated_words_reported(spark, odd_rows):
+    check_words(spark, odd_rows, 51)
+
+
+def test_the_one_word_in_which_form_letters_differ_is_not_reported(spark, no_broadcasts):
+    before, after = prose("before", 60), prose("after", 60)
+    check_words(spark, [(n, f"{before} name{n} {after}") for n in range(3_000)], 51)
+
+
 def test_odd_rows_lose_what_any_others_would(spark, odd_rows):
     check_removal(spark, odd_rows, 400)
 

@@ -89,15 +89,18 @@ def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when all strings of 400 bytes that occur twice are removed."""
-    none = F.lit(0).cast("bigint")
-    removed = F.aggregate("removed", none, lambda total, span: total + span.end - span.start)
-    return remove_repeats(read_corpus(spark, data_dir), length=400).select(
+    """What each document loses when all strings of 400 bytes that occur twice are removed.
+
+    ``n_repeated_words`` counts its words in passages of over 50 words that occur twice, whether or
+    not those have enough bytes to be removed.
+    """
+    return remove_repeats(read_corpus(spark, data_dir), length=400, words=51).select(
         "doc_id",
         "n_bytes",
-        removed.alias("n_removed"),
+        _covered("removed").alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        _covered("repeated_words").alias("n_repeated_words"),
     )
 
 
@@ -123,5 +126,10 @@ def load_vocabulary(tokenizer_dir: str | None = None) -> ByteBpe:
     return ByteBpe(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
+def _covered(spans: str) -> Column:
+    none = F.lit(0).cast("bigint")
+    return F.aggregate(spans, none, lambda total, span: total + span.end - span.start)
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2

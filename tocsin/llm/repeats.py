@@ -15,6 +15,9 @@ split over several buckets. Each settles the windows that it holds twice, which
 passage, and passes on one occurrence of every distinct window. Those are dealt out again by longer
 anchors, at last by whole windows. Hashes only decide where windows meet and which pieces are the
 same; whether two windows are equal is decided on their bytes.
+
+Passages that are measured in words go through the same steps, with a code of fixed width in place
+of each word.
 """
 
 from __future__ import annotations
@@ -29,11 +32,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tocsin.functions.batches import Batches, map_batches, map_groups
+from tocsin.functions.batches import Batches, batch_udf, map_batches, map_groups
 from tocsin.llm import bwt
 from tocsin.llm.anchors import Anchors
-from tocsin.llm.arrays import as_lists, byte_view, gathered, offsets_of, small_slices, true_runs
+from tocsin.llm.arrays import (
+    as_binaries,
+    as_lists,
+    byte_view,
+    gathered,
+    offsets_of,
+    row_slices,
+    small_slices,
+    true_runs,
+)
 from tocsin.llm.documents import KEY_BYTES, row_key, whole_text
+from tocsin.llm.shingles import word_hashes
 from tocsin.operators.joins import broadcast_if_small, lookup
 from tocsin.session import materialize, materialize_counted
 
@@ -46,12 +59,14 @@ _ANCHORS_PER_HOME = 32
 _PIECE_WINDOWS = 4_096
 _BATCH_BYTES = 2 << 20
 _ROW_BYTES = 64
+_CODE_BYTES = 5
 _SPANS = "array<struct<start: bigint, end: bigint>>"
+_SPAN_LISTS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 # A stretch of a text is named by the key of its row and the offset at which it begins.
 _KEY = "key struct<doc_id: bigint, text_hash: bigint, offset: bigint>"
 
 
-def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, words: int | None = None) -> DataFrame:
     """``(doc_id, n_bytes, removed, kept)`` for every row, on the UTF-8 bytes of its text.
 
     A byte is removed if a string of ``length`` bytes that covers it also starts anywhere else in
@@ -59,16 +74,47 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     ``removed`` lists the maximal runs of such bytes, each from ``start`` up to ``end``, and
     ``kept`` has the other bytes, which may end inside a character. Null, empty and short texts lose
     nothing. A row that is there twice repeats itself.
+
+    A passage of many short words, or one that is spaced or capitalized differently, can escape that
+    rule. Given ``words``, a further column ``repeated_words`` reports such passages without
+    removing more: the maximal runs of words, counted from 0, that are covered by a sequence of that
+    many words which also starts anywhere else. Words end at ASCII white space, and are compared by
+    40-bit hashes that ignore the case of A to Z. This second search costs about as much as the
+    first.
     """
     texts = docs.select(row_key(docs), whole_text().cast("binary").alias("data"))
-    whole = F.col("key").withField("offset", F.lit(0)).cast(_KEY.removeprefix("key "))
-    spans = reduce(DataFrame.union, _repeated_spans(texts.withColumn("key", whole), length))
-    edges = ((F.col("key.offset") + F.col(edge)).alias(edge) for edge in ("start", "end"))
-    spans = spans.groupBy(F.col("key").dropFields("offset").alias("key"))
-    spans = materialize(spans.agg(F.collect_set(F.struct(*edges)).alias("spans")), "repeated-spans")
-    marked = texts.join(broadcast_if_small(spans, _stored_bytes(spans, "spans")), "key", "left")
+    marked = texts.join(_spans_by_row(texts, length, 1, "spans"), "key", "left")
     schema = f"doc_id bigint, n_bytes bigint, removed {_SPANS}, kept binary"
-    return map_batches(marked.select("key.doc_id", "data", "spans"), _cut_out, schema)
+    if words is not None:
+        coded = texts.withColumn("data", batch_udf("binary")(_word_codes)("data"))
+        marked = marked.join(_spans_by_row(coded, words, _CODE_BYTES, "word_spans"), "key", "left")
+        schema += f", repeated_words {_SPANS}"
+    return map_batches(marked.select("key.doc_id", *marked.columns[1:]), _cut_out, schema)
+
+
+def _spans_by_row(texts: DataFrame, length: int, unit: int, name: str) -> DataFrame:
+    """``key`` and, under ``name``, spans over its repeats of ``length`` units of ``unit`` bytes."""
+    whole = F.col("key").withField("offset", F.lit(0)).cast(_KEY.removeprefix("key "))
+    spans = reduce(DataFrame.union, _repeated_spans(texts.withColumn("key", whole), length * unit))
+    # A match may reach into a unit that differs, so each is trimmed before any are united.
+    spans = spans.select(
+        F.col("key").dropFields("offset").alias("key"),
+        F.ceil((F.col("key.offset") + F.col("start")) / unit).alias("start"),
+        F.floor((F.col("key.offset") + F.col("end")) / unit).alias("end"),
+    ).where(F.col("end") - F.col("start") >= length)
+    spans = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias(name))
+    spans = materialize(spans, "repeated-spans")
+    return broadcast_if_small(spans, _stored_bytes(spans, name))
+
+
+def _word_codes(texts: pa.Array) -> pa.Array:
+    """Each text as ``_CODE_BYTES`` bytes of the hash of every word."""
+    coded = [pa.array([], pa.binary())]
+    for part in row_slices(texts):
+        hashes, offsets = word_hashes(texts[part])
+        codes = hashes.view(np.uint8).reshape(-1, hashes.itemsize)[:, :_CODE_BYTES]
+        coded.append(as_binaries(codes.ravel(), offsets * _CODE_BYTES))
+    return pa.concat_arrays(coded)
 
 
 def _repeated_spans(strings: DataFrame, length: int) -> Iterator[DataFrame]:
@@ -243,21 +289,22 @@ def _span_lists(starts: np.ndarray, offsets: np.ndarray, length: int) -> pa.Arra
 
 
 def _cut_out(batches: Batches) -> Batches:
-    span_lists = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
     for batch in batches:
         texts, removed, kept = batch["data"].to_pylist(), [], []
         for text, spans in zip(texts, batch["spans"].to_pylist()):
             removed.append(_united(spans or []))
             edges = [0, *(edge for span in removed[-1] for edge in span), len(text)]
             kept.append(b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])))
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "n_bytes": list(map(len, texts)),
-                "removed": pa.array(removed, span_lists),
-                "kept": kept,
-            }
-        )
+        columns = {
+            "doc_id": batch["doc_id"],
+            "n_bytes": list(map(len, texts)),
+            "removed": pa.array(removed, _SPAN_LISTS),
+            "kept": kept,
+        }
+        if "word_spans" in batch.schema.names:
+            runs = [_united(spans or []) for spans in batch["word_spans"].to_pylist()]
+            columns["repeated_words"] = pa.array(runs, _SPAN_LISTS)
+        yield pa.record_batch(columns)
 
 
 def _united(spans: list[dict[str, int]]) -> list[tuple[int, int]]:
