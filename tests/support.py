@@ -110,6 +110,21 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows):
+    """Run ``rows``, and list the number of rows that each of its shuffles wrote."""
+
+    def below(node):
+        if node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        for number in range(node.children().size()):
+            yield from below(node.children().apply(number))
+
+    rows.collect()
+    return list(below(rows._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def _naive(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)

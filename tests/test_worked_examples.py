@@ -2,7 +2,9 @@
 
 import pytest
 
-from tests.support import at, numbered_posts, padded, values, write_tables
+from tests.support import at, numbered_posts, padded, stored_posts, values, write_tables
+from tocsin.analytics import signals
+from tocsin.functions.times import MICROSECOND
 from tocsin.plans.catalog import all_jobs
 
 
@@ -185,6 +187,28 @@ def test_a_burst_survives_thirty_minutes_but_not_a_second_more(run):
     assert run("author_bursts", posts) == [("a", at("10:00"), at("11:00"), 3, 2, 1)]
 
 
+def test_a_burst_counts_copies_and_untitled_posts_but_needs_an_author_and_a_time(run):
+    posts = [post("10:00", author="copies", title="x", record_id=7)] * 3
+    posts += [post("10:00", author="one id", title=title, record_id=7) for title in "xyz"]
+    posts += [post("10:00", None, author="no id", title=title, record_id=None) for title in "xXy"]
+    posts += [post("10:00", author="untitled", title=title) for title in (None, "", " ")]
+    posts += [post("10:00", author=author, title="x") for author in (None, "", "None")] * 3
+    posts += [post(author="untimed", title="x")] * 3
+    assert [(author, *counts) for author, _, _, *counts in run("author_bursts", posts)] == [
+        ("copies", 3, 3, 1),
+        ("no id", 3, 0, 2),
+        ("one id", 3, 3, 3),
+        ("untitled", 3, 3, 0),
+    ]
+
+
+def test_bursts_stay_apart_with_the_shortest_gap_and_without_record_ids(spark):
+    times = [f"10:00:00.{fraction:06}" for fraction in range(0, 40, 2)]
+    posts = [post(time, author="a", title=time + ending) for time in times for ending in "xyz"]
+    bursts = signals.author_bursts(stored_posts(spark, posts).drop("record_id"), MICROSECOND)
+    assert values(bursts, "first_at", "posts", "titles") == [(at(time), 3, 3) for time in times]
+
+
 def test_a_post_is_in_twelve_windows_and_not_in_the_one_that_ends_with_it(run):
     rows = run("stream_sliding_distribution", [post("06:30"), post("12:00", "crime")])
     assert len(rows) == 24

author_bursts: send titles straight to their bursts

Symptom: author_bursts shuffled 116 MB for a 0.03 GB table of 600,000 posts.
Evidence: Every title was shuffled for a distinct (31 MB) and again for the join (32 MB), and salting the time spans left a busy author's window with nearly one row per post.
Fix: Posts join their bursts directly, salted by record id so that copies spread out too, and repeats fall away in the final count. Spans are one per author and half hour.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 442 -> 409 s, shuffle 1.22 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.28 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 168 -> 159 MB; at 6 GB of input CPU 1312 -> 1172 s, shuffle 7.08 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.67 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 470 -> 537 MB; with hot keys, at 1 GB of input CPU 444 -> 410 s, shuffle 1.19 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.27 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 168 -> 164 MB.

@@ -15,12 +15,14 @@ from tocsin.functions.times import (
     DAY,
     HALF_HOUR,
     HOUR,
+    MICROSECOND,
     Moment,
     floor_time,
     instant,
     lookback_bounds,
     micros,
     seconds_between,
+    shift_time,
 )
 from tocsin.operators.filters import filter_time_range, only_crises, only_timed, only_titled
 from tocsin.operators.joins import salt
@@ -128,39 +130,45 @@ def top_authors(posts: DataFrame, count: int = 10) -> DataFrame:
 
 
 def author_bursts(posts: DataFrame, gap: timedelta = HALF_HOUR, min_posts: int = 3) -> DataFrame:
-    """Runs of one author's posts at most ``gap`` apart, which can inflate the charts."""
-    # A title always has the same salt, so a burst's distinct titles add up over its salts.
-    slot = ["author", "bin", "salt"]
+    """Runs of one author's posts at most ``gap`` apart, which can inflate the charts.
+
+    Bursts are found from one span per author and bin. The titles join them afterwards in salted
+    slots, so those of a prolific author are never gathered in one task.
+    """
+    bin_start = floor_time("event_time", gap)
+    # A slot is an instant within the post's bin. Salting by id spreads even copies of one post.
+    spread_by = "record_id" if "record_id" in posts.columns else "title"
+    offset = salt(posts.sparkSession, spread_by) % micros(gap)
     authored = only_timed(posts.where(has_author())).select(
         "author",
         "event_time",
-        floor_time("event_time", gap).alias("bin"),
+        shift_time(bin_start, MICROSECOND, offset).alias("slot"),
         title_key().alias("title_key"),
         is_crisis().alias("is_crisis"),
     )
-    salted = authored.withColumn("salt", salt(posts.sparkSession, "title_key"))
-    spans = salted.groupBy(*slot).agg(
+    spans = authored.groupBy("author", bin_start).agg(
         F.min("event_time").alias("first_at"),
         F.max("event_time").alias("last_at"),
         F.count("*").alias("posts"),
         F.count_if("is_crisis").alias("crisis_posts"),
+        F.collect_set("slot").alias("slots"),
     )
     burst = Window.partitionBy("author", "session_start")
     slots = (
         with_session_start(spans, "author", gap)
         .select(
-            *slot,
+            "author",
+            "slots",
             F.col("session_start").alias("first_at"),
             F.max("last_at").over(burst).alias("last_at"),
             F.sum("posts").over(burst).alias("posts"),
             F.sum("crisis_posts").over(burst).alias("crisis_posts"),
         )
         .where(F.col("posts") >= min_posts)
+        .withColumn("slot", F.explode("slots"))
     )
     return (
-        salted.select(*slot, "title_key")
-        .distinct()
-        .join(slots, slot)
+        authored.join(slots, ["author", "slot"])
         .groupBy("author", "first_at", "last_at", "posts", "crisis_posts")
         .agg(F.count_distinct("title_key").alias("titles"))
     )
