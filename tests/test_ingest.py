@@ -14,10 +14,12 @@ from tests.support import (
     frame,
     land,
     records,
+    shuffled_rows,
     sql_records,
     table_records,
     values,
 )
+from tocsin.analytics import audit
 from tocsin.functions.times import HOUR
 from tocsin.models.batched import BatchedModel
 from tocsin.models.lexical import StopWordDetector
@@ -92,6 +94,12 @@ def page(number, feed_name, *items):
     return (number, at(f"12:{number:02d}"), feed_name, feed)
 
 
+def snapshot(number, time, *entries):
+    """A download with an item for each ``(link, title)``."""
+    items = (f"<item><link>{link}</link><title>{title}</title></item>" for link, title in entries)
+    return (number, time and at(time), f"<rss><channel>{''.join(items)}</channel></rss>")
+
+
 def test_rss_entries(spark, data_dir):
     expected = [
         {
@@ -145,6 +153,33 @@ def test_rss_story_lifetimes(spark, data_dir):
     assert_same_rows(records(jobs.rss_story_lifetimes(spark, data_dir)), expected)
 
 
+def test_lifetimes_count_repeated_snapshots_once_and_missing_values_not_at_all(spark):
+    rows = [
+        snapshot(1, "10:00", ("", "no id"), ("a", "old"), ("a", "new"), ("b", "only")),
+        snapshot(1, "11:00", ("a", "old")),
+        snapshot(1, "11:00", ("a", "new")),
+        snapshot(2, "09:00", ("c", "")),
+        snapshot(2, "09:00", ("c", "")),
+        snapshot(3, None, ("c", "untimed"), ("d", "untimed")),
+        snapshot(None, "12:00", ("b", ""), ("e", "unnumbered")),
+        snapshot(4, "13:00"),
+        (5, at("13:00"), None),
+    ]
+    assert values(audit.story_lifetimes(frame(spark, rows, "rss_snapshots"))) == [
+        ("a", at("10:00"), at("11:00"), 1, 0, 2, "old"),
+        ("b", at("10:00"), at("12:00"), 1, 0, 1, None),
+        ("c", at("09:00"), at("09:00"), 2, 0, 1, None),
+        ("d", None, None, 1, 1, 1, "untimed"),
+        ("e", at("12:00"), at("12:00"), 0, 1, 1, "unnumbered"),
+    ]
+
+
+def test_lifetimes_shuffle_only_a_row_per_title_and_per_snapshot_of_an_entry(spark):
+    entries = [(link, "flood") for link in "abcde"]
+    rows = frame(spark, [snapshot(n, "12:00", *entries) for n in range(3)], "rss_snapshots")
+    assert max(shuffled_rows(audit.story_lifetimes(rows.repartition("fetched_at")))) == 5 * (1 + 3)
+
+
 def test_unified_ingest(spark, data_dir):
     assert_same_rows(records(jobs.unified_ingest(spark, data_dir)), expected_posts(data_dir))
 

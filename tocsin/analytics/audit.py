@@ -15,7 +15,7 @@ from tocsin.operators.columns import compute_once
 from tocsin.operators.filters import with_event_time
 from tocsin.operators.joins import salted_lookup
 from tocsin.schemas import MESSAGE_KEY_FIELDS, POST_FIELDS
-from tocsin.sources.rss import entry_id, snapshot_items
+from tocsin.sources.rss import ARRIVAL, entry_id, snapshot_items
 
 # A partition's offsets are checked in independent blocks of 2**18.
 _OFFSET_BLOCK_BITS = 18
@@ -177,20 +177,37 @@ def feed_health(snapshots: DataFrame) -> DataFrame:
 
 
 def story_lifetimes(snapshots: DataFrame) -> DataFrame:
-    """Per RSS entry: how long it stayed, how high it rose and how many titles it had."""
+    """Per RSS entry: how long it stayed, how high it rose and how many titles it had.
+
+    An entry is first reduced to a row per title, which has its times and places, and a bare row
+    per snapshot. Two distinct counts would add a third kind of row, with the title once more.
+    """
     items = compute_once(
         snapshot_items(snapshots), id=null_if_empty(entry_id()), title=null_if_empty("title")
     )
-    last = F.max(F.struct("fetched_at", "snapshot_id", "position", "title"))
-    return (
+    for_title = F.col("for_title")
+    parts = (
         items.where(F.col("id").isNotNull())
-        .groupBy("id")
+        .withColumn("for_title", F.explode(F.lit([True, False])))
+        .select(
+            "id",
+            F.when(for_title, F.col("title")).alias("title"),
+            F.when(for_title, F.struct(*ARRIVAL)).alias("arrival"),
+            F.when(~for_title, F.col("snapshot_id")).alias("snapshot_id"),
+        )
+        .groupBy("id", "title", "snapshot_id")
         .agg(
-            F.min("fetched_at").alias("first_seen"),
-            F.max("fetched_at").alias("last_seen"),
-            F.count_distinct("snapshot_id").alias("snapshots"),
-            F.min("position").alias("best_position"),
-            F.count_distinct("title").alias("titles"),
-            last["title"].alias("last_title"),
+            F.min("arrival.fetched_at").alias("first_seen"),
+            F.min("arrival.position").alias("best_position"),
+            F.max("arrival").alias("last"),
         )
     )
+    last = F.max(F.struct("last.*", "title"))
+    return parts.groupBy("id").agg(
+        F.min("first_seen").alias("first_seen"),
+        last["fetched_at"].alias("last_seen"),
+        F.count("snapshot_id").alias("snapshots"),
+        F.min("best_position").alias("best_position"),
+        F.count("title").alias("titles"),
+        last["title"].alias("last_title"),
+    )
