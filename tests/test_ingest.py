@@ -4,6 +4,7 @@ import itertools
 import json
 from collections import Counter
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -100,6 +101,20 @@ def snapshot(number, time, *entries):
     return (number, time and at(time), f"<rss><channel>{''.join(items)}</channel></rss>")
 
 
+@pytest.fixture
+def bounded_news(spark, tmp_path):
+    """An RSS ingest that forgets after an hour, and a function that gives it its next batch."""
+    recent = RecentKeys(spark, tmp_path / "keys", HOUR)
+    job = RssIngest(spark, FolderTopics(spark, tmp_path / "topics"), tmp_path / "rejected", recent)
+
+    def send(*snapshots):
+        land(tmp_path / "in", snapshots, "rss_snapshots")
+        stream = follow_landed(spark, f"{tmp_path}/in", "rss_snapshots", "parquet")
+        job.start(stream, tmp_path / "checkpoint").awaitTermination()
+
+    return job, send
+
+
 def test_rss_entries(spark, data_dir):
     expected = [
         {
@@ -222,6 +237,37 @@ def test_with_a_horizon_a_uri_is_forgotten_only_after_it_has_stayed_away(spark,
     assert values(recent.last_seen.read()) == [("at://did/post/b", at("18:01"))]
 
 
+def test_a_batch_is_cached_reduced_and_compared_with_the_memory_once(bounded_news, tmp_path):
+    job, send = bounded_news
+    memory = job.recent.last_seen
+    job.handle, memory.read = Mock(wraps=job.handle), Mock(wraps=memory.read)
+    entries = [(link, "flood") for link in "abcde"]
+    send(*(snapshot(minute, f"12:{minute:02}", *entries) for minute in range(20)))
+    assert job.handle.call_args.args[0].size == len(entries)
+    assert memory.read.call_count == 1
+    assert values(memory.read()) == [(link, at("12:19")) for link in "abcde"]
+    assert len(list(Path(tmp_path, "topics", "google_news_posts").glob("*/part-*"))) == 1
+
+
+def test_with_a_horizon_odd_downloads_are_all_listed_and_leave_the_memory_right(bounded_news):
+    job, send = bounded_news
+    # Made-up faults: downloads without a document or cut off, some twice or without id or time.
+    faulty = [(1, at("20:00"), None)] * 2 + [(1, at("20:01"), "<rss>"), (None, None, None)]
+    twice = [snapshot(2, "12:00", ("a", "first"))] * 2
+    send(*faulty, *twice, snapshot(3, None, ("a", "untimed"), ("b", "untimed")))
+    send(snapshot(4, "21:00"))
+    assert values(job.recent.last_seen.read()) == [("a", at("12:00"))]
+    send(snapshot(5, "09:00", ("a", "late")), snapshot(None, "12:30", ("b", "unnumbered")))
+    assert values(job.recent.last_seen.read()) == [("a", at("12:00")), ("b", at("12:30"))]
+    assert values(decode_posts(job.topics.read()), "title") == ["first", "unnumbered"]
+    assert values(job.rejections.read()) == [
+        (None, None, "empty"),
+        (1, at("20:00"), "empty"),
+        (1, at("20:00"), "empty"),
+        (1, at("20:01"), "malformed"),
+    ]
+
+
 def test_bounded_first_seen(spark, data_dir):
     detector, pages = stop_word_detector(spark, data_dir), read_table(
         spark, data_dir, "bluesky_pages"

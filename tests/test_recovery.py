@@ -79,6 +79,16 @@ def test_a_crash_after_each_write_changes_nothing(spark, awkward_dir, set_conf,
     assert_same_rows(result, sql_records(awkward_dir, statement(name)))
 
 
+def test_an_ingest_with_a_horizon_survives_a_crash_after_each_write(
+    spark, awkward_dir, set_conf, crashes
+):
+    job = all_jobs()["bounded_first_seen"]
+    in_one_batch = records(job(spark, awkward_dir))
+    set_conf(MIN_BATCHES, 3)
+    assert_same_rows(records(job(spark, awkward_dir)), in_one_batch)
+    assert crashes
+
+
 @pytest.mark.parametrize("name", ["resume_after_stop", "stream_first_seen", "stream_story_alerts"])
 def test_losing_all_cached_and_shuffled_data_before_each_write_changes_nothing(
     spark, awkward_dir, set_conf, monkeypatch, name

@@ -3,6 +3,7 @@
 import json
 from datetime import UTC
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql.datasource import (
@@ -12,9 +13,10 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
-from tests.support import at, frame, records
+from tests.support import at, frame, records, values
 from tocsin.schemas import POST
-from tocsin.sources.topics import KafkaTopics, open_topics
+from tocsin.sources.topics import KafkaTopics, RecordedTopics, open_topics
+from tocsin.storage.table import Table
 
 
 def batches_of(stream, checkpoint):
@@ -86,3 +88,13 @@ def test_folder_topics_deliver_each_batch_once_and_within_the_cap(spark, tmp_pat
     for token in ("first", "first", "second"):
         topics.publish(frame(spark, [{"id": token, "source": "r/law"}], POST), token)
     assert [len(batch) for batch in batches_of(stream, tmp_path / "checkpoint")] == [1, 1]
+
+
+def test_the_record_is_read_back_only_for_a_replayed_batch(spark, tmp_path):
+    topics = RecordedTopics(Mock(), Table(spark, tmp_path, f"topic string, {POST}"))
+    for name in ("first", "replayed"):
+        topics.publish(frame(spark, [{"id": name, "source": "r/news"}], POST), "batch")
+    first, replayed = (call.args[0] for call in topics.topics.publish.call_args_list)
+    assert values(first, "id") == values(replayed, "id") == ["first"]
+    assert values(topics.record.read(), "topic", "id") == [("reddit_posts", "first")]
+    assert not first.inputFiles()

bounded_first_seen: feed all writes from one reduced batch

Symptom: bounded_first_seen read 238,556 rows for 18,000 pages and downloads.
Evidence: All 110,148 posts were read back from the record just to publish them. Each batch was cached whole and grouped by key twice, and the remembered keys were scanned three times a batch.
Fix: Compare a batch with the remembered keys once, cache that smaller result instead of the batch, and write the record, the topics and the new state from it. Only a replayed batch reads the record back.
Effect: at 1 GB of input CPU 655 -> 713 s, shuffle 1.12 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 1.78 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 1843 -> 1808 s, shuffle 2.30 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 23.47 -> 10.69 GB, longest task 58 -> 62 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 700 -> 768 s, shuffle 1.12 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 1.80 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -113,9 +113,12 @@ class RecordedTopics:
         self.record = record
 
     def publish(self, posts: DataFrame, token: str | None = None) -> None:
+        """Both writes read ``posts``, so these should come from a cache, as a batch's rows do."""
         token = token or uuid.uuid4().hex
-        self.record.write(posts.withColumn("topic", topic_of()), token)
-        self.topics.publish(self.record.written_with(token), token)
+        if not self.record.write(posts.withColumn("topic", topic_of()), token):
+            # A replayed batch sends what was recorded the first time.
+            posts = self.record.written_with(token)
+        self.topics.publish(posts, token)
 
     def subscribe(self, topics: Sequence[str] = TOPICS, batch_cap: int | None = None) -> DataFrame:
         return self.topics.subscribe(topics, batch_cap)

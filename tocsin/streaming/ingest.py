@@ -26,6 +26,9 @@ from tocsin.streaming.runner import Batch, JobGroup, StreamJob
 # The sources, by the name of the input table that has their raw items.
 SOURCES = ("reddit_submissions", "bluesky_pages", "rss_snapshots")
 
+# Without this, even a small cached batch is written as one file per shuffle partition.
+_COALESCE_CACHED_SHUFFLES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 @dataclass
 class RedditIngest(StreamJob):
@@ -61,8 +64,15 @@ class FeedIngest(StreamJob):
     def _unless_known(self, sightings: DataFrame, *keys: str) -> DataFrame:
         return sightings if self.recent else first_seen(sightings, keys, self.arrival)
 
+    def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
+        if self.recent:
+            # Judged before it is cached, a batch is reduced once for all of its writes.
+            rows = self.recent.judge(rows, self.arrival)
+            rows.sparkSession.conf.set(_COALESCE_CACHED_SHUFFLES, "true")
+        super()._run_batch(rows, batch_id)
+
     def _publish(self, sightings: DataFrame, token: str) -> None:
-        new = self.recent.new_sightings(sightings, self.arrival) if self.recent else sightings
+        new = self.recent.new_sightings(sightings) if self.recent else sightings
         self.topics.publish(self._as_posts(new), token)
         if self.recent:
             self.recent.remember(sightings, token)
@@ -106,14 +116,19 @@ class RssIngest(FeedIngest):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return self._unless_known(rss.sightings_and_rejections(stream), "item_key", "rejected_id")
+        seen = rss.sightings_and_rejections(stream)
+        return self._unless_known(seen, "item_key", "rejected_id").drop("rejected_id")
 
     def handle(self, batch: Batch) -> None:
         accepted = F.col("rejected").isNull()
+        rejected = batch.rows.where(~accepted)
+        if self.recent:
+            # A document that landed twice is listed twice.
+            rejected = rejected.withColumn("copy", F.explode(F.sequence(F.lit(1), "row_count")))
         run_together(
             self.spark,
             lambda: self._publish(batch.rows.where(accepted), batch.token),
-            lambda: self.rejections.write(batch.rows.where(~accepted), batch.token),
+            lambda: self.rejections.write(rejected, batch.token),
         )
 
     def _as_posts(self, sightings: DataFrame) -> DataFrame:

@@ -23,30 +23,39 @@ class RecentKeys:
         self.horizon = horizon
         self.last_seen = Table(spark, path, "item_key string, last_at timestamp")
 
-    def new_sightings(self, sightings: DataFrame, arrival: Sequence[str]) -> DataFrame:
-        """Those that are their key's first, or come more than the horizon after its previous one.
+    def judge(self, sightings: DataFrame, arrival: Sequence[str]) -> DataFrame:
+        """Compare a batch with the memory once, for both ``new_sightings`` and ``remember``.
 
         Only the first in a bin as wide as the horizon can be new, so a key of any popularity is
-        reduced to one row per bin before it is put in order.
+        reduced to one row per bin before it is put in order. That row has the bin's ``row_count``
+        and ``is_new``. One row of each key, seen or remembered, has its last fetch as ``last_at``.
         """
+        details = F.struct(*(name for name in sightings.columns if name != "item_key"))
+        # Rows without a key, such as rejected documents, are merged only with their exact copies.
+        keyless = F.when(F.col("item_key").isNull(), details).alias("keyless")
         bin_start = floor_time("fetched_at", self.horizon).alias("bin")
-        bins = sightings.groupBy("item_key", bin_start).agg(
-            F.min_by(F.struct(*sightings.columns), F.struct(*arrival)).alias("first"),
+        bins = sightings.groupBy("item_key", keyless, bin_start).agg(
+            F.min_by(details, F.struct(*arrival)).alias("first"),
             F.max("fetched_at").alias("last_at"),
+            F.count("*").alias("row_count"),
         )
         # What is remembered has no bin, so it comes first.
-        in_order = Window.partitionBy("item_key").orderBy("bin")
+        in_order = Window.partitionBy("item_key", "keyless").orderBy("bin")
         before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         known_until = shift_time(F.max("last_at").over(before), self.horizon)
-        judged = bins.unionByName(self.last_seen.read(), allowMissingColumns=True).withColumn(
-            "is_known", F.col("first.fetched_at") <= known_until
+        is_new = F.coalesce(F.col("first.fetched_at") > known_until, F.col("bin").isNotNull())
+        last_at = F.when(F.row_number().over(in_order) == 1, F.max("last_at").over(whole_key))
+        return bins.unionByName(self.last_seen.read(), allowMissingColumns=True).select(
+            "item_key", "first.*", "row_count", is_new.alias("is_new"), last_at.alias("last_at")
         )
-        return judged.where("bin IS NOT NULL AND is_known IS NOT TRUE").select("first.*")
 
-    def remember(self, sightings: DataFrame, token: str) -> None:
+    def new_sightings(self, judged: DataFrame) -> DataFrame:
+        """Those that are their key's first, or come over the horizon after its previous one."""
+        return judged.where("is_new").drop("row_count", "is_new", "last_at")
+
+    def remember(self, judged: DataFrame, token: str) -> None:
         """Take in a batch and drop the keys that have stayed away. Make this its last write."""
-        seen = sightings.select("item_key", F.col("fetched_at").alias("last_at"))
-        seen = seen.union(self.last_seen.read())
-        now = seen.select(F.max("last_at")).scalar()
-        last = seen.groupBy("item_key").agg(F.max("last_at").alias("last_at"))
+        last = judged.select("item_key", "last_at")
+        now = last.select(F.max("last_at")).scalar()
         self.last_seen.replace(last.where(shift_time("last_at", self.horizon) >= now), token)
